@@ -37,8 +37,8 @@ class Feed(ABC):
     columns: tuple[str, ...]
     """The columns that a delivery must have. It may also have ``ingest_date`` and others."""
 
-    typed: Mapping[str, str]
-    """The SQL types of standardized columns that are neither text nor the parsed time."""
+    standard_types: Mapping[str, str]
+    """The standardized values and their SQL types."""
 
     required: tuple[str, ...]
     """The standardized columns without which no row can be judged."""
@@ -54,8 +54,13 @@ class Feed(ABC):
 
     @property
     def value_types(self) -> dict[str, str]:
-        """The SQL type of every standardized value column, in stored order."""
-        return {**dict.fromkeys(self.columns, "string"), **self.typed, self.time_utc: "timestamp"}
+        """The types of all values of a standardized row, the raw time text included."""
+        return {**dict.fromkeys(self.columns, "string"), **self.standard_types}
+
+    @property
+    def standard_columns(self) -> list[str]:
+        """What identifies a row, and its standardized values."""
+        return [ARRIVAL, DAY, *self.standard_types]
 
     @property
     def schema(self) -> str:
@@ -90,7 +95,14 @@ class Customers(Feed):
     key = CUSTOMER
     time = "created_at"
     columns = (CUSTOMER, "email", "created_at", "country", "status")
-    typed = {"email_valid": "boolean"}
+    standard_types = {
+        CUSTOMER: "string",
+        "email": "string",
+        "email_valid": "boolean",
+        "created_at_utc": "timestamp",
+        "country": "string",
+        "status": "string",
+    }
     required = (CUSTOMER, "email", "email_valid", "created_at_utc", "status", "country")
 
     @built_once
@@ -145,7 +157,15 @@ class Events(Feed):
     columns = (
         "event_id", CUSTOMER, "event_time", "event_type", "platform", "session_id", "duration_ms",
     )
-    typed = {"duration_ms": "double"}
+    standard_types = {
+        "event_id": "string",
+        CUSTOMER: "string",
+        "event_time_utc": "timestamp",
+        "event_type": "string",
+        "platform": "string",
+        "session_id": "string",
+        "duration_ms": "double",
+    }
     required = ("event_id", CUSTOMER, "event_time_utc", "event_type", "platform")
 
     @built_once
@@ -194,7 +214,14 @@ class Orders(Feed):
     key = "order_id"
     time = "order_time"
     columns = ("order_id", CUSTOMER, "order_time", "amount", "currency", "status")
-    typed = {"amount": "double"}
+    standard_types = {
+        "order_id": "string",
+        CUSTOMER: "string",
+        "order_time_utc": "timestamp",
+        "amount": "double",
+        "currency": "string",
+        "status": "string",
+    }
     required = ("order_id", CUSTOMER, "order_time_utc", "amount", "currency", "status")
 
     @built_once

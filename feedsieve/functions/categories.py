@@ -19,12 +19,17 @@ class Vocabulary:
     spellings: Mapping[str, tuple[str, ...]]
     ignore_spaces: bool = False
 
+    @property
+    def values(self) -> list[str]:
+        """The canonical values, in order."""
+        return sorted(self.spellings)
+
     @property
     def by_spelling(self) -> dict[str, str]:
         """Lower-case spelling to canonical value, in the order of the canonical values."""
         return {
             spelling.lower(): value
-            for value in sorted(self.spellings)
+            for value in self.values
             for spelling in self.spellings[value]
         }
 

@@ -1,6 +1,7 @@
-"""Shares of null values, repeated rows and orphans, per day and feed with rows."""
+"""Shares of null values, repeated rows and orphans, per day and feed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from feedsieve.columns import ARRIVAL, CLAIMED_DATE, CUSTOMER, DAY, FEED, REASON
 from feedsieve.feeds import CUSTOMERS, EVENTS, ORDERS, ByFeed, Feed, stack, stack_columns
 from feedsieve.functions.numbers import rate, sum_if
+from feedsieve.operators.days import fill_days
 from feedsieve.operators.parents import HAS_PARENT
 
 WATCHED_COLUMNS = {
@@ -22,14 +24,15 @@ def value_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in (DAY, ARRIVAL, CLAIMED_DATE, REASON)]
 
 
-def null_shares(tables: ByFeed) -> DataFrame:
-    """For each watched column: ``total``, ``null_count`` and ``null_rate``."""
+def null_shares(
+    tables: ByFeed, days: Sequence[date], columns: Mapping[Feed, Sequence[str]] = WATCHED_COLUMNS
+) -> DataFrame:
+    """``total``, ``null_count`` and ``null_rate`` of some columns, for each of ``days``."""
 
     def count_nulls(feed: Feed, rows: DataFrame) -> DataFrame:
-        watched = list(WATCHED_COLUMNS[feed])
-        nulls = [F.count_if(F.isnull(column)).alias(column) for column in watched]
-        counts = rows.groupBy(DAY).agg(F.count("*").alias("total"), *nulls)
-        return counts.unpivot([DAY, "total"], watched, "column_name", "null_count")
+        nulls = [F.count_if(F.isnull(column)).alias(column) for column in columns[feed]]
+        counts = fill_days(rows.groupBy(DAY).agg(F.count("*").alias("total"), *nulls), days)
+        return counts.unpivot([DAY, "total"], list(columns[feed]), "column_name", "null_count")
 
     null_rate = rate("null_count", "total").alias("null_rate")
     counts = stack(tables, count_nulls)

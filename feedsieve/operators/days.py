@@ -44,9 +44,25 @@ def day_array(days: Iterable[date]) -> Column:
     return F.array_remove(F.split(F.lit(listed), ","), "").cast("array<date>")
 
 
+def on_days(days: Iterable[date]) -> Column:
+    """True on the rows of these days, as a filter that reaches the scan."""
+    listed = ", ".join(f"DATE'{day}'" for day in days)
+    return F.expr(f"{DAY} IN ({listed})") if listed else F.lit(False)
+
+
+def in_last_days(calendar: Sequence[date], count: int) -> Column:
+    """True on the rows of a calendar's last ``count`` days."""
+    return F.col(DAY) >= calendar[-count:][0] if calendar else F.lit(False)
+
+
 def spine(spark: SparkSession, days: Iterable[date], **labels: Sequence) -> DataFrame:
     """One row per day and combination of the labels, each a column with its possible values."""
     rows = spark.range(1, numPartitions=1).select(F.explode(day_array(days)).alias(DAY))
+    return label_grid(rows, **labels)
+
+
+def label_grid(rows: DataFrame, **labels: Sequence) -> DataFrame:
+    """Repeat each row for every combination of a few fixed labels."""
     for name, values in labels.items():
         rows = rows.withColumn(name, F.explode(F.lit(list(values))))
     return rows

@@ -6,22 +6,24 @@ would have given.
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
-from feedsieve.feeds import EVENTS, FEEDS
+from feedsieve.feeds import EVENTS, FEEDS, ByFeed
 from feedsieve.metrics.alerts import AlertLimits, alert_documents, assess_days
 from feedsieve.metrics.daily import daily_table
 from feedsieve.metrics.report import report_documents, validation_stats
 from feedsieve.metrics.volumes import hourly_counts
 from feedsieve.operators.days import select_days
+from feedsieve.operators.rules import clean_rows
 from feedsieve.plans.ingest import Deliveries
 from feedsieve.plans.store import Store
 from feedsieve.policy import Policy
+from feedsieve.session import run_together
 from feedsieve.sources.landing import Landing, UnreadableDay
 
 _log = logging.getLogger(__name__)
@@ -93,18 +95,15 @@ def run_days(
 def publish(deliveries: Deliveries, store: Store, limits: AlertLimits = AlertLimits()) -> None:
     """Replace all ten outputs of the deliveries' days."""
     days, judged = deliveries.days, deliveries.judged
+    store.replace_rows(judged, days, *_metric_writes(store, judged, days))
+    write_alerts(store, days, limits)
 
-    def write_daily_metrics() -> None:
-        store.daily_metrics.replace(daily_table(judged, days, just_ingested=True), days)
-
-    def write_hourly_events() -> None:
-        store.hourly_events.replace(hourly_counts(deliveries.clean[EVENTS]), days)
-
-    def write_reports() -> None:
-        stats = validation_stats(judged, days, just_ingested=True)
-        store.validation_reports.replace(report_documents(stats), days)
 
-    store.replace_rows(judged, days, write_daily_metrics, write_hourly_events, write_reports)
+def refresh_metrics(
+    store: Store, days: Sequence[date], limits: AlertLimits = AlertLimits()
+) -> None:
+    """Rewrite the days' metrics, reports and alerts from their stored rows alone."""
+    run_together(store.spark, *_metric_writes(store, store.judged(days=days), days, False))
     write_alerts(store, days, limits)
 
 
@@ -113,3 +112,19 @@ def write_alerts(store: Store, days: Sequence[date], limits: AlertLimits = Alert
     history = store.volume_history(days, limits.trailing_days)
     assessed = assess_days(store.hourly_events.read(days), history, days, limits)
     store.alerts.replace(alert_documents(assessed, limits), days)
+
+
+def _metric_writes(
+    store: Store, judged: ByFeed, days: Sequence[date], just_ingested: bool = True
+) -> list[Callable[[], None]]:
+    def write_daily_metrics() -> None:
+        store.daily_metrics.replace(daily_table(judged, days, just_ingested=just_ingested), days)
+
+    def write_hourly_events() -> None:
+        store.hourly_events.replace(hourly_counts(clean_rows(judged[EVENTS])), days)
+
+    def write_reports() -> None:
+        stats = validation_stats(judged, days, just_ingested=just_ingested)
+        store.validation_reports.replace(report_documents(stats), days)
+
+    return [write_daily_metrics, write_hourly_events, write_reports]

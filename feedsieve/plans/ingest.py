@@ -84,6 +84,13 @@ def apply_rules(marked: DataFrame, feed: Feed, policy: Policy) -> DataFrame:
     return tag_reject_reasons(marked, rules).drop(HAS_PARENT)
 
 
+def judge_facts(
+    standardized: DataFrame, feed: Feed, customers: DataFrame, day_count: int, policy: Policy
+) -> DataFrame:
+    """``validate`` for standardized facts and the clean customers of ``day_count`` days."""
+    return apply_rules(mark_customers(standardized, customers, day_count), feed, policy)
+
+
 class Deliveries:
     """Raw feeds that belong together, with a lazy table per feed for every stage of ingestion."""
 

@@ -1,0 +1 @@
+SELECT * FROM ingest_orders WHERE reject_reason IS NULL

@@ -1,0 +1 @@
+SELECT * EXCLUDE (resent) FROM delivered_events WHERE NOT resent

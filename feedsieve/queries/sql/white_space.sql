@@ -1,0 +1,4 @@
+-- The code points with the Unicode White_Space property, as one text.
+SELECT string_agg(chr(code::INTEGER), '') AS characters
+FROM unnest(range(9, 14) || [32, 133, 160, 5760] || range(8192, 8203)
+            || [8232, 8233, 8239, 8287, 12288]) AS codes(code)

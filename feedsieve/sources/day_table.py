@@ -6,11 +6,15 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedsieve.columns import DAY
 from feedsieve.session import run_together
 from feedsieve.sources.files import escape_glob, matching_paths
 
+BATCH = "batch_id"
+
 
 @dataclass(frozen=True)
 class DayTable:
@@ -18,7 +22,7 @@ class DayTable:
 
     spark: SparkSession
     path: str
-    schema: str
+    schema: StructType | str
     """The columns that ``read`` returns. Days that were stored without one of them give null."""
 
     file_format: str = "parquet"
@@ -67,11 +71,22 @@ class DayTable:
         nothing = self.spark.createDataFrame([], rows.drop(self.day).schema).limit(0)
         run_together(self.spark, *(partial(self._clear, day, nothing) for day in empty_days))
 
+    def rebuild(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of a table that is derived in one piece."""
+        writer = rows.hint("rebalance", self.day).write.option("partitionOverwriteMode", "static")
+        writer.save(self.path, self.file_format, "overwrite", partitionBy=self.day)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days, keeping what is stored."""
         clustered = rows.hint("rebalance", self.day)
         clustered.write.save(self.path, self.file_format, "append", partitionBy=self.day)
 
+    def add_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch in a ``batch_id`` folder within each day. A retry replaces it."""
+        labelled = rows.hint("rebalance", self.day).withColumn(BATCH, F.lit(batch_id))
+        writer = labelled.write.option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path, self.file_format, "overwrite", partitionBy=[self.day, BATCH])
+
     def _clustered(self, rows: DataFrame, day_count: int) -> DataFrame:
         """Bring a day's rows together, so that the number of files follows the amount of data.
 

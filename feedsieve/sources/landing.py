@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedsieve.columns import ARRIVAL, CLAIMED_DATE, DAY, FEED, REASON
 from feedsieve.feeds import FEEDS, Feed, names_of
-from feedsieve.operators.days import day_array
+from feedsieve.operators.days import on_days
 from feedsieve.operators.lookup import measure_bytes
 from feedsieve.operators.parents import HAS_PARENT
 from feedsieve.operators.times import PRECISION
@@ -113,7 +113,7 @@ class Landing:
             raise UnreadableDay(day, self.faults[day])
         extras = {name for name, seen_on in self._header_names[feed.name] if seen_on & set(days)}
         cells = expected_cells([feed]) | _extra_cells(feed, extras)
-        records = self.records(feed, cells).where(F.array_contains(day_array(days), F.col(DAY)))
+        records = self.records(feed, cells).where(on_days(days))
         return records.select(ARRIVAL, DAY, "cells.*")
 
     def _scan(self, feed: Feed) -> DataFrame:
@@ -140,7 +140,7 @@ class Landing:
     @cached_property
     def _header_names(self) -> dict[str, list[tuple[str, set[date]]]]:
         """Per feed, the header names of the readable days, each with the days that have it."""
-        readable = ~F.array_contains(day_array(self.faults), F.col(DAY))
+        readable = ~on_days(self.faults)
         names = self._index.where(readable).select(FEED, DAY, F.explode("header").alias("name"))
         found = {feed.name: [] for feed in self.feeds}
         for feed, name, days in names.groupBy(FEED, "name").agg(F.collect_set(DAY)).collect():
