@@ -10,7 +10,7 @@ from feedsieve.functions.text import strip
 # Possessive quantifiers keep the match linear on cells that run to kilobytes.
 _DIGITS = "[0-9]++(?:_[0-9]++)*+"
 _DECIMAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:e[+-]?{_DIGITS})?"
-_NUMBER = f"(?i)^[+-]?(?:{_DECIMAL}|inf|infinity)$"
+_NUMBER = rf"^(?U:\s*+)(?i:[+-]?(?:{_DECIMAL}|inf|infinity))(?U:\s*+)$"
 
 
 def to_number(text: Column) -> Column:
@@ -18,8 +18,7 @@ def to_number(text: Column) -> Column:
 
     A bare cast would accept ``NaN``, ``2.5f`` and hexadecimal, and would refuse ``1_000``.
     """
-    stripped = strip(text)
-    return F.when(stripped.rlike(_NUMBER), F.replace(stripped, F.lit("_")).try_cast("double"))
+    return F.when(text.rlike(_NUMBER), F.replace(strip(text), F.lit("_")).try_cast("double"))
 
 
 def is_finite(number: Column) -> Column:

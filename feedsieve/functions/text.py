@@ -26,8 +26,14 @@ _BLANK_OR_PLACEHOLDER = rf"(?iU)^\s*+(?:{'|'.join(PLACEHOLDERS)})?\s*+$"
 
 
 def strip(text: Column) -> Column:
-    """Remove Unicode white space at both ends; ``trim`` would leave tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove Unicode white space at both ends; ``trim`` would leave tabs and no-break spaces.
+
+    Nearly all cells begin and end in visible ASCII, which is many times cheaper to test for.
+    """
+    text = text.cast("string")
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def fold(text: Column) -> Column:

@@ -43,9 +43,9 @@ def read_timestamp(text: Column) -> Column:
 def within_years(instant: Column, first: int, last: int) -> Column:
     """Whether the instant's UTC year lies from ``first`` to ``last``."""
     epoch = date(1970, 1, 1)
-    start = (date(first, 1, 1) - epoch).days * SECONDS_PER_DAY
-    end = ((date(last, 12, 31) - epoch).days + 1) * SECONDS_PER_DAY
-    return F.unix_seconds(instant).between(start, end - 1)
+    days = (date(first, 1, 1) - epoch).days, (date(last, 12, 31) - epoch).days + 1
+    start, end = (F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in days)
+    return (instant >= start) & (instant < end)
 
 
 def epoch_hour(instant: Column) -> Column:

@@ -1,9 +1,13 @@
 """Removing repeated rows, and explaining what was removed."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from feedsieve.columns import ARRIVAL
 from feedsieve.operators.lookup import lookup_join
@@ -29,7 +33,8 @@ def keep_best(
     Null is the least value of a preference, and null keys form a group like any other. As in
     ``top_per_group``, each map task passes on only its own best row for a key.
     """
-    ranking = Window.partitionBy(*keys).orderBy(*(point.desc() for point in preferences))
+    order = [point.desc() for point in _pack_flags(rows, list(preferences))]
+    ranking = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1").drop("_rank")
 
 
@@ -66,3 +71,15 @@ def explain_losers(
             F.coalesce(*differences).alias("decided_by"),
         )
     )
+
+
+def _pack_flags(rows: DataFrame, preferences: list[Column]) -> Iterator[Column]:
+    """Turn each run of never-null booleans into one number, as each sort key costs eight bytes."""
+    fields = rows.select(*preferences).schema
+    is_flag = [field.dataType == BooleanType() and not field.nullable for field in fields]
+    for flags, run in groupby(zip(is_flag, preferences), key=itemgetter(0)):
+        points = [point for _, point in run]
+        if flags:
+            yield reduce(lambda high, low: high * 2 + low, (flag.cast("long") for flag in points))
+        else:
+            yield from points

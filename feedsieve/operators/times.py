@@ -1,11 +1,12 @@
 """Adding a parsed UTC time to a table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from feedsieve.columns import DAY
 from feedsieve.functions import freeform_times
+from feedsieve.functions.memo import built_once
 from feedsieve.functions.text import strip
 from feedsieve.functions.timestamps import read_timestamp, within_years
 
@@ -15,13 +16,11 @@ PRECISION = "time_precision"
 def with_utc_time(rows: DataFrame, source: str, target: str, years: tuple[int, int]) -> DataFrame:
     """Add ``target``: the instant that ``source`` names in a declared format, within ``years``.
 
-    Each step is a projection of its own, so that Spark evaluates it once per row instead of
-    repeating it in every branch of the next.
+    Stripping is a projection of its own, so that Spark does not repeat it for every format.
     """
     if isinstance(rows.schema[source].dataType, TimestampType):
-        return _bounded(rows.withColumn(target, F.col(source)), target, years)
-    stripped = rows.withColumn(target, strip(F.col(source)))
-    return _bounded(stripped.withColumn(target, read_timestamp(F.col(target))), target, years)
+        return rows.withColumn(target, _bounded(F.col(source), years))
+    return rows.withColumn(target, strip(F.col(source))).withColumn(target, _read(target, years))
 
 
 def recover_times(rows: DataFrame, source: str, target: str, years: tuple[int, int]) -> DataFrame:
@@ -34,10 +33,20 @@ def recover_times(rows: DataFrame, source: str, target: str, years: tuple[int, i
         rows.withColumn("_parts", F.when(parsed.isNull(), freeform_times.tidy(F.col(source))))
         .withColumn("_parts", F.when(parts.isNotNull(), freeform_times.time_parts(parts)))
         .withColumn(target, F.coalesce(parsed, freeform_times.instant_from(parts, F.col(DAY))))
+        .withColumn(target, _bounded(parsed, years))
     )
     precision = F.when(parts.isNotNull() & parsed.isNotNull(), freeform_times.precision_of(parts))
-    return _bounded(recovered, target, years).withColumn(PRECISION, precision).drop("_parts")
+    return recovered.withColumn(PRECISION, precision).drop("_parts")
 
 
-def _bounded(rows: DataFrame, column: str, years: tuple[int, int]) -> DataFrame:
-    return rows.withColumn(column, F.when(within_years(F.col(column), *years), F.col(column)))
+@built_once
+def _read(stripped: str, years: tuple[int, int]) -> Column:
+    """The bounds use the parsed time twice, which makes Spark compile the parser as its own method.
+
+    Inlined, it would push the scan's generated code over the size that the JVM agrees to optimize.
+    """
+    return _bounded(read_timestamp(F.col(stripped)), years)
+
+
+def _bounded(instant: Column, years: tuple[int, int]) -> Column:
+    return F.when(within_years(instant, *years), instant)

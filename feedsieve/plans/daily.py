@@ -62,16 +62,18 @@ def run_days(
     limits: AlertLimits = AlertLimits(),
     resume: bool = False,
     skip_unreadable: bool = False,
+    multiline: bool = False,
 ) -> RunResult:
     """Replace every output of the given days from their files, and leave other days alone.
 
     The run stops at the first day whose files are absent or damaged: the days before it are
     written in full, and then ``UnreadableDay`` is raised. With ``skip_unreadable``, such days are
     reported and all others are written. With ``resume``, finished days are not run again.
+    ``multiline`` allows line breaks in quoted cells.
     """
     store, days = Store(spark, output_dir), set(days)
     finished = days & store.finished_days() if resume else set()
-    landing = Landing(spark, input_dir, days - finished)
+    landing = Landing(spark, input_dir, days - finished, multiline=multiline)
     faults = landing.faults
 
     choose = filter if skip_unreadable else takewhile

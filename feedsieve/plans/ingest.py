@@ -23,7 +23,11 @@ from feedsieve.operators.parents import HAS_PARENT, mark_customers, mark_parents
 from feedsieve.operators.rules import clean_rows, missing_columns_reason, tag_reject_reasons
 from feedsieve.operators.times import PRECISION, recover_times, with_utc_time
 from feedsieve.policy import Policy
-from feedsieve.sources.tables import read_feed
+from feedsieve.sources.tables import leaves_cores_idle, read_feed
+
+# Parsing costs several times what a shuffle does, so a table that is read as one or two splits is
+# first dealt out to this many tasks. Larger tables are parsed where they are read.
+_SMALL_TABLE_TASKS = 8
 
 
 def standardize(raw: DataFrame, feed: Feed, policy: Policy | None = None) -> DataFrame:
@@ -98,13 +102,19 @@ class Deliveries:
         self, raw: ByFeed, policy: Policy | None = None, days: Sequence[date] | None = None
     ):
         self.raw, self.policy, self._days = dict(raw), policy or Policy(), days
+        self._to_parse = dict(raw)
 
     @classmethod
     def from_tables(
         cls, spark: SparkSession, data_dir: str, *feeds: Feed, policy: Policy | None = None
     ) -> "Deliveries":
         """The given feeds, or all three, from a folder of Parquet tables."""
-        return cls({feed: read_feed(spark, data_dir, feed) for feed in feeds or FEEDS}, policy)
+        raw = {feed: read_feed(spark, data_dir, feed) for feed in feeds or FEEDS}
+        deliveries = cls(raw, policy)
+        for feed, rows in raw.items():
+            if leaves_cores_idle(spark, data_dir, feed):
+                deliveries._to_parse[feed] = rows.repartition(_SMALL_TABLE_TASKS, ARRIVAL)
+        return deliveries
 
     @property
     def days(self) -> Sequence[date]:
@@ -116,7 +126,7 @@ class Deliveries:
     @cached_property
     def standardized(self) -> ByFeed:
         """Every raw row with its values repaired."""
-        return {feed: standardize(rows, feed, self.policy) for feed, rows in self.raw.items()}
+        return {feed: standardize(rows, feed, self.policy) for feed, rows in self._to_parse.items()}
 
     @cached_property
     def deduped(self) -> ByFeed:

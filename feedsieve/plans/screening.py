@@ -48,12 +48,13 @@ def count_landed_rows(
     *,
     start: date | str | None = None,
     end: date | str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """The records of one day or of a range per feed, and those that claim another date.
 
     Only the selected folders are read. Raises ``UnreadableDay`` if a file is absent or damaged.
     """
-    landing = Landing(spark, input_dir, select_days(day, start, end))
+    landing = Landing(spark, input_dir, select_days(day, start, end), multiline=multiline)
     claims = stack_columns({feed: landing.raw(feed) for feed in FEEDS}, DAY, CLAIMED_DATE)
     counts = claims.groupBy(DAY, FEED).agg(
         F.count("*").alias("row_count"), F.count_if(claims_other_date()).alias("other_claims")

@@ -19,10 +19,19 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, few partitions are enough, and listing folders is quicker than a job that does it.
+_LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 _checkpoint_setup = threading.Lock()
 
 
@@ -30,8 +39,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
+    local = _LOCAL_SETTINGS if master and master.startswith("local") else {}
     builder = SparkSession.builder.appName("feedsieve")
-    builder = builder.config(map={**_SETTINGS, **(settings or {})})
+    builder = builder.config(map={**_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

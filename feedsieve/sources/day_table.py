@@ -94,7 +94,7 @@ class DayTable:
         """
         if self.few_rows_per_day:
             tasks = min(day_count, self.spark.sparkContext.defaultParallelism)
-            return rows.repartition(tasks, self.day)
+            return rows.repartition(tasks, F.unix_date(self.day))
         return rows.hint("rebalance", self.day)
 
     def _clear(self, day: date, nothing: DataFrame) -> None:

@@ -12,12 +12,26 @@ def escape_glob(path: str) -> str:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a glob pattern matches; none if its folder does not exist."""
-    hadoop = spark._jvm.org.apache.hadoop
-    glob = hadoop.fs.Path(pattern)
-    file_system = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, glob = _resolve(spark, pattern)
     found = file_system.globStatus(glob)
     if not found:
         return []
     # Joined in the JVM, because fetching the paths one by one costs a call for each.
-    wrap = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray
-    return wrap(hadoop.fs.FileUtil.stat2Paths(found)).mkString("\0").split("\0")
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    listed = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return listed.mkString("\0").split("\0")
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

@@ -7,7 +7,7 @@ having arrived in the order of their paths. Compressed files (``.csv.gz`` and th
 import re
 from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -56,20 +56,31 @@ def expected_cells(feeds: Iterable[Feed]) -> dict[str, str]:
 
 
 class Landing:
-    """The CSV files of some days. No file outside those days' folders is listed or opened."""
+    """The CSV files of some days. No file outside those days' folders is listed or opened.
+
+    A record is one line, unless ``multiline`` allows line breaks in quoted cells. That is off by
+    default, because putting such records together shuffles the text.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, days: Iterable[date], feeds: Sequence[Feed] = FEEDS
+        self,
+        spark: SparkSession,
+        root: str,
+        days: Iterable[date],
+        feeds: Sequence[Feed] = FEEDS,
+        *,
+        multiline: bool = False,
     ):
         self.spark, self.root, self.feeds = spark, str(root), tuple(feeds)
         self.days = sorted(set(days))
         _pin_file_splits(spark)
-        scans = run_together(spark, *(lambda feed=feed: self._scan(feed) for feed in self.feeds))
-        self._text = dict(zip(self.feeds, scans))
+        self._scans = run_together(spark, *(partial(self._scan, feed) for feed in self.feeds))
+        as_lines = _multiline_records if multiline else _single_line_records
+        self._lines = dict(zip(self.feeds, map(as_lines, self._scans)))
 
     def files(self) -> DataFrame:
         """One row per file, with its header and its numbers of records and malformed records."""
-        paths = [path for text in self._text.values() for path in text.inputFiles()]
+        paths = [path for text in self._scans for path in text.inputFiles()]
         listed = self.spark.createDataFrame(pa.table({FILE: pa.array(paths, pa.string())}))
         keys = (DAY, FEED, FILE_NAME)
         return csv_lines.summarize_files(locate(listed).select(*keys), self._index, keys)
@@ -96,7 +107,7 @@ class Landing:
         """A feed's records, malformed ones included, with their file, number and text."""
         index = self._index.where(F.col(FEED) == feed.name)
         bound = csv_lines.bind_records(
-            self._lines(feed), index, [FILE], cells or expected_cells([feed]), self._index_bytes
+            self._lines[feed], index, [FILE], cells or expected_cells([feed]), self._index_bytes
         )
         arrival = F.col("lines_in_earlier_files") + F.col("record_no")
         return bound.select(
@@ -122,12 +133,9 @@ class Landing:
         paths = [escape_glob(path) for path in matching_paths(self.spark, pattern)]
         return self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
 
-    def _lines(self, feed: Feed) -> DataFrame:
-        return csv_lines.number_rows(csv_lines.text_lines(self._text[feed]))
-
     @cached_property
     def _index(self) -> DataFrame:
-        lines = reduce(DataFrame.union, (self._lines(feed) for feed in self.feeds))
+        lines = reduce(DataFrame.union, self._lines.values())
         delivery = Window.partitionBy(DAY, FEED).orderBy(FILE, SPLIT)
         earlier = F.sum("lines").over(delivery) - F.col("lines") - F.col("lines_before")
         index = locate(csv_lines.index_lines(lines, [FILE]))
@@ -148,6 +156,15 @@ class Landing:
         return found
 
 
+def _single_line_records(text: DataFrame) -> DataFrame:
+    return csv_lines.number_rows(csv_lines.content_lines(csv_lines.text_lines(text)))
+
+
+def _multiline_records(text: DataFrame) -> DataFrame:
+    lines = csv_lines.number_rows(csv_lines.text_lines(text))
+    return materialize(csv_lines.join_quoted_lines(lines, [FILE]))
+
+
 def _extra_cells(feed: Feed, header_names: set[str]) -> dict[str, str]:
     """Give each unexpected header name a plain column name that nothing else uses."""
     taken = {*feed.value_types, ARRIVAL, DAY, CLAIMED_DATE, REASON, HAS_PARENT, PRECISION}

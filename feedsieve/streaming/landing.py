@@ -60,7 +60,8 @@ def watch_landing(
     any_feed = "{" + ",".join(names_of(FEEDS)) + "}"
     pattern = f"{escape_glob(input_dir)}/{DAY}=????-??-??/{file_pattern(any_feed)}"
     text = file_stream(store.spark, files_per_batch).text(pattern, lineSep="\n")
-    return start(csv_lines.text_lines(text), store_records, store, "landing", every)
+    content = csv_lines.content_lines(csv_lines.text_lines(text))
+    return start(content, store_records, store, "landing", every)
 
 
 def files_taken_in(store: Store) -> DataFrame:

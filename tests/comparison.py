@@ -1,13 +1,18 @@
 """Comparing a Spark result with a DuckDB result."""
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from feedsieve.queries.definitions import with_definitions
+
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table of the folder."""
@@ -17,11 +22,34 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask(data_dir: str | Path, select: str, **results: DataFrame) -> list[tuple]:
+    """Run a ``SELECT`` over the folder's tables, the SQL definitions and named Spark results."""
+    connection = connect(data_dir)
+    for name, result in results.items():
+        connection.register(name, result.toArrow())
+    return connection.sql(with_definitions(select)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     """The same columns and the same rows, in any order, with doubles equal to nine digits."""
     assert_same_table(result.toArrow(), connect(data_dir).sql(sql).to_arrow_table())
 
 
+def run_selected_cases(request: pytest.FixtureRequest, case: Callable[..., None]) -> Iterator[dict]:
+    """Start ``case`` for each selected test that uses a fixture, and yield their futures by test.
+
+    A small query keeps one core busy at most, so running several at once saves most of the time.
+    """
+    tests = [
+        test
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {test: pool.submit(case, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
