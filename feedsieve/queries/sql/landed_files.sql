@@ -1,11 +1,7 @@
 SELECT ingest_date, feed, file_id, coalesce(fields, []) AS header, expected,
        coalesce(records, 0) AS records, coalesce(malformed_records, 0) AS malformed_records
 FROM (SELECT DISTINCT partition_date AS ingest_date, feed, file_id FROM feed_lines)
-JOIN (VALUES ('customers', ['customer_id', 'email', 'created_at', 'country', 'status', 'ingest_date']),
-             ('events', ['event_id', 'customer_id', 'event_time', 'event_type', 'platform',
-                         'session_id', 'duration_ms', 'ingest_date']),
-             ('orders', ['order_id', 'customer_id', 'order_time', 'amount', 'currency', 'status',
-                         'ingest_date'])) AS layouts(feed, expected) USING (feed)
+JOIN feed_layouts USING (feed)
 LEFT JOIN (FROM parsed_lines WHERE record_no = 0) USING (ingest_date, feed, file_id)
 LEFT JOIN (SELECT ingest_date, feed, file_id, count(*) AS records,
                   count(*) FILTER (malformed) AS malformed_records

@@ -24,7 +24,7 @@ _DELIVERED = {
     EVENTS: (0, 1, 2, 3, 5, 6, 8, 10),
     ORDERS: (1, 2, 6, 7, 10, 11),
 }
-_NOTHING = (None, "", " ", "N/A", " N/A", "none", "NULL\t", "#N/A N/A", "　")
+_NOTHING = (None, "", " ", "N/A", " N/A", "none", "NULL\t", "#N/A N/A", "\u3000")
 _ODD_TIMES = (
     "20241231", "20241301", "1735689600", "1735689600123", "999999999999", "0000000001", "2024",
     "2024-12-31T23:59:59.9999999-05:00", "2025-01-01T00:10+05:30", "2024-12-30 10:00 UTC",
@@ -105,8 +105,8 @@ def _file_lines(feed: Feed, day: date, damage: str, chance: random.Random) -> li
     writer.writerows([header, *([cells.get(name, "x\\") for name in header] for cells in records)])
     first, *rest = text.getvalue().split("\n")[:-1]
     return {
-        "marked": ["﻿" + first + "\r", *(line + "\r" for line in rest), "\r"],
-        "late header": ["﻿", " ", first, *rest, first, "short,line"],
+        "marked": ["\ufeff" + first + "\r", *(line + "\r" for line in rest), "\r"],
+        "late header": ["\ufeff", " ", first, *rest, first, "short,line"],
         "torn": [first, *rest, rest[0] + ",one too many", 'a,"torn "" here'],
         "header only": [first],
         "blank": [""],

@@ -27,7 +27,7 @@ def all_texts(alphabet, longest):
 
 
 def test_strip_removes_unicode_white_space_at_the_ends_only(spark):
-    texts = ["", *all_texts(" \t\xa0　​à~!", 3), f"{WHITE_SPACE}a b{WHITE_SPACE}"]
+    texts = ["", *all_texts(" \t\xa0\u3000\u200bà~!", 3), f"{WHITE_SPACE}a b{WHITE_SPACE}"]
     assert evaluate(spark, strip, texts) == [text.strip() for text in texts]
 
 

@@ -20,7 +20,7 @@ def orders(spark, root, days=(DAY_1,), **options):
 
 def test_each_file_is_read_by_its_own_header_in_the_order_of_the_names(spark, tmp_path):
     root = tmp_path / "odd [name] {here}"
-    first = f'﻿{HEADER},ingest_date\r\n\r\no1,,t, 5 ,"N/A","a ""b"", c",2099-01-01\r\no2\r\n'
+    first = f'\ufeff{HEADER},ingest_date\r\n\r\no1,,t, 5 ,"N/A","a ""b"", c",2099-01-01\r\no2\r\n'
     second = "status,currency,amount,order_time,customer_id,order_id\npaid\\,$,7,t,c,o3"
     land_file(root, DAY_1, "orders_raw.csv", first)
     land_file(root, DAY_1, "orders_raw_2.csv.gz", "").write_bytes(gzip.compress(second.encode()))

@@ -3,15 +3,19 @@
 import math
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feedsieve.analytics.coverage import on_time_hours
 from feedsieve.models.anomalies import score_days
 from feedsieve.models.durations import expected_durations
 from feedsieve.models.forecast import forecast_hours
 from feedsieve.models.outliers import clipped_limits
 from feedsieve.models.platforms import suggest_platforms
 from feedsieve.queries import models
+from feedsieve.queries.inputs import clean_events_and_days
+from feedsieve.session import materialize
 from tests.builders import DAY_1, DAY_2, rows_of, table
 from tests.comparison import ask
 
@@ -29,25 +33,33 @@ def test_clipping_repeats_until_nothing_is_removed(spark):
     assert masked[1:] == pytest.approx((102, 2, 2, 5, 40))
 
 
-def test_the_forecast_beats_the_median_of_each_hour(spark, data_root):
-    data_dir = str(data_root / "sf0.1")
-    ((hours, wrong_actuals, error, plain_error),) = ask(
-        data_dir,
-        """WITH hours AS (
-               SELECT hour_utc, coalesce(event_count, 0) AS n,
-                      ingest_date > max(ingest_date) OVER () - 7 AS held_out
-               FROM (SELECT ingest_date, ingest_date + to_hours(unnest(range(24))) AS hour_utc
-                     FROM event_calendar)
-               LEFT JOIN hourly_events USING (ingest_date, hour_utc))
-           SELECT count(*), count(*) FILTER (actual <> n), median(abs(predicted - n)) FILTER (n > 0),
-                  median(abs(plain - n)) FILTER (n > 0)
-           FROM (SELECT *, median(n) FILTER (NOT held_out) OVER (PARTITION BY hour(hour_utc)) AS plain
-                 FROM hours) h
-           JOIN found f ON epoch(f.hour_utc) = epoch(h.hour_utc) AND held_out""",
-        found=models.forecast_hourly_events(spark, data_dir),
+def test_the_forecast_against_the_median_of_each_hour_over_five_weeks(spark, data_root):
+    """One week is noisy: the forecast must be better over all, and never a quarter worse."""
+    events, days = clean_events_and_days(spark, str(data_root / "sf0.1"))
+    hours = materialize(on_time_hours(events, days))
+    counts = np.array([count for *_, count in rows_of(hours)]).reshape(-1, 24)
+    errors, plain_errors = [], []
+    for start in range(len(days) - 35, len(days), 7):
+        forecast = rows_of(forecast_hours(hours, F.col("ingest_date") >= days[start]))
+        predicted = np.array([row[2] for row in forecast]).reshape(-1, 24)[:7]
+        actual, plain = counts[start : start + 7], np.median(counts[:start], axis=0)
+        errors.append(np.median(abs(predicted - actual)[actual > 0]))
+        plain_errors.append(np.median(abs(plain - actual)[actual > 0]))
+    assert sum(errors) < sum(plain_errors)
+    assert max(np.divide(errors, plain_errors)) <= 1.25
+
+
+def test_the_forecast_gives_every_hour_of_the_last_week_with_its_on_time_events(spark, odd_dir):
+    ((hours, wrong_actuals, least),) = ask(
+        odd_dir,
+        """SELECT count(*), count(*) FILTER (actual <> coalesce(event_count, 0)), min(predicted)
+           FROM (SELECT ingest_date, ingest_date + to_hours(unnest(range(24))) AS hour_utc
+                 FROM (FROM event_calendar ORDER BY ingest_date DESC LIMIT 7)) h
+           LEFT JOIN hourly_events USING (ingest_date, hour_utc)
+           JOIN found f ON epoch(f.hour_utc) = epoch(h.hour_utc)""",
+        found=models.forecast_hourly_events(spark, odd_dir),
     )
-    assert (hours, wrong_actuals) == (7 * 24, 0)
-    assert error <= plain_error
+    assert (hours, wrong_actuals) == (7 * 24, 0) and least >= 0
 
 
 def test_the_forecast_ignores_outages_and_the_days_that_it_predicts(spark):
