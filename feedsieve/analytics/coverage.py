@@ -83,7 +83,8 @@ def backtest_limits(
     ratios = F.map_from_arrays(
         F.lit(list(trailing_days)), F.array(*(f"ratio_{span}" for span in trailing_days))
     )
-    signals = alerts.hour_coverage(hourly, days).join(history.select(DAY, ratios.alias("ratios")), DAY)
+    drops = history.select(DAY, ratios.alias("ratios"))
+    signals = alerts.hour_coverage(hourly, days).join(drops, DAY)
 
     # A row without signals flags nothing, and keeps every setting listed when there are no days.
     no_signals = hourly.sparkSession.range(1, numPartitions=1).select()

@@ -35,9 +35,10 @@ def versions(clean_customers: DataFrame) -> DataFrame:
 
 def snapshot_changes(judged_customers: DataFrame) -> DataFrame:
     """Who appeared, disappeared, was quarantined, recovered or changed since the last snapshot."""
-    state = F.struct(is_clean().alias("clean"), F.lower("email").alias("email"), "country", "status")
     listed = materialize(
-        judged_customers.where(F.isnotnull(CUSTOMER)).select(CUSTOMER, DAY, state.alias("state"))
+        judged_customers.where(F.isnotnull(CUSTOMER))
+        .withColumn("email", F.lower("email"))
+        .select(CUSTOMER, DAY, F.struct(is_clean().alias("clean"), *_TRACKED).alias("state"))
     )
     days = days_in(listed)
     next_day = F.map_from_arrays(day_array(days[:-1]), day_array(days[1:]))[F.col(DAY)]

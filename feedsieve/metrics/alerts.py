@@ -75,7 +75,7 @@ def coverage_severity(allowed_hours: Column) -> Column:
 
 
 def drop_ratio(median: Column) -> Column:
-    """How far ``events_clean`` falls short of a median, as a share; null unless that is positive."""
+    """The share by which ``events_clean`` falls short of a median, if that is positive."""
     return F.when(median > 0, F.try_divide(median - F.col("events_clean"), median))
 
 
@@ -149,6 +149,11 @@ def alert_documents(assessed: DataFrame, limits: AlertLimits = AlertLimits()) ->
     return assessed.select(DAY, F.array_compact(flags).alias("flags"))
 
 
+def flag_types() -> Column:
+    """``alert_types``: the types of a document's flags joined with commas; empty if it has none."""
+    return F.array_join("flags.type", ",").alias("alert_types")
+
+
 def raised_flags(documents: DataFrame) -> DataFrame:
     """Flatten alert documents to one row per day and flag, with a column for each detail."""
     flags = documents.select(DAY, F.inline("flags"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedsieve.columns import ARRIVAL, CLAIMED_DATE, CUSTOMER, DAY, FEED, REASON
 from feedsieve.feeds import CUSTOMERS, EVENTS, ORDERS, ByFeed, Feed, stack, stack_columns
 from feedsieve.functions.numbers import rate, sum_if
+from feedsieve.functions.text import is_missing, strip
 from feedsieve.operators.days import fill_days
 from feedsieve.operators.parents import HAS_PARENT
 
@@ -47,12 +48,14 @@ def duplicate_shares(tables: ByFeed) -> DataFrame:
     """
 
     def copies_per_id(feed: Feed, rows: DataFrame) -> DataFrame:
-        copies = F.col("_copies")
+        copies, key = F.col("_copies"), F.col(feed.key)
+        keyed = strip(key) != "" if feed.is_fact else ~is_missing(key)
         return (
             rows.groupBy(DAY, *value_columns(rows))
             .agg(F.count("*").alias("_copies"))
-            .groupBy(DAY, F.col(feed.key).cast("string").alias("record_id"))
+            .groupBy(DAY, key)
             .agg(F.sum(copies).alias("rows"), sum_if(copies > 1, copies).alias("identical"))
+            .select(DAY, keyed.alias("keyed"), "rows", "identical")
         )
 
     rows = F.col("rows")
@@ -62,7 +65,7 @@ def duplicate_shares(tables: ByFeed) -> DataFrame:
         .agg(
             F.sum(rows).alias("raw_rows"),
             sum_if(rows > 1, rows).alias("id_duplicates"),
-            sum_if((rows > 1) & (F.col("record_id") != ""), rows).alias("keyed_duplicates"),
+            sum_if((rows > 1) & F.col("keyed"), rows).alias("keyed_duplicates"),
             F.sum("identical").alias("row_duplicates"),
         )
         .withColumn("id_duplicate_rate", rate("id_duplicates", "raw_rows"))

@@ -50,7 +50,7 @@ def active_customer_count() -> Column:
 
 
 def counts_as_map(name: str, count: str) -> Column:
-    """Aggregate rows that are already counted into a map, largest first; null names are left out."""
+    """Aggregate counted rows into a map, largest count first; null names are left out."""
     entry = F.when(F.isnotnull(name), F.struct((-F.col(count)).alias("order"), name, count))
     entries = F.sort_array(F.collect_list(entry))
     return F.map_from_arrays(entries[name], entries[count])

@@ -16,7 +16,7 @@ _HABIT_WEIGHTS = (0.01, 0.1, 1.0, 10.0, 100.0, 10_000.0)
 
 
 def suggest_platforms(events: DataFrame, platforms: Sequence[str], held_out: Column) -> DataFrame:
-    """``predicted`` and ``confidence`` for standardized events that are held out or lack a platform.
+    """``predicted`` and ``confidence`` for the events that are held out or lack a platform.
 
     A session's platform counts are smoothed towards its customer's shares, and those towards the
     shares of all events. How far a session is trusted is learnt by leave-one-out likelihood.

@@ -1,15 +1,13 @@
 """The daily job: CSV deliveries in; clean and quarantined rows, metrics, reports and alerts out.
 
-A range of days is one Spark plan, not a loop. The only tie between days is the alert baseline,
-which looks backward, so storing all the days' metrics first gives the alerts that day-by-day runs
-would have given.
+Many days are run as one Spark plan. The only tie between days is the alert baseline, which looks
+backward, so storing all the days' metrics first gives the alerts that day-by-day runs would give.
 """
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
@@ -24,7 +22,7 @@ from feedsieve.plans.ingest import Deliveries
 from feedsieve.plans.store import Store
 from feedsieve.policy import Policy
 from feedsieve.session import run_together
-from feedsieve.sources.landing import Landing, UnreadableDay
+from feedsieve.sources.landing import Landing, UnreadableDay, group_by_size
 
 _log = logging.getLogger(__name__)
 
@@ -63,6 +61,7 @@ def run_days(
     resume: bool = False,
     skip_unreadable: bool = False,
     multiline: bool = False,
+    bytes_per_pass: int = 2**40,
 ) -> RunResult:
     """Replace every output of the given days from their files, and leave other days alone.
 
@@ -70,34 +69,39 @@ def run_days(
     written in full, and then ``UnreadableDay`` is raised. With ``skip_unreadable``, such days are
     reported and all others are written. With ``resume``, finished days are not run again.
     ``multiline`` allows line breaks in quoted cells.
+
+    Days are run together, up to ``bytes_per_pass`` of files at a time. That bounds the shuffle and
+    the cache of a long backfill, and the work that is lost if it dies.
     """
     store, days = Store(spark, output_dir), set(days)
     finished = days & store.finished_days() if resume else set()
-    landing = Landing(spark, input_dir, days - finished, multiline=multiline)
-    faults = landing.faults
-
-    choose = filter if skip_unreadable else takewhile
-    readable = list(choose(lambda day: day not in faults, landing.days))
     attempt = store.journal.next_attempt()
-    if readable:
-        raw = {feed: landing.raw(feed, readable) for feed in FEEDS}
-        store.journal.enter(attempt, "started", readable)
-        publish(Deliveries(raw, policy, readable), store, limits)
-        store.journal.enter(attempt, "finished", readable)
-
-    for day, cause in faults.items():
-        if not skip_unreadable:
-            raise UnreadableDay(day, cause)
+    written, failed = [], {}
+    for group in group_by_size(spark, input_dir, days - finished, bytes_per_pass):
+        landing = Landing(spark, input_dir, group, multiline=multiline)
+        stop = date.max if skip_unreadable else min(landing.faults, default=date.max)
+        readable = [day for day in group if day < stop and day not in landing.faults]
+        if readable:
+            raw = {feed: landing.raw(feed, readable) for feed in FEEDS}
+            store.journal.enter(attempt, "started", readable)
+            publish(Deliveries(raw, policy, readable), store, limits)
+            store.journal.enter(attempt, "finished", readable)
+        if stop in landing.faults:
+            raise UnreadableDay(stop, landing.faults[stop])
+        written += readable
+        failed |= landing.faults
+
+    for day, cause in failed.items():
         _log.warning("skipped %s: %s", day, cause)
-    if faults:
-        store.journal.enter(attempt, "failed", faults)
-    return RunResult(readable, sorted(finished), faults)
+    if failed:
+        store.journal.enter(attempt, "failed", failed)
+    return RunResult(written, sorted(finished), failed)
 
 
 def publish(deliveries: Deliveries, store: Store, limits: AlertLimits = AlertLimits()) -> None:
     """Replace all ten outputs of the deliveries' days."""
     days, judged = deliveries.days, deliveries.judged
-    store.replace_rows(judged, days, *_metric_writes(store, judged, days))
+    store.replace_rows(judged, days, *_metric_writes(store, judged, days, just_ingested=True))
     write_alerts(store, days, limits)
 
 
@@ -105,7 +109,8 @@ def refresh_metrics(
     store: Store, days: Sequence[date], limits: AlertLimits = AlertLimits()
 ) -> None:
     """Rewrite the days' metrics, reports and alerts from their stored rows alone."""
-    run_together(store.spark, *_metric_writes(store, store.judged(days=days), days, False))
+    judged = store.judged(days=days)
+    run_together(store.spark, *_metric_writes(store, judged, days, just_ingested=False))
     write_alerts(store, days, limits)
 
 
@@ -117,7 +122,7 @@ def write_alerts(store: Store, days: Sequence[date], limits: AlertLimits = Alert
 
 
 def _metric_writes(
-    store: Store, judged: ByFeed, days: Sequence[date], just_ingested: bool = True
+    store: Store, judged: ByFeed, days: Sequence[date], *, just_ingested: bool
 ) -> list[Callable[[], None]]:
     def write_daily_metrics() -> None:
         store.daily_metrics.replace(daily_table(judged, days, just_ingested=just_ingested), days)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsieve.columns import DAY
+from feedsieve.session import no_rows
 from feedsieve.sources.files import escape_glob, matching_paths
 
 _SCHEMA = f"{DAY} date, cause string, attempt int, state string"
@@ -28,7 +29,7 @@ class Journal:
     def read(self) -> DataFrame:
         """All entries. ``state`` is started, finished or failed; only the last has a ``cause``."""
         if not matching_paths(self.spark, escape_glob(self.path)):
-            return self.spark.createDataFrame([], _SCHEMA).limit(0)
+            return no_rows(self.spark, _SCHEMA)
         return self.spark.read.schema(_SCHEMA).parquet(escape_glob(self.path))
 
     def next_attempt(self) -> int:

@@ -19,18 +19,16 @@ from feedsieve.sources.day_table import DayTable
 from feedsieve.sources.file_checks import header_reject_reason
 from feedsieve.sources.landing import FILE_NAME, Landing, expected_cells
 
-_MALFORMED = {DAY: "date", FEED: "string", FILE_NAME: "string", "record_no": "bigint", "line": "string"}
-
 
 def malformed_table(store: Store) -> DayTable:
     """Where lines that could not be parsed are kept, with their file and text."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in _MALFORMED.items())
+    schema = f"{DAY} date, {FEED} string, {FILE_NAME} string, record_no bigint, line string"
     return DayTable(store.spark, f"{store.root}/malformed_lines", schema)
 
 
 def malformed_lines(records: DataFrame) -> DataFrame:
     """The malformed ones of some records, in the shape of ``malformed_table``."""
-    return records.where("malformed").select(*_MALFORMED)
+    return records.where("malformed").select(DAY, FEED, FILE_NAME, "record_no", "line")
 
 
 def scan_landed_records(landing: Landing, store: Store) -> DataFrame:

@@ -7,11 +7,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsieve.columns import DAY, FEED
-from feedsieve.feeds import FEEDS, names_of
-from feedsieve.metrics.alerts import COVERAGE_FLAG, VOLUME_FLAG
+from feedsieve.columns import CUSTOMER, DAY, FEED, REASON
+from feedsieve.feeds import FEEDS, names_of, stack
+from feedsieve.metrics.alerts import COVERAGE_FLAG, VOLUME_FLAG, flag_types
 from feedsieve.metrics.volumes import row_counts
-from feedsieve.operators.days import fill_days
+from feedsieve.operators.days import fill_days, on_days
+from feedsieve.operators.lookup import lookup_join
+from feedsieve.plans.daily import RunResult
 from feedsieve.plans.store import Store
 from feedsieve.session import run_together
 
@@ -43,5 +45,30 @@ def day_overview(store: Store, days: Sequence[date]) -> DataFrame:
     return side_by_side.join(hours, DAY, "left").fillna(0).join(flags, DAY, "left")
 
 
+def day_rows(store: Store, days: Sequence[date]) -> DataFrame:
+    """The days' stored rows of all feeds, each with the types of its day's flags."""
+    rows = stack(
+        store.judged(days=days),
+        lambda feed, table: table.select(
+            F.col(feed.key).alias("record_id"),
+            DAY,
+            CUSTOMER,
+            F.col(feed.time_utc).alias("time_utc"),
+            REASON,
+        ),
+    )
+    flags = store.alerts.read(days).select(DAY, flag_types())
+    flagged = lookup_join(rows, flags, [DAY], spread_by="record_id")
+    return flagged.select(*rows.columns, "alert_types")
+
+
+def run_outcome(store: Store, result: RunResult) -> DataFrame:
+    """Per day of a run and feed: whether the day ``failed``, and otherwise its stored rows."""
+    failed = on_days(result.failed)
+    counts = [F.when(~failed, F.col(name)).alias(name) for name in ("total", "clean", "quarantine")]
+    stored = stored_counts(store, [*result.written, *result.already_finished, *result.failed])
+    return stored.select(DAY, FEED, failed.alias("failed"), *counts)
+
+
 def _flag(kind: str) -> Column:
     return F.get(F.filter("flags", lambda flag: flag["type"] == kind), 0)

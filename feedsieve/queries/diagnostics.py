@@ -8,7 +8,7 @@ from feedsieve.plans.ingest import Deliveries
 
 
 def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's rules ranked by the rows that they reject, with the rows that fail nothing else."""
+    """Each day's rules ranked by the rows that they reject, and that they alone reject."""
     return quarantine.rank_rules(Deliveries.from_tables(spark, data_dir).judged)
 
 

@@ -91,7 +91,8 @@ def dedupe_events_across_days(
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions assembled across deliveries, with the events that they lost to quarantine."""
-    return events.sessions(Deliveries.from_tables(spark, data_dir, CUSTOMERS, EVENTS).judged[EVENTS])
+    deliveries = Deliveries.from_tables(spark, data_dir, CUSTOMERS, EVENTS)
+    return events.sessions(deliveries.judged[EVENTS])
 
 
 def resent_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:

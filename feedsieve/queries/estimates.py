@@ -1,11 +1,12 @@
 """Approximate answers from small summaries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedsieve.analytics import sketches
 from feedsieve.feeds import EVENTS
 from feedsieve.operators.bloom import build_filter
-from feedsieve.operators.days import calendar_of, in_last_days
+from feedsieve.operators.days import calendar_of, day_array, on_days
 from feedsieve.plans.ingest import Deliveries
 from feedsieve.plans.store import Store
 from feedsieve.queries.inputs import clean_events_and_days
@@ -40,9 +41,11 @@ def approx_replayed_events(
 ) -> DataFrame:
     """Store a Bloom filter of the earlier days' event ids, and screen the newest days with it."""
     raw = read_feed(spark, data_dir, EVENTS)
-    ids, is_new = sketches.delivered_ids(raw), in_last_days(calendar_of(raw), new_days)
+    newest = calendar_of(raw)[-new_days:]
+    ids, is_new = sketches.delivered_ids(raw), on_days(newest)
+    first_new_day = F.array_min(day_array(newest))
+    earlier = build_filter(ids.where(~is_new), EVENTS.key).withColumn("before", first_new_day)
     path = f"{Store.at(spark, output_dir).root}/sketches/event_ids"
-    earlier = build_filter(ids.where(~is_new), EVENTS.key)
-    earlier.write.parquet(path, mode="overwrite")
-    stored = spark.read.schema(earlier.schema).parquet(path)
-    return sketches.screen_replays(ids.where(is_new), stored)
+    filters = DayTable(spark, path, earlier.schema, day="before")
+    filters.replace(earlier, newest[:1])
+    return sketches.screen_replays(ids.where(is_new), filters.read(newest[:1]))

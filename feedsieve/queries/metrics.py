@@ -6,18 +6,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsieve.columns import CUSTOMER, DAY, FEED, REASON
+from feedsieve.columns import ARRIVAL, CLAIMED_DATE, CUSTOMER, DAY, FEED, REASON
 from feedsieve.feeds import CUSTOMERS, EVENTS, FACTS, FEEDS, facts_of, names_of, stack_columns
 from feedsieve.functions.numbers import is_finite
 from feedsieve.metrics import quality, report, volumes
+from feedsieve.metrics.alerts import flag_types
 from feedsieve.metrics.daily import ROW_COUNTS, daily_table
 from feedsieve.operators.days import fill_days
 from feedsieve.operators.quantiles import exact_percentiles
 from feedsieve.plans.daily import publish
 from feedsieve.plans.ingest import Deliveries
 from feedsieve.plans.store import Store
-from feedsieve.queries.inputs import store_all_rows
-from feedsieve.session import cached
+from feedsieve.queries.inputs import clean_events_and_days, store_all_rows
+from feedsieve.session import cached, materialize
 from feedsieve.sources.tables import read_table
 
 
@@ -109,23 +110,29 @@ def sink_json_reports(
     publish(deliveries, store)
     totals = [F.col(name)["total"].alias(f"{name}_total") for name in names_of(FEEDS)]
     documents = store.validation_reports.read().join(store.alerts.read(), DAY)
-    return documents.select(DAY, *totals, F.array_join("flags.type", ",").alias("alert_types"))
+    return documents.select(DAY, *totals, flag_types())
 
 
 def daily_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the 34 metrics of every day, and return them without the three breakdown maps."""
-    store = Store.at(spark, output_dir)
-    days = _store_daily_metrics(spark, data_dir, store)
-    return store.daily_metrics.read(days).drop(*volumes.BREAKDOWN_NAMES)
+    table = Store.at(spark, output_dir).daily_metrics
+    fresh, days = _fresh_daily_metrics(spark, data_dir)
+    table.replace(fresh, days)
+    return table.read(days).drop(*volumes.BREAKDOWN_NAMES)
 
 
 def upsert_daily_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge fresh daily metrics into ``daily_history``: processed dates replaced, others kept."""
+    """Merge fresh daily metrics into ``daily_history``: processed dates replaced, others kept.
+
+    The upsert is made twice, as a retry would make it, and the second changes nothing.
+    """
     store = Store.at(spark, output_dir)
     store.import_history(daily=read_table(spark, data_dir, "daily_history"))
-    _store_daily_metrics(spark, data_dir, store)
+    fresh, days = _fresh_daily_metrics(spark, data_dir)
+    for _ in range(2):
+        store.daily_metrics.replace(fresh, days)
     return store.daily_metrics.read().select(
         DAY, *ROW_COUNTS, "active_customers_events", "quarantine_rate_events"
     )
@@ -134,18 +141,23 @@ def upsert_daily_metrics(
 def scan_metrics_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The series that the volume alert reads: ``events_clean`` per stored date, after the upsert."""
+    """What the volume alert reads: ``events_clean`` per stored date, after the upsert."""
     return upsert_daily_metrics(spark, data_dir, output_dir).select(DAY, "events_clean")
 
 
 def upsert_hourly_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge fresh hourly counts into ``hourly_history``, replacing each processed date whole."""
-    deliveries = Deliveries.from_tables(spark, data_dir, CUSTOMERS, EVENTS)
-    store, days = Store.at(spark, output_dir), deliveries.days
+    """Merge fresh hourly counts into ``hourly_history``, replacing each processed date whole.
+
+    The upsert is made twice, as a retry would make it, and the second changes nothing.
+    """
+    store = Store.at(spark, output_dir)
     store.import_history(hourly=read_table(spark, data_dir, "hourly_history"))
-    store.hourly_events.replace(volumes.hourly_counts(deliveries.clean[EVENTS]), days)
+    events, days = clean_events_and_days(spark, data_dir)
+    fresh = materialize(volumes.hourly_counts(events))
+    for _ in range(2):
+        store.hourly_events.replace(fresh, days)
     return store.hourly_events.read()
 
 
@@ -162,9 +174,13 @@ def _row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_days(volumes.row_counts(deliveries.judged), days, feed=names_of(FEEDS))
 
 
-def _store_daily_metrics(spark: SparkSession, data_dir: str, store: Store) -> Sequence[date]:
+def _fresh_daily_metrics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sequence[date]]:
     deliveries = Deliveries.from_tables(spark, data_dir)
-    days, judged = deliveries.days, deliveries.judged
+    days = deliveries.days
+    # A cache stops column pruning, so the wide columns that no metric needs are dropped first.
+    judged = {
+        feed: rows.drop(ARRIVAL, CLAIMED_DATE, feed.time, "event_id", "order_id", "session_id")
+        for feed, rows in deliveries.judged.items()
+    }
     with cached(*judged.values()):
-        store.daily_metrics.replace(daily_table(judged, days, just_ingested=True), days)
-    return days
+        return materialize(daily_table(judged, days, just_ingested=True)), days

@@ -37,8 +37,8 @@ def impute_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     shows how often the suggestion is right.
     """
     deliveries = Deliveries.from_tables(spark, data_dir, EVENTS)
-    held_out = F.col(ARRIVAL) % 5 == 0
-    return suggest_platforms(deliveries.deduped[EVENTS], deliveries.policy.platforms.values, held_out)
+    platforms, held_out = deliveries.policy.platforms.values, F.col(ARRIVAL) % 5 == 0
+    return suggest_platforms(deliveries.deduped[EVENTS], platforms, held_out)
 
 
 def learn_expected_duration(spark: SparkSession, data_dir: str, test_days: int = 7) -> DataFrame:

@@ -31,7 +31,9 @@ from feedsieve.sources.day_table import DayTable
 from feedsieve.sources.tables import read_feed
 
 
-def ingest_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the clean and the quarantined customers by day, and return them together."""
     return _ingest(spark, data_dir, output_dir, CUSTOMERS)
 

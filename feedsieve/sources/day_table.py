@@ -5,16 +5,18 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedsieve.columns import DAY
-from feedsieve.session import run_together
-from feedsieve.sources.files import escape_glob, matching_paths
+from feedsieve.session import no_rows, run_together
+from feedsieve.sources.files import any_of, escape_glob, matching_paths
 
 BATCH = "batch_id"
 
+_TASKS_FOR_FIGURES = 8
+
 
 @dataclass(frozen=True)
 class DayTable:
@@ -33,7 +35,7 @@ class DayTable:
     def stored_days(self) -> list[date]:
         """The days that have a folder, in order; a day that was stored without rows has one."""
         folders = matching_paths(self.spark, f"{escape_glob(self.path)}/{self.day}=????-??-??")
-        return sorted(date.fromisoformat(folder.rpartition("=")[2]) for folder in folders)
+        return sorted(map(_day_of, folders))
 
     def read(self, days: Iterable[date] | None = None, *, all_columns: bool = False) -> DataFrame:
         """The rows of some or all days; other days' folders are not listed.
@@ -42,7 +44,7 @@ class DayTable:
         """
         stored = self.stored_days()
         wanted = stored if days is None else sorted(set(days).intersection(stored))
-        nothing = self.spark.createDataFrame([], self.schema).limit(0)
+        nothing = no_rows(self.spark, self.schema)
         if not wanted:
             return nothing
         reader = self.spark.read.format(self.file_format).option("basePath", self.path)
@@ -53,56 +55,64 @@ class DayTable:
         return reader.schema(self.schema).load(folders).select(*nothing.columns)
 
     def replace(self, rows: DataFrame, days: Iterable[date]) -> None:
-        """Make ``rows`` the whole content of ``days``, to which they must belong.
-
-        Spark's dynamic overwrite leaves a day alone when there is no new row for it, which would
-        keep a repaired day's old quarantine. Such days are found by their unchanged file names,
-        and are overwritten with an empty file.
-        """
-        days = sorted(set(days))
-        if not days:
-            return
-        files_before = self._files(days)
-        writer = self._clustered(rows, len(days)).write.option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path, self.file_format, "overwrite", partitionBy=self.day)
-
-        written = {path.split("/")[-2] for path in self._files(days) - files_before}
-        empty_days = [day for day in days if f"{self.day}={day}" not in written]
-        nothing = self.spark.createDataFrame([], rows.drop(self.day).schema).limit(0)
-        run_together(self.spark, *(partial(self._clear, day, nothing) for day in empty_days))
+        """Make ``rows`` the whole content of ``days``, to which they must belong."""
+        days = set(days)
+        if days:
+            self._overwrite(rows, days)
 
     def rebuild(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table that is derived in one piece."""
-        writer = rows.hint("rebalance", self.day).write.option("partitionOverwriteMode", "static")
-        writer.save(self.path, self.file_format, "overwrite", partitionBy=self.day)
+        self._overwrite(rows, set(self.stored_days()))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days, keeping what is stored."""
-        clustered = rows.hint("rebalance", self.day)
-        clustered.write.save(self.path, self.file_format, "append", partitionBy=self.day)
+        self._writer(rows, self.day).mode("append").save(self.path)
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch in a ``batch_id`` folder within each day. A retry replaces it."""
-        labelled = rows.hint("rebalance", self.day).withColumn(BATCH, F.lit(batch_id))
-        writer = labelled.write.option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path, self.file_format, "overwrite", partitionBy=[self.day, BATCH])
+        labelled = rows.withColumn(BATCH, F.lit(batch_id))
+        self._writer(labelled, self.day, BATCH).mode("overwrite").save(self.path)
+
+    def _overwrite(self, rows: DataFrame, days: set[date]) -> None:
+        """Overwrite the days that have rows, and then the rest of ``days`` with an empty file.
 
-    def _clustered(self, rows: DataFrame, day_count: int) -> DataFrame:
+        Spark's dynamic overwrite leaves a day alone when there is no new row for it, which would
+        keep a repaired day's old quarantine. Such a day shows by still having its old files.
+        """
+        old_files = self._files(days)
+        self._writer(rows, self.day).mode("overwrite").save(self.path)
+
+        surviving = old_files.keys() & self._files(set(old_files.values()))
+        empty_days = days.difference(self.stored_days()) | {old_files[file] for file in surviving}
+        nothing = no_rows(self.spark, rows.drop(self.day).schema)
+        clearings = (
+            partial(nothing.write.save, self._folder(day), self.file_format, "overwrite")
+            for day in empty_days
+        )
+        run_together(self.spark, *clearings)
+
+    def _writer(self, rows: DataFrame, *partition_by: str) -> DataFrameWriter:
         """Bring a day's rows together, so that the number of files follows the amount of data.
 
-        Rebalancing splits a large day over as many tasks as it needs.
+        Rebalancing splits a large day over as many tasks as it needs. It would give all the tiny
+        files of a table of figures to one task, so those are dealt out by day instead.
         """
         if self.few_rows_per_day:
-            tasks = min(day_count, self.spark.sparkContext.defaultParallelism)
-            return rows.repartition(tasks, F.unix_date(self.day))
-        return rows.hint("rebalance", self.day)
-
-    def _clear(self, day: date, nothing: DataFrame) -> None:
-        nothing.write.save(self._folder(day), self.file_format, "overwrite")
-
-    def _files(self, days: list[date]) -> set[str]:
-        listed = ",".join(day.isoformat() for day in days)
-        return set(matching_paths(self.spark, f"{escape_glob(self.path)}/{self.day}={{{listed}}}/*"))
+            clustered = rows.repartition(_TASKS_FOR_FIGURES, F.unix_date(self.day))
+        else:
+            clustered = rows.hint("rebalance", self.day)
+        writer = clustered.write.format(self.file_format).partitionBy(*partition_by)
+        return writer.option("partitionOverwriteMode", "dynamic")
+
+    def _files(self, days: set[date]) -> dict[str, date]:
+        """The files of the days, each with its day."""
+        pattern = f"{escape_glob(self.path)}/{self.day}={any_of(days)}/*"
+        paths = matching_paths(self.spark, pattern)
+        return {path: _day_of(path.rpartition("/")[0]) for path in paths}
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.day}={day}"
+
+
+def _day_of(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition("=")[2])

@@ -1,6 +1,7 @@
 """Listing folders on whatever file system Spark is set up for. Nothing here changes a file."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def any_of(names: Iterable[object]) -> str:
+    """The glob pattern that matches any of these plain names or dates."""
+    return "{" + ",".join(map(str, names)) + "}"
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a glob pattern matches; none if its folder does not exist."""
     file_system, glob = _resolve(spark, pattern)
@@ -23,8 +29,10 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
+    """The size of a file, or of everything in a folder; 0 if there is no such path."""
     file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return 0
     return file_system.getContentSummary(location).getLength()
 
 

@@ -1,7 +1,7 @@
 """The landing folder: ``ingest_date=YYYY-MM-DD/<feed>_raw*.csv``.
 
 A day's feed may be one file, several, or folders of part files under such names. Files count as
-having arrived in the order of their paths. Compressed files (``.csv.gz`` and the like) are read too.
+having arrived in the order of their paths. Compressed files such as ``.csv.gz`` are read too.
 """
 
 import re
@@ -23,7 +23,7 @@ from feedsieve.session import materialize, run_together
 from feedsieve.sources import csv_lines
 from feedsieve.sources.csv_lines import FILE, SPLIT
 from feedsieve.sources.file_checks import READABLE, delivery_status
-from feedsieve.sources.files import escape_glob, matching_paths
+from feedsieve.sources.files import any_of, escape_glob, matching_paths, size_in_bytes
 
 FILE_NAME = "file_name"
 """A file's path within its day's folder."""
@@ -55,6 +55,22 @@ def expected_cells(feeds: Iterable[Feed]) -> dict[str, str]:
     return {name: name for feed in feeds for name in feed.columns} | {CLAIMED_DATE: DAY}
 
 
+def group_by_size(
+    spark: SparkSession, root: str, days: Iterable[date], most_bytes: int
+) -> list[list[date]]:
+    """The days in order, in groups whose files fit ``most_bytes``. A larger day stands alone."""
+    groups: list[list[date]] = []
+    room = -1
+    for day in sorted(days):
+        size = size_in_bytes(spark, f"{root}/{DAY}={day}")
+        if size > room:
+            groups.append([])
+            room = most_bytes
+        groups[-1].append(day)
+        room -= size
+    return groups
+
+
 class Landing:
     """The CSV files of some days. No file outside those days' folders is listed or opened.
 
@@ -120,16 +136,16 @@ class Landing:
         Raises ``UnreadableDay`` for the first of those days that has a fault.
         """
         days = self.days if days is None else days
-        for day in sorted(self.faults.keys() & days):
-            raise UnreadableDay(day, self.faults[day])
+        unreadable = min(self.faults.keys() & days, default=None)
+        if unreadable:
+            raise UnreadableDay(unreadable, self.faults[unreadable])
         extras = {name for name, seen_on in self._header_names[feed.name] if seen_on & set(days)}
         cells = expected_cells([feed]) | _extra_cells(feed, extras)
         records = self.records(feed, cells).where(on_days(days))
         return records.select(ARRIVAL, DAY, "cells.*")
 
     def _scan(self, feed: Feed) -> DataFrame:
-        listed_days = ",".join(day.isoformat() for day in self.days)
-        pattern = f"{escape_glob(self.root)}/{DAY}={{{listed_days}}}/{file_pattern(feed.name)}"
+        pattern = f"{escape_glob(self.root)}/{DAY}={any_of(self.days)}/{file_pattern(feed.name)}"
         paths = [escape_glob(path) for path in matching_paths(self.spark, pattern)]
         return self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
 

@@ -17,7 +17,7 @@ from feedsieve.operators.rules import is_clean
 from feedsieve.plans.ingest import clean_feed, judge_facts, standardize
 from feedsieve.plans.store import Store
 from feedsieve.policy import Policy
-from feedsieve.session import cached
+from feedsieve.session import cached, no_rows
 from feedsieve.sources.day_table import BATCH, DayTable
 from feedsieve.streaming.batches import batch_log, start
 
@@ -67,7 +67,7 @@ class EventClaims:
         self._store, self._policy = store, policy or Policy()
         points = EVENTS.preferences().items()
         self._rank = F.struct(*(point.alias(name) for name, point in points)).alias("rank")
-        rank_type = store.spark.createDataFrame([], EVENTS.schema).select(self._rank).dtypes[0][1]
+        rank_type = no_rows(store.spark, EVENTS.schema).select(self._rank).dtypes[0][1]
         schema = f"{EVENTS.key} string, rank {rank_type}, hour_utc timestamp, {DAY} date"
         self.log = batch_log(store, job, "claims", schema)
 
@@ -83,12 +83,17 @@ class EventClaims:
 
     def counts(self, days: Sequence[date]) -> DataFrame:
         """The hourly counts of the days, from each event's best claim."""
-        winners = self.log.read(days).groupBy(EVENTS.key, DAY)
-        hours = winners.agg(F.max_by("hour_utc", "rank").alias("hour_utc")).dropna(subset="hour_utc")
-        return hours.groupBy(DAY, "hour_utc").agg(F.count("*").alias("event_count"))
+        return (
+            self.log.read(days)
+            .groupBy(EVENTS.key, DAY)
+            .agg(F.max_by("hour_utc", "rank").alias("hour_utc"))
+            .dropna(subset="hour_utc")
+            .groupBy(DAY, "hour_utc")
+            .agg(F.count("*").alias("event_count"))
+        )
 
     def changes(self, days: Sequence[date], batch_id: int) -> DataFrame:
-        """How a batch moves the hourly counts: up where its events win, down where they displace."""
+        """How a batch moves the counts: up for its winners, down for those that they displace."""
         claims = self.log.read(days).where(F.isnotnull(EVENTS.key))
         arrived = claims.where(F.col(BATCH) == batch_id)
         standing = (

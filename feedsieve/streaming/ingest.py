@@ -39,7 +39,7 @@ def ingest_streams(
     def revise_days(batch: DataFrame, batch_id: int) -> None:
         logging = (partial(log_best_rows, batch, batch_id, feed) for feed in raw)
         days, *_ = run_together(store.spark, partial(days_in, batch), *logging)
-        best = {feed: dedupe(log.read(days).drop(BATCH), feed, policy) for feed, log in logs.items()}
+        best = {feed: dedupe(logs[feed].read(days).drop(BATCH), feed, policy) for feed in raw}
         judged = {}
         if CUSTOMERS in best:
             judged[CUSTOMERS] = apply_rules(best[CUSTOMERS], CUSTOMERS, policy)

@@ -15,7 +15,7 @@ from feedsieve.session import cached, run_together
 from feedsieve.sources import csv_lines
 from feedsieve.sources.csv_lines import FILE
 from feedsieve.sources.day_table import DayTable
-from feedsieve.sources.files import escape_glob
+from feedsieve.sources.files import any_of, escape_glob
 from feedsieve.sources.landing import FILE_NAME, expected_cells, file_pattern, locate
 from feedsieve.streaming.batches import file_stream, start
 
@@ -57,7 +57,7 @@ def watch_landing(
             writes = (partial(table.add_batch, rows, batch_id) for table, rows in parts.items())
             run_together(store.spark, *writes)
 
-    any_feed = "{" + ",".join(names_of(FEEDS)) + "}"
+    any_feed = any_of(names_of(FEEDS))
     pattern = f"{escape_glob(input_dir)}/{DAY}=????-??-??/{file_pattern(any_feed)}"
     text = file_stream(store.spark, files_per_batch).text(pattern, lineSep="\n")
     content = csv_lines.content_lines(csv_lines.text_lines(text))

@@ -56,7 +56,7 @@ def land_file(root: Path, day: date, name: str, text: str) -> Path:
 
 
 def land_day(root: Path, day: date, **changes: list[Mapping[str, object]] | None) -> None:
-    """Write a day's files: by default one valid row per feed, and no file for a feed set to None."""
+    """Write a day's files: by default one valid row per feed, and none for a feed set to None."""
     for feed in FEEDS:
         rows = changes.get(feed.name, [{}])
         if rows is None:

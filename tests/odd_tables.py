@@ -32,7 +32,9 @@ _ODD_TIMES = (
     "13/1/2025 7:05", "1/2/2025", "13/13/2025", "Dec 31 2024 12:05AM", "Dec 31 2024 13:05PM",
     "Tue, 31 December 2024 9:00", "10:30:00", "٢٠٢٤١٢٣١", "9999-12-31 23:59:59", "9" * 40,
 )
-_ODD_NUMBERS = ("-0", "1_000", "1__0", "1e3", ".5", "5.", "-3", "inf", "-Infinity", "NAN", "2f", "1,5")
+_ODD_NUMBERS = (
+    "-0", "1_000", "1__0", "1e3", ".5", "5.", "-3", "inf", "-Infinity", "NAN", "2f", "1,5",
+)
 
 
 def write(folder: Path) -> str:
@@ -134,7 +136,8 @@ def _write_lines(path: Path, chance: random.Random) -> None:
 
 
 def _write_history(folder: Path, chance: random.Random) -> None:
-    days = [FIRST_DAY + timedelta(days=offset) for offset in (-30, -9, -8, -7, -4, -3, -1, 0, 4, 14)]
+    offsets = (-30, -9, -8, -7, -4, -3, -1, 0, 4, 14)
+    days = [FIRST_DAY + timedelta(days=offset) for offset in offsets]
     counts = {name: [chance.choice((0, 20, 40, 80, 200)) for _ in days] for name in ROW_COUNTS}
     pq.write_table(pa.table({"ingest_date": days, **counts}), folder / "daily_history.parquet")
     hourly = [

@@ -11,6 +11,7 @@ from feedsieve import EVENTS, Store, UnreadableDay, run
 from feedsieve.__main__ import main
 from feedsieve.plans import daily
 from feedsieve.plans.replay import release_orphans
+from feedsieve.sources.landing import group_by_size
 from tests.builders import DAY_1, DAY_2, DAY_3, land_day, rows_of
 
 RANGE = {"start": DAY_1, "end": DAY_3}
@@ -43,8 +44,9 @@ def backfill(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("backfill")
     rejects = [{"event_id": f"x{n}", "platform": "tv"} for n in range(2)]
     rejects.append({"event_id": "x9", "event_time": "junk"})
-    land_day(root / "in", DAY_1, events=events_in_hours(24), customers=[{}, {"customer_id": "c00002"}])
-    land_day(root / "in", DAY_2, events=events_in_hours(6) + rejects, orders=[{"customer_id": "c00002"}])
+    leaver = {"customer_id": "c00002"}
+    land_day(root / "in", DAY_1, events=events_in_hours(24), customers=[{}, leaver])
+    land_day(root / "in", DAY_2, events=events_in_hours(6) + rejects, orders=[leaver])
     land_day(root / "in", DAY_3, events=[])
     assert run(spark, root / "in", root / "out", **RANGE).written == [DAY_1, DAY_2, DAY_3]
     return root
@@ -95,6 +97,12 @@ def test_a_second_run_changes_nothing(spark, backfill, folders):
     assert contents(folders[1]) == contents(backfill / "out")
 
 
+def test_running_each_day_alone_gives_the_same_outputs(spark, backfill, tmp_path):
+    assert group_by_size(spark, backfill / "in", [DAY_2, DAY_1], 1) == [[DAY_1], [DAY_2]]
+    run(spark, backfill / "in", tmp_path, **RANGE, bytes_per_pass=1)
+    assert contents(tmp_path) == contents(backfill / "out")
+
+
 def test_a_rerun_leaves_nothing_of_the_first_run_and_touches_no_other_day(spark, folders):
     landing, output = folders
     others = file_names(output, DAY_1) | file_names(output, DAY_3)
@@ -146,7 +154,8 @@ def test_the_command_line_skips_unreadable_days_and_records_why(spark, tmp_path,
     store = Store(spark, tmp_path / "out")
     assert str(DAY_2) in capsys.readouterr().out
     assert store.finished_days() == {DAY_2} and not file_names(tmp_path / "out", DAY_1)
-    ((day, cause),) = rows_of(store.journal.read().where("state = 'failed'"), "ingest_date", "cause")
+    failures = store.journal.read().where("state = 'failed'")
+    ((day, cause),) = rows_of(failures, "ingest_date", "cause")
     assert day == DAY_1 and cause.endswith("events_raw.csv is absent")
 
 

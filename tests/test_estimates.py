@@ -74,8 +74,10 @@ def test_no_replayed_event_is_missed_and_few_others_are_flagged(spark, data_dir)
         """SELECT count(*) FILTER (copies IS DISTINCT FROM new_rows), count(*) FILTER (replayed),
                   count(*) FILTER (replayed AND NOT seen_before), count(*) FILTER (NOT replayed),
                   count(*) FILTER (seen_before AND NOT replayed)
-           FROM (SELECT event_id, count(*) FILTER (is_new) AS new_rows, bool_or(NOT is_new) AS replayed
-                 FROM (SELECT *, ingest_date > max(ingest_date) OVER () - 7 AS is_new FROM ranked_events)
+           FROM (SELECT event_id, count(*) FILTER (is_new) AS new_rows,
+                        bool_or(NOT is_new) AS replayed
+                 FROM (SELECT *, ingest_date > max(ingest_date) OVER () - 7 AS is_new
+                       FROM ranked_events)
                  WHERE lower(event_id) NOT IN (FROM placeholders) GROUP BY ALL HAVING new_rows > 0)
            FULL JOIN found USING (event_id)""",
         found=estimates.approx_replayed_events(spark, data_dir),

@@ -42,7 +42,8 @@ def test_placeholders_are_missing_in_any_case_or_padding(spark):
 
 
 def test_customer_id_is_the_first_one_anywhere_in_the_text(spark):
-    recovered = dict.fromkeys(["c00512", " C00512", "crm/C00512/v2", "c005128", "cc00512"], "c00512")
+    spellings = ["c00512", " C00512", "crm/C00512/v2", "c005128", "cc00512"]
+    recovered = dict.fromkeys(spellings, "c00512")
     lost = dict.fromkeys([None, "c0051", "00512", "visitor", "c٠٠٥١٢"])
     check(spark, canonical_customer_id, recovered | lost | {"c1 c22222 c33333": "c22222"})
 
@@ -69,8 +70,8 @@ def test_numbers_are_read_as_python_reads_them(spark):
         except ValueError:
             return None
 
-    special = ["inf", "-INFINITY", "nan", "2.5f", "7d", "0x1F", "1,5", "1e999", "\xa012\t", "9" * 9_000]
-    texts = all_texts("1_.e-+ ", 5) + special
+    special = ["inf", "-INFINITY", "nan", "2.5f", "7d", "0x1F", "1,5", "1e999", "\xa012\t"]
+    texts = [*all_texts("1_.e-+ ", 5), *special, "9" * 9_000]
     assert evaluate(spark, to_number, texts) == [as_float(text) for text in texts]
 
 

@@ -38,7 +38,7 @@ def test_a_newer_customer_row_beats_a_valid_email(spark):
 
 
 def test_an_event_with_only_a_time_beats_one_with_everything_else(spark):
-    only_time = dict.fromkeys(["customer_id", "event_type", "platform", "session_id", "duration_ms"])
+    only_time = dict.fromkeys(set(EVENTS.columns) - {"event_id", "event_time"})
     assert winners(spark, EVENTS, only_time, {"event_time": "junk"}) == [0]
 
 
@@ -104,8 +104,8 @@ def test_order_rules(spark):
 def test_the_claimed_date_is_checked_on_request(spark):
     policy = Policy(check_claimed_date=True)
     claims = [{"claimed_date": claim} for claim in (f" {DAY_1}", "3/3/2025", None)]
-    mismatch = "ingest_date_mismatch"
-    assert_reasons(spark, CUSTOMERS, [*zip(claims, [None, mismatch, "missing_ingest_date"])], policy)
+    mismatch, missing = "ingest_date_mismatch", "missing_ingest_date"
+    assert_reasons(spark, CUSTOMERS, [*zip(claims, [None, mismatch, missing])], policy)
     for feed in (EVENTS, ORDERS):
         assert_reasons(spark, feed, [*zip(claims, [None, mismatch, mismatch])], policy)
 

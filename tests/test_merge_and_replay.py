@@ -24,7 +24,8 @@ def test_quarantine_and_absence_mark_a_customer_but_keep_the_last_good_record(sp
         for n, country in ((1, "UK"), (2, "Mars"), (4, "Mars"))
     ]
     for snapshot in (first, second, second):
-        current.merge(Deliveries({CUSTOMERS: raw_rows(spark, CUSTOMERS, *snapshot)}).judged[CUSTOMERS])
+        deliveries = Deliveries({CUSTOMERS: raw_rows(spark, CUSTOMERS, *snapshot)})
+        current.merge(deliveries.judged[CUSTOMERS])
     assert rows_of(current.read(), "customer_id", "country", "last_clean_day", "latest_state") == [
         ("c00001", "GB", DAY_2, "clean"),
         ("c00002", "US", DAY_1, "quarantined"),
@@ -42,8 +43,8 @@ def test_a_replay_that_died_halfway_finishes_without_doubling_and_then_moves_not
         {"ingest_date": DAY_3, "event_id": "e2", "customer_id": "c00002"},
         {"ingest_date": DAY_3, "event_id": "e3", "platform": "tv"},
     ]
-    raw = {CUSTOMERS: raw_rows(spark, CUSTOMERS, *snapshots), EVENTS: raw_rows(spark, EVENTS, *events)}
-    deliveries = Deliveries(raw)
+    changes = {CUSTOMERS: snapshots, EVENTS: events}
+    deliveries = Deliveries({feed: raw_rows(spark, feed, *changes[feed]) for feed in changes})
     store.replace_rows(deliveries.judged, deliveries.days)
 
     def die(*_):

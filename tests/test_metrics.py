@@ -69,7 +69,8 @@ def test_rows_from_elsewhere_may_hold_orphans_and_nulls_and_lack_columns(judged)
     row = daily_table(foreign, [DAY_1]).first()
     assert (row.orphan_customer_rate_events, row.orphan_customer_rate_orders) == (2 / 3, 1.0)
     assert (row.null_rate_orders_currency, row.orders_by_status) == (1.0, {"NULL": 2})
-    assert (row.null_rate_customers_email, row.duration_ms_p50, row.events_by_platform) == (0, 0, {})
+    assert (row.null_rate_customers_email, row.duration_ms_p50) == (0, 0)
+    assert row.events_by_platform == {}
 
 
 def test_every_copy_counts_as_a_duplicate_and_unknown_columns_are_ignored(spark):

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feedsieve import EVENTS, standardize
 from feedsieve.analytics.coverage import on_time_hours
 from feedsieve.models.anomalies import score_days
 from feedsieve.models.durations import expected_durations
@@ -16,7 +17,7 @@ from feedsieve.models.platforms import suggest_platforms
 from feedsieve.queries import models
 from feedsieve.queries.inputs import clean_events_and_days
 from feedsieve.session import materialize
-from tests.builders import DAY_1, DAY_2, rows_of, table
+from tests.builders import DAY_1, DAY_2, raw_rows, rows_of, table
 from tests.comparison import ask
 
 DAYS = [DAY_1 + timedelta(days=n) for n in range(35)]
@@ -28,7 +29,8 @@ def test_clipping_repeats_until_nothing_is_removed(spark):
         "equal": [3.0, 3.0, 0.0, -1.0, None, math.inf],
     }
     rows = [(name, value) for name, values in segments.items() for value in values]
-    equal, masked = rows_of(clipped_limits(table(spark, "name string, value double", rows), ["name"]))
+    values = table(spark, "name string, value double", rows)
+    equal, masked = rows_of(clipped_limits(values, ["name"]))
     assert equal[1:] == pytest.approx((2, 0, 0, 3, 3))
     assert masked[1:] == pytest.approx((102, 2, 2, 5, 40))
 
@@ -124,8 +126,8 @@ def test_expected_durations_beat_the_mean_of_each_type(spark, medium_dir):
 
 
 def test_unseen_types_get_the_overall_mean_and_no_training_gives_zero(spark):
-    schema = "arrival_no int, ingest_date date, event_type string, platform string, duration_ms double"
-    events = table(spark, schema, [(1, DAY_1, "login", "web", 99.0), (2, DAY_2, "new", "ios", 0.0)])
+    unseen = {"ingest_date": DAY_2, "event_type": "new", "platform": "ios", "duration_ms": "0"}
+    events = standardize(raw_rows(spark, EVENTS, {"duration_ms": "99"}, unseen), EVENTS)
     later = expected_durations(events, F.col("ingest_date") == DAY_2)
     assert rows_of(later, "predicted_log") == [pytest.approx((math.log(100),))]
     assert rows_of(expected_durations(events, F.lit(True)), "predicted_log") == [(0.0,), (0.0,)]

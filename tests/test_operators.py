@@ -36,7 +36,8 @@ def test_a_date_wins_over_a_range_and_a_reversed_range_is_empty():
 
 
 def test_silent_days_get_zeros(spark):
-    counts = table(spark, "ingest_date date, kind string, n int", [(DAY_1, "a", 2), (DAY_3, "a", 1)])
+    rows = [(DAY_1, "a", 2), (DAY_3, "a", 1)]
+    counts = table(spark, "ingest_date date, kind string, n int", rows)
     filled = fill_days(counts, calendar_of(counts), kind=["a", "b"])
     assert [n for *_, n in rows_of(filled)] == [2, 0, 0, 0, 1, 0]
     assert rows_of(fill_days(counts, calendar_of(counts.limit(0)))) == []
@@ -96,7 +97,8 @@ def test_percentiles_are_exact_with_and_without_folding(spark, configure, rows_p
     assert found.count() == len(groups)
     for name, count, *percentiles in rows_of(found):
         assert count == len(groups[name])
-        assert percentiles == pytest.approx(np.quantile(groups[name], [0.5, 0.95]), rel=1e-13, abs=0)
+        exact = np.quantile(groups[name], [0.5, 0.95])
+        assert percentiles == pytest.approx(exact, rel=1e-13, abs=0)
 
 
 def test_previous_row_is_found_across_the_ranges_of_a_large_group(spark, no_broadcasts):

@@ -27,8 +27,9 @@ class Source:
     def deliver(self, *changes):
         numbered = [{"arrival_no": next(self._numbers), **row} for row in changes]
         rows = raw_rows(self._spark, self._feed, *numbered).toArrow()
-        as_table = rows.rename_columns({"ingest_date": "partition_date", "claimed_date": "ingest_date"})
-        pq.write_table(as_table, self._folder / f"{next(self._numbers)}.parquet")
+        path = self._folder / f"{next(self._numbers)}.parquet"
+        table_names = {"ingest_date": "partition_date", "claimed_date": "ingest_date"}
+        pq.write_table(rows.rename_columns(table_names), path)
 
 
 def forget_last_commit(store):
@@ -65,10 +66,10 @@ def test_a_better_copy_moves_a_row_out_of_quarantine_and_a_worse_one_does_nothin
 def test_an_order_is_judged_again_whenever_its_customer_changes(spark, tmp_path, store):
     customers, orders = (Source(spark, tmp_path, feed) for feed in (CUSTOMERS, ORDERS))
     newer_but_invalid = {"created_at": "2024-06-01", "country": "Mars"}
-    reasons = []
+    streams, reasons = {CUSTOMERS: customers.stream, ORDERS: orders.stream}, []
     for source, row in ((orders, {}), (customers, {}), (customers, newer_but_invalid)):
         source.deliver(row)
-        ingest_streams({CUSTOMERS: customers.stream, ORDERS: orders.stream}, store).awaitTermination()
+        ingest_streams(streams, store).awaitTermination()
         reasons += rows_of(store.judged(ORDERS)[ORDERS], "reject_reason")
     assert reasons == [("orphan_customer_id",), (None,), ("orphan_customer_id",)]
 

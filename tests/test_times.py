@@ -44,9 +44,10 @@ def test_declared_formats(spark):
 def test_other_text_impossible_times_and_implausible_years_are_null(spark):
     texts = [
         None, "", "not a date", "2025", "202512", "123456789", "999999999999", "9" * 30, "-1",
-        "20251301", "2025-02-29", "2025-01-10 24:00", "2025-01-10 10:00:60", "2025-1-10", "10:30:00",
+        "20251301", "2025-02-29", "2025-01-10 24:00", "2025-01-10 10:00:60", "2025-1-10",
         "2025-01-10T10:00:00+25:00", "2025-01-10Z", "13/13/2025", "0/5/2025", "Feb 30 2025 1:00AM",
         "Mar 4 2025 13:30PM", "1899-12-31", "2027-01-01", "2026-12-31T23:00:00-05:00", "٢٠٢٥٠١١٠",
+        "10:30:00",
     ]
     assert column_of(parsed(spark, texts), "time") == [None] * len(texts)
 
@@ -81,7 +82,8 @@ def test_free_form_times(spark):
 
 
 def test_calendar_arithmetic_is_in_utc_also_before_1970(spark):
-    times = table(spark, "t timestamp", [(utc(1969, 12, 31, 23, 59, 59, 5),), (utc(2025, 1, 1, 20),)])
+    rows = [(utc(1969, 12, 31, 23, 59, 59, 5),), (utc(2025, 1, 1, 20),)]
+    times = table(spark, "t timestamp", rows)
     t = F.col("t")
     assert rows_of(times.select(hour_start(epoch_hour(t)), utc_date(t), utc_hour_of_day(t))) == [
         (utc(1969, 12, 31, 23), date(1969, 12, 31), 23),
