@@ -8,7 +8,14 @@ from feedsieve.functions.categories import Vocabulary
 from feedsieve.metrics.alerts import AlertLimits
 from feedsieve.operators.rules import split_quarantine
 from feedsieve.plans.daily import RunResult, run, run_days
-from feedsieve.plans.ingest import Deliveries, clean_feed, dedupe, standardize, validate
+from feedsieve.plans.ingest import (
+    Deliveries,
+    clean_feed,
+    dedupe,
+    delivered_on,
+    standardize,
+    validate,
+)
 from feedsieve.plans.store import Store
 from feedsieve.policy import Policy
 from feedsieve.session import build_session
@@ -31,6 +38,7 @@ __all__ = [
     "build_session",
     "clean_feed",
     "dedupe",
+    "delivered_on",
     "run",
     "run_days",
     "split_quarantine",

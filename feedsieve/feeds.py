@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedsieve.columns import ARRIVAL, CLAIMED_DATE, CUSTOMER, DAY, FEED
 from feedsieve.functions.identifiers import canonical_customer_id, is_customer_id, is_valid_email
 from feedsieve.functions.memo import built_once
-from feedsieve.functions.numbers import to_number
+from feedsieve.functions.numbers import as_double, to_number
 from feedsieve.functions.similarity import accepted_label, closest_label
 from feedsieve.functions.text import fold, is_missing, strip
 from feedsieve.functions.timestamps import within_years
@@ -194,7 +194,7 @@ class Events(Feed):
 
     @built_once
     def rules(self, policy: Policy) -> Rules:
-        duration = F.col("duration_ms")
+        duration = as_double(F.col("duration_ms"))
         return {
             "missing_event_id": is_missing(F.col("event_id")),
             "missing_customer_id": is_missing(F.col(CUSTOMER)),
@@ -248,7 +248,7 @@ class Orders(Feed):
 
     @built_once
     def rules(self, policy: Policy) -> Rules:
-        amount, status = F.col("amount"), fold(F.col("status"))
+        amount, status = as_double(F.col("amount")), fold(F.col("status"))
         returned = status.isin("refunded", "chargeback")
         return {
             "missing_order_id": is_missing(F.col("order_id")),

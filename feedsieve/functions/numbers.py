@@ -21,6 +21,11 @@ def to_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), F.replace(strip(text), F.lit("_")).try_cast("double"))
 
 
+def as_double(value: Column) -> Column:
+    """A number of any type as a double. NaN becomes null, since Spark ranks it above everything."""
+    return F.nanvl(value.try_cast("double"), F.lit(None))
+
+
 def is_finite(number: Column) -> Column:
     """False for infinities and NaN, null for null."""
     return F.abs(number) < math.inf

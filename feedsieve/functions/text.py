@@ -47,8 +47,13 @@ def null_if_token(cell: Column) -> Column:
 
 
 def is_missing(text: Column) -> Column:
-    """True for null, blank text and placeholders; never null."""
-    return F.coalesce(text.rlike(_BLANK_OR_PLACEHOLDER), F.lit(True))
+    """True for null, blank text and placeholders; never null.
+
+    All placeholders begin with an n, so most text is cleared by its first letter alone.
+    """
+    text = text.cast("string")
+    other_letter = text.between("a", "n") | text.between("o", "z")
+    return F.coalesce(~other_letter & text.rlike(_BLANK_OR_PLACEHOLDER), F.lit(True))
 
 
 def names_where(conditions: Mapping[str, Column], separator: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedsieve.columns import CUSTOMER, DAY, FEED, REASON
 from feedsieve.feeds import EVENTS, ORDERS, ByFeed, Feed, stack, stack_columns
-from feedsieve.functions.numbers import rate
+from feedsieve.functions.numbers import as_double, rate
 from feedsieve.functions.timestamps import epoch_hour, hour_start
 from feedsieve.operators.rules import is_clean, quarantined_rows
 
@@ -117,7 +117,7 @@ def measured_values(clean: ByFeed, segments: Mapping[Feed, str] | None = None) -
         value = F.col(measure) if measure in clean[feed].columns else F.lit(None)
         segment = [F.col(segments[feed]).alias("segment")] if segments else []
         return clean[feed].select(
-            DAY, F.lit(measure).alias("measure"), *segment, value.try_cast("double").alias("value")
+            DAY, F.lit(measure).alias("measure"), *segment, as_double(value).alias("value")
         )
 
     return reduce(DataFrame.union, (values(*measure) for measure in MEASURES.items()))

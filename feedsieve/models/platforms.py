@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedsieve.columns import ARRIVAL, CUSTOMER
 from feedsieve.functions.identifiers import CUSTOMER_ID_COUNT
 from feedsieve.functions.text import is_missing
-from feedsieve.operators.lookup import lookup_join
+from feedsieve.operators.lookup import lookup_join, measure_bytes
 from feedsieve.session import materialize
 
 # The candidates for how many events of a session the customer's habit is worth.
@@ -36,7 +36,7 @@ def suggest_platforms(events: DataFrame, platforms: Sequence[str], held_out: Col
         most_bytes = (CUSTOMER_ID_COUNT + 1) * 8 * (len(platforms) + 6)
         return lookup_join(table, habits, [CUSTOMER], spread_by=spread_by, most_bytes=most_bytes)
 
-    sessions = (
+    sessions = materialize(
         training.where(F.isnotnull("session"))
         .groupBy("session")
         .agg(counts.alias("by_session"), F.min(CUSTOMER).alias(CUSTOMER))
@@ -46,7 +46,7 @@ def suggest_platforms(events: DataFrame, platforms: Sequence[str], held_out: Col
     likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
     asked = with_habits(rows.where(F.isnull("known")), ARRIVAL)
     return (
-        lookup_join(asked, sessions.drop(CUSTOMER), ["session"])
+        lookup_join(asked, sessions.drop(CUSTOMER), ["session"], most_bytes=measure_bytes(sessions))
         .withColumn("chances", chances)
         .select(
             ARRIVAL,

@@ -7,7 +7,7 @@ Raw rows have the feed's cells as text, ``ingest_date``, ``arrival_no`` and, opt
 ``claimed_date``. Other columns pass through every stage.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import cached_property
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedsieve.columns import ARRIVAL, CLAIMED_DATE, DAY, REASON
 from feedsieve.feeds import CUSTOMERS, FEEDS, ByFeed, Feed, facts_of
 from feedsieve.functions.text import is_missing
-from feedsieve.operators.days import calendar_of
+from feedsieve.operators.days import calendar_of, stamp_ingest_date
 from feedsieve.operators.dedupe import keep_best
 from feedsieve.operators.parents import HAS_PARENT, mark_customers, mark_parents
 from feedsieve.operators.rules import clean_rows, missing_columns_reason, tag_reject_reasons
@@ -25,11 +25,14 @@ from feedsieve.operators.times import PRECISION, recover_times, with_utc_time
 from feedsieve.policy import Policy
 from feedsieve.sources.tables import leaves_cores_idle, read_feed
 
-# Parsing costs several times what a shuffle does, so a table that is read as one or two splits is
-# first dealt out to this many tasks. Larger tables are parsed where they are read.
 _SMALL_TABLE_TASKS = 8
 
 
+def delivered_on(cells: DataFrame, day: date) -> DataFrame:
+    """Turn any table of a feed's cells into one day's raw rows, arriving in the table's order."""
+    return stamp_ingest_date(cells, day).withColumn(ARRIVAL, F.monotonically_increasing_id())
+
+
 def standardize(raw: DataFrame, feed: Feed, policy: Policy | None = None) -> DataFrame:
     """Repair the values in place; what cannot be read becomes null. The raw time text is kept."""
     policy = policy or Policy()
@@ -96,13 +99,21 @@ def judge_facts(
 
 
 class Deliveries:
-    """Raw feeds that belong together, with a lazy table per feed for every stage of ingestion."""
+    """Raw feeds that belong together, with a lazy table per feed for every stage of ingestion.
+
+    Rows are parsed in the task that reads them. Parsing costs more than a shuffle, though, so the
+    feeds in ``spread``, which are read as just a split or two, are first dealt out to more tasks.
+    """
 
     def __init__(
-        self, raw: ByFeed, policy: Policy | None = None, days: Sequence[date] | None = None
+        self,
+        raw: ByFeed,
+        policy: Policy | None = None,
+        days: Sequence[date] | None = None,
+        spread: Collection[Feed] = (),
     ):
-        self.raw, self.policy, self._days = dict(raw), policy or Policy(), days
-        self._to_parse = dict(raw)
+        self.raw, self.policy = dict(raw), policy or Policy()
+        self._days, self._spread = days, spread
 
     @classmethod
     def from_tables(
@@ -110,11 +121,8 @@ class Deliveries:
     ) -> "Deliveries":
         """The given feeds, or all three, from a folder of Parquet tables."""
         raw = {feed: read_feed(spark, data_dir, feed) for feed in feeds or FEEDS}
-        deliveries = cls(raw, policy)
-        for feed, rows in raw.items():
-            if leaves_cores_idle(spark, data_dir, feed):
-                deliveries._to_parse[feed] = rows.repartition(_SMALL_TABLE_TASKS, ARRIVAL)
-        return deliveries
+        small = [feed for feed in raw if leaves_cores_idle(spark, data_dir, feed)]
+        return cls(raw, policy, spread=small)
 
     @property
     def days(self) -> Sequence[date]:
@@ -126,7 +134,10 @@ class Deliveries:
     @cached_property
     def standardized(self) -> ByFeed:
         """Every raw row with its values repaired."""
-        return {feed: standardize(rows, feed, self.policy) for feed, rows in self._to_parse.items()}
+        raw = self.raw | {
+            feed: self.raw[feed].repartition(_SMALL_TABLE_TASKS, ARRIVAL) for feed in self._spread
+        }
+        return {feed: standardize(rows, feed, self.policy) for feed, rows in raw.items()}
 
     @cached_property
     def deduped(self) -> ByFeed:

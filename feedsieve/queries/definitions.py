@@ -5,6 +5,7 @@ definitions, by name.
 """
 
 import re
+from functools import cache
 from graphlib import TopologicalSorter
 from pathlib import Path
 
@@ -14,7 +15,7 @@ _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 def defined_names() -> set[str]:
     """The names that have a definition, shared building blocks included."""
-    return {path.stem for path in _FOLDER.glob("*.sql")}
+    return set(_texts())
 
 
 def sql_definition(name: str) -> str:
@@ -24,7 +25,7 @@ def sql_definition(name: str) -> str:
 
 def with_definitions(select: str) -> str:
     """Put the definitions that a ``SELECT`` needs in front of it."""
-    texts = {name: (_FOLDER / f"{name}.sql").read_text("utf-8") for name in defined_names()}
+    texts = _texts()
     needs: dict[str, list[str]] = {}
     pending = sorted(texts.keys() & _RELATION.findall(select))
     while pending:
@@ -34,3 +35,8 @@ def with_definitions(select: str) -> str:
     ordered = TopologicalSorter(needs).static_order()
     clauses = ",\n".join(f"{name} AS MATERIALIZED (\n{texts[name]})" for name in ordered)
     return f"WITH {clauses}\nSELECT * FROM (\n{select}\n)" if clauses else select
+
+
+@cache
+def _texts() -> dict[str, str]:
+    return {path.stem: path.read_text("utf-8") for path in _FOLDER.glob("*.sql")}

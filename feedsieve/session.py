@@ -34,6 +34,8 @@ _LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
+_COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 _checkpoint_setup = threading.Lock()
 
 
@@ -47,6 +49,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_if_unset(spark: SparkSession, setting: str, value: str) -> None:
+    """Give a session a setting that a job relies on, unless its owner has chosen one."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
 
@@ -84,6 +92,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def cached(*tables: DataFrame) -> Iterator[None]:
     """Keep tables that feed several outputs. A lost block is recomputed from the lineage."""
     for table in tables:
+        # Otherwise even a small table is cached in as many parts as the largest shuffle needs.
+        set_if_unset(table.sparkSession, _COALESCE_CACHED_SETTING, "true")
         table.persist()
     try:
         yield

@@ -19,7 +19,7 @@ from feedsieve.operators.days import on_days
 from feedsieve.operators.lookup import measure_bytes
 from feedsieve.operators.parents import HAS_PARENT
 from feedsieve.operators.times import PRECISION
-from feedsieve.session import materialize, run_together
+from feedsieve.session import materialize, run_together, set_if_unset
 from feedsieve.sources import csv_lines
 from feedsieve.sources.csv_lines import FILE, SPLIT
 from feedsieve.sources.file_checks import READABLE, delivery_status
@@ -89,7 +89,9 @@ class Landing:
     ):
         self.spark, self.root, self.feeds = spark, str(root), tuple(feeds)
         self.days = sorted(set(days))
-        _pin_file_splits(spark)
+        # Both passes must cut the files alike, even if executors come or go in between.
+        cores = spark.sparkContext.defaultParallelism
+        set_if_unset(spark, "spark.sql.files.minPartitionNum", str(cores))
         self._scans = run_together(spark, *(partial(self._scan, feed) for feed in self.feeds))
         as_lines = _multiline_records if multiline else _single_line_records
         self._lines = dict(zip(self.feeds, map(as_lines, self._scans)))
@@ -191,10 +193,3 @@ def _extra_cells(feed: Feed, header_names: set[str]) -> dict[str, str]:
             column = f"extra_{column}"
         cells[column] = name
     return cells
-
-
-def _pin_file_splits(spark: SparkSession) -> None:
-    """Make both passes cut the files alike, even if executors come or go in between."""
-    setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, str(spark.sparkContext.defaultParallelism))

@@ -1,5 +1,7 @@
 """Standardize, dedupe and validate, on rows that are made up for each rule."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from feedsieve import (
     Policy,
     Vocabulary,
     clean_feed,
+    delivered_on,
     split_quarantine,
     standardize,
     validate,
@@ -139,6 +142,18 @@ def test_validate_takes_any_parent_ids_and_no_parents_make_orphans(spark):
     assert column_of(validate(events, EVENTS), "reject_reason") == ["orphan_customer_id"]
 
 
+def test_any_table_of_cells_can_be_cleaned_as_one_day(spark):
+    schema = "order_id string, order_time bigint, amount double, currency string"
+    cells = table(spark, schema, [("o1", 1736467200, amount, "$") for amount in (1.0, 2.5)])
+    cells = cells.withColumns({"customer_id": F.lit("C00001"), "status": F.lit("failed")})
+    orders = clean_feed(delivered_on(cells, DAY_2), ORDERS)
+    found = rows_of(orders, "ingest_date", "order_time_utc", "amount")
+    assert found == [(DAY_2, utc(2025, 1, 10), 2.5)]
+
+    not_a_number = validate(orders.withColumn("amount", F.lit(math.nan)), ORDERS, orders)
+    assert column_of(not_a_number, "reject_reason") == ["missing_amount"]
+
+
 def test_absent_columns_fail_standardization_and_reject_every_row_in_validation(spark):
     raw = raw_rows(spark, EVENTS, {"event_id": None})
     with pytest.raises(ValueError, match="lack the columns platform"):
