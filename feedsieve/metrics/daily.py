@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from feedsieve.operators.days import spine
 from feedsieve.operators.parents import HAS_PARENT, mark_parents
 from feedsieve.operators.quantiles import MEDIAN_AND_TAIL, exact_percentiles
 from feedsieve.operators.rules import clean_rows, is_clean
+from feedsieve.session import materialize, run_together
 
 _TIME_RATES = {EVENTS: "invalid_event_timestamp_rate", ORDERS: "invalid_order_timestamp_rate"}
 _NULL_RATES = {CUSTOMERS: ("email", "country"), EVENTS: (), ORDERS: ("amount", "currency")}
@@ -57,11 +59,13 @@ def daily_table(
     ``before_dedupe`` gives standardized facts on which to measure duplicates and invalid times
     instead of on the judged ones. Ingestion leaves no duplicate and no clean orphan, so
     ``just_ingested`` skips the shuffles that could only find those rates to be 0.
+
+    The rows are read several times, so they should be cached or stored.
     """
     before_dedupe = before_dedupe or {}
     clean = {feed: clean_rows(rows) for feed, rows in judged.items()}
     parts = [_feed_metrics(feed, judged[feed], feed not in before_dedupe) for feed in FEEDS]
-    parts += [_percentiles(clean), _breakdowns(clean)]
+    parts.append(_breakdowns(clean))
     for feed in FACTS:
         if feed in before_dedupe:
             rows = before_dedupe[feed]
@@ -71,8 +75,14 @@ def daily_table(
         if not just_ingested and CUSTOMER in clean[feed].columns:
             parts.append(_orphan_rate(feed, clean[feed], clean[CUSTOMERS]))
 
-    # Each part has its own columns and at most a row per day, so one grouping joins them all.
-    rows = spine(judged[CUSTOMERS].sparkSession, days).withColumn("wanted", F.lit(True))
+    spark = judged[CUSTOMERS].sparkSession
+    computations = [partial(_percentiles, clean), *(partial(materialize, part) for part in parts)]
+    return _side_by_side(spine(spark, days), run_together(spark, *computations))
+
+
+def _side_by_side(days: DataFrame, parts: Sequence[DataFrame]) -> DataFrame:
+    """The parts give each metric at most once a day, so a single grouping joins them all."""
+    rows = days.withColumn("wanted", F.lit(True))
     for part in parts:
         rows = rows.unionByName(part, allowMissingColumns=True)
     metrics = [_first_or_default(rows, name, kind) for name, kind in _TYPES.items()]

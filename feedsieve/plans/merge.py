@@ -27,6 +27,7 @@ class OrderState:
         self._table = DayTable(store.spark, f"{store.root}/current/orders", schema, day="first_day")
 
     def read(self) -> DataFrame:
+        """The table as it now stands; empty before the first merge."""
         return self._table.read()
 
     def merge(self, clean_orders: DataFrame) -> None:
@@ -73,6 +74,7 @@ class CurrentCustomers:
         self._table = DayTable(store.spark, f"{store.root}/current/customers", schema, day="as_of")
 
     def read(self) -> DataFrame:
+        """The table as it now stands; empty before the first merge."""
         return self._table.read(self._table.stored_days()[-1:]).drop("as_of")
 
     def merge(self, judged_customers: DataFrame) -> None:

@@ -33,6 +33,8 @@ from feedsieve.plans.journal import Journal
 from feedsieve.session import cached, run_together, scratch_folder
 from feedsieve.sources.day_table import DayTable
 
+_FEW_DAYS = 4
+
 
 class Documents:
     """One UTF-8 JSON document per day.
@@ -73,9 +75,11 @@ class Store:
         return cls(spark, root or scratch_folder(spark, "store"))
 
     def clean(self, feed: Feed) -> DayTable:
+        """The feed's rows that fail no rule."""
         return DayTable(self.spark, f"{self.root}/clean/{feed.name}", feed.schema)
 
     def quarantine(self, feed: Feed) -> DayTable:
+        """The feed's rejected rows, with their reasons."""
         schema = f"{feed.schema}, {REASON} string"
         return DayTable(self.spark, f"{self.root}/quarantine/{feed.name}", schema)
 
@@ -91,15 +95,15 @@ class Store:
     ) -> None:
         """Replace the days' clean and quarantined rows, computing each feed once.
 
-        ``also`` are further actions on the same rows, which run alongside the writes.
+        ``also`` are further actions on the same rows, which run alongside the writes. Over a few
+        days, the tasks of the dedupe hold enough clean rows of each for files of a good size. So a
+        daily run shuffles the bulk of its rows only that once.
         """
-        writes = [
-            partial(table.replace, rows, days)
-            for feed in judged
-            for table, rows in zip(
-                (self.clean(feed), self.quarantine(feed)), split_quarantine(judged[feed])
-            )
-        ]
+        writes, many_days = [], len(days) > _FEW_DAYS
+        for feed, rows in judged.items():
+            clean, quarantine = split_quarantine(rows)
+            writes.append(partial(self.clean(feed).replace, clean, days, cluster=many_days))
+            writes.append(partial(self.quarantine(feed).replace, quarantine, days))
         with cached(*judged.values()):
             run_together(self.spark, *also, *writes)
 

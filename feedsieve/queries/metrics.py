@@ -177,10 +177,9 @@ def _row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fresh_daily_metrics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sequence[date]]:
     deliveries = Deliveries.from_tables(spark, data_dir)
     days = deliveries.days
-    # A cache stops column pruning, so the wide columns that no metric needs are dropped first.
-    judged = {
-        feed: rows.drop(ARRIVAL, CLAIMED_DATE, feed.time, "event_id", "order_id", "session_id")
-        for feed, rows in deliveries.judged.items()
-    }
+    # A cache stops column pruning, so the facts first lose the wide columns that no metric needs.
+    judged = dict(deliveries.judged)
+    for feed in FACTS:
+        judged[feed] = judged[feed].drop(ARRIVAL, CLAIMED_DATE, feed.key, feed.time, "session_id")
     with cached(*judged.values()):
         return materialize(daily_table(judged, days, just_ingested=True)), days

@@ -13,25 +13,27 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Results do not depend on these settings; they suit jobs that are many short stages.
-_SETTINGS = {
+# No result depends on these three groups of settings. The first cannot be changed after the start.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.files.openCostInBytes": "1m",
-    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine, few partitions are enough, and listing folders is quicker than a job that does it.
-_LOCAL_SETTINGS = {
+# On one machine the data is small, and the time goes into planning and into starting tasks.
+_LOCAL_DEFAULTS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 _COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
@@ -43,14 +45,16 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    local = _LOCAL_SETTINGS if master and master.startswith("local") else {}
     builder = SparkSession.builder.appName("feedsieve")
-    builder = builder.config(map={**_SETTINGS, **local, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for setting, value in (_DEFAULTS | (_LOCAL_DEFAULTS if _is_local(spark) else {})).items():
+        set_if_unset(spark, setting, value)
+    return spark
 
 
 def set_if_unset(spark: SparkSession, setting: str, value: str) -> None:
-    """Give a session a setting that a job relies on, unless its owner has chosen one."""
+    """Give a session a setting, unless its owner has chosen one."""
     if spark.conf.get(setting, None) is None:
         spark.conf.set(setting, value)
 
@@ -66,7 +70,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
         if shared and urlparse(shared).path not in (in_use or ""):
             context.setCheckpointDir(shared)
         elif not in_use:
-            if not context.master.startswith("local"):
+            if not _is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="feedsieve-"))
         return context.getCheckpointDir()
@@ -110,3 +114,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=16) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -54,24 +54,27 @@ class DayTable:
             return nothing.unionByName(rows, allowMissingColumns=True)
         return reader.schema(self.schema).load(folders).select(*nothing.columns)
 
-    def replace(self, rows: DataFrame, days: Iterable[date]) -> None:
-        """Make ``rows`` the whole content of ``days``, to which they must belong."""
+    def replace(self, rows: DataFrame, days: Iterable[date], *, cluster: bool = True) -> None:
+        """Make ``rows`` the whole content of ``days``, to which they must belong.
+
+        Without ``cluster`` there is no shuffle, and each task writes a file for each of its days.
+        """
         days = set(days)
         if days:
-            self._overwrite(rows, days)
+            self._overwrite(self._clustered(rows) if cluster else rows, days)
 
     def rebuild(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table that is derived in one piece."""
-        self._overwrite(rows, set(self.stored_days()))
+        self._overwrite(self._clustered(rows), set(self.stored_days()))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days, keeping what is stored."""
-        self._writer(rows, self.day).mode("append").save(self.path)
+        self._writer(self._clustered(rows)).mode("append").save(self.path)
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch in a ``batch_id`` folder within each day. A retry replaces it."""
-        labelled = rows.withColumn(BATCH, F.lit(batch_id))
-        self._writer(labelled, self.day, BATCH).mode("overwrite").save(self.path)
+        labelled = self._clustered(rows).withColumn(BATCH, F.lit(batch_id))
+        self._writer(labelled, BATCH).mode("overwrite").save(self.path)
 
     def _overwrite(self, rows: DataFrame, days: set[date]) -> None:
         """Overwrite the days that have rows, and then the rest of ``days`` with an empty file.
@@ -80,7 +83,7 @@ class DayTable:
         keep a repaired day's old quarantine. Such a day shows by still having its old files.
         """
         old_files = self._files(days)
-        self._writer(rows, self.day).mode("overwrite").save(self.path)
+        self._writer(rows).mode("overwrite").save(self.path)
 
         surviving = old_files.keys() & self._files(set(old_files.values()))
         empty_days = days.difference(self.stored_days()) | {old_files[file] for file in surviving}
@@ -91,18 +94,19 @@ class DayTable:
         )
         run_together(self.spark, *clearings)
 
-    def _writer(self, rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, *within_day: str) -> DataFrameWriter:
+        writer = rows.write.format(self.file_format).partitionBy(self.day, *within_day)
+        return writer.option("partitionOverwriteMode", "dynamic")
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring a day's rows together, so that the number of files follows the amount of data.
 
         Rebalancing splits a large day over as many tasks as it needs. It would give all the tiny
         files of a table of figures to one task, so those are dealt out by day instead.
         """
         if self.few_rows_per_day:
-            clustered = rows.repartition(_TASKS_FOR_FIGURES, F.unix_date(self.day))
-        else:
-            clustered = rows.hint("rebalance", self.day)
-        writer = clustered.write.format(self.file_format).partitionBy(*partition_by)
-        return writer.option("partitionOverwriteMode", "dynamic")
+            return rows.repartition(_TASKS_FOR_FIGURES, F.unix_date(self.day))
+        return rows.hint("rebalance", self.day)
 
     def _files(self, days: set[date]) -> dict[str, date]:
         """The files of the days, each with its day."""

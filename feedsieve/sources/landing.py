@@ -143,7 +143,8 @@ class Landing:
             raise UnreadableDay(unreadable, self.faults[unreadable])
         extras = {name for name, seen_on in self._header_names[feed.name] if seen_on & set(days)}
         cells = expected_cells([feed]) | _extra_cells(feed, extras)
-        records = self.records(feed, cells).where(on_days(days))
+        # A line that the index lacks has no day. It must reach the check that raises, not vanish.
+        records = self.records(feed, cells).where(on_days(days) | F.isnull(DAY))
         return records.select(ARRIVAL, DAY, "cells.*")
 
     def _scan(self, feed: Feed) -> DataFrame:

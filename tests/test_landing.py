@@ -5,6 +5,7 @@ import gzip
 import io
 
 import pytest
+from pyspark.errors import PySparkException
 
 from feedsieve import ORDERS, Landing, UnreadableDay
 from feedsieve.operators.lookup import BROADCAST_BYTES_SETTING
@@ -45,6 +46,16 @@ def test_a_file_that_many_tasks_read_keeps_its_order(spark, tmp_path, configure,
     assert rows_of(records, "record_no", "cells.order_id") == list(enumerate(ids, start=1))
 
 
+def test_lines_are_never_lost_silently_if_the_passes_cut_a_file_differently(
+    spark, tmp_path, configure
+):
+    land_file(tmp_path, DAY_1, "orders_raw.csv", HEADER + "\no1" * 500)
+    raw = orders(spark, tmp_path).raw(ORDERS)
+    configure("spark.sql.files.maxPartitionBytes", 300)
+    with pytest.raises(PySparkException, match="did not agree"):
+        raw.collect()
+
+
 def test_quoted_line_breaks_are_read_on_request_also_across_splits(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 200)
     statuses = ["paid", 'a\n\n"b"\r\nc', "x\n" * 150] * 5
