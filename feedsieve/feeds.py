@@ -15,7 +15,7 @@ from feedsieve.functions.identifiers import canonical_customer_id, is_customer_i
 from feedsieve.functions.memo import built_once
 from feedsieve.functions.numbers import as_double, to_number
 from feedsieve.functions.similarity import accepted_label, closest_label
-from feedsieve.functions.text import fold, is_missing, strip
+from feedsieve.functions.text import fold, lacks, strip
 from feedsieve.functions.timestamps import within_years
 from feedsieve.operators.parents import HAS_PARENT
 from feedsieve.operators.rules import Rules
@@ -127,7 +127,7 @@ class Customers(Feed):
 
     @built_once
     def rules(self, policy: Policy) -> Rules:
-        no_id, no_email = is_missing(F.col(CUSTOMER)), is_missing(F.col("email"))
+        no_id, no_email = lacks(CUSTOMER), lacks("email")
         status = F.col("status")
         return {
             "missing_customer_id": no_id,
@@ -141,7 +141,7 @@ class Customers(Feed):
         }
 
     def date_rules(self) -> Rules:
-        no_claim = is_missing(F.col(CLAIMED_DATE))
+        no_claim = lacks(CLAIMED_DATE)
         return {
             "missing_ingest_date": no_claim,
             "ingest_date_mismatch": ~no_claim & claims_other_date(),
@@ -184,9 +184,9 @@ class Events(Feed):
         return {
             "has_time": F.isnotnull(self.time_utc),
             "has_customer": F.isnotnull(CUSTOMER),
-            "has_event_type": ~is_missing(F.col("event_type")),
+            "has_event_type": ~lacks("event_type"),
             "has_platform": F.isnotnull("platform"),
-            "has_session": ~is_missing(F.col("session_id")),
+            "has_session": ~lacks("session_id"),
             "has_duration": F.isnotnull("duration_ms"),
             "later_time": F.col(self.time_utc),
             "arrival": F.col(ARRIVAL),
@@ -196,9 +196,9 @@ class Events(Feed):
     def rules(self, policy: Policy) -> Rules:
         duration = as_double(F.col("duration_ms"))
         return {
-            "missing_event_id": is_missing(F.col("event_id")),
-            "missing_customer_id": is_missing(F.col(CUSTOMER)),
-            "missing_event_type": is_missing(F.col("event_type")),
+            "missing_event_id": lacks("event_id"),
+            "missing_customer_id": lacks(CUSTOMER),
+            "missing_event_type": lacks("event_type"),
             "missing_platform": F.isnull("platform"),
             "invalid_event_time": F.isnull(self.time_utc),
             "negative_duration": duration < 0,
@@ -251,8 +251,8 @@ class Orders(Feed):
         amount, status = as_double(F.col("amount")), fold(F.col("status"))
         returned = status.isin("refunded", "chargeback")
         return {
-            "missing_order_id": is_missing(F.col("order_id")),
-            "missing_customer_id": is_missing(F.col(CUSTOMER)),
+            "missing_order_id": lacks("order_id"),
+            "missing_customer_id": lacks(CUSTOMER),
             "invalid_order_time": F.isnull(self.time_utc),
             "unknown_currency": F.isnull("currency"),
             "missing_amount": amount.isNull(),
@@ -260,7 +260,7 @@ class Orders(Feed):
             "paid_requires_positive_amount": (status == "paid") & (amount <= 0),
             "failed_should_not_have_positive_amount": (status == "failed") & (amount > 0),
             "refund_requires_positive_amount": returned & (amount <= 0),
-            "missing_status": is_missing(F.col("status")),
+            "missing_status": lacks("status"),
             ORPHAN_RULE: is_orphan(),
         }
 
@@ -275,7 +275,7 @@ ByFeed = Mapping[Feed, DataFrame]
 
 def is_orphan() -> Column:
     """True where a customer is named but not listed. Naming none is a different fault."""
-    return ~F.col(HAS_PARENT) & ~is_missing(F.col(CUSTOMER))
+    return ~F.col(HAS_PARENT) & ~lacks(CUSTOMER)
 
 
 def claims_other_date() -> Column:

@@ -48,14 +48,30 @@ _DATE_LAYOUTS = (
 )
 
 
-def tidy(text: Column) -> Column:
+def read_freeform(text: Column, delivered: Column) -> Column:
+    """A struct of the ``instant`` that the text names, or null, and its ``precision``.
+
+    The precision is the finest unit that is stated: month, day, hour, minute or second. A missing
+    day is the first of the month. A missing year or century is the one that puts the date nearest
+    to ``delivered``, so that the result does not depend on when the job runs.
+    """
+
+    def reading(parts: Column) -> Column:
+        instant = _instant(parts, delivered).alias("instant")
+        return F.struct(instant, _precision(parts).alias("precision"))
+
+    # Mapping over an array of one makes each step run once, however often the next one uses it.
+    return F.transform(F.transform(F.array(_tidy(text)), _time_parts), reading)[0]
+
+
+def _tidy(text: Column) -> Column:
     """Lower-case, squeeze white space, and punctuate the compact ISO form ``20250304T173000``."""
     squeezed = F.trim(F.regexp_replace(F.lower(text), r"(?U)\s+", " "))
     compact = r"^(\d{4})(\d\d)(\d\d)[t ](\d\d):?(\d\d):?(\d\d)"
     return F.regexp_replace(squeezed, compact, "$1-$2-$3 $4:$5:$6")
 
 
-def time_parts(tidied: Column) -> Column:
+def _time_parts(tidied: Column) -> Column:
     """A struct of the pieces of text that make up the time; absent ones are empty."""
     clock = [
         F.regexp_extract(tidied, _CLOCK_AND_OFFSET, group).alias(part)
@@ -65,12 +81,7 @@ def time_parts(tidied: Column) -> Column:
     return F.struct(*clock, zone, _date_parts(tidied).alias("date"))
 
 
-def instant_from(parts: Column, delivered: Column) -> Column:
-    """The instant that ``time_parts`` describe; null if they describe none.
-
-    A missing day is the first of the month. A missing year or century is the one that puts the
-    date nearest to ``delivered``, so that the result does not depend on when the job runs.
-    """
+def _instant(parts: Column, delivered: Column) -> Column:
     seconds = (
         F.unix_date(_date(parts["date"], delivered)).cast("long") * SECONDS_PER_DAY
         + _second_of_day(parts)
@@ -80,8 +91,7 @@ def instant_from(parts: Column, delivered: Column) -> Column:
     return F.timestamp_micros(seconds * 1_000_000 + micros)
 
 
-def precision_of(parts: Column) -> Column:
-    """The finest unit that the text states: month, day, hour, minute or second."""
+def _precision(parts: Column) -> Column:
     return (
         F.when(parts["second"] != "", "second")
         .when(parts["minute"] != "", "minute")

@@ -47,19 +47,24 @@ def null_if_token(cell: Column) -> Column:
 
 
 def is_missing(text: Column) -> Column:
-    """True for null, blank text and placeholders; never null.
+    """True for null, blank text and placeholders; never null."""
+    return F.coalesce(text.rlike(_BLANK_OR_PLACEHOLDER), F.lit(True))
 
-    All placeholders begin with an n, so most text is cleared by its first letter alone.
-    """
-    text = text.cast("string")
+
+def lacks(column: str) -> Column:
+    """``is_missing`` for the hot path: placeholders begin with n, so one letter often decides."""
+    text = F.col(column).cast("string")
     other_letter = text.between("a", "n") | text.between("o", "z")
-    return F.coalesce(~other_letter & text.rlike(_BLANK_OR_PLACEHOLDER), F.lit(True))
+    return F.when(other_letter, False).otherwise(is_missing(text))
 
 
 def names_where(conditions: Mapping[str, Column], separator: str) -> Column:
-    """Join the names of the conditions that hold, in order; null if none does."""
-    names = [F.when(holds, name) for name, holds in conditions.items()]
-    return F.nullif(F.concat_ws(separator, *names), F.lit(""))
+    """Join the names of the conditions that hold, in order; null if none does.
+
+    ``nullif`` would do for the null, but makes a filter on the result test every condition twice.
+    """
+    names = F.concat_ws(separator, *(F.when(holds, name) for name, holds in conditions.items()))
+    return F.get(F.array_remove(F.array(names), ""), 0)
 
 
 @built_once

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from feedsieve.columns import DAY
-from feedsieve.functions import freeform_times
+from feedsieve.functions.freeform_times import read_freeform
 from feedsieve.functions.memo import built_once
 from feedsieve.functions.text import strip
 from feedsieve.functions.timestamps import read_timestamp, within_years
@@ -28,15 +28,19 @@ def recover_times(rows: DataFrame, source: str, target: str, years: tuple[int, i
 
     Adds ``time_precision``, the finest unit that a recovered text states; null on other rows.
     """
-    parts, parsed = F.col("_parts"), F.col(target)
-    recovered = (
-        rows.withColumn("_parts", F.when(parsed.isNull(), freeform_times.tidy(F.col(source))))
-        .withColumn("_parts", F.when(parts.isNotNull(), freeform_times.time_parts(parts)))
-        .withColumn(target, F.coalesce(parsed, freeform_times.instant_from(parts, F.col(DAY))))
-        .withColumn(target, _bounded(parsed, years))
+    parsed, reading = F.col(target), F.col("_reading")
+    recovered = _bounded(reading["instant"], years)
+    precision = F.when(recovered.isNotNull(), reading["precision"])
+    return (
+        rows.withColumn("_reading", F.when(parsed.isNull(), _read_freeform(source)))
+        .withColumns({target: F.coalesce(parsed, recovered), PRECISION: precision})
+        .drop("_reading")
     )
-    precision = F.when(parts.isNotNull() & parsed.isNotNull(), freeform_times.precision_of(parts))
-    return recovered.withColumn(PRECISION, precision).drop("_parts")
+
+
+@built_once
+def _read_freeform(source: str) -> Column:
+    return read_freeform(F.col(source), F.col(DAY))
 
 
 @built_once

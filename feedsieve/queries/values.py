@@ -111,7 +111,10 @@ def standardize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_freeform_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time text that the declared formats refuse, and what a tolerant reading recovers."""
-    refused = _times(spark, data_dir).where(F.isnull("time_utc") & ~is_missing(F.col("time_text")))
+    is_refused = F.isnull("time_utc") & ~is_missing(F.col("time_text"))
+    # A filter would be pushed below the parser and repeat it. Exploding null drops rows in place.
+    only_if_refused = F.explode(F.when(is_refused, F.array("time_text")))
+    refused = _times(spark, data_dir).withColumn("time_text", only_if_refused)
     recovered = recover_times(refused, "time_text", "time_utc", Policy().years)
     return recovered.select(FEED, ARRIVAL, DAY, "time_text", "time_utc", PRECISION)
 
