@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsieve.columns import CUSTOMER, DAY
+from feedsieve.columns import ARRIVAL, CUSTOMER, DAY
 from feedsieve.functions.identifiers import CUSTOMER_ID_COUNT, customer_number
 from feedsieve.functions.text import strip
 from feedsieve.operators.lookup import lookup_join
@@ -24,9 +24,10 @@ def mark_parents(facts: DataFrame, parents: DataFrame | None, key: str = CUSTOME
         return facts.withColumn(HAS_PARENT, F.lit(False))
     stripped = strip(F.col(key))
     listed = parents.select(DAY, stripped.alias("_key"), F.lit(True).alias(HAS_PARENT)).distinct()
-    keyed = facts.withColumns({"_key": stripped, "_spread": F.xxhash64(F.struct("*"))})
-    marked = lookup_join(keyed, listed, [DAY, "_key"], spread_by="_spread")
-    return marked.drop("_key", "_spread").fillna({HAS_PARENT: False})
+    spread_by = ARRIVAL if ARRIVAL in facts.columns else key
+    keyed = facts.withColumn("_key", stripped)
+    marked = lookup_join(keyed, listed, [DAY, "_key"], spread_by=spread_by)
+    return marked.drop("_key").fillna({HAS_PARENT: False})
 
 
 def mark_customers(facts: DataFrame, customers: DataFrame, day_count: int) -> DataFrame:

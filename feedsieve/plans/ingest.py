@@ -101,6 +101,8 @@ def judge_facts(
 class Deliveries:
     """Raw feeds that belong together, with a lazy table per feed for every stage of ingestion.
 
+    ``days``, if given, must cover all rows; it saves the pass that would find them.
+
     Rows are parsed in the task that reads them. Parsing costs more than a shuffle, though, so the
     feeds in ``spread``, which are read as just a split or two, are first dealt out to more tasks.
     """

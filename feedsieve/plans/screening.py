@@ -20,10 +20,10 @@ from feedsieve.sources.file_checks import header_reject_reason
 from feedsieve.sources.landing import FILE_NAME, Landing, expected_cells
 
 
-def malformed_table(store: Store) -> DayTable:
-    """Where lines that could not be parsed are kept, with their file and text."""
+def malformed_table(store: Store, area: str = "screened") -> DayTable:
+    """Where an area of the store keeps the lines it could not parse, with their file and text."""
     schema = f"{DAY} date, {FEED} string, {FILE_NAME} string, record_no bigint, line string"
-    return DayTable(store.spark, f"{store.root}/malformed_lines", schema)
+    return DayTable(store.spark, f"{store.root}/{area}/malformed_lines", schema)
 
 
 def malformed_lines(records: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The SQL definitions of the queries, against which the tests compare them.
 
 A definition is one DuckDB ``SELECT`` in ``sql/<name>.sql``. It reads the folder's tables, and other
-definitions, by name.
+definitions, by name. Those in ``sql/shared`` are building blocks, not queries.
 """
 
 import re
@@ -39,4 +39,4 @@ def with_definitions(select: str) -> str:
 
 @cache
 def _texts() -> dict[str, str]:
-    return {path.stem: path.read_text("utf-8") for path in _FOLDER.glob("*.sql")}
+    return {path.stem: path.read_text("utf-8") for path in _FOLDER.rglob("*.sql")}

@@ -19,12 +19,14 @@ from feedsieve.sources.files import any_of, escape_glob
 from feedsieve.sources.landing import FILE_NAME, expected_cells, file_pattern, locate
 from feedsieve.streaming.batches import file_stream, start
 
+_AREA = "raw"
+
 
 def raw_table(store: Store, feed: Feed) -> DayTable:
     """A feed's well-formed records as text, with the file and place that each came from."""
     cells = ", ".join(f"{name} string" for name in expected_cells([feed]))
     schema = f"{DAY} date, {FILE_NAME} string, record_no bigint, {cells}"
-    return DayTable(store.spark, f"{store.root}/raw/{feed.name}", schema)
+    return DayTable(store.spark, f"{store.root}/{_AREA}/{feed.name}", schema)
 
 
 def watch_landing(
@@ -48,7 +50,7 @@ def watch_landing(
             F.when(F.col("malformed"), F.col("line")).alias("line"),
             "cells.*",
         )
-        parts = {malformed_table(store): malformed_lines(records)}
+        parts = {malformed_table(store, _AREA): malformed_lines(records)}
         for feed in FEEDS:
             own = records.where(~F.col("malformed") & (F.col(FEED) == feed.name))
             columns = (DAY, FILE_NAME, "record_no", *expected_cells([feed]))
@@ -69,7 +71,7 @@ def files_taken_in(store: Store) -> DataFrame:
     raw = {feed: raw_table(store, feed).read() for feed in FEEDS}
     records = stack_columns(raw, DAY, FILE_NAME, CUSTOMER)
     return (
-        records.unionByName(malformed_table(store).read(), allowMissingColumns=True)
+        records.unionByName(malformed_table(store, _AREA).read(), allowMissingColumns=True)
         .groupBy(DAY, FEED, FILE_NAME)
         .agg(
             F.count_if(F.isnull("line")).alias("records"),
