@@ -22,10 +22,18 @@ ZONE_OFFSETS = {
     "mst": -420, "mdt": -360, "pst": -480, "pdt": -420, "akst": -540, "akdt": -480, "hst": -600,
 }
 
+# Squeeze white space, and punctuate the compact ISO form 20250304T173000.
+_TIDYING = (
+    (r"(?U)\s+", " "),
+    (r"^ ?(\d{4})(\d\d)(\d\d)(?=[t ,])", "$1-$2-$3"),
+    (r"(?<=\d[t ]\d\d)(\d\d)(\d\d)(?!\d)", ":$1:$2"),
+    (r"(?<=\dt\d\d)(\d\d)", ":$1"),
+)
+
 _WEEKDAY = r"(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?"
 _FILLER = rf"\b(?:{_WEEKDAY}|the|of|at|on)\b|(?<=\d)(?:st|nd|rd|th)\b"
 _CLOCK = (
-    r"(?:(?<=\d)t|(?<![\w:]))(\d\d?)(?=:\d\d| ?[ap]\.?m\b)"
+    r"(?:(?<=\d)t|(?<![\w:]))(\d\d?)(?=:\d\d| ?[ap]\.?m\b|(?<=t\d\d))"
     r"(?::(\d\d)(?::(\d\d)(?:[.,](\d+))?)?)?(?: ?([ap])\.?m\b\.?)?"
 )
 _ZONE_NAME = rf"(?<![a-z])({'|'.join(ZONE_OFFSETS)})\b"
@@ -65,10 +73,10 @@ def read_freeform(text: Column, delivered: Column) -> Column:
 
 
 def _tidy(text: Column) -> Column:
-    """Lower-case, squeeze white space, and punctuate the compact ISO form ``20250304T173000``."""
-    squeezed = F.trim(F.regexp_replace(F.lower(text), r"(?U)\s+", " "))
-    compact = r"^(\d{4})(\d\d)(\d\d)[t ](\d\d):?(\d\d):?(\d\d)"
-    return F.regexp_replace(squeezed, compact, "$1-$2-$3 $4:$5:$6")
+    tidied = F.lower(text)
+    for pattern, replacement in _TIDYING:
+        tidied = F.regexp_replace(tidied, pattern, replacement)
+    return F.trim(tidied)
 
 
 def _time_parts(tidied: Column) -> Column:

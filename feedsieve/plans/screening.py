@@ -81,7 +81,7 @@ def screen_headers(
         rows = records.where(~F.col("malformed")).select(*keys, "record_no", "cells.*", REASON)
         for verdict, part in zip(("passed", "quarantine"), split_quarantine(rows)):
             path = f"{store.root}/screened/{verdict}/{feed.name}"
-            writes.append(partial(DayTable(store.spark, path, part.schema).replace, part, days))
+            writes.append(partial(DayTable(store.spark, path, part.schema).rebuild, part, days))
     run_together(store.spark, *writes)
 
     well_formed = F.col("records") - F.col("malformed_records")

@@ -63,9 +63,10 @@ class DayTable:
         if days:
             self._overwrite(self._clustered(rows) if cluster else rows, days)
 
-    def rebuild(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table that is derived in one piece."""
-        self._overwrite(self._clustered(rows), set(self.stored_days()))
+    def rebuild(self, rows: DataFrame, days: Iterable[date] | None = None) -> None:
+        """``replace`` for a sparse table, by default all of it: a new empty day gets no folder."""
+        stored = set(self.stored_days())
+        self._overwrite(self._clustered(rows), stored if days is None else stored & set(days))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days, keeping what is stored."""

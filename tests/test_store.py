@@ -29,6 +29,14 @@ def test_replacing_clears_days_without_rows_and_keeps_other_days(spark, numbers)
     assert rows_of(numbers.read([DAY_1, DAY_4])) == [(DAY_1, 1)]
 
 
+def test_a_rebuild_empties_the_days_that_it_no_longer_has(spark, numbers):
+    numbers.rebuild(table(spark, SCHEMA, [(DAY_1, 1), (DAY_2, 2)]))
+    numbers.rebuild(table(spark, SCHEMA, [(DAY_3, 3)]), [DAY_2, DAY_3, DAY_4])
+    assert rows_of(numbers.read()) == [(DAY_1, 1), (DAY_3, 3)]
+    numbers.rebuild(table(spark, SCHEMA, []))
+    assert (numbers.stored_days(), rows_of(numbers.read())) == ([DAY_1, DAY_2, DAY_3], [])
+
+
 def test_a_day_is_one_file_however_many_tasks_held_its_rows(spark, numbers):
     numbers.replace(table(spark, SCHEMA, [(DAY_1, n) for n in range(99)]).repartition(8), [DAY_1])
     assert len(list(Path(numbers.path).glob("*/*.parquet"))) == 1

@@ -29,7 +29,9 @@ class Source:
         rows = raw_rows(self._spark, self._feed, *numbered).toArrow()
         path = self._folder / f"{next(self._numbers)}.parquet"
         table_names = {"ingest_date": "partition_date", "claimed_date": "ingest_date"}
-        pq.write_table(rows.rename_columns(table_names), path)
+        unlisted = path.with_name(f".{path.name}")
+        pq.write_table(rows.rename_columns(table_names), unlisted)
+        unlisted.rename(path)
 
 
 def forget_last_commit(store):
@@ -111,6 +113,26 @@ def test_rule_counters_add_up_across_restarts(events, store):
     ]
 
 
+def test_a_running_stream_is_current_after_each_batch(events, store):
+    query, seen = count_rule_failures(events.stream, EVENTS, store, every="100 milliseconds"), []
+    try:
+        for _ in range(2):
+            events.deliver({})
+            query.processAllAvailable()
+            seen.append(rule_counters(store, EVENTS).read().first().rows_seen)
+    finally:
+        query.stop()
+    assert seen == [1, 2]
+
+
+def test_a_backlog_is_cut_into_batches_of_so_many_files(spark, tmp_path, events, store):
+    for event_id in ("e1", "e2"):
+        events.deliver({"event_id": event_id})
+    one_by_one = stream_feed(spark, str(tmp_path / EVENTS.name), EVENTS, files_per_batch=1)
+    pass_distinct_rows(one_by_one, EVENTS, store).awaitTermination()
+    assert rows_of(distinct_table(store, EVENTS).read(), "batch_id") == [(0,), (1,)]
+
+
 def test_a_day_is_judged_only_once_a_later_day_or_the_end_closes_it(
     spark, events, store_with_customers
 ):

@@ -62,6 +62,9 @@ def test_free_form_times(spark):
         "2025/03/04 17:30:15,25": (utc(2025, 3, 4, 17, 30, 15, 250000), "second"),
         "2025-03-04T17:30:15+0100": (utc(2025, 3, 4, 16, 30, 15), "second"),
         "20250304T173015Z": (utc(2025, 3, 4, 17, 30, 15), "second"),
+        "20250304T1730": (utc(2025, 3, 4, 17, 30), "minute"),
+        "20250304 5pm": (utc(2025, 3, 4, 17), "hour"),
+        "2025-3-4T17": (utc(2025, 3, 4, 17), "hour"),
         "the 1st of May 2024": (utc(2024, 5, 1), "day"),
         "24.12.2024": (utc(2024, 12, 24), "day"),
         "04-MAR-99": (utc(1999, 3, 4), "day"),
