@@ -36,7 +36,7 @@ def scan_landed_records(landing: Landing, store: Store) -> DataFrame:
     cells = expected_cells(landing.feeds)
     records = reduce(DataFrame.union, (landing.records(feed, cells) for feed in landing.feeds))
     malformed_table(store).replace(malformed_lines(records), landing.days)
-    return records.select(DAY, FEED, FILE_NAME, "record_no", "malformed", "cells.*")
+    return records.drop("line")
 
 
 def count_landed_rows(
@@ -74,11 +74,11 @@ def screen_headers(
     index = materialize(csv_lines.index_lines(lines, keys).withColumn(REASON, reason))
     days, index_bytes = days_in(files), measure_bytes(index)
 
-    writes = []
+    writes, beside = [], (*keys, "record_no", "malformed", REASON)
     for feed in FACTS:
-        of_feed = lines.where(F.col(FEED) == feed.name)
-        records = csv_lines.bind_records(of_feed, index, keys, expected_cells([feed]), index_bytes)
-        rows = records.where(~F.col("malformed")).select(*keys, "record_no", "cells.*", REASON)
+        of_feed, cells = lines.where(F.col(FEED) == feed.name), expected_cells([feed])
+        records = csv_lines.bind_records(of_feed, index, keys, cells, beside, index_bytes)
+        rows = records.where(~F.col("malformed")).drop("malformed")
         for verdict, part in zip(("passed", "quarantine"), split_quarantine(rows)):
             path = f"{store.root}/screened/{verdict}/{feed.name}"
             writes.append(partial(DayTable(store.spark, path, part.schema).rebuild, part, days))

@@ -10,7 +10,7 @@ from datetime import date
 from functools import cached_property, partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsieve.columns import ARRIVAL, CLAIMED_DATE, DAY, FEED, REASON
@@ -21,13 +21,16 @@ from feedsieve.operators.parents import HAS_PARENT
 from feedsieve.operators.times import PRECISION
 from feedsieve.session import materialize, run_together, set_if_unset
 from feedsieve.sources import csv_lines
-from feedsieve.sources.csv_lines import FILE, SPLIT
+from feedsieve.sources.csv_lines import FILE, LINE, SPLIT
 from feedsieve.sources.file_checks import READABLE, delivery_status
 from feedsieve.sources.files import any_of, escape_glob, matching_paths, size_in_bytes
 
 FILE_NAME = "file_name"
 """A file's path within its day's folder."""
 
+RECORD_COLUMNS = (DAY, FEED, FILE_NAME, "record_no", "malformed", LINE)
+"""What a landed record has besides its cells."""
+
 _PATH = rf".*/{DAY}=(\d{{4}}-\d\d-\d\d)/(({'|'.join(names_of(FEEDS))})_raw.*)"
 
 
@@ -123,14 +126,7 @@ class Landing:
 
     def records(self, feed: Feed, cells: dict[str, str] | None = None) -> DataFrame:
         """A feed's records, malformed ones included, with their file, number and text."""
-        index = self._index.where(F.col(FEED) == feed.name)
-        bound = csv_lines.bind_records(
-            self._lines[feed], index, [FILE], cells or expected_cells([feed]), self._index_bytes
-        )
-        arrival = F.col("lines_in_earlier_files") + F.col("record_no")
-        return bound.select(
-            DAY, FEED, FILE_NAME, "record_no", arrival.alias(ARRIVAL), "malformed", "line", "cells"
-        )
+        return self._bind(feed, cells or expected_cells([feed]), RECORD_COLUMNS)
 
     def raw(self, feed: Feed, days: Sequence[date] | None = None) -> DataFrame:
         """A feed's raw rows on some or all of the days, with any extra columns passed through.
@@ -143,9 +139,14 @@ class Landing:
             raise UnreadableDay(unreadable, self.faults[unreadable])
         extras = {name for name, seen_on in self._header_names[feed.name] if seen_on & set(days)}
         cells = expected_cells([feed]) | _extra_cells(feed, extras)
+        arrival = F.col("lines_in_earlier_files") + F.col("record_no")
+        rows = self._bind(feed, cells, [arrival.alias(ARRIVAL), DAY])
         # A line that the index lacks has no day. It must reach the check that raises, not vanish.
-        records = self.records(feed, cells).where(on_days(days) | F.isnull(DAY))
-        return records.select(ARRIVAL, DAY, "cells.*")
+        return rows.where(on_days(days) | F.isnull(DAY))
+
+    def _bind(self, feed: Feed, cells: dict[str, str], beside: Sequence[str | Column]) -> DataFrame:
+        lines, index = self._lines[feed], self._index.where(F.col(FEED) == feed.name)
+        return csv_lines.bind_records(lines, index, [FILE], cells, beside, self._index_bytes)
 
     def _scan(self, feed: Feed) -> DataFrame:
         pattern = f"{escape_glob(self.root)}/{DAY}={any_of(self.days)}/{file_pattern(feed.name)}"

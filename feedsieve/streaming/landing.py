@@ -16,7 +16,13 @@ from feedsieve.sources import csv_lines
 from feedsieve.sources.csv_lines import FILE
 from feedsieve.sources.day_table import DayTable
 from feedsieve.sources.files import any_of, escape_glob
-from feedsieve.sources.landing import FILE_NAME, expected_cells, file_pattern, locate
+from feedsieve.sources.landing import (
+    FILE_NAME,
+    RECORD_COLUMNS,
+    expected_cells,
+    file_pattern,
+    locate,
+)
 from feedsieve.streaming.batches import file_stream, start
 
 _AREA = "raw"
@@ -41,15 +47,8 @@ def watch_landing(
     def store_records(batch: DataFrame, batch_id: int) -> None:
         lines = csv_lines.number_rows(batch)
         index = locate(csv_lines.index_lines(lines, [FILE]))
-        records = csv_lines.bind_records(lines, index, [FILE], expected_cells(FEEDS)).select(
-            DAY,
-            FEED,
-            FILE_NAME,
-            "record_no",
-            "malformed",
-            F.when(F.col("malformed"), F.col("line")).alias("line"),
-            "cells.*",
-        )
+        bound = csv_lines.bind_records(lines, index, [FILE], expected_cells(FEEDS), RECORD_COLUMNS)
+        records = bound.withColumn("line", F.when(F.col("malformed"), F.col("line")))
         parts = {malformed_table(store, _AREA): malformed_lines(records)}
         for feed in FEEDS:
             own = records.where(~F.col("malformed") & (F.col(FEED) == feed.name))

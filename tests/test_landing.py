@@ -43,7 +43,7 @@ def test_a_file_that_many_tasks_read_keeps_its_order(spark, tmp_path, configure,
     ids = [f"o{n}" for n in range(500)]
     land_file(tmp_path, DAY_1, "orders_raw.csv", "\n" * 700 + "\n\n".join([HEADER, *ids]))
     records = orders(spark, tmp_path).records(ORDERS)
-    assert rows_of(records, "record_no", "cells.order_id") == list(enumerate(ids, start=1))
+    assert rows_of(records, "record_no", "order_id") == list(enumerate(ids, start=1))
 
 
 def test_lines_are_never_lost_silently_if_the_passes_cut_a_file_differently(
