@@ -60,7 +60,7 @@ def daily_table(
     instead of on the judged ones. Ingestion leaves no duplicate and no clean orphan, so
     ``just_ingested`` skips the shuffles that could only find those rates to be 0.
 
-    The rows are read several times, so they should be cached or stored.
+    The rows are read by several actions at once, so they should be staged or stored.
     """
     before_dedupe = before_dedupe or {}
     clean = {feed: clean_rows(rows) for feed, rows in judged.items()}

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -71,7 +72,7 @@ def run_days(
     ``multiline`` allows line breaks in quoted cells.
 
     Days are run together, up to ``bytes_per_pass`` of files at a time. That bounds the shuffle and
-    the cache of a long backfill, and the work that is lost if it dies.
+    the staging of a long backfill, and the work that is lost if it dies.
     """
     store, days = Store(spark, output_dir), set(days)
     finished = days & store.finished_days() if resume else set()
@@ -100,8 +101,10 @@ def run_days(
 
 def publish(deliveries: Deliveries, store: Store, limits: AlertLimits = AlertLimits()) -> None:
     """Replace all ten outputs of the deliveries' days."""
-    days, judged = deliveries.days, deliveries.judged
-    store.replace_rows(judged, days, *_metric_writes(store, judged, days, just_ingested=True))
+    days = deliveries.days
+    with deliveries.staged() as judged:
+        metric_writes = _metric_writes(store, judged, days, just_ingested=True)
+        run_together(store.spark, *metric_writes, partial(store.replace_rows, judged, days))
     write_alerts(store, days, limits)
 
 

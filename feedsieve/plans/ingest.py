@@ -7,9 +7,10 @@ Raw rows have the feed's cells as text, ``ingest_date``, ``arrival_no`` and, opt
 ``claimed_date``. Other columns pass through every stage.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from feedsieve.operators.parents import HAS_PARENT, mark_customers, mark_parents
 from feedsieve.operators.rules import clean_rows, missing_columns_reason, tag_reject_reasons
 from feedsieve.operators.times import PRECISION, recover_times, with_utc_time
 from feedsieve.policy import Policy
+from feedsieve.session import run_together
+from feedsieve.sources.staging import staging
 from feedsieve.sources.tables import leaves_cores_idle, read_feed
 
 _SMALL_TABLE_TASKS = 8
@@ -98,6 +101,26 @@ def judge_facts(
     return apply_rules(mark_customers(standardized, customers, day_count), feed, policy)
 
 
+@contextmanager
+def judged_and_staged(
+    deduped: ByFeed, customers: DataFrame | None, day_count: int, policy: Policy
+) -> Iterator[ByFeed]:
+    """Judge deduped rows once, into scratch tables that last as long as the context.
+
+    Facts are judged against the customers in ``deduped``, or without those against ``customers``.
+    """
+    spark, judged = next(iter(deduped.values())).sparkSession, {}
+    with staging(spark) as stage:
+        if CUSTOMERS in deduped:
+            judged[CUSTOMERS] = stage(apply_rules(deduped[CUSTOMERS], CUSTOMERS, policy))
+            customers = clean_rows(judged[CUSTOMERS])
+        facts = {
+            feed: partial(stage, judge_facts(rows, feed, customers, day_count, policy))
+            for feed, rows in facts_of(deduped).items()
+        }
+        yield judged | dict(zip(facts, run_together(spark, *facts.values())))
+
+
 class Deliveries:
     """Raw feeds that belong together, with a lazy table per feed for every stage of ingestion.
 
@@ -157,6 +180,12 @@ class Deliveries:
         """The judged rows that fail no rule."""
         return {feed: clean_rows(rows) for feed, rows in self.judged.items()}
 
+    def staged(self, *feeds: Feed) -> AbstractContextManager[ByFeed]:
+        """``judged`` for some or all feeds, computed once for outputs that each read the rows."""
+        deduped = {feed: self.deduped[feed] for feed in feeds or self.raw}
+        customers = None if CUSTOMERS in deduped else clean_rows(self._judged_customers)
+        return judged_and_staged(deduped, customers, self._snapshot_count, self.policy)
+
     def judge(self, standardized: DataFrame, feed: Feed) -> DataFrame:
         """Add ``reject_reason`` to any standardized rows, against these deliveries' customers."""
         marked = self.mark_customers(standardized) if feed.is_fact else standardized

@@ -14,7 +14,7 @@ One job at a time may write to a folder.
 """
 
 from bisect import bisect_right
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 
@@ -29,8 +29,9 @@ from feedsieve.metrics.report import REPORT_SCHEMA
 from feedsieve.metrics.volumes import HOURLY_SCHEMA
 from feedsieve.operators.days import days_in
 from feedsieve.operators.rules import reunite, split_quarantine
+from feedsieve.plans.ingest import Deliveries
 from feedsieve.plans.journal import Journal
-from feedsieve.session import cached, run_together, scratch_folder
+from feedsieve.session import run_together, scratch_folder
 from feedsieve.sources.day_table import DayTable
 
 _FEW_DAYS = 4
@@ -90,22 +91,24 @@ class Store:
         read = run_together(self.spark, *(partial(table.read, days) for table in tables))
         return dict(zip(feeds, map(reunite, read[::2], read[1::2])))
 
-    def replace_rows(
-        self, judged: ByFeed, days: Sequence[date], *also: Callable[[], object]
-    ) -> None:
-        """Replace the days' clean and quarantined rows, computing each feed once.
+    def ingest(self, deliveries: Deliveries, *feeds: Feed) -> None:
+        """Replace the clean and quarantined rows of the deliveries' days, for some or all feeds."""
+        days = deliveries.days
+        with deliveries.staged(*feeds) as judged:
+            self.replace_rows(judged, days)
+
+    def replace_rows(self, judged: ByFeed, days: Sequence[date]) -> None:
+        """Replace the days' clean and quarantined rows. The rows are read once for either table.
 
-        ``also`` are further actions on the same rows, which run alongside the writes. Over a few
-        days, the tasks of the dedupe hold enough clean rows of each for files of a good size. So a
-        daily run shuffles the bulk of its rows only that once.
+        Over a few days, every task holds enough clean rows of each for files of a good size. So a
+        daily run shuffles the bulk of its rows only for the dedupe.
         """
         writes, many_days = [], len(days) > _FEW_DAYS
         for feed, rows in judged.items():
             clean, quarantine = split_quarantine(rows)
             writes.append(partial(self.clean(feed).replace, clean, days, cluster=many_days))
             writes.append(partial(self.quarantine(feed).replace, quarantine, days))
-        with cached(*judged.values()):
-            run_together(self.spark, *also, *writes)
+        run_together(self.spark, *writes)
 
     def import_history(
         self, daily: DataFrame | None = None, hourly: DataFrame | None = None

@@ -19,7 +19,6 @@ def clean_events_and_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 def store_all_rows(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
     """Ingest the folder's three feeds into the six clean and quarantine tables."""
-    deliveries, store = Deliveries.from_tables(spark, data_dir), Store.at(spark, output_dir)
-    days = deliveries.days
-    store.replace_rows(deliveries.judged, days)
+    store = Store.at(spark, output_dir)
+    store.ingest(Deliveries.from_tables(spark, data_dir))
     return store

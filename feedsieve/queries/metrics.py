@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsieve.columns import ARRIVAL, CLAIMED_DATE, CUSTOMER, DAY, FEED, REASON
+from feedsieve.columns import CUSTOMER, DAY, FEED, REASON
 from feedsieve.feeds import CUSTOMERS, EVENTS, FACTS, FEEDS, facts_of, names_of, stack_columns
 from feedsieve.functions.numbers import is_finite
 from feedsieve.metrics import quality, report, volumes
@@ -18,7 +18,7 @@ from feedsieve.plans.daily import publish
 from feedsieve.plans.ingest import Deliveries
 from feedsieve.plans.store import Store
 from feedsieve.queries.inputs import clean_events_and_days, store_all_rows
-from feedsieve.session import cached, materialize
+from feedsieve.session import materialize
 from feedsieve.sources.tables import read_table
 
 
@@ -177,9 +177,5 @@ def _row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fresh_daily_metrics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sequence[date]]:
     deliveries = Deliveries.from_tables(spark, data_dir)
     days = deliveries.days
-    # A cache stops column pruning, so the facts first lose the wide columns that no metric needs.
-    judged = dict(deliveries.judged)
-    for feed in FACTS:
-        judged[feed] = judged[feed].drop(ARRIVAL, CLAIMED_DATE, feed.key, feed.time, "session_id")
-    with cached(*judged.values()):
+    with deliveries.staged() as judged:
         return materialize(daily_table(judged, days, just_ingested=True)), days

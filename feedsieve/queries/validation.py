@@ -127,9 +127,9 @@ def union_clean_quarantine(
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed) -> DataFrame:
     deliveries = Deliveries.from_tables(spark, data_dir, CUSTOMERS, feed)
-    store, days = Store.at(spark, output_dir), deliveries.days
-    store.replace_rows({feed: deliveries.judged[feed]}, days)
-    return store.judged(feed, days=days)[feed].select(*feed.standard_columns, REASON)
+    store = Store.at(spark, output_dir)
+    store.ingest(deliveries, feed)
+    return store.judged(feed, days=deliveries.days)[feed].select(*feed.standard_columns, REASON)
 
 
 def _validated(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

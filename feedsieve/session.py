@@ -3,9 +3,8 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -36,8 +35,6 @@ _LOCAL_DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
-_COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-
 _checkpoint_setup = threading.Lock()
 
 
@@ -92,20 +89,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(*tables: DataFrame) -> Iterator[None]:
-    """Keep tables that feed several outputs. A lost block is recomputed from the lineage."""
-    for table in tables:
-        # Otherwise even a small table is cached in as many parts as the largest shuffle needs.
-        set_if_unset(table.sparkSession, _COALESCE_CACHED_SETTING, "true")
-        table.persist()
-    try:
-        yield
-    finally:
-        for table in reversed(tables):
-            table.unpersist()
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, and return their results in order.
 

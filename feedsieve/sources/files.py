@@ -18,7 +18,7 @@ def any_of(names: Iterable[object]) -> str:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a glob pattern matches; none if its folder does not exist."""
-    file_system, glob = _resolve(spark, pattern)
+    file_system, glob = resolve(spark, pattern)
     found = file_system.globStatus(glob)
     if not found:
         return []
@@ -30,13 +30,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder; 0 if there is no such path."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return 0
     return file_system.getContentSummary(location).getLength()
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop ``FileSystem`` and ``Path`` of a path."""
     location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 

@@ -17,8 +17,9 @@ from feedsieve.operators.rules import is_clean
 from feedsieve.plans.ingest import clean_feed, judge_facts, standardize
 from feedsieve.plans.store import Store
 from feedsieve.policy import Policy
-from feedsieve.session import cached, no_rows
+from feedsieve.session import no_rows
 from feedsieve.sources.day_table import BATCH, DayTable
+from feedsieve.sources.staging import staging
 from feedsieve.streaming.batches import batch_log, start
 
 
@@ -47,8 +48,9 @@ def count_rule_failures(
     rows = standardize(raw, feed, policy)
     counters = rows.groupBy(DAY).agg(F.count("*").alias("rows_seen"), *failures)
 
-    def store_changed_days(changed: DataFrame, _batch_id: int) -> None:
-        with cached(changed):
+    def store_changed_days(batch: DataFrame, _batch_id: int) -> None:
+        with staging(store.spark) as stage:
+            changed = stage(batch)
             per_rule = changed.unpivot([DAY, "rows_seen"], list(rules), "rule", "failures")
             with_rate = per_rule.withColumn("failure_rate", rate("failures", "rows_seen"))
             table.replace(with_rate, days_in(changed))

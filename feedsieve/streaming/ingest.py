@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedsieve.columns import DAY, FEED
-from feedsieve.feeds import CUSTOMERS, ByFeed, Feed, facts_of
+from feedsieve.feeds import CUSTOMERS, ByFeed, Feed
 from feedsieve.operators.days import days_in
-from feedsieve.operators.rules import clean_rows
-from feedsieve.plans.ingest import apply_rules, clean_feed, dedupe, judge_facts, standardize
+from feedsieve.plans.ingest import clean_feed, dedupe, judged_and_staged, standardize
 from feedsieve.plans.store import Store
 from feedsieve.policy import Policy
 from feedsieve.session import run_together
@@ -40,15 +39,9 @@ def ingest_streams(
         logging = (partial(log_best_rows, batch, batch_id, feed) for feed in raw)
         days, *_ = run_together(store.spark, partial(days_in, batch), *logging)
         best = {feed: dedupe(logs[feed].read(days).drop(BATCH), feed, policy) for feed in raw}
-        judged = {}
-        if CUSTOMERS in best:
-            judged[CUSTOMERS] = apply_rules(best[CUSTOMERS], CUSTOMERS, policy)
-            customers = clean_rows(judged[CUSTOMERS])
-        else:
-            customers = store.clean(CUSTOMERS).read(days)
-        for feed, rows in facts_of(best).items():
-            judged[feed] = judge_facts(rows, feed, customers, len(days), policy)
-        store.replace_rows(judged, days)
+        customers = None if CUSTOMERS in best else store.clean(CUSTOMERS).read(days)
+        with judged_and_staged(best, customers, len(days), policy) as judged:
+            store.replace_rows(judged, days)
 
     labelled = (rows.withColumn(FEED, F.lit(feed.name)) for feed, rows in raw.items())
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)

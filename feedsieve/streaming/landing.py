@@ -11,7 +11,7 @@ from feedsieve.feeds import FEEDS, Feed, names_of, stack_columns
 from feedsieve.functions.identifiers import canonical_customer_id
 from feedsieve.plans.screening import malformed_lines, malformed_table
 from feedsieve.plans.store import Store
-from feedsieve.session import cached, run_together
+from feedsieve.session import run_together
 from feedsieve.sources import csv_lines
 from feedsieve.sources.csv_lines import FILE
 from feedsieve.sources.day_table import DayTable
@@ -23,6 +23,7 @@ from feedsieve.sources.landing import (
     file_pattern,
     locate,
 )
+from feedsieve.sources.staging import staging
 from feedsieve.streaming.batches import file_stream, start
 
 _AREA = "raw"
@@ -48,15 +49,9 @@ def watch_landing(
         lines = csv_lines.number_rows(batch)
         index = locate(csv_lines.index_lines(lines, [FILE]))
         bound = csv_lines.bind_records(lines, index, [FILE], expected_cells(FEEDS), RECORD_COLUMNS)
-        records = bound.withColumn("line", F.when(F.col("malformed"), F.col("line")))
-        parts = {malformed_table(store, _AREA): malformed_lines(records)}
-        for feed in FEEDS:
-            own = records.where(~F.col("malformed") & (F.col(FEED) == feed.name))
-            columns = (DAY, FILE_NAME, "record_no", *expected_cells([feed]))
-            parts[raw_table(store, feed)] = own.select(*columns)
-        with cached(records):
-            writes = (partial(table.add_batch, rows, batch_id) for table, rows in parts.items())
-            run_together(store.spark, *writes)
+        text_if_malformed = F.when(F.col("malformed"), F.col("line"))
+        with staging(store.spark) as stage:
+            _file_records(stage(bound.withColumn("line", text_if_malformed)), store, batch_id)
 
     any_feed = any_of(names_of(FEEDS))
     pattern = f"{escape_glob(input_dir)}/{DAY}=????-??-??/{file_pattern(any_feed)}"
@@ -78,3 +73,13 @@ def files_taken_in(store: Store) -> DataFrame:
             F.count(canonical_customer_id(F.col(CUSTOMER))).alias("with_customer"),
         )
     )
+
+
+def _file_records(records: DataFrame, store: Store, batch_id: int) -> None:
+    parts = {malformed_table(store, _AREA): malformed_lines(records)}
+    for feed in FEEDS:
+        own = records.where(~F.col("malformed") & (F.col(FEED) == feed.name))
+        columns = (DAY, FILE_NAME, "record_no", *expected_cells([feed]))
+        parts[raw_table(store, feed)] = own.select(*columns)
+    writes = (partial(table.add_batch, rows, batch_id) for table, rows in parts.items())
+    run_together(store.spark, *writes)

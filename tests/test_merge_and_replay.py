@@ -45,7 +45,7 @@ def test_a_replay_that_died_halfway_finishes_without_doubling_and_then_moves_not
     ]
     changes = {CUSTOMERS: snapshots, EVENTS: events}
     deliveries = Deliveries({feed: raw_rows(spark, feed, *changes[feed]) for feed in changes})
-    store.replace_rows(deliveries.judged, deliveries.days)
+    store.ingest(deliveries)
 
     def die(*_):
         raise OSError("the cluster went away")

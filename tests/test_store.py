@@ -1,10 +1,12 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from feedsieve.session import checkpoint_folder, scratch_folder
+from feedsieve.session import checkpoint_folder, materialize, scratch_folder
 from feedsieve.sources.day_table import DayTable
+from feedsieve.sources.staging import staging
 from tests.builders import DAY_1, DAY_2, DAY_3, DAY_4, rows_of, table
 
 SCHEMA = "ingest_date date, n int"
@@ -59,6 +61,17 @@ def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "any")
 
 
+def test_staging_removes_its_own_tables_even_after_a_failure_and_nothing_else(spark):
+    checkpointed = materialize(spark.range(2))
+    with pytest.raises(OSError), staging(spark) as stage:
+        staged = stage(spark.range(3))
+        files = [Path(urlparse(file).path) for file in staged.inputFiles()]
+        assert staged.count() == 3 and all(file.exists() for file in files)
+        raise OSError("the cluster went away")
+    assert not any(file.exists() for file in files)
+    assert checkpointed.count() == 2
+
+
 def test_a_cluster_must_name_a_shared_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

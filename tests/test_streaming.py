@@ -49,8 +49,7 @@ def events(spark, tmp_path):
 @pytest.fixture
 def store_with_customers(spark, store):
     snapshots = raw_rows(spark, CUSTOMERS, *({"ingest_date": day} for day in (DAY_1, DAY_2, DAY_3)))
-    deliveries = Deliveries({CUSTOMERS: snapshots})
-    store.replace_rows(deliveries.judged, deliveries.days)
+    store.ingest(Deliveries({CUSTOMERS: snapshots}))
     return store
 
 
