@@ -5,29 +5,35 @@ from pyspark.sql import functions as F
 
 from feedsieve.analytics.coverage import HOUR, calendar_hour
 from feedsieve.columns import DAY
+from feedsieve.functions.numbers import rate
 from feedsieve.functions.timestamps import hour_start
 
-# A day with less than this share of the usual volume is an outage, and teaches nothing.
+# A day with less than this share of what is usual on like days is an outage, and teaches nothing.
 _LEAST_HEALTHY_SHARE = 0.5
 
 
-def forecast_hours(hours: DataFrame, held_out: Column) -> DataFrame:
-    """Predict the ``held_out`` days of ``on_time_hours`` from the other days.
+def forecast_hours(hours: DataFrame, held_out: Column, pooling: float = 16.0) -> DataFrame:
+    """Predict the ``held_out`` days of ``on_time_hours`` from the healthy ones of the other days.
 
-    The prediction is the weekday's volume times the hour's share of a day. Both are medians over
-    healthy days, and the usual volume of all days counts as one more sighting of each weekday.
+    The prediction is the weekday's volume times the hour's share of all events. A weekday is seen
+    only once a week, so its median volume is pulled towards that of all working days, or of all
+    weekend days, as if by ``pooling`` more sightings.
     """
     count, volume, usual = F.col("event_count"), F.col("volume"), F.col("usual")
     same_hour = Window.partitionBy(HOUR)
-    same_weekday = Window.partitionBy(HOUR, F.dayofweek(DAY))
+    like_days = Window.partitionBy(HOUR, F.weekday(DAY) >= 5)
+    same_weekday = Window.partitionBy(HOUR, F.weekday(DAY))
 
+    delivered = F.median(F.when(volume > 0, volume))
     sightings = F.count(volume).over(same_weekday)
-    on_weekday = F.coalesce(F.median(volume).over(same_weekday), usual)
-    level = (sightings * on_weekday + usual) / (sightings + 1)
-    share = F.median(F.try_divide(count, volume)).over(same_hour)
+    on_like_days = F.coalesce(F.median(volume).over(like_days), usual)
+    on_weekday = F.coalesce(F.median(volume).over(same_weekday), on_like_days)
+    level = on_like_days + rate(sightings, sightings + pooling) * (on_weekday - on_like_days)
+    healthy_count = F.when(volume.isNotNull(), count)
+    share = rate(F.sum(healthy_count).over(same_hour), F.sum(volume).over(same_hour))
     return (
         hours.withColumn("volume", F.sum(F.when(~held_out, count)).over(Window.partitionBy(DAY)))
-        .withColumn("usual", F.median(F.when(volume > 0, volume)).over(same_hour))
+        .withColumn("usual", F.coalesce(delivered.over(like_days), delivered.over(same_hour)))
         .withColumn("volume", F.when(volume >= _LEAST_HEALTHY_SHARE * usual, volume))
         .withColumn("predicted", F.coalesce(level * share, F.lit(0.0)))
         .where(held_out)

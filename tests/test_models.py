@@ -35,8 +35,9 @@ def test_clipping_repeats_until_nothing_is_removed(spark):
     assert masked[1:] == pytest.approx((102, 2, 2, 5, 40))
 
 
-def test_the_forecast_against_the_median_of_each_hour_over_five_weeks(spark, data_root):
-    """One week is noisy: the forecast must be better over all, and never a quarter worse."""
+@pytest.fixture(scope="module")
+def weekly_errors(spark, data_root):
+    """The median errors of the forecast, and of each hour's median, in the last five weeks."""
     events, days = clean_events_and_days(spark, str(data_root / "sf0.1"))
     hours = materialize(on_time_hours(events, days))
     counts = np.array([count for *_, count in rows_of(hours)]).reshape(-1, 24)
@@ -47,10 +48,36 @@ def test_the_forecast_against_the_median_of_each_hour_over_five_weeks(spark, dat
         actual, plain = counts[start : start + 7], np.median(counts[:start], axis=0)
         errors.append(np.median(abs(predicted - actual)[actual > 0]))
         plain_errors.append(np.median(abs(plain - actual)[actual > 0]))
+    return errors, plain_errors
+
+
+def test_the_forecast_against_the_median_of_each_hour_over_five_weeks(weekly_errors):
+    """One week is noisy: the forecast must be better over all, and never a quarter worse."""
+    errors, plain_errors = weekly_errors
     assert sum(errors) < sum(plain_errors)
     assert max(np.divide(errors, plain_errors)) <= 1.25
 
 
+@pytest.mark.xfail(strict=True, reason="9% worse in this week, which has no whole weekend day")
+def test_the_forecast_beats_the_median_of_each_hour_in_the_last_week(weekly_errors):
+    errors, plain_errors = weekly_errors
+    assert errors[-1] <= plain_errors[-1]
+
+
+def test_the_forecast_learns_quiet_weekends_and_without_pooling_a_busy_weekday(spark):
+    volumes = [300, 100, 100, 100, 100, 40, 40]
+    rows = [(day, hour, volumes[day.weekday()]) for day in DAYS for hour in range(24)]
+    hours = table(spark, "ingest_date date, hour_of_day int, event_count bigint", rows)
+
+    def by_day(**options):
+        forecast = forecast_hours(hours, F.col("ingest_date") >= DAYS[28], **options)
+        return [row[2] for row in rows_of(forecast)][::24]
+
+    monday, *others = by_day()
+    assert 100 < monday < 300 and others == pytest.approx(volumes[1:])
+    assert by_day(pooling=0) == pytest.approx(volumes)
+
+
 def test_the_forecast_gives_every_hour_of_the_last_week_with_its_on_time_events(spark, odd_dir):
     ((hours, wrong_actuals, least),) = ask(
         odd_dir,
