@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsieve.columns import ARRIVAL
@@ -28,7 +28,7 @@ def lookup_join(
     keys: Sequence[str],
     *,
     how: str = "left",
-    spread_by: str = ARRIVAL,
+    spread_by: str | Column = ARRIVAL,
     most_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a lookup with few rows per key, without overloading any task.
@@ -54,7 +54,7 @@ def measure_bytes(rows: DataFrame) -> int:
 
 
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str | Column
 ) -> DataFrame:
     """Split each hot key into as many ways as its rows need, and copy its lookup rows to each.
 

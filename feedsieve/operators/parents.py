@@ -24,7 +24,8 @@ def mark_parents(facts: DataFrame, parents: DataFrame | None, key: str = CUSTOME
         return facts.withColumn(HAS_PARENT, F.lit(False))
     stripped = strip(F.col(key))
     listed = parents.select(DAY, stripped.alias("_key"), F.lit(True).alias(HAS_PARENT)).distinct()
-    spread_by = ARRIVAL if ARRIVAL in facts.columns else key
+    # Rows without an arrival number may be exact copies, which only their task tells apart.
+    spread_by = ARRIVAL if ARRIVAL in facts.columns else F.spark_partition_id()
     keyed = facts.withColumn("_key", stripped)
     marked = lookup_join(keyed, listed, [DAY, "_key"], spread_by=spread_by)
     return marked.drop("_key").fillna({HAS_PARENT: False})

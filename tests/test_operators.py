@@ -16,6 +16,7 @@ from feedsieve.operators.lookup import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SE
 from feedsieve.operators.ordering import with_previous
 from feedsieve.operators.parents import mark_customers, mark_parents
 from feedsieve.operators.quantiles import exact_percentiles
+from feedsieve.session import materialize
 from tests.builders import DAY_1, DAY_2, DAY_3, rows_of, table
 
 
@@ -80,6 +81,14 @@ def test_the_customer_bitmap_agrees_with_a_plain_join(spark, configure, broadcas
         assert rows_of(marked, "arrival_no", "has_parent") == expected
 
 
+def test_copies_of_one_fact_without_arrival_numbers_are_spread_over_tasks(spark, no_broadcasts):
+    one_customer = {"ingest_date": F.lit(DAY_1), "customer_id": F.lit("c00001")}
+    facts = materialize(spark.range(3_200, numPartitions=32).withColumns(one_customer).drop("id"))
+    marked = mark_parents(facts, facts.limit(1)).where("has_parent")
+    per_task = [count for _, count in rows_of(marked.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 3_200 and max(per_task) < 3_200 / 3
+
+
 @pytest.mark.parametrize("rows_per_task", [5, 1_000_000])
 def test_percentiles_are_exact_with_and_without_folding(spark, configure, rows_per_task):
     configure(ROWS_PER_TASK_SETTING, rows_per_task)
