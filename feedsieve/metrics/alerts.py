@@ -28,6 +28,8 @@ _DETAILS = {
     "drop_ratio": "double",
     "threshold_drop_pct": "double",
 }
+
+# The reason that an alerts document gives for a day without any hour.
 _NO_HOURS = "hourly_events is empty for ingest_date"
 
 ALERTS_SCHEMA = (

@@ -15,6 +15,7 @@ One job at a time may write to a folder.
 
 from bisect import bisect_right
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -35,6 +36,7 @@ from feedsieve.session import run_together, scratch_folder
 from feedsieve.sources.day_table import DayTable
 
 _FEW_DAYS = 4
+_FEW_ROWS = 100_000
 
 
 class Documents:
@@ -98,17 +100,27 @@ class Store:
             self.replace_rows(judged, days)
 
     def replace_rows(self, judged: ByFeed, days: Sequence[date]) -> None:
-        """Replace the days' clean and quarantined rows. The rows are read once for either table.
+        """``replace_feed`` for several feeds at once."""
+        writes = (partial(self.replace_feed, feed, rows, days) for feed, rows in judged.items())
+        run_together(self.spark, *writes)
+
+    def replace_feed(self, feed: Feed, judged: DataFrame, days: Sequence[date]) -> None:
+        """Replace the days' clean and quarantined rows with ``judged``, which should be staged.
 
         Over a few days, every task holds enough clean rows of each for files of a good size. So a
-        daily run shuffles the bulk of its rows only for the dedupe.
+        daily run shuffles the bulk of its rows only for the dedupe. A small feed over many days
+        costs its files rather than its rows, and is dealt out by day.
         """
-        writes, many_days = [], len(days) > _FEW_DAYS
-        for feed, rows in judged.items():
-            clean, quarantine = split_quarantine(rows)
-            writes.append(partial(self.clean(feed).replace, clean, days, cluster=many_days))
-            writes.append(partial(self.quarantine(feed).replace, quarantine, days))
-        run_together(self.spark, *writes)
+        many_days = len(days) > _FEW_DAYS
+        small = many_days and judged.count() <= _FEW_ROWS
+        clean_table = replace(self.clean(feed), few_rows_per_day=small)
+        quarantine_table = replace(self.quarantine(feed), few_rows_per_day=small)
+        clean, quarantine = split_quarantine(judged)
+        run_together(
+            self.spark,
+            partial(clean_table.replace, clean, days, cluster=many_days),
+            partial(quarantine_table.replace, quarantine, days),
+        )
 
     def import_history(
         self, daily: DataFrame | None = None, hourly: DataFrame | None = None

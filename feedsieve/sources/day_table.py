@@ -15,7 +15,7 @@ from feedsieve.sources.files import any_of, escape_glob, matching_paths
 
 BATCH = "batch_id"
 
-_TASKS_FOR_FIGURES = 8
+_TASKS_FOR_SMALL_DAYS = 8
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class DayTable:
     file_format: str = "parquet"
     day: str = DAY
     few_rows_per_day: bool = False
-    """Whether the table holds figures about a day, as opposed to the day's rows."""
+    """Whether every day is known to be small, as in a table of figures about the days."""
 
     def stored_days(self) -> list[date]:
         """The days that have a folder, in order; a day that was stored without rows has one."""
@@ -103,10 +103,10 @@ class DayTable:
         """Bring a day's rows together, so that the number of files follows the amount of data.
 
         Rebalancing splits a large day over as many tasks as it needs. It would give all the tiny
-        files of a table of figures to one task, so those are dealt out by day instead.
+        files of a small table to one task, so those are dealt out by day instead.
         """
         if self.few_rows_per_day:
-            return rows.repartition(_TASKS_FOR_FIGURES, F.unix_date(self.day))
+            return rows.repartition(_TASKS_FOR_SMALL_DAYS, F.unix_date(self.day))
         return rows.hint("rebalance", self.day)
 
     def _files(self, days: set[date]) -> dict[str, date]:

@@ -1,5 +1,7 @@
 """Keeping the clean and quarantine tables current while rows stream in."""
 
+from collections.abc import Iterable
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -8,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedsieve.columns import DAY, FEED
 from feedsieve.feeds import CUSTOMERS, ByFeed, Feed
-from feedsieve.operators.days import days_in
+from feedsieve.operators.days import days_in, on_days
 from feedsieve.plans.ingest import clean_feed, dedupe, judged_and_staged, standardize
 from feedsieve.plans.store import Store
 from feedsieve.policy import Policy
@@ -23,8 +25,9 @@ def ingest_streams(
     """Standardize, dedupe and validate streams of raw rows into the store.
 
     Facts are judged against the streamed customers if those are among ``raw``, and else against
-    the stored ones. Each batch's best rows are logged, and the days that it touches are rewritten
-    from the log. So a better copy, or a customer who comes late, revises an earlier verdict. All
+    the stored ones. Each batch's best rows are logged. A feed's day is then rewritten from the log
+    if the batch has rows of that feed, or customers, on that day. So a better copy, or a customer
+    who comes late, revises an earlier verdict, but a late order leaves its day's events alone. All
     feeds run as one query, which gives the tables a single writer.
     """
     policy = policy or Policy()
@@ -37,11 +40,20 @@ def ingest_streams(
 
     def revise_days(batch: DataFrame, batch_id: int) -> None:
         logging = (partial(log_best_rows, batch, batch_id, feed) for feed in raw)
-        days, *_ = run_together(store.spark, partial(days_in, batch), *logging)
-        best = {feed: dedupe(logs[feed].read(days).drop(BATCH), feed, policy) for feed in raw}
+        stale, *_ = run_together(store.spark, partial(_stale_days, batch, raw), *logging)
+        days = sorted({day for own_days in stale.values() for day in own_days})
+        needed = stale | ({CUSTOMERS: days} if CUSTOMERS in raw else {})
+        best = {
+            feed: dedupe(logs[feed].read(own_days).drop(BATCH), feed, policy)
+            for feed, own_days in needed.items()
+        }
         customers = None if CUSTOMERS in best else store.clean(CUSTOMERS).read(days)
         with judged_and_staged(best, customers, len(days), policy) as judged:
-            store.replace_rows(judged, days)
+            writes = (
+                partial(store.replace_feed, feed, judged[feed].where(on_days(own_days)), own_days)
+                for feed, own_days in stale.items()
+            )
+            run_together(store.spark, *writes)
 
     labelled = (rows.withColumn(FEED, F.lit(feed.name)) for feed, rows in raw.items())
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
@@ -78,3 +90,12 @@ def pass_distinct_rows(
         emitted.add_batch(arrived.join(earlier, "row", "left_anti").select("row.*"), batch_id)
 
     return start(raw, emit_new_rows, store, f"distinct_{feed.name}", every)
+
+
+def _stale_days(batch: DataFrame, feeds: Iterable[Feed]) -> dict[Feed, list[date]]:
+    """For each feed, the days on which a batch can change its rows or their verdicts."""
+    arrived = batch.select(FEED, DAY).dropna().distinct().collect()
+    return {
+        feed: sorted({day for name, day in arrived if name in (feed.name, CUSTOMERS.name)})
+        for feed in feeds
+    }

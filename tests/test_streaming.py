@@ -75,6 +75,18 @@ def test_an_order_is_judged_again_whenever_its_customer_changes(spark, tmp_path,
     assert reasons == [("orphan_customer_id",), (None,), ("orphan_customer_id",)]
 
 
+def test_a_late_order_is_judged_without_rewriting_the_other_feeds(spark, tmp_path, store):
+    sources = {feed: Source(spark, tmp_path, feed) for feed in (CUSTOMERS, EVENTS, ORDERS)}
+    streams, other_files = {feed: source.stream for feed, source in sources.items()}, []
+    for arriving in ((CUSTOMERS, EVENTS), (ORDERS,)):
+        for feed in arriving:
+            sources[feed].deliver({})
+        ingest_streams(streams, store).awaitTermination()
+        other_files.append([store.clean(feed).read().inputFiles() for feed in (CUSTOMERS, EVENTS)])
+    assert all(other_files[0]) and other_files[0] == other_files[1]
+    assert rows_of(store.clean(ORDERS).read(), "order_id") == [("o1",)]
+
+
 def test_each_distinct_row_is_emitted_once_even_if_a_batch_is_retried(events, store):
     blank, other_day = {"event_id": None, "event_time": None}, {"ingest_date": DAY_2}
     for batch in ([{}, {"platform": "Browser"}, blank], [blank, {}, other_day]):
