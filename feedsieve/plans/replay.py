@@ -17,7 +17,7 @@ def release_orphans(store: Store) -> DataFrame:
     """Move facts whose only fault is being an orphan to their day's clean rows, if they match.
 
     Returns every such fact with its ``matched_day``, that day's ``country`` and ``released``.
-    Stored metrics are not touched; ``plans.daily.refresh_metrics`` brings them up to date.
+    Stored metrics are not touched; ``plans.audit.refresh_stale_days`` brings them up to date.
     """
     quarantine = {feed: store.quarantine(feed).read() for feed in FACTS}
     orphans = stack_columns(quarantine, ARRIVAL, DAY, CUSTOMER, REASON)

@@ -12,10 +12,12 @@ from feedsieve.functions.numbers import is_finite
 from feedsieve.metrics import quality, report, volumes
 from feedsieve.metrics.alerts import flag_types
 from feedsieve.metrics.daily import ROW_COUNTS, daily_table
-from feedsieve.operators.days import fill_days
+from feedsieve.operators.days import fill_days, on_days
 from feedsieve.operators.quantiles import exact_percentiles
+from feedsieve.plans.audit import refresh_stale_days
 from feedsieve.plans.daily import publish
 from feedsieve.plans.ingest import Deliveries
+from feedsieve.plans.replay import release_orphans
 from feedsieve.plans.store import Store
 from feedsieve.queries.inputs import clean_events_and_days, store_all_rows
 from feedsieve.session import materialize
@@ -168,6 +170,23 @@ def rebuild_metrics_from_outputs(
     return volumes.feed_figures(store_all_rows(spark, data_dir, output_dir).judged())
 
 
+def refresh_metrics_after_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write every output, release the orphans, and bring the days that this changed up to date.
+
+    Returns the stored metrics that a replay can move, and whether the day was ``refreshed``. The
+    orphan rates are then the share of the clean rows that were released.
+    """
+    deliveries, store = Deliveries.from_tables(spark, data_dir), Store.at(spark, output_dir)
+    publish(deliveries, store)
+    release_orphans(store)
+    refreshed = on_days(refresh_stale_days(store, deliveries.days)).alias("refreshed")
+    patterns = ("{}_clean", "{}_quarantine", "active_customers_{}", "orphan_customer_rate_{}")
+    moved = [pattern.format(feed.name) for feed in FACTS for pattern in patterns]
+    return store.daily_metrics.read(deliveries.days).select(DAY, *moved, refreshed)
+
+
 def _row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = Deliveries.from_tables(spark, data_dir)
     days = deliveries.days

@@ -6,6 +6,7 @@ from datetime import MAXYEAR, MINYEAR
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedsieve.analytics.policies import verdict_changes
 from feedsieve.columns import ARRIVAL, CLAIMED_DATE, CUSTOMER, DAY, FEED, REASON
 from feedsieve.feeds import (
     CUSTOMERS,
@@ -48,6 +49,17 @@ def ingest_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return _ingest(spark, data_dir, output_dir, ORDERS)
 
 
+def ingest_with_freeform_times(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store all feeds with the tolerant time reader on, and list the rows that fare otherwise."""
+    store = Store.at(spark, output_dir)
+    tolerant = Deliveries.from_tables(spark, data_dir, policy=Policy(freeform_times=True))
+    store.ingest(tolerant)
+    strict = Deliveries.from_tables(spark, data_dir)
+    return verdict_changes(strict.judged, store.judged(days=tolerant.days))
+
+
 def validate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduped customers with their verdicts; nothing is stored."""
     return _validated(spark, data_dir, CUSTOMERS)

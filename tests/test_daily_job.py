@@ -10,6 +10,7 @@ import pytest
 from feedsieve import EVENTS, Store, UnreadableDay, run
 from feedsieve.__main__ import main
 from feedsieve.plans import daily
+from feedsieve.plans.audit import audit_days, refresh_stale_days
 from feedsieve.plans.replay import release_orphans
 from feedsieve.sources.landing import group_by_size
 from tests.builders import DAY_1, DAY_2, DAY_3, land_day, rows_of
@@ -165,3 +166,30 @@ def test_metrics_can_be_refreshed_from_the_stored_rows_after_a_replay(spark, fol
     daily.refresh_metrics(store, [DAY_2])
     metrics = store.daily_metrics.read([DAY_2])
     assert rows_of(metrics, "orders_clean", "orders_quarantine", "events_clean") == [(1, 0, 6)]
+
+
+def faults_of(store):
+    audit = audit_days(store, [DAY_1, DAY_2, DAY_3])
+    return rows_of(audit.dropna(subset="faults"), "ingest_date", "feed", "faults")
+
+
+def test_only_the_days_that_a_replay_changed_are_refreshed(spark, folders):
+    store, untouched = Store(spark, folders[1]), file_names(folders[1], DAY_1)
+    release_orphans(store)
+    assert faults_of(store) == [(DAY_2, "orders", "stale_daily_metrics|stale_validation_report")]
+    assert refresh_stale_days(store, [DAY_1, DAY_2, DAY_3]) == [DAY_2]
+    assert faults_of(store) == [] and file_names(folders[1], DAY_1) == untouched
+
+
+def test_lost_outputs_are_mended_and_doubled_rows_only_reported(spark, folders):
+    store = Store(spark, folders[1])
+    store.hourly_events.replace(store.hourly_events.read([]), [DAY_1])
+    store.alerts.replace(store.alerts.read([]), [DAY_3])
+    store.clean(EVENTS).append(store.clean(EVENTS).read([DAY_2]))
+    faults = {(day, feed): found for day, feed, found in faults_of(store)}
+    assert faults[DAY_1, "events"] == "stale_hourly_events"
+    assert faults[DAY_2, "events"].startswith("doubled_rows|")
+    assert faults[DAY_3, "events"] == "missing_alerts"
+
+    assert refresh_stale_days(store, [DAY_1, DAY_2, DAY_3]) == [DAY_1, DAY_3]
+    assert faults_of(store) == [(DAY_2, "events", faults[DAY_2, "events"])]
