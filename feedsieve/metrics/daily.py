@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsieve.columns import CUSTOMER, DAY, REASON
+from feedsieve.columns import ARRIVAL, CLAIMED_DATE, CUSTOMER, DAY, REASON
 from feedsieve.feeds import CUSTOMERS, EVENTS, FACTS, FEEDS, ORDERS, ByFeed, Feed
 from feedsieve.functions.numbers import rate
 from feedsieve.metrics import volumes
@@ -46,6 +46,11 @@ _TYPES = {
 
 DAILY_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in {DAY: "date", **_TYPES}.items())
 
+UNMEASURED = (
+    ARRIVAL, CLAIMED_DATE, EVENTS.key, ORDERS.key, "session_id", *(feed.time for feed in FEEDS),
+)
+"""The columns that ``daily_table`` does not read of rows that were just ingested."""
+
 
 def daily_table(
     judged: ByFeed,

@@ -103,22 +103,29 @@ def judge_facts(
 
 @contextmanager
 def judged_and_staged(
-    deduped: ByFeed, customers: DataFrame | None, day_count: int, policy: Policy
+    deduped: ByFeed,
+    customers: DataFrame | None,
+    day_count: int,
+    policy: Policy,
+    without: Collection[str] = (),
 ) -> Iterator[ByFeed]:
     """Judge deduped rows once, into scratch tables that last as long as the context.
 
     Facts are judged against the customers in ``deduped``, or without those against ``customers``.
+    The columns in ``without`` are not staged, nor even shuffled unless a verdict needs them.
     """
     spark, judged = next(iter(deduped.values())).sparkSession, {}
     with staging(spark) as stage:
         if CUSTOMERS in deduped:
-            judged[CUSTOMERS] = stage(apply_rules(deduped[CUSTOMERS], CUSTOMERS, policy))
+            snapshots = apply_rules(deduped[CUSTOMERS], CUSTOMERS, policy)
+            judged[CUSTOMERS] = stage(snapshots.drop(*without))
             customers = clean_rows(judged[CUSTOMERS])
         facts = {
-            feed: partial(stage, judge_facts(rows, feed, customers, day_count, policy))
+            feed: judge_facts(rows, feed, customers, day_count, policy).drop(*without)
             for feed, rows in facts_of(deduped).items()
         }
-        yield judged | dict(zip(facts, run_together(spark, *facts.values())))
+        staged = run_together(spark, *(partial(stage, rows) for rows in facts.values()))
+        yield judged | dict(zip(facts, staged))
 
 
 class Deliveries:
@@ -180,11 +187,11 @@ class Deliveries:
         """The judged rows that fail no rule."""
         return {feed: clean_rows(rows) for feed, rows in self.judged.items()}
 
-    def staged(self, *feeds: Feed) -> AbstractContextManager[ByFeed]:
+    def staged(self, *feeds: Feed, without: Collection[str] = ()) -> AbstractContextManager[ByFeed]:
         """``judged`` for some or all feeds, computed once for outputs that each read the rows."""
         deduped = {feed: self.deduped[feed] for feed in feeds or self.raw}
         customers = None if CUSTOMERS in deduped else clean_rows(self._judged_customers)
-        return judged_and_staged(deduped, customers, self._snapshot_count, self.policy)
+        return judged_and_staged(deduped, customers, self._snapshot_count, self.policy, without)
 
     def judge(self, standardized: DataFrame, feed: Feed) -> DataFrame:
         """Add ``reject_reason`` to any standardized rows, against these deliveries' customers."""

@@ -11,7 +11,7 @@ from feedsieve.feeds import CUSTOMERS, EVENTS, FACTS, FEEDS, facts_of, names_of,
 from feedsieve.functions.numbers import is_finite
 from feedsieve.metrics import quality, report, volumes
 from feedsieve.metrics.alerts import flag_types
-from feedsieve.metrics.daily import ROW_COUNTS, daily_table
+from feedsieve.metrics.daily import ROW_COUNTS, UNMEASURED, daily_table
 from feedsieve.operators.days import fill_days, on_days
 from feedsieve.operators.quantiles import exact_percentiles
 from feedsieve.plans.audit import refresh_stale_days
@@ -196,5 +196,5 @@ def _row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fresh_daily_metrics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sequence[date]]:
     deliveries = Deliveries.from_tables(spark, data_dir)
     days = deliveries.days
-    with deliveries.staged() as judged:
+    with deliveries.staged(without=UNMEASURED) as judged:
         return materialize(daily_table(judged, days, just_ingested=True)), days
