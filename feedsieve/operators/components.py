@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedsieve.operators.lookup import lookup_join
 from feedsieve.session import materialize
 
 
@@ -27,9 +28,12 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _shortcut(edges: DataFrame) -> DataFrame:
-    """Point each edge past its lesser end, at the least neighbour of that end."""
+    """Point each edge past its lesser end, at the least neighbour of that end.
+
+    Most edges of a large component soon share one lesser end, which makes it a hot key.
+    """
     beyond = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(beyond, "root", "left").select(
+    return lookup_join(edges, beyond, ["root"], spread_by="node").select(
         "node", F.coalesce("least", "root").alias("root")
     )
 

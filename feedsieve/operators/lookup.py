@@ -10,6 +10,7 @@ from feedsieve.session import materialize
 
 BROADCAST_BYTES_SETTING = "spark.feedsieve.broadcastBytes"
 ROWS_PER_TASK_SETTING = "spark.feedsieve.rowsPerTask"
+KEY_ROWS = "key_rows"
 
 _BROADCAST_BYTES = 64 * 2**20
 _ROWS_PER_TASK = 1_000_000
@@ -43,7 +44,8 @@ def lookup_join(
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
     if most_bytes <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), how, spread_by)
+    key_counts = rows.groupBy(*keys).agg(F.count("*").alias(KEY_ROWS))
+    return salted_join(rows, lookup, keys, key_counts, how=how, spread_by=spread_by)
 
 
 def measure_bytes(rows: DataFrame) -> int:
@@ -53,17 +55,23 @@ def measure_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(size)).first()[0] or 0
 
 
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str | Column
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    key_counts: DataFrame,
+    *,
+    how: str,
+    spread_by: str | Column,
 ) -> DataFrame:
     """Split each hot key into as many ways as its rows need, and copy its lookup rows to each.
 
-    The list of hot keys has a fixed greatest length, so it can be broadcast. A key that misses
-    the list holds under a ten-thousandth of the rows and is joined unsplit.
+    ``key_counts`` gives the number of rows of each key in ``key_rows``. The list of hot keys has a
+    fixed greatest length, so it can be broadcast. A key that misses the list holds under a
+    ten-thousandth of the rows and is joined unsplit.
     """
     hot_keys = materialize(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task(rows)).alias("_ways"))
+        key_counts.select(*keys, F.ceil(F.col(KEY_ROWS) / rows_per_task(rows)).alias("_ways"))
         .where(F.col("_ways") > 1)
         .orderBy(F.desc("_ways"))
         .limit(_MOST_HOT_KEYS)
