@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedsieve.llm import ngrams
 from feedsieve.llm.batches import slices, with_text_columns
 from feedsieve.llm.sampling import SampleSize, sample_labelled
-from feedsieve.llm.words import BETWEEN_SPACES, Words, scramble
+from feedsieve.llm.words import BETWEEN_SPACES, Words, changes, scramble
 
 VOTER_SAMPLE = SampleSize(rows=8_000, text_bytes=32 * 2**20)
 
@@ -109,11 +109,13 @@ def _features(texts: pa.Array) -> ngrams.SparseRows:
 
 
 def _repetition_terms(words: Words, length: int) -> ngrams.Terms:
-    """For each run of words, a term that says whether its text has it once, a few or many times.
+    """For each run of words, a term: it is unique in its text, repeated, or repeated at once.
 
     These make repetitive texts resemble each other, whatever it is that they repeat.
     """
-    levels = np.digitize(words.window_repeats(length), [2, 16]) + 3 * length
+    starts = words.window_starts(length)
+    stutters = ~changes(words.window_hashes(length)[starts]) & ~changes(words.owners[starts])
+    levels = 3 * length + (words.window_repeats(length) > 1) + stutters
     hashes = scramble(levels.astype(np.uint64)).astype(np.uint32)
     return hashes, np.maximum(words.counts - length + 1, 0)
 
