@@ -113,7 +113,10 @@ class _BlockReader(HTMLParser):
         element = Element(tag, box, box.tags, box.zones, box.zone, hidden, len(self.blocks))
         if tag in _BLOCKS:
             element.tags |= {tag}
-            if zone := _zone(tag, named.get("role"), named.get("id"), named.get("class")):
+            if "main" in (tag, named.get("role")):
+                # The page's own word outweighs a wrapper with a name like ``sidebar-layout``.
+                element.zone, element.zones = "main", frozenset({"main"})
+            elif zone := _zone(tag, named.get("role"), named.get("id"), named.get("class")):
                 element.zone, element.zones = zone, box.zones | {zone}
         self._open.append(element)
         self._open_tags[tag] += 1

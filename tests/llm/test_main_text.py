@@ -59,6 +59,13 @@ def test_leaf_blocks(html, blocks):
     assert [block.text for block in leaf_blocks(html)] == blocks
 
 
+def test_zones_come_from_tags_and_names_and_the_main_landmark_starts_afresh():
+    html = '<div class="sidebarLayout">a<main>b<div class="post has-ads">c<p id="ad_1">d'
+    assert [set(block.element.zones) for block in leaf_blocks(html)] == [
+        {"sidebar"}, {"main"}, {"main", "article"}, {"main", "article", "advert"},
+    ]
+
+
 def test_viterbi_finds_the_best_of_all_paths():
     dice = np.random.default_rng(0)
     weights, transitions = dice.normal(size=(4, 3)), dice.normal(size=(2, 3, 3))
