@@ -118,7 +118,8 @@ def _describe(blocks: list[Block]) -> list[Item]:
     heaviest, total = max(weights, key=weights.get), weights.total() or 1
     headlines = [at for at, block in enumerate(blocks) if block.element.tag == "h1"]
     headline = max(headlines, key=lambda at: _prose(blocks[at]), default=None)
-    zones_of_page = frozenset().union(*(block.element.zones for block in blocks)) & CONTENT_ZONES
+    centre = heaviest if headline is None else blocks[headline].element
+    central_zones = (centre.zones | heaviest.zones) & CONTENT_ZONES
 
     items = []
     for at, (block, container) in enumerate(zip(blocks, containers)):
@@ -126,7 +127,7 @@ def _describe(blocks: list[Block]) -> list[Item]:
         links = min(4 * block.linked // len(block.text) + (block.linked > 0), 4)
         by_headline = "none" if headline is None else _side(at, containers[headline])
         features = [
-            *_ancestry(element.tag, element.tags, element.zone, element.zones, zones_of_page),
+            *_ancestry(element.tag, element.tags, element.zone, element.zones, central_zones),
             f"length={min((len(block.text) // 8).bit_length(), 7)}",
             f"links={links}",
             f"sentence={block.text[-1] in _SENTENCE_ENDS}",
@@ -143,7 +144,7 @@ def _describe(blocks: list[Block]) -> list[Item]:
 
 @lru_cache(maxsize=4096)
 def _ancestry(
-    tag: str, tags: frozenset[str], zone: str, zones: frozenset[str], zones_of_page: frozenset[str]
+    tag: str, tags: frozenset[str], zone: str, zones: frozenset[str], central_zones: frozenset[str]
 ) -> tuple[str, ...]:
     return (
         f"tag={tag}",
@@ -152,7 +153,7 @@ def _ancestry(
         f"clutter={not zones <= CONTENT_ZONES}",
         *(f"under={each}" for each in sorted(tags)),
         *(f"within={each}" for each in sorted(zones)),
-        *(f"outside={each}" for each in sorted(zones_of_page - zones)),
+        *(f"outside={each}" for each in sorted(central_zones - zones)),
     )
 
 
