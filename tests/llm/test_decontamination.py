@@ -98,7 +98,7 @@ def test_a_twentieth_is_contaminated_and_less_or_a_shorter_run_is_not(spark):
 
 
 def test_nulls_repeats_and_clashing_columns(spark):
-    items = benchmark(spark, (1, "two words"), (1, "two words"), (None, "lone"), (2, None), (3, "?"))
+    items = benchmark(spark, *[(1, "two words")] * 2, (None, "lone"), (2, None), (3, "?"))
     rows = [(0, None, None, None), (1, "", "en", "a"), (None, "Lone", None, "a")]
     docs = with_clashes(table(spark, DOCUMENTS, rows + [(2, "two, words", "en", "a")] * 2))
     found = find_contamination(docs, items)

@@ -38,7 +38,8 @@ def test_phrases_count_across_lines_and_templates_within_one(spark):
     assert [tuple(place.values()) for place in phrases["places"]] == [
         (1, "cc-by"), (3, "reserved"), (7, "cc-by"),
     ]
-    assert (phrases["n_words"], phrases["labels"], phrases["score"]) == (9, ["cc-by", "reserved"], 1)
+    assert (phrases["n_words"], phrases["score"]) == (9, 1)
+    assert phrases["labels"] == ["cc-by", "reserved"]
     assert reworded["notices"] == [{"block": 1, "label": "unlicense", "containment": 9 / 11}]
     assert (scattered["labels"], scattered["score"], plain["labels"]) == ([], 0, ["gpl"])
 
@@ -47,7 +48,9 @@ def test_a_match_at_the_limit_counts_unless_a_closer_one_explains_it(spark):
     templates = [("red", "free under the red licence"), ("blue", "free under the blue licence")]
     docs = documents(spark, ["free under the\nred licence", "free under the licence"])
     found = scan_licenses(docs, phrases=[], templates=templates, block_break=PARAGRAPHS)
-    assert rows_of(found, "doc_id", "labels", "score") == [(0, ["red"], 1), (1, ["blue", "red"], 0.8)]
+    assert rows_of(found, "doc_id", "labels", "score") == [
+        (0, ["red"], 1), (1, ["blue", "red"], 0.8),
+    ]
 
 
 def test_odd_rows_and_a_very_long_text(spark):

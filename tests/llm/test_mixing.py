@@ -45,7 +45,7 @@ def test_a_deep_tree_meets_the_targets_favours_no_size_and_is_repeatable(spark):
 
 
 def test_odd_rows_in_the_plan_and_in_the_mix(spark):
-    docs = sized(spark, (1, "a", 5), (1, "a", 5), (None, None, 10), (2, "a", 0), (3, "out", 200_000))
+    docs = sized(spark, *[(1, "a", 5)] * 2, (None, None, 10), (2, "a", 0), (3, "out", 200_000))
     docs = with_clashes(docs.union(table(spark, DOCUMENTS, [(4, None, None, "a")])))
     weights = table(spark, WEIGHTS, [("a", 1), (None, 1), ("out", None)])
     assert rows_of(plan_mix(docs, weights), "doc_id", "size", "source_size", "taken") == [

@@ -59,7 +59,8 @@ def test_the_fixed_rules_pass_values_at_their_limits(spark, model):
     twice = f"{prose(1, 15)} {prose(1, 15)}"
     texts = [prose(0, 50), prose(0, 49), f"{twice} {prose(2, 30)}", f"{twice} {prose(2, 29)}"]
     found = records(judge_quality(documents(spark, texts), model))
-    assert [(row["base_failed"], row["kept"]) for row in found] == [(False, True), (True, False)] * 2
+    verdicts = [(row["base_failed"], row["kept"]) for row in found]
+    assert verdicts == [(False, True), (True, False)] * 2
 
 
 def test_the_regression_judges_unseen_texts(unseen, model):

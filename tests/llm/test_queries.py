@@ -42,13 +42,13 @@ def test_query_gives_the_rows_of_its_definition(outcomes, request, name):
 
 
 def test_held_out_languages_are_recognized(spark, medium_dir, docs):
-    held = [row for row in records(queries.document_languages(spark, medium_dir)) if row["held_out"]]
+    held = records(queries.document_languages(spark, medium_dir).where("held_out"))
     assert {row["doc_id"] for row in held} == {n for n in docs if zlib.crc32(b"%d" % n) % 4 == 2}
     assert share(row["lang_pred"] == docs[row["doc_id"]]["lang"] for row in held) > 0.97
 
 
 def test_held_out_quality_is_predicted(spark, medium_dir, docs, quality):
-    held = [row for row in records(queries.quality_scores(spark, medium_dir)) if row["held_out"]]
+    held = records(queries.quality_scores(spark, medium_dir).where("held_out"))
     assert {row["doc_id"] for row in held} == {n for n in docs if zlib.crc32(b"%d" % n) % 3 == 1}
     for label in (0, 1):
         own = [row for row in held if quality.get(row["doc_id"]) == label]
