@@ -8,6 +8,7 @@ from feedsieve.functions.categories import Vocabulary
 from feedsieve.metrics.alerts import AlertLimits
 from feedsieve.operators.rules import split_quarantine
 from feedsieve.plans.daily import RunResult, run, run_days
+from feedsieve.plans.erasure import erase
 from feedsieve.plans.ingest import (
     Deliveries,
     clean_feed,
@@ -39,6 +40,7 @@ __all__ = [
     "clean_feed",
     "dedupe",
     "delivered_on",
+    "erase",
     "run",
     "run_days",
     "split_quarantine",

@@ -19,7 +19,7 @@ from feedsieve.sources.landing import UnreadableDay
 _RUN_SWITCHES = {
     "resume": "leave out the days that an earlier run finished",
     "skip_unreadable": "report days with absent or damaged files instead of stopping at the first",
-    "multiline": "allow line breaks in quoted cells",
+    "one_line_records": "take a line break in a quoted cell for damage",
 }
 _POLICY_SWITCHES = {
     "check_claimed_date": "quarantine rows that claim another date than their folder's",

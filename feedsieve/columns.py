@@ -12,5 +12,8 @@ ARRIVAL = "arrival_no"
 REASON = "reject_reason"
 """The rules that a row fails, joined with ``|``; null on a clean row."""
 
+EXTRAS = "extras"
+"""A map of a row's non-null cells under header names that its feed does not have, or null."""
+
 FEED = "feed"
 CUSTOMER = "customer_id"

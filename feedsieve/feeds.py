@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsieve.columns import ARRIVAL, CLAIMED_DATE, CUSTOMER, DAY, FEED
+from feedsieve.columns import ARRIVAL, CLAIMED_DATE, CUSTOMER, DAY, EXTRAS, FEED
 from feedsieve.functions.identifiers import canonical_customer_id, is_customer_id, is_valid_email
 from feedsieve.functions.memo import built_once
 from feedsieve.functions.numbers import as_double, to_number
@@ -65,7 +65,8 @@ class Feed(ABC):
     @property
     def schema(self) -> str:
         """The schema of standardized rows."""
-        types = {ARRIVAL: "bigint", **self.value_types, CLAIMED_DATE: "string", DAY: "date"}
+        beside = {CLAIMED_DATE: "string", EXTRAS: "map<string, string>", DAY: "date"}
+        types = {ARRIVAL: "bigint", **self.value_types, **beside}
         return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
     @abstractmethod
@@ -76,6 +77,10 @@ class Feed(ABC):
     def preferences(self) -> Mapping[str, Column]:
         """The points on which rows with one id compete, in order; the greater value wins."""
 
+    def rank(self) -> Column:
+        """The preferences as one value; of the rows with one id, the greatest wins."""
+        return F.struct(*(point.alias(name) for name, point in self.preferences().items()))
+
     @abstractmethod
     def rules(self, policy: Policy) -> Rules:
         """The rules over standardized rows. Those of a fact feed may use ``has_parent``."""

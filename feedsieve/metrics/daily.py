@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsieve.columns import ARRIVAL, CLAIMED_DATE, CUSTOMER, DAY, REASON
-from feedsieve.feeds import CUSTOMERS, EVENTS, FACTS, FEEDS, ORDERS, ByFeed, Feed
-from feedsieve.functions.numbers import rate
+from feedsieve.columns import CUSTOMER, DAY
+from feedsieve.feeds import CUSTOMERS, EVENTS, FACTS, FEEDS, ORDERS, ByFeed, Feed, facts_of
+from feedsieve.functions.numbers import rate, sum_if
+from feedsieve.functions.text import strip
 from feedsieve.metrics import volumes
-from feedsieve.metrics.quality import repeated_share
+from feedsieve.metrics.quality import RepeatCensus, repeated_share
 from feedsieve.operators.days import spine
-from feedsieve.operators.parents import HAS_PARENT, mark_parents
 from feedsieve.operators.quantiles import MEDIAN_AND_TAIL, exact_percentiles
 from feedsieve.operators.rules import clean_rows, is_clean
 from feedsieve.session import materialize, run_together
@@ -46,10 +46,15 @@ _TYPES = {
 
 DAILY_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in {DAY: "date", **_TYPES}.items())
 
-UNMEASURED = (
-    ARRIVAL, CLAIMED_DATE, EVENTS.key, ORDERS.key, "session_id", *(feed.time for feed in FEEDS),
-)
-"""The columns that ``daily_table`` does not read of rows that were just ingested."""
+
+def figures_of(feed: Feed) -> list[str]:
+    """The metrics that describe a feed's rows, but for the rates that ingestion leaves at 0."""
+    names = [name for name in ROW_COUNTS + volumes.BREAKDOWN_NAMES if name.startswith(feed.name)]
+    names.append(f"quarantine_rate_{feed.name}")
+    if feed.is_fact:
+        names += [f"active_customers_{feed.name}", _TIME_RATES[feed]]
+        names += [f"{volumes.MEASURES[feed]}_{name}" for name in MEDIAN_AND_TAIL]
+    return names
 
 
 def daily_table(
@@ -57,32 +62,32 @@ def daily_table(
     days: Sequence[date],
     *,
     before_dedupe: ByFeed | None = None,
-    just_ingested: bool = False,
+    census: RepeatCensus | None = None,
 ) -> DataFrame:
     """The metrics of each of ``days``. What there is nothing to measure for is 0 or an empty map.
 
     ``before_dedupe`` gives standardized facts on which to measure duplicates and invalid times
-    instead of on the judged ones. Ingestion leaves no duplicate and no clean orphan, so
-    ``just_ingested`` skips the shuffles that could only find those rates to be 0.
+    instead of on the judged ones. ``census`` is one of the judged rows that other outputs share.
 
     The rows are read by several actions at once, so they should be staged or stored.
     """
-    before_dedupe = before_dedupe or {}
+    before_dedupe, census = before_dedupe or {}, census or RepeatCensus(facts_of(judged))
     clean = {feed: clean_rows(rows) for feed, rows in judged.items()}
-    parts = [_feed_metrics(feed, judged[feed], feed not in before_dedupe) for feed in FEEDS]
-    parts.append(_breakdowns(clean))
-    for feed in FACTS:
-        if feed in before_dedupe:
-            rows = before_dedupe[feed]
-            parts += [rows.groupBy(DAY).agg(_time_rate(feed, rows)), *_duplicate_rates(feed, rows)]
-        elif not just_ingested:
-            parts += _duplicate_rates(feed, judged[feed])
-        if not just_ingested and CUSTOMER in clean[feed].columns:
-            parts.append(_orphan_rate(feed, clean[feed], clean[CUSTOMERS]))
+    parts = [_breakdowns(clean)] + [
+        _feed_metrics(feed, judged[feed], clean[CUSTOMERS], feed not in before_dedupe)
+        for feed in FEEDS
+    ]
+    for feed, rows in facts_of(before_dedupe).items():
+        no_time = rate(F.count_if(_is_null(rows, feed.time_utc)), F.count("*"))
+        parts.append(rows.groupBy(DAY).agg(no_time.alias(_TIME_RATES[feed])))
+        parts += _duplicate_rates(feed, rows, rows)
 
     spark = judged[CUSTOMERS].sparkSession
     computations = [partial(_percentiles, clean), *(partial(materialize, part) for part in parts)]
-    return _side_by_side(spine(spark, days), run_together(spark, *computations))
+    repeated, *parts = run_together(spark, census.repeated_rows, *computations)
+    for feed in facts_of(repeated).keys() - before_dedupe.keys():
+        parts += _duplicate_rates(feed, repeated[feed], judged[feed])
+    return _side_by_side(spine(spark, days), parts)
 
 
 def _side_by_side(days: DataFrame, parts: Sequence[DataFrame]) -> DataFrame:
@@ -95,43 +100,52 @@ def _side_by_side(days: DataFrame, parts: Sequence[DataFrame]) -> DataFrame:
     return rows.groupBy(DAY).agg(wanted, *metrics).where("wanted").drop("wanted")
 
 
-def _feed_metrics(feed: Feed, judged: DataFrame, with_time_rate: bool) -> DataFrame:
-    total, clean = F.count("*"), F.count_if(is_clean())
-    metrics = [
-        total.alias(f"{feed.name}_total"),
-        clean.alias(f"{feed.name}_clean"),
-        F.count(REASON).alias(f"{feed.name}_quarantine"),
-        volumes.quarantine_rate().alias(f"quarantine_rate_{feed.name}"),
-    ]
+def _feed_metrics(
+    feed: Feed, judged: DataFrame, customers: DataFrame, with_time_rate: bool
+) -> DataFrame:
+    """A feed's counts and rates, from one tally of its rows by day, verdict and clean customer."""
+    names_customer = feed.is_fact and CUSTOMER in judged.columns
+    customer = F.when(is_clean(), F.col(CUSTOMER)) if names_customer else F.lit(None).cast("string")
+    watched = (*_NULL_RATES[feed], feed.time_utc)
+    tally = judged.groupBy(DAY, is_clean().alias("clean"), customer.alias(CUSTOMER)).agg(
+        F.count("*").alias("rows"),
+        *(F.count_if(_is_null(judged, column)).alias(column) for column in watched),
+    )
+
+    rows, passed = F.col("rows"), F.col("clean")
+    total, clean = F.sum(rows), sum_if(passed, rows)
+    metrics = {
+        f"{feed.name}_total": total,
+        f"{feed.name}_clean": clean,
+        f"{feed.name}_quarantine": total - clean,
+        f"quarantine_rate_{feed.name}": rate(total - clean, total),
+    }
     for column in _NULL_RATES[feed]:
-        nulls = F.count_if(is_clean() & _is_null(judged, column))
-        metrics.append(rate(nulls, clean).alias(f"null_rate_{feed.name}_{column}"))
+        metrics[f"null_rate_{feed.name}_{column}"] = rate(sum_if(passed, F.col(column)), clean)
     if feed.is_fact and with_time_rate:
-        metrics.append(_time_rate(feed, judged))
-    if feed.is_fact and CUSTOMER in judged.columns:
-        metrics.append(volumes.active_customer_count().alias(f"active_customers_{feed.name}"))
-    return judged.groupBy(DAY).agg(*metrics)
-
-
-def _time_rate(feed: Feed, rows: DataFrame) -> Column:
-    return rate(F.count_if(_is_null(rows, feed.time_utc)), F.count("*")).alias(_TIME_RATES[feed])
-
-
-def _duplicate_rates(feed: Feed, rows: DataFrame) -> list[DataFrame]:
+        metrics[_TIME_RATES[feed]] = rate(F.sum(feed.time_utc), total)
+    if names_customer:
+        # The tally has one row per customer, so only the quarantined rows of a day share a key.
+        key = strip(F.col(CUSTOMER)).alias("key")
+        listed = customers.select(DAY, key, F.lit(True).alias("listed")).distinct()
+        tally = tally.select("*", key).join(listed, [DAY, "key"], "left")
+        orphans = sum_if(passed & F.isnull("listed"), rows)
+        metrics[f"orphan_customer_rate_{feed.name}"] = rate(orphans, clean)
+        metrics[f"active_customers_{feed.name}"] = F.count(CUSTOMER)
+    return tally.groupBy(DAY).agg(*(metric.alias(name) for name, metric in metrics.items()))
+
+
+def _duplicate_rates(feed: Feed, suspects: DataFrame, rows: DataFrame) -> list[DataFrame]:
+    """The shares of ``rows`` that are duplicates, all of which are among the ``suspects``."""
+    totals = rows.groupBy(DAY).agg(F.count("*").alias("all_rows"))
     return [
-        repeated_share(rows, columns).select(
-            DAY, F.col("duplicate_rate").alias(f"duplicate_{kind}_rate_{feed.name}")
-        )
+        repeated_share(suspects, columns)
+        .join(totals, DAY)
+        .select(DAY, rate("duplicates", "all_rows").alias(f"duplicate_{kind}_rate_{feed.name}"))
         for kind, columns in (("id", [feed.key]), ("fullrow", None))
     ]
 
 
-def _orphan_rate(feed: Feed, facts: DataFrame, customers: DataFrame) -> DataFrame:
-    share = rate(F.count_if(~F.col(HAS_PARENT)), F.count("*"))
-    marked = mark_parents(facts, customers)
-    return marked.groupBy(DAY).agg(share.alias(f"orphan_customer_rate_{feed.name}"))
-
-
 def _percentiles(clean: ByFeed) -> DataFrame:
     found = exact_percentiles(volumes.measured_values(clean), [DAY, "measure"], "value")
     columns = [

@@ -1,5 +1,6 @@
 """Shares of null values, repeated rows and orphans, per day and feed."""
 
+import threading
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -11,7 +12,9 @@ from feedsieve.feeds import CUSTOMERS, EVENTS, ORDERS, ByFeed, Feed, stack, stac
 from feedsieve.functions.numbers import rate, sum_if
 from feedsieve.functions.text import is_missing, strip
 from feedsieve.operators.days import fill_days
+from feedsieve.operators.lookup import lookup_join
 from feedsieve.operators.parents import HAS_PARENT
+from feedsieve.session import materialize
 
 WATCHED_COLUMNS = {
     CUSTOMERS: ("email", "country", CUSTOMERS.time_utc),
@@ -73,6 +76,58 @@ def duplicate_shares(tables: ByFeed) -> DataFrame:
     )
 
 
+class RepeatCensus:
+    """Which judged rows share their record id with another of their day; null is one id.
+
+    One narrow count per day and id settles that, when it is first asked for. Whole rows are read
+    again only for the ids that do repeat. Several threads may ask.
+    """
+
+    def __init__(self, judged: ByFeed):
+        self._judged, self._counting = judged, threading.Lock()
+        self._counted: tuple[DataFrame, ByFeed] | None = None
+
+    def single_counts(self) -> DataFrame:
+        """The ``row_count`` of the rows whose id is their own, per day, feed and reason."""
+        return self._count()[0]
+
+    def repeated_rows(self) -> ByFeed:
+        """The other rows, for the feeds that have any."""
+        return self._count()[1]
+
+    def _count(self) -> tuple[DataFrame, ByFeed]:
+        with self._counting:
+            if self._counted is None:
+                tally = materialize(stack(self._judged, self._tally))
+                repeats = tally.dropna(subset="_repeated")
+                names = {name for (name,) in repeats.select(FEED).distinct().collect()}
+                feeds = [feed for feed in self._judged if feed.name in names]
+                singles = tally.where(F.isnull("_repeated")).drop("_repeated")
+                self._counted = singles, {feed: self._rows_of(feed, repeats) for feed in feeds}
+            return self._counted
+
+    @staticmethod
+    def _tally(feed: Feed, rows: DataFrame) -> DataFrame:
+        is_single = F.col("copies") == 1
+        return (
+            rows.groupBy(F.col(feed.key).alias("id"), DAY)
+            .agg(F.count("*").alias("copies"), F.first(REASON).alias(REASON))
+            .groupBy(
+                DAY,
+                F.when(is_single, F.col(REASON)).alias(REASON),
+                F.when(~is_single, F.struct("id")).alias("_repeated"),
+            )
+            .agg(F.count("*").alias("row_count"))
+        )
+
+    def _rows_of(self, feed: Feed, repeats: DataFrame) -> DataFrame:
+        keys = [DAY, "_repeated"]
+        rows = self._judged[feed].withColumn("_repeated", F.struct(F.col(feed.key).alias("id")))
+        ids = repeats.where(F.col(FEED) == feed.name).select(*keys)
+        spread_by = ARRIVAL if ARRIVAL in rows.columns else F.spark_partition_id()
+        return lookup_join(rows, ids, keys, how="semi", spread_by=spread_by).drop("_repeated")
+
+
 def repeated_share(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per day: the rows that equal another in ``columns``, by default in all their values.
 

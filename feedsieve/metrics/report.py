@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from feedsieve.columns import DAY, FEED, REASON
 from feedsieve.feeds import CUSTOMERS, EVENTS, FEEDS, ORDERS, ByFeed, Feed, names_of
 from feedsieve.functions.numbers import sum_if
-from feedsieve.metrics.quality import duplicate_shares
+from feedsieve.metrics.quality import RepeatCensus, duplicate_shares
 from feedsieve.metrics.volumes import counts_as_map, reason_counts
 from feedsieve.operators.days import fill_days
 from feedsieve.operators.rules import is_clean
+from feedsieve.session import no_rows
 
 # What each feed's section calls its counts of repeated whole rows and of repeated ids.
 _DUPLICATE_ENTRIES = {
@@ -21,6 +22,7 @@ _DUPLICATE_ENTRIES = {
     ORDERS: ("full_row", "order_id"),
 }
 _ROW_ENTRIES = ("total", "clean", "quarantine")
+_DUPLICATES_SCHEMA = f"{DAY} date, {FEED} string, row_duplicates bigint, keyed_duplicates bigint"
 
 REPORT_SCHEMA = f"{DAY} date, " + ", ".join(
     f"{feed.name} struct<total: bigint, clean: bigint, quarantine: bigint, "
@@ -30,28 +32,29 @@ REPORT_SCHEMA = f"{DAY} date, " + ", ".join(
 
 
 def validation_stats(
-    judged: ByFeed, days: Sequence[date], *, just_ingested: bool = False
+    judged: ByFeed, days: Sequence[date], *, census: RepeatCensus | None = None
 ) -> DataFrame:
     """One row per day and feed: the row counts, ``by_reason``, and the two duplicate counts.
 
-    Ingestion leaves no duplicates, so ``just_ingested`` skips the shuffles that look for them.
+    ``census`` is one of the same rows that other outputs share.
     """
-    count = F.col("row_count")
+    census = census or RepeatCensus(judged)
+    counts, repeated, count = census.single_counts(), census.repeated_rows(), F.col("row_count")
+    duplicates = no_rows(counts.sparkSession, _DUPLICATES_SCHEMA)
+    if repeated:
+        both = counts.unionByName(reason_counts(repeated))
+        counts = both.groupBy(DAY, FEED, REASON).agg(F.sum(count).alias("row_count"))
+        duplicates = duplicate_shares(repeated).select(*duplicates.columns)
     stats = (
-        reason_counts(judged)
-        .groupBy(DAY, FEED)
+        counts.groupBy(DAY, FEED)
         .agg(
             F.sum(count).alias("total"),
             sum_if(is_clean(), count).alias("clean"),
             sum_if(~is_clean(), count).alias("quarantine"),
             counts_as_map(REASON, "row_count").alias("by_reason"),
         )
+        .join(duplicates, [DAY, FEED], "left")
     )
-    duplicates = ("row_duplicates", "keyed_duplicates")
-    if just_ingested:
-        stats = stats.withColumns(dict.fromkeys(duplicates, F.lit(0).cast("long")))
-    else:
-        stats = stats.join(duplicate_shares(judged).select(DAY, FEED, *duplicates), [DAY, FEED])
     every_day = fill_days(stats, days, feed=names_of(judged))
     return every_day.withColumn("by_reason", F.coalesce("by_reason", F.create_map()))
 

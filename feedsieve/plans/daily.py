@@ -5,16 +5,16 @@ backward, so storing all the days' metrics first gives the alerts that day-by-da
 """
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import SparkSession
 
 from feedsieve.feeds import EVENTS, FEEDS, ByFeed
 from feedsieve.metrics.alerts import AlertLimits, alert_documents, assess_days
 from feedsieve.metrics.daily import daily_table
+from feedsieve.metrics.quality import RepeatCensus
 from feedsieve.metrics.report import report_documents, validation_stats
 from feedsieve.metrics.volumes import hourly_counts
 from feedsieve.operators.days import select_days
@@ -61,7 +61,7 @@ def run_days(
     limits: AlertLimits = AlertLimits(),
     resume: bool = False,
     skip_unreadable: bool = False,
-    multiline: bool = False,
+    one_line_records: bool = False,
     bytes_per_pass: int = 2**40,
 ) -> RunResult:
     """Replace every output of the given days from their files, and leave other days alone.
@@ -69,17 +69,17 @@ def run_days(
     The run stops at the first day whose files are absent or damaged: the days before it are
     written in full, and then ``UnreadableDay`` is raised. With ``skip_unreadable``, such days are
     reported and all others are written. With ``resume``, finished days are not run again.
-    ``multiline`` allows line breaks in quoted cells.
+    With ``one_line_records``, a line break in a quoted cell counts as damage.
 
-    Days are run together, up to ``bytes_per_pass`` of files at a time. That bounds the shuffle and
-    the staging of a long backfill, and the work that is lost if it dies.
+    Days are run together, up to ``bytes_per_pass`` of files at a time. That bounds the shuffles
+    of a long backfill, and the work that is lost if it dies. It changes nothing that is stored.
     """
     store, days = Store(spark, output_dir), set(days)
     finished = days & store.finished_days() if resume else set()
     attempt = store.journal.next_attempt()
     written, failed = [], {}
     for group in group_by_size(spark, input_dir, days - finished, bytes_per_pass):
-        landing = Landing(spark, input_dir, group, multiline=multiline)
+        landing = Landing(spark, input_dir, group, one_line_records=one_line_records)
         stop = date.max if skip_unreadable else min(landing.faults, default=date.max)
         readable = [day for day in group if day < stop and day not in landing.faults]
         if readable:
@@ -101,19 +101,15 @@ def run_days(
 
 def publish(deliveries: Deliveries, store: Store, limits: AlertLimits = AlertLimits()) -> None:
     """Replace all ten outputs of the deliveries' days."""
-    days = deliveries.days
-    with deliveries.staged() as judged:
-        metric_writes = _metric_writes(store, judged, days, just_ingested=True)
-        run_together(store.spark, *metric_writes, partial(store.replace_rows, judged, days))
-    write_alerts(store, days, limits)
+    store.ingest(deliveries)
+    refresh_metrics(store, deliveries.days, limits)
 
 
 def refresh_metrics(
     store: Store, days: Sequence[date], limits: AlertLimits = AlertLimits()
 ) -> None:
     """Rewrite the days' metrics, reports and alerts from their stored rows alone."""
-    judged = store.judged(days=days)
-    run_together(store.spark, *_metric_writes(store, judged, days, just_ingested=False))
+    write_figures(store, store.judged(days=days), days)
     write_alerts(store, days, limits)
 
 
@@ -124,17 +120,18 @@ def write_alerts(store: Store, days: Sequence[date], limits: AlertLimits = Alert
     store.alerts.replace(alert_documents(assessed, limits), days)
 
 
-def _metric_writes(
-    store: Store, judged: ByFeed, days: Sequence[date], *, just_ingested: bool
-) -> list[Callable[[], None]]:
+def write_figures(store: Store, judged: ByFeed, days: Sequence[date]) -> None:
+    """Replace the days' metrics, hourly counts and validation reports by those of stored rows."""
+    census = RepeatCensus(judged)
+
     def write_daily_metrics() -> None:
-        store.daily_metrics.replace(daily_table(judged, days, just_ingested=just_ingested), days)
+        store.daily_metrics.replace(daily_table(judged, days, census=census), days)
 
     def write_hourly_events() -> None:
         store.hourly_events.replace(hourly_counts(clean_rows(judged[EVENTS])), days)
 
     def write_reports() -> None:
-        stats = validation_stats(judged, days, just_ingested=just_ingested)
+        stats = validation_stats(judged, days, census=census)
         store.validation_reports.replace(report_documents(stats), days)
 
-    return [write_daily_metrics, write_hourly_events, write_reports]
+    run_together(store.spark, write_daily_metrics, write_hourly_events, write_reports)

@@ -7,8 +7,8 @@ Raw rows have the feed's cells as text, ``ingest_date``, ``arrival_no`` and, opt
 ``claimed_date``. Other columns pass through every stage.
 """
 
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import cached_property, partial
 
@@ -24,11 +24,9 @@ from feedsieve.operators.parents import HAS_PARENT, mark_customers, mark_parents
 from feedsieve.operators.rules import clean_rows, missing_columns_reason, tag_reject_reasons
 from feedsieve.operators.times import PRECISION, recover_times, with_utc_time
 from feedsieve.policy import Policy
-from feedsieve.session import run_together
+from feedsieve.session import run_together, share_shuffle
 from feedsieve.sources.staging import staging
-from feedsieve.sources.tables import leaves_cores_idle, read_feed
-
-_SMALL_TABLE_TASKS = 8
+from feedsieve.sources.tables import read_feed
 
 
 def delivered_on(cells: DataFrame, day: date) -> DataFrame:
@@ -101,60 +99,23 @@ def judge_facts(
     return apply_rules(mark_customers(standardized, customers, day_count), feed, policy)
 
 
-@contextmanager
-def judged_and_staged(
-    deduped: ByFeed,
-    customers: DataFrame | None,
-    day_count: int,
-    policy: Policy,
-    without: Collection[str] = (),
-) -> Iterator[ByFeed]:
-    """Judge deduped rows once, into scratch tables that last as long as the context.
-
-    Facts are judged against the customers in ``deduped``, or without those against ``customers``.
-    The columns in ``without`` are not staged, nor even shuffled unless a verdict needs them.
-    """
-    spark, judged = next(iter(deduped.values())).sparkSession, {}
-    with staging(spark) as stage:
-        if CUSTOMERS in deduped:
-            snapshots = apply_rules(deduped[CUSTOMERS], CUSTOMERS, policy)
-            judged[CUSTOMERS] = stage(snapshots.drop(*without))
-            customers = clean_rows(judged[CUSTOMERS])
-        facts = {
-            feed: judge_facts(rows, feed, customers, day_count, policy).drop(*without)
-            for feed, rows in facts_of(deduped).items()
-        }
-        staged = run_together(spark, *(partial(stage, rows) for rows in facts.values()))
-        yield judged | dict(zip(facts, staged))
-
-
 class Deliveries:
     """Raw feeds that belong together, with a lazy table per feed for every stage of ingestion.
 
     ``days``, if given, must cover all rows; it saves the pass that would find them.
-
-    Rows are parsed in the task that reads them. Parsing costs more than a shuffle, though, so the
-    feeds in ``spread``, which are read as just a split or two, are first dealt out to more tasks.
     """
 
     def __init__(
-        self,
-        raw: ByFeed,
-        policy: Policy | None = None,
-        days: Sequence[date] | None = None,
-        spread: Collection[Feed] = (),
+        self, raw: ByFeed, policy: Policy | None = None, days: Sequence[date] | None = None
     ):
-        self.raw, self.policy = dict(raw), policy or Policy()
-        self._days, self._spread = days, spread
+        self.raw, self.policy, self._days = dict(raw), policy or Policy(), days
 
     @classmethod
     def from_tables(
         cls, spark: SparkSession, data_dir: str, *feeds: Feed, policy: Policy | None = None
     ) -> "Deliveries":
         """The given feeds, or all three, from a folder of Parquet tables."""
-        raw = {feed: read_feed(spark, data_dir, feed) for feed in feeds or FEEDS}
-        small = [feed for feed in raw if leaves_cores_idle(spark, data_dir, feed)]
-        return cls(raw, policy, spread=small)
+        return cls({feed: read_feed(spark, data_dir, feed) for feed in feeds or FEEDS}, policy)
 
     @property
     def days(self) -> Sequence[date]:
@@ -166,10 +127,7 @@ class Deliveries:
     @cached_property
     def standardized(self) -> ByFeed:
         """Every raw row with its values repaired."""
-        raw = self.raw | {
-            feed: self.raw[feed].repartition(_SMALL_TABLE_TASKS, ARRIVAL) for feed in self._spread
-        }
-        return {feed: standardize(rows, feed, self.policy) for feed, rows in raw.items()}
+        return {feed: standardize(rows, feed, self.policy) for feed, rows in self.raw.items()}
 
     @cached_property
     def deduped(self) -> ByFeed:
@@ -187,11 +145,13 @@ class Deliveries:
         """The judged rows that fail no rule."""
         return {feed: clean_rows(rows) for feed, rows in self.judged.items()}
 
-    def staged(self, *feeds: Feed, without: Collection[str] = ()) -> AbstractContextManager[ByFeed]:
-        """``judged`` for some or all feeds, computed once for outputs that each read the rows."""
-        deduped = {feed: self.deduped[feed] for feed in feeds or self.raw}
-        customers = None if CUSTOMERS in deduped else clean_rows(self._judged_customers)
-        return judged_and_staged(deduped, customers, self._snapshot_count, self.policy, without)
+    @contextmanager
+    def staged(self) -> Iterator[ByFeed]:
+        """``judged``, computed once into scratch tables for outputs that each read the rows."""
+        spark = self.raw[CUSTOMERS].sparkSession
+        with staging(spark) as stage:
+            staged = run_together(spark, *(partial(stage, rows) for rows in self.judged.values()))
+            yield dict(zip(self.judged, staged))
 
     def judge(self, standardized: DataFrame, feed: Feed) -> DataFrame:
         """Add ``reject_reason`` to any standardized rows, against these deliveries' customers."""
@@ -204,7 +164,9 @@ class Deliveries:
 
     @cached_property
     def _judged_customers(self) -> DataFrame:
-        return apply_rules(self.deduped[CUSTOMERS], CUSTOMERS, self.policy)
+        """Where several feeds need the customers, they are standardized and deduped only once."""
+        judged = apply_rules(self.deduped[CUSTOMERS], CUSTOMERS, self.policy)
+        return share_shuffle(judged) if len(facts_of(self.raw)) > 1 else judged
 
     @cached_property
     def _snapshot_count(self) -> int:

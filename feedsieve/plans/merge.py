@@ -1,5 +1,7 @@
 """Tables of current state that daily rows are merged into. Merging a day again changes nothing."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from feedsieve.operators.rules import is_clean
 from feedsieve.plans.store import Store
 from feedsieve.session import materialize
 from feedsieve.sources.day_table import DayTable
+from feedsieve.sources.staging import staging
 
 
 class OrderState:
@@ -32,15 +35,19 @@ class OrderState:
 
     def merge(self, clean_orders: DataFrame) -> None:
         """Insert new orders and update known ones. Days may come in any order."""
-        incoming = materialize(
-            clean_orders.select(
-                ORDERS.key,
-                *self._VALUES,
-                F.col("status").alias("first_status"),
-                F.col(DAY).alias("first_day"),
-                F.col(DAY).alias("last_day"),
-            )
+        incoming = clean_orders.select(
+            ORDERS.key,
+            *self._VALUES,
+            F.col("status").alias("first_status"),
+            F.col(DAY).alias("first_day"),
+            F.col(DAY).alias("last_day"),
         )
+        with staging(clean_orders.sparkSession) as stage:
+            merged, touched = self._merged_with(stage(incoming))
+            self._table.replace(stage(merged), touched)
+
+    def _merged_with(self, incoming: DataFrame) -> tuple[DataFrame, list[date]]:
+        """The new content of the folders that the incoming orders touch, and those days."""
         known = self._table.read().join(incoming, ORDERS.key, "left_semi")
         touched = days_in(known.unionByName(incoming), "first_day")
 
@@ -56,7 +63,7 @@ class OrderState:
                 *(earliest[name].alias(name) for name in ("first_status", "first_day")),
             )
         )
-        self._table.replace(materialize(merged), touched)
+        return merged, touched
 
 
 class CurrentCustomers:

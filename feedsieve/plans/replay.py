@@ -11,6 +11,7 @@ from feedsieve.operators.days import days_in
 from feedsieve.operators.lookup import lookup_join
 from feedsieve.plans.store import Store
 from feedsieve.session import materialize, run_together
+from feedsieve.sources.staging import staging
 
 
 def release_orphans(store: Store) -> DataFrame:
@@ -57,7 +58,8 @@ def _move(store: Store, feed: Feed, released: DataFrame) -> None:
         return
     clean, quarantine = store.clean(feed), store.quarantine(feed)
     moving = moving.withColumnRenamed("released", "_moving")
-    held = materialize(quarantine.read(days, all_columns=True).join(moving, [DAY, ARRIVAL], "left"))
-    leaving = held.where("_moving").drop("_moving", REASON)
-    clean.append(leaving.join(clean.read(days), [DAY, ARRIVAL], "left_anti"))
-    quarantine.replace(held.where(F.isnull("_moving")).drop("_moving"), days)
+    with staging(store.spark) as stage:
+        held = stage(quarantine.read(days, all_columns=True).join(moving, [DAY, ARRIVAL], "left"))
+        leaving = held.where("_moving").drop("_moving", REASON)
+        clean.append(leaving.join(clean.read(days), [DAY, ARRIVAL], "left_anti"))
+        quarantine.replace(held.where(F.isnull("_moving")).drop("_moving"), days)

@@ -4,17 +4,18 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedsieve.columns import CLAIMED_DATE, DAY, FEED, REASON
-from feedsieve.feeds import FACTS, FEEDS, claims_other_date, names_of, stack_columns
+from feedsieve.columns import ARRIVAL, CLAIMED_DATE, DAY, EXTRAS, FEED, REASON
+from feedsieve.feeds import FACTS, FEEDS, Feed, claims_other_date, names_of, stack_columns
 from feedsieve.operators.days import days_in, fill_days, select_days
-from feedsieve.operators.lookup import measure_bytes
+from feedsieve.operators.lookup import measure_bytes, rows_per_task
 from feedsieve.operators.rules import is_clean, split_quarantine
 from feedsieve.plans.store import Store
-from feedsieve.session import materialize, run_together
+from feedsieve.session import materialize, run_together, share_shuffle
 from feedsieve.sources import csv_lines
+from feedsieve.sources.csv_lines import ROW, SPLIT
 from feedsieve.sources.day_table import DayTable
 from feedsieve.sources.file_checks import header_reject_reason
 from feedsieve.sources.landing import FILE_NAME, Landing, expected_cells
@@ -35,7 +36,7 @@ def scan_landed_records(landing: Landing, store: Store) -> DataFrame:
     """The records of all feeds as one table of text. Malformed lines are also set aside."""
     cells = expected_cells(landing.feeds)
     records = reduce(DataFrame.union, (landing.records(feed, cells) for feed in landing.feeds))
-    malformed_table(store).replace(malformed_lines(records), landing.days)
+    malformed_table(store).rebuild(malformed_lines(landing.malformed_records()), landing.days)
     return records.drop("line")
 
 
@@ -46,13 +47,12 @@ def count_landed_rows(
     *,
     start: date | str | None = None,
     end: date | str | None = None,
-    multiline: bool = False,
 ) -> DataFrame:
     """The records of one day or of a range per feed, and those that claim another date.
 
     Only the selected folders are read. Raises ``UnreadableDay`` if a file is absent or damaged.
     """
-    landing = Landing(spark, input_dir, select_days(day, start, end), multiline=multiline)
+    landing = Landing(spark, input_dir, select_days(day, start, end))
     claims = stack_columns({feed: landing.raw(feed) for feed in FEEDS}, DAY, CLAIMED_DATE)
     counts = claims.groupBy(DAY, FEED).agg(
         F.count("*").alias("row_count"), F.count_if(claims_other_date()).alias("other_claims")
@@ -60,33 +60,67 @@ def count_landed_rows(
     return fill_days(counts, landing.days, feed=names_of(FEEDS))
 
 
-def screen_headers(
-    files: DataFrame, lines: DataFrame, keys: Sequence[str], store: Store
-) -> DataFrame:
-    """Quarantine the rows of each fact file whose header lacks a required column.
+class LineTable:
+    """CSV files that are held as a table of their lines.
 
-    The well-formed records go to ``screened/passed/<feed>`` or ``screened/quarantine/<feed>`` as
-    text. Returns each file's ``reject_reason`` and its ``passed`` and ``quarantined`` records.
+    ``files`` has one row per file: its ``keys``, which include the day and the feed, and the
+    ``first_line`` by which it takes its place in the delivery.
     """
-    is_fact = F.col(FEED).isin(*names_of(FACTS))
-    files, lines = files.where(is_fact), csv_lines.content_lines(lines.where(is_fact))
-    reason = header_reject_reason(FACTS)
-    index = materialize(csv_lines.index_lines(lines, keys).withColumn(REASON, reason))
-    days, index_bytes = days_in(files), measure_bytes(index)
 
-    writes, beside = [], (*keys, "record_no", "malformed", REASON)
+    def __init__(self, files: DataFrame, lines: DataFrame, keys: Sequence[str]):
+        self.files, self.keys = files, list(keys)
+        # Line numbers may have gaps, so lines are counted anew, a bounded stretch at a time.
+        stretch = F.floor(F.col(ROW) / rows_per_task(lines))
+        place = F.row_number().over(Window.partitionBy(*keys, SPLIT).orderBy(ROW)).cast("long")
+        content = csv_lines.content_lines(lines).withColumn(SPLIT, stretch)
+        self._lines = share_shuffle(content.withColumn(ROW, place))
+        index = csv_lines.index_lines(self._lines, keys).join(files, self.keys)
+        self.index = materialize(csv_lines.count_earlier_files(index, [DAY, FEED], "first_line"))
+        self._index_bytes = measure_bytes(self.index)
+
+    def raw(self, feed: Feed) -> DataFrame:
+        """A feed's well-formed records as raw rows, with their file, number and ``header``."""
+        arrival = csv_lines.arrival_number().alias(ARRIVAL)
+        beside = (arrival, *self.keys, "record_no", "malformed", "header", EXTRAS)
+        lines, cells = self._lines.where(F.col(FEED) == feed.name), expected_cells([feed])
+        bound = csv_lines.bind_records(
+            lines, self.index, self.keys, cells, beside, self._index_bytes
+        )
+        return bound.where(~F.col("malformed")).drop("malformed")
+
+
+def screened_tables(store: Store, feed: Feed) -> tuple[DayTable, DayTable]:
+    """The records that ``screen_headers`` passed, and those that it quarantined, all as text."""
+    cells = ", ".join(f"{name} string" for name in expected_cells([feed]))
+    schema = (
+        f"{ARRIVAL} bigint, {DAY} date, {FEED} string, file_id bigint, record_no bigint, "
+        f"header array<string>, {EXTRAS} map<string, string>, {cells}"
+    )
+    root = f"{store.root}/screened"
+    return (
+        DayTable(store.spark, f"{root}/passed/{feed.name}", schema),
+        DayTable(store.spark, f"{root}/quarantine/{feed.name}", f"{schema}, {REASON} string"),
+    )
+
+
+def screen_headers(table: LineTable, store: Store) -> DataFrame:
+    """Quarantine the rows of each fact file whose header lacks a required column.
+
+    The well-formed records go to the ``screened_tables`` with every one of their cells, so that a
+    misnamed column can be mended later. Returns each file's ``reject_reason`` and its ``passed``
+    and ``quarantined`` records.
+    """
+    files, keys = table.files.where(F.col(FEED).isin(*names_of(FACTS))), table.keys
+    days, reason, writes = days_in(files), header_reject_reason(FACTS), []
     for feed in FACTS:
-        of_feed, cells = lines.where(F.col(FEED) == feed.name), expected_cells([feed])
-        records = csv_lines.bind_records(of_feed, index, keys, cells, beside, index_bytes)
-        rows = records.where(~F.col("malformed")).drop("malformed")
-        for verdict, part in zip(("passed", "quarantine"), split_quarantine(rows)):
-            path = f"{store.root}/screened/{verdict}/{feed.name}"
-            writes.append(partial(DayTable(store.spark, path, part.schema).rebuild, part, days))
+        parts = split_quarantine(table.raw(feed).withColumn(REASON, reason))
+        targets = screened_tables(store, feed)
+        writes += [partial(target.rebuild, part, days) for target, part in zip(targets, parts)]
     run_together(store.spark, *writes)
 
     well_formed = F.col("records") - F.col("malformed_records")
     return (
-        csv_lines.summarize_files(files, index, keys)
+        csv_lines.summarize_files(files, table.index, keys)
         .withColumn(REASON, reason)
         .select(
             *keys,

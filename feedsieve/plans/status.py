@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsieve.columns import CUSTOMER, DAY, FEED, REASON
-from feedsieve.feeds import FEEDS, names_of, stack
+from feedsieve.columns import CUSTOMER, DAY, EXTRAS, FEED, REASON
+from feedsieve.feeds import EVENTS, FEEDS, names_of, stack
 from feedsieve.metrics.alerts import COVERAGE_FLAG, VOLUME_FLAG, flag_types
-from feedsieve.metrics.volumes import row_counts
+from feedsieve.metrics.volumes import MEASURES, row_counts
 from feedsieve.operators.days import fill_days, on_days
 from feedsieve.operators.lookup import lookup_join
 from feedsieve.plans.daily import RunResult
@@ -45,9 +45,28 @@ def day_overview(store: Store, days: Sequence[date]) -> DataFrame:
     return side_by_side.join(hours, DAY, "left").fillna(0).join(flags, DAY, "left")
 
 
-def day_rows(store: Store, days: Sequence[date]) -> DataFrame:
-    """The days' stored rows of all feeds, each with the types of its day's flags."""
-    rows = stack(
+def feed_overview(store: Store, days: Sequence[date]) -> DataFrame:
+    """Per day and feed: its stored rows, and those of the stored figures that describe the feed."""
+    metrics = store.daily_metrics.read(days)
+    figures = stack(
+        dict.fromkeys(MEASURES, metrics),
+        lambda feed, rows: rows.select(
+            DAY,
+            F.col(f"active_customers_{feed.name}").alias("active_customers"),
+            F.col(f"{MEASURES[feed]}_p50").alias("p50"),
+        ),
+    )
+    hours = store.hourly_events.read(days).groupBy(DAY, F.lit(EVENTS.name).alias(FEED)).count()
+    hours = fill_days(hours.withColumnRenamed("count", "hours_present"), days, feed=[EVENTS.name])
+    counts = stored_counts(store, days).select(DAY, FEED, "clean", "quarantine")
+    return counts.join(figures, [DAY, FEED], "left").join(hours, [DAY, FEED], "left")
+
+
+def stored_rows(store: Store, days: Sequence[date]) -> DataFrame:
+    """The days' stored rows of all feeds, with their extra cells as ``name=value`` by name."""
+    entries = F.sort_array(F.map_entries(EXTRAS))
+    cells = F.transform(entries, lambda cell: F.concat(cell["key"], F.lit("="), cell["value"]))
+    return stack(
         store.judged(days=days),
         lambda feed, table: table.select(
             F.col(feed.key).alias("record_id"),
@@ -55,8 +74,14 @@ def day_rows(store: Store, days: Sequence[date]) -> DataFrame:
             CUSTOMER,
             F.col(feed.time_utc).alias("time_utc"),
             REASON,
+            F.concat_ws("|", cells).alias(EXTRAS),
         ),
     )
+
+
+def day_rows(store: Store, days: Sequence[date]) -> DataFrame:
+    """The days' stored rows of all feeds, each with the types of its day's flags."""
+    rows = stored_rows(store, days).drop(EXTRAS)
     flags = store.alerts.read(days).select(DAY, flag_types())
     flagged = lookup_join(rows, flags, [DAY], spread_by="record_id")
     return flagged.select(*rows.columns, "alert_types")

@@ -15,7 +15,6 @@ One job at a time may write to a folder.
 
 from bisect import bisect_right
 from collections.abc import Iterable, Sequence
-from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -32,12 +31,9 @@ from feedsieve.operators.days import days_in
 from feedsieve.operators.rules import reunite, split_quarantine
 from feedsieve.plans.ingest import Deliveries
 from feedsieve.plans.journal import Journal
-from feedsieve.session import run_together, scratch_folder
+from feedsieve.session import run_together, scratch_folder, share_shuffle
 from feedsieve.sources.day_table import DayTable
 
-_FEW_DAYS = 4
-_FEW_ROWS = 100_000
-
 
 class Documents:
     """One UTF-8 JSON document per day.
@@ -95,31 +91,21 @@ class Store:
 
     def ingest(self, deliveries: Deliveries, *feeds: Feed) -> None:
         """Replace the clean and quarantined rows of the deliveries' days, for some or all feeds."""
-        days = deliveries.days
-        with deliveries.staged(*feeds) as judged:
-            self.replace_rows(judged, days)
-
-    def replace_rows(self, judged: ByFeed, days: Sequence[date]) -> None:
-        """``replace_feed`` for several feeds at once."""
-        writes = (partial(self.replace_feed, feed, rows, days) for feed, rows in judged.items())
+        days, judged = deliveries.days, deliveries.judged
+        writes = (partial(self.replace_feed, feed, judged[feed], days) for feed in feeds or judged)
         run_together(self.spark, *writes)
 
     def replace_feed(self, feed: Feed, judged: DataFrame, days: Sequence[date]) -> None:
-        """Replace the days' clean and quarantined rows with ``judged``, which should be staged.
+        """Replace the days' clean and quarantined rows with ``judged``, which must not read them.
 
-        Over a few days, every task holds enough clean rows of each for files of a good size. So a
-        daily run shuffles the bulk of its rows only for the dedupe. A small feed over many days
-        costs its files rather than its rows, and is dealt out by day.
+        The rows are computed and brought together by day once. Both tables are written from that
+        shuffle, so no row is written twice.
         """
-        many_days = len(days) > _FEW_DAYS
-        small = many_days and judged.count() <= _FEW_ROWS
-        clean_table = replace(self.clean(feed), few_rows_per_day=small)
-        quarantine_table = replace(self.quarantine(feed), few_rows_per_day=small)
-        clean, quarantine = split_quarantine(judged)
+        clean, quarantine = split_quarantine(share_shuffle(self.clean(feed).clustered(judged)))
         run_together(
             self.spark,
-            partial(clean_table.replace, clean, days, cluster=many_days),
-            partial(quarantine_table.replace, quarantine, days),
+            partial(self.clean(feed).replace, clean, days, cluster=False),
+            partial(self.quarantine(feed).replace, quarantine, days, cluster=False),
         )
 
     def import_history(

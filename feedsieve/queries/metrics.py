@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from feedsieve.columns import CUSTOMER, DAY, FEED, REASON
 from feedsieve.feeds import CUSTOMERS, EVENTS, FACTS, FEEDS, facts_of, names_of, stack_columns
-from feedsieve.functions.numbers import is_finite
 from feedsieve.metrics import quality, report, volumes
-from feedsieve.metrics.alerts import flag_types
-from feedsieve.metrics.daily import ROW_COUNTS, UNMEASURED, daily_table
-from feedsieve.operators.days import fill_days, on_days
+from feedsieve.metrics.alerts import AlertLimits, flag_types
+from feedsieve.metrics.consistency import check_consistency
+from feedsieve.metrics.daily import ROW_COUNTS, daily_table
+from feedsieve.operators.days import calendar_of, fill_days, on_days
 from feedsieve.operators.quantiles import exact_percentiles
 from feedsieve.plans.audit import refresh_stale_days
 from feedsieve.plans.daily import publish
@@ -60,9 +60,14 @@ def category_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact p50 and p95 of each day's finite clean durations and amounts."""
-    values = volumes.measured_values(Deliveries.from_tables(spark, data_dir).clean)
-    return exact_percentiles(values.where(is_finite(F.col("value"))), [DAY, "measure"], "value")
+    """The exact p50 and p95 of every day's clean durations and amounts, as in the daily metrics.
+
+    An infinite amount ranks last, and a day without values has zeros.
+    """
+    deliveries = Deliveries.from_tables(spark, data_dir)
+    days = deliveries.days
+    found = exact_percentiles(volumes.measured_values(deliveries.clean), [DAY, "measure"], "value")
+    return fill_days(found, days, measure=list(volumes.MEASURES.values()))
 
 
 def null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +104,7 @@ def validation_report(
     """Write each day's JSON validation report, and return the written documents flattened."""
     deliveries, store = Deliveries.from_tables(spark, data_dir), Store.at(spark, output_dir)
     days = deliveries.days
-    stats = report.validation_stats(deliveries.judged, days, just_ingested=True)
+    stats = report.validation_stats(deliveries.judged, days)
     store.validation_reports.replace(report.report_documents(stats), days)
     return report.report_entries(store.validation_reports.read(days))
 
@@ -118,8 +123,10 @@ def sink_json_reports(
 def daily_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the 34 metrics of every day, and return them without the three breakdown maps."""
     table = Store.at(spark, output_dir).daily_metrics
-    fresh, days = _fresh_daily_metrics(spark, data_dir)
-    table.replace(fresh, days)
+    deliveries = Deliveries.from_tables(spark, data_dir)
+    days = deliveries.days
+    with deliveries.staged() as judged:
+        table.replace(daily_table(judged, days), days)
     return table.read(days).drop(*volumes.BREAKDOWN_NAMES)
 
 
@@ -144,7 +151,10 @@ def scan_metrics_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """What the volume alert reads: ``events_clean`` per stored date, after the upsert."""
-    return upsert_daily_metrics(spark, data_dir, output_dir).select(DAY, "events_clean")
+    store = Store.at(spark, output_dir)
+    store.import_history(daily=read_table(spark, data_dir, "daily_history"))
+    store.daily_metrics.replace(*_fresh_daily_metrics(spark, data_dir))
+    return store.volume_history(store.daily_metrics.stored_days(), AlertLimits().trailing_days)
 
 
 def upsert_hourly_events(
@@ -187,6 +197,14 @@ def refresh_metrics_after_replay(
     return store.daily_metrics.read(deliveries.days).select(DAY, *moved, refreshed)
 
 
+def audit_stored_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and feed, whether the ``_stored`` metrics, hours and reports fit the stored rows."""
+    judged = {feed: read_table(spark, data_dir, f"{feed.name}_stored") for feed in FEEDS}
+    names = ("daily_stored", "hourly_stored", "reports_stored")
+    figures = [read_table(spark, data_dir, name) for name in names]
+    return check_consistency(judged, *figures, calendar_of(*judged.values(), *figures))
+
+
 def _row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = Deliveries.from_tables(spark, data_dir)
     days = deliveries.days
@@ -196,5 +214,5 @@ def _row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fresh_daily_metrics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sequence[date]]:
     deliveries = Deliveries.from_tables(spark, data_dir)
     days = deliveries.days
-    with deliveries.staged(without=UNMEASURED) as judged:
-        return materialize(daily_table(judged, days, just_ingested=True)), days
+    with deliveries.staged() as judged:
+        return materialize(daily_table(judged, days)), days

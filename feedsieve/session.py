@@ -89,6 +89,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def share_shuffle(rows: DataFrame) -> DataFrame:
+    """Run the rows' shuffles now, so that every later action only reads the last one's output.
+
+    Nothing is copied, and the lineage stays: what a lost executor held is computed again.
+    """
+    spark, frame = rows.sparkSession, rows._jdf
+    computed = frame.queryExecution().toRdd()
+    shared = spark._jsparkSession.internalCreateDataFrame(computed, frame.schema(), False)
+    return DataFrame(shared, spark)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, and return their results in order.
 

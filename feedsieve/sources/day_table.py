@@ -1,9 +1,12 @@
-"""A stored table with one folder per day, whose unit of replacement is the day."""
+"""A stored table with one folder per day, whose unit of replacement is the day.
+
+A stream gives each batch a folder of its own within the day, and replaces those.
+"""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +14,12 @@ from pyspark.sql.types import StructType
 
 from feedsieve.columns import DAY
 from feedsieve.session import no_rows, run_together
-from feedsieve.sources.files import any_of, escape_glob, matching_paths
+from feedsieve.sources.files import any_of, copy_into, escape_glob, matching_paths
 
 BATCH = "batch_id"
 
+DayBatch = tuple[date, int]
+
 _TASKS_FOR_SMALL_DAYS = 8
 
 
@@ -43,80 +48,117 @@ class DayTable:
         ``all_columns`` adds columns beyond the schema, at the cost of reading every file's footer.
         """
         stored = self.stored_days()
-        wanted = stored if days is None else sorted(set(days).intersection(stored))
-        nothing = no_rows(self.spark, self.schema)
-        if not wanted:
-            return nothing
-        reader = self.spark.read.format(self.file_format).option("basePath", self.path)
-        folders = [escape_glob(self._folder(day)) for day in wanted]
-        if all_columns:
-            rows = reader.option("mergeSchema", True).load(folders)
-            return nothing.unionByName(rows, allowMissingColumns=True)
-        return reader.schema(self.schema).load(folders).select(*nothing.columns)
+        wanted = set(stored) if days is None else set(days).intersection(stored)
+        streamed = self._days_holding(f"{BATCH}=*", wanted)
+        # Spark cannot read folders of different depths in one scan.
+        layouts = (wanted - streamed, streamed)
+        return self._load([map(self._day_folder, own) for own in layouts if own], all_columns)
+
+    def read_batches(self, batches: Iterable[DayBatch]) -> DataFrame:
+        """The rows of some batches of some days, all of which must have been stored."""
+        folders = [self._batch_folder(*batch) for batch in set(batches)]
+        return self._load([folders] if folders else [], all_columns=False)
+
+    def days_written_whole(self, days: Iterable[date]) -> list[date]:
+        """Those of the days that were not stored batch by batch."""
+        return sorted(self._days_holding("part-*", days))
 
     def replace(self, rows: DataFrame, days: Iterable[date], *, cluster: bool = True) -> None:
         """Make ``rows`` the whole content of ``days``, to which they must belong.
 
-        Without ``cluster`` there is no shuffle, and each task writes a file for each of its days.
+        Rows that are already ``clustered`` need not be shuffled again.
         """
-        days = set(days)
-        if days:
-            self._overwrite(self._clustered(rows) if cluster else rows, days)
+        folders = set(map(self._day_folder, days))
+        if folders:
+            self._overwrite(self.clustered(rows) if cluster else rows, folders)
 
     def rebuild(self, rows: DataFrame, days: Iterable[date] | None = None) -> None:
         """``replace`` for a sparse table, by default all of it: a new empty day gets no folder."""
         stored = set(self.stored_days())
-        self._overwrite(self._clustered(rows), stored if days is None else stored & set(days))
+        replaced = stored if days is None else stored & set(days)
+        self._overwrite(self.clustered(rows), set(map(self._day_folder, replaced)))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days, keeping what is stored."""
-        self._writer(self._clustered(rows)).mode("append").save(self.path)
+        self._writer(self.clustered(rows)).mode("append").save(self.path)
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch in a ``batch_id`` folder within each day. A retry replaces it."""
-        labelled = self._clustered(rows).withColumn(BATCH, F.lit(batch_id))
-        self._writer(labelled, BATCH).mode("overwrite").save(self.path)
+        self.replace_batches(rows.withColumn(BATCH, F.lit(batch_id)), [])
+
+    def replace_batches(self, rows: DataFrame, batches: Iterable[DayBatch]) -> None:
+        """Make ``rows`` the whole content of their batches, and of ``batches`` that have none."""
+        folders = {self._batch_folder(*batch) for batch in batches}
+        self._overwrite(self.clustered(rows), folders, BATCH)
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring a day's rows together, so that the number of files follows the amount of data.
+
+        Rebalancing splits a large day over as many tasks as it needs. It would give all the tiny
+        files of a table of figures to one task, so those are dealt out by day instead.
+        """
+        if self.few_rows_per_day:
+            return rows.repartition(_TASKS_FOR_SMALL_DAYS, F.unix_date(self.day))
+        return rows.hint("rebalance", self.day)
+
+    def _load(self, scans: list[Iterable[str]], all_columns: bool) -> DataFrame:
+        nothing = no_rows(self.spark, self.schema)
+
+        def scan(folders: Iterable[str]) -> DataFrame:
+            reader = self.spark.read.format(self.file_format).option("basePath", self.path)
+            paths = [escape_glob(f"{self.path}/{folder}") for folder in sorted(folders)]
+            if all_columns:
+                rows = reader.option("mergeSchema", True).load(paths)
+                return rows if BATCH in nothing.columns else rows.drop(BATCH)
+            return reader.schema(self.schema).load(paths).select(*nothing.columns)
+
+        parts = list(map(scan, scans))
+        union = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return reduce(union, [nothing, *parts] if all_columns or not parts else parts)
 
-    def _overwrite(self, rows: DataFrame, days: set[date]) -> None:
-        """Overwrite the days that have rows, and then the rest of ``days`` with an empty file.
+    def _overwrite(self, rows: DataFrame, folders: set[str], *within_day: str) -> None:
+        """Overwrite the folders that get rows, and then the rest of ``folders`` with an empty file.
 
-        Spark's dynamic overwrite leaves a day alone when there is no new row for it, which would
-        keep a repaired day's old quarantine. Such a day shows by still having its old files.
+        Spark's dynamic overwrite leaves a folder alone when there is no new row for it, which would
+        keep a repaired day's old quarantine. Such a folder shows by still having its old files, and
+        takes a job to clear. New empty folders share one: they get copies of its file.
         """
-        old_files = self._files(days)
-        self._writer(rows).mode("overwrite").save(self.path)
+        old_files = self._files(folders)
+        self._writer(rows, *within_day).mode("overwrite").save(self.path)
 
-        surviving = old_files.keys() & self._files(set(old_files.values()))
-        empty_days = days.difference(self.stored_days()) | {old_files[file] for file in surviving}
-        nothing = no_rows(self.spark, rows.drop(self.day).schema)
+        files = self._files(folders)
+        stale = {files[file] for file in old_files.keys() & files}
+        absent = sorted(f"{self.path}/{folder}" for folder in folders.difference(files.values()))
+        nothing = no_rows(self.spark, rows.drop(self.day, *within_day).schema)
         clearings = (
-            partial(nothing.write.save, self._folder(day), self.file_format, "overwrite")
-            for day in empty_days
+            partial(nothing.write.save, path, self.file_format, "overwrite")
+            for path in (*(f"{self.path}/{folder}" for folder in stale), *absent[:1])
         )
         run_together(self.spark, *clearings)
+        if absent[1:]:
+            (empty_file,) = matching_paths(self.spark, f"{escape_glob(absent[0])}/part-*")
+            copy_into(self.spark, empty_file, absent[1:])
 
     def _writer(self, rows: DataFrame, *within_day: str) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).partitionBy(self.day, *within_day)
         return writer.option("partitionOverwriteMode", "dynamic")
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring a day's rows together, so that the number of files follows the amount of data.
+    def _files(self, folders: set[str]) -> dict[str, str]:
+        """What the folders hold, each entry with its folder."""
+        if not folders:
+            return {}
+        paths = matching_paths(self.spark, f"{escape_glob(self.path)}/{any_of(folders)}/*")
+        return {path: path[path.rindex(f"/{self.day}=") + 1 : path.rindex("/")] for path in paths}
 
-        Rebalancing splits a large day over as many tasks as it needs. It would give all the tiny
-        files of a small table to one task, so those are dealt out by day instead.
-        """
-        if self.few_rows_per_day:
-            return rows.repartition(_TASKS_FOR_SMALL_DAYS, F.unix_date(self.day))
-        return rows.hint("rebalance", self.day)
+    def _days_holding(self, name: str, days: Iterable[date]) -> set[date]:
+        pattern = f"{escape_glob(self.path)}/{self.day}={any_of(days)}/{name}"
+        return {_day_of(path.rpartition("/")[0]) for path in matching_paths(self.spark, pattern)}
 
-    def _files(self, days: set[date]) -> dict[str, date]:
-        """The files of the days, each with its day."""
-        pattern = f"{escape_glob(self.path)}/{self.day}={any_of(days)}/*"
-        paths = matching_paths(self.spark, pattern)
-        return {path: _day_of(path.rpartition("/")[0]) for path in paths}
+    def _day_folder(self, day: date) -> str:
+        return f"{self.day}={day}"
 
-    def _folder(self, day: date) -> str:
-        return f"{self.path}/{self.day}={day}"
+    def _batch_folder(self, day: date, batch_id: int) -> str:
+        return f"{self.day}={day}/{BATCH}={batch_id}"
 
 
 def _day_of(folder: str) -> date:

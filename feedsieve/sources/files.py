@@ -1,7 +1,8 @@
-"""Listing folders on whatever file system Spark is set up for. Nothing here changes a file."""
+"""Listing and copying on whatever file system Spark is set up for. Nothing here removes a file."""
 
 import re
 from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,17 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def copy_into(spark: SparkSession, file: str, folders: Iterable[str]) -> None:
+    """Put a copy of a small file, under its own name, into each of the folders."""
+    file_system, source = resolve(spark, file)
+    with closing(file_system.open(source)) as stream:
+        content = stream.readAllBytes()
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")
+    for folder in folders:
+        with closing(file_system.create(path(folder, source.getName()), False)) as stream:
+            stream.write(content)
+
+
 def resolve(spark: SparkSession, path: str) -> tuple:
     """The Hadoop ``FileSystem`` and ``Path`` of a path."""
     location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)

@@ -4,24 +4,23 @@ A day's feed may be one file, several, or folders of part files under such names
 having arrived in the order of their paths. Compressed files such as ``.csv.gz`` are read too.
 """
 
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import cached_property, partial, reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsieve.columns import ARRIVAL, CLAIMED_DATE, DAY, FEED, REASON
+from feedsieve.columns import ARRIVAL, CLAIMED_DATE, DAY, EXTRAS, FEED
 from feedsieve.feeds import FEEDS, Feed, names_of
 from feedsieve.operators.days import on_days
-from feedsieve.operators.lookup import measure_bytes
-from feedsieve.operators.parents import HAS_PARENT
-from feedsieve.operators.times import PRECISION
+from feedsieve.operators.lookup import lookup_join, measure_bytes
 from feedsieve.session import materialize, run_together, set_if_unset
 from feedsieve.sources import csv_lines
-from feedsieve.sources.csv_lines import FILE, LINE, SPLIT
+from feedsieve.sources.csv_lines import FILE, LINE, ROW
+from feedsieve.sources.csv_records import join_continued_lines
 from feedsieve.sources.file_checks import READABLE, delivery_status
 from feedsieve.sources.files import any_of, escape_glob, matching_paths, size_in_bytes
 
@@ -74,11 +73,52 @@ def group_by_size(
     return groups
 
 
+class _Scan:
+    """The lines of some files by feed, and their index.
+
+    Row numbers depend on which files are scanned together, so lines fit only their own index.
+    """
+
+    def __init__(
+        self, spark: SparkSession, paths: Mapping[Feed, Sequence[str]], *, join_lines: bool = False
+    ):
+        def read(own_paths: Sequence[str]) -> DataFrame:
+            escaped = [escape_glob(path) for path in own_paths]
+            return spark.read.text(escaped, lineSep="\n", recursiveFileLookup=True)
+
+        def as_lines(text: DataFrame) -> DataFrame:
+            if join_lines:
+                return join_continued_lines(csv_lines.text_lines(text))
+            return csv_lines.number_rows(csv_lines.content_lines(csv_lines.text_lines(text)))
+
+        self._spark = spark
+        self.texts = run_together(spark, *(partial(read, own) for own in paths.values()))
+        lines = run_together(spark, *(partial(as_lines, text) for text in self.texts))
+        self.lines = dict(zip(paths, lines))
+
+    @cached_property
+    def index(self) -> DataFrame:
+        lines = reduce(DataFrame.union, self.lines.values())
+        index = locate(csv_lines.index_lines(lines, [FILE]))
+        return materialize(csv_lines.count_earlier_files(index, [DAY, FEED], FILE))
+
+    @cached_property
+    def index_bytes(self) -> int:
+        return measure_bytes(self.index)
+
+    def again(self, chosen: Column, *, join_lines: bool) -> list["_Scan"]:
+        """A scan of just the files with an index row that is ``chosen``; none if there is none."""
+        found = dict(self.index.where(chosen).groupBy(FEED).agg(F.collect_set(FILE)).collect())
+        feeds = (feed for feed in self.lines if feed.name in found)
+        paths = {feed: sorted(map(unquote, found[feed.name])) for feed in feeds}
+        return [_Scan(self._spark, paths, join_lines=join_lines)] if paths else []
+
+
 class Landing:
     """The CSV files of some days. No file outside those days' folders is listed or opened.
 
-    A record is one line, unless ``multiline`` allows line breaks in quoted cells. That is off by
-    default, because putting such records together shuffles the text.
+    Quoted cells may hold line breaks. The first pass shows which files have any, and only those are
+    read again. With ``one_line_records``, a line that ends inside quotes is malformed instead.
     """
 
     def __init__(
@@ -88,23 +128,24 @@ class Landing:
         days: Iterable[date],
         feeds: Sequence[Feed] = FEEDS,
         *,
-        multiline: bool = False,
+        one_line_records: bool = False,
     ):
         self.spark, self.root, self.feeds = spark, str(root), tuple(feeds)
-        self.days = sorted(set(days))
-        # Both passes must cut the files alike, even if executors come or go in between.
+        self.days, self._one_line_records = sorted(set(days)), one_line_records
+        # All passes must cut the files alike, even if executors come or go in between.
         cores = spark.sparkContext.defaultParallelism
         set_if_unset(spark, "spark.sql.files.minPartitionNum", str(cores))
-        self._scans = run_together(spark, *(partial(self._scan, feed) for feed in self.feeds))
-        as_lines = _multiline_records if multiline else _single_line_records
-        self._lines = dict(zip(self.feeds, map(as_lines, self._scans)))
+        paths = run_together(spark, *(partial(self._paths, feed) for feed in self.feeds))
+        self._scan = _Scan(spark, dict(zip(self.feeds, paths)))
 
     def files(self) -> DataFrame:
         """One row per file, with its header and its numbers of records and malformed records."""
-        paths = [path for text in self._scans for path in text.inputFiles()]
+        paths = [path for text in self._scan.texts for path in text.inputFiles()]
         listed = self.spark.createDataFrame(pa.table({FILE: pa.array(paths, pa.string())}))
-        keys = (DAY, FEED, FILE_NAME)
-        return csv_lines.summarize_files(locate(listed).select(*keys), self._index, keys)
+        index, keys = self._scan.index, (DAY, FEED, FILE_NAME)
+        for rescan in self._rescans:
+            index = index.where(~F.col("has_open_quotes")).unionByName(rescan.index)
+        return csv_lines.summarize_files(locate(listed).select(*keys), index, keys)
 
     def status(self) -> DataFrame:
         """Per day and feed, whether the files can be ingested."""
@@ -125,11 +166,29 @@ class Landing:
         return {day: "; ".join(complaints) for day, complaints in causes.items()}
 
     def records(self, feed: Feed, cells: dict[str, str] | None = None) -> DataFrame:
-        """A feed's records, malformed ones included, with their file, number and text."""
+        """A feed's records, malformed ones included, with their file, number and text.
+
+        The number is that of the record's first line, not counting the header and blank lines.
+        """
         return self._bind(feed, cells or expected_cells([feed]), RECORD_COLUMNS)
 
+    def malformed_records(self) -> DataFrame:
+        """The malformed records of all feeds, without cells. Only files with any are read again."""
+        damaged, scans = F.col("malformed_lines") > 0, []
+        for rescan in self._rescans:
+            scans += rescan.again(damaged, join_lines=True)
+            damaged &= ~F.col("has_open_quotes")
+        scans += self._scan.again(damaged, join_lines=False)
+        parts = [
+            csv_lines.bind_records(lines, scan.index, [FILE], {}, RECORD_COLUMNS, scan.index_bytes)
+            for scan in scans
+            for lines in scan.lines.values()
+        ]
+        found = reduce(DataFrame.union, parts) if parts else self.records(self.feeds[0]).limit(0)
+        return found.where(F.col("malformed") & F.isnotnull(LINE)).select(*RECORD_COLUMNS)
+
     def raw(self, feed: Feed, days: Sequence[date] | None = None) -> DataFrame:
-        """A feed's raw rows on some or all of the days, with any extra columns passed through.
+        """A feed's raw rows on some or all of the days, with any other cells in ``extras``.
 
         Raises ``UnreadableDay`` for the first of those days that has a fault.
         """
@@ -137,61 +196,34 @@ class Landing:
         unreadable = min(self.faults.keys() & days, default=None)
         if unreadable:
             raise UnreadableDay(unreadable, self.faults[unreadable])
-        extras = {name for name, seen_on in self._header_names[feed.name] if seen_on & set(days)}
-        cells = expected_cells([feed]) | _extra_cells(feed, extras)
-        arrival = F.col("lines_in_earlier_files") + F.col("record_no")
-        rows = self._bind(feed, cells, [arrival.alias(ARRIVAL), DAY])
+        beside = [csv_lines.arrival_number().alias(ARRIVAL), DAY, EXTRAS]
+        rows = self._bind(feed, expected_cells([feed]), beside)
         # A line that the index lacks has no day. It must reach the check that raises, not vanish.
         return rows.where(on_days(days) | F.isnull(DAY))
 
     def _bind(self, feed: Feed, cells: dict[str, str], beside: Sequence[str | Column]) -> DataFrame:
-        lines, index = self._lines[feed], self._index.where(F.col(FEED) == feed.name)
-        return csv_lines.bind_records(lines, index, [FILE], cells, beside, self._index_bytes)
-
-    def _scan(self, feed: Feed) -> DataFrame:
+        def bind(lines: DataFrame, index: DataFrame, scan: _Scan) -> DataFrame:
+            own_index = index.where(F.col(FEED) == feed.name)
+            return csv_lines.bind_records(lines, own_index, [FILE], cells, beside, scan.index_bytes)
+
+        lines, index, parts = self._scan.lines[feed], self._scan.index, []
+        for rescan in (each for each in self._rescans if feed in each.lines):
+            offset = "lines_in_earlier_files"
+            files = index.where("has_open_quotes").select(FILE, offset).distinct()
+            lines = lookup_join(
+                lines, files, [FILE], how="anti", spread_by=ROW, most_bytes=self._scan.index_bytes
+            )
+            placed = rescan.index.drop(offset).join(files, FILE)
+            parts.append(bind(rescan.lines[feed].dropna(subset=LINE), placed, rescan))
+        return reduce(DataFrame.union, [bind(lines, index, self._scan), *parts])
+
+    def _paths(self, feed: Feed) -> list[str]:
         pattern = f"{escape_glob(self.root)}/{DAY}={any_of(self.days)}/{file_pattern(feed.name)}"
-        paths = [escape_glob(path) for path in matching_paths(self.spark, pattern)]
-        return self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-
-    @cached_property
-    def _index(self) -> DataFrame:
-        lines = reduce(DataFrame.union, self._lines.values())
-        delivery = Window.partitionBy(DAY, FEED).orderBy(FILE, SPLIT)
-        earlier = F.sum("lines").over(delivery) - F.col("lines") - F.col("lines_before")
-        index = locate(csv_lines.index_lines(lines, [FILE]))
-        return materialize(index.withColumn("lines_in_earlier_files", earlier))
-
-    @cached_property
-    def _index_bytes(self) -> int:
-        return measure_bytes(self._index)
+        return matching_paths(self.spark, pattern)
 
     @cached_property
-    def _header_names(self) -> dict[str, list[tuple[str, set[date]]]]:
-        """Per feed, the header names of the readable days, each with the days that have it."""
-        readable = ~on_days(self.faults)
-        names = self._index.where(readable).select(FEED, DAY, F.explode("header").alias("name"))
-        found = {feed.name: [] for feed in self.feeds}
-        for feed, name, days in names.groupBy(FEED, "name").agg(F.collect_set(DAY)).collect():
-            found[feed].append((name, set(days)))
-        return found
-
-
-def _single_line_records(text: DataFrame) -> DataFrame:
-    return csv_lines.number_rows(csv_lines.content_lines(csv_lines.text_lines(text)))
-
-
-def _multiline_records(text: DataFrame) -> DataFrame:
-    lines = csv_lines.number_rows(csv_lines.text_lines(text))
-    return materialize(csv_lines.join_quoted_lines(lines, [FILE]))
-
-
-def _extra_cells(feed: Feed, header_names: set[str]) -> dict[str, str]:
-    """Give each unexpected header name a plain column name that nothing else uses."""
-    taken = {*feed.value_types, ARRIVAL, DAY, CLAIMED_DATE, REASON, HAS_PARENT, PRECISION}
-    cells = {}
-    for name in sorted(header_names - {*feed.columns, DAY}):
-        column = re.sub(r"\W+", "_", name.lower()).strip("_") or "unnamed"
-        while column in taken or column in cells:
-            column = f"extra_{column}"
-        cells[column] = name
-    return cells
+    def _rescans(self) -> list[_Scan]:
+        """The scan of the files whose records may span lines, if there are such files."""
+        if self._one_line_records:
+            return []
+        return self._scan.again(F.col("has_open_quotes"), join_lines=True)

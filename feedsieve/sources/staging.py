@@ -19,14 +19,18 @@ def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     adaptive execution can misjudge a cache that another action is filling, and drop a needed sort.
     """
     own_folder = scratch_folder(spark, "staged")
-
-    def stage(rows: DataFrame) -> DataFrame:
-        path = f"{own_folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(escape_glob(path))
-
     try:
-        yield stage
+        yield lambda rows: _written(rows, f"{own_folder}/{uuid.uuid4().hex}")
     finally:
         file_system, location = resolve(spark, own_folder)
         file_system.delete(location, True)
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """A staged table that is not removed, for rows that a lazy result still has to read."""
+    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

@@ -14,14 +14,11 @@ from feedsieve.functions.text import null_if_token
 from feedsieve.operators.days import stamp_ingest_date
 from feedsieve.operators.lookup import lookup_join
 from feedsieve.sources.csv_lines import LINE, ROW, SPLIT
-from feedsieve.sources.files import size_in_bytes
 
 PARTITION_DATE = "partition_date"
 FILE_KEYS = (DAY, FEED, "file_id")
 
 _BYTE_ORDER_MARK = "\ufeff"
-_LEAST_BYTES_TO_SPREAD = 2 * 2**20
-_MOST_BYTES_TO_SPREAD = 16 * 2**20
 
 
 def table_schema(feed: Feed) -> str:
@@ -49,15 +46,12 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed, delivery: str = "r
     return as_raw(read_table(spark, data_dir, f"{feed.name}_{delivery}", table_schema(feed)), feed)
 
 
-def leaves_cores_idle(spark: SparkSession, data_dir: str, feed: Feed) -> bool:
-    """Whether a feed's table is worth several cores, but too small for the scan to use them."""
-    size = size_in_bytes(spark, f"{data_dir}/{feed.name}_raw.parquet")
-    return _LEAST_BYTES_TO_SPREAD < size < _MOST_BYTES_TO_SPREAD
-
-
 def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per file of ``feed_lines``, the table of CSV lines that are not parsed yet."""
-    return _feed_lines(spark, data_dir).select(*FILE_KEYS).distinct()
+    """One row per file of ``feed_lines``, the table of CSV lines that are not parsed yet.
+
+    Files arrived in the order of their ``first_line``.
+    """
+    return _feed_lines(spark, data_dir).groupBy(*FILE_KEYS).agg(F.min(ROW).alias("first_line"))
 
 
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

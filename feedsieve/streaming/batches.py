@@ -1,13 +1,16 @@
 """Opening a stream of raw rows, and running a function on each of its batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from feedsieve.columns import DAY
 from feedsieve.feeds import Feed
+from feedsieve.operators.lookup import lookup_join
 from feedsieve.plans.store import Store
-from feedsieve.sources.day_table import BATCH, DayTable
+from feedsieve.sources.day_table import BATCH, DayBatch, DayTable
 from feedsieve.sources.tables import as_raw, table_schema
 
 
@@ -30,6 +33,25 @@ def batch_log(store: Store, job: str, name: str, schema: str) -> DayTable:
     return DayTable(store.spark, f"{store.root}/streams/{job}/{name}", f"{schema}, {BATCH} bigint")
 
 
+def sharing_keys(earlier: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The earlier rows that may have the keys of an arrived row, nulls being equal.
+
+    The arrived keys travel as hashes, by broadcast while they fit. So however long a day's log has
+    grown, only its few rivals of the batch reach a shuffle, where they are compared exactly.
+    """
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    wanted = arrived.select(key_hash).distinct()
+    rows, spread_by = earlier.select("*", key_hash), F.spark_partition_id()
+    return lookup_join(rows, wanted, wanted.columns, how="semi", spread_by=spread_by).drop(
+        "_key_hash"
+    )
+
+
+def batches_in(rows: DataFrame) -> set[DayBatch]:
+    """The days and batches that have rows."""
+    return set(map(tuple, rows.select(DAY, BATCH).distinct().collect()))
+
+
 def start(
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], None],

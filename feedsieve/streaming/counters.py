@@ -20,7 +20,7 @@ from feedsieve.policy import Policy
 from feedsieve.session import no_rows
 from feedsieve.sources.day_table import BATCH, DayTable
 from feedsieve.sources.staging import staging
-from feedsieve.streaming.batches import batch_log, start
+from feedsieve.streaming.batches import batch_log, sharing_keys, start
 
 
 def rule_counters(store: Store, feed: Feed) -> DayTable:
@@ -67,8 +67,7 @@ class EventClaims:
 
     def __init__(self, store: Store, job: str, policy: Policy | None = None):
         self._store, self._policy = store, policy or Policy()
-        points = EVENTS.preferences().items()
-        self._rank = F.struct(*(point.alias(name) for name, point in points)).alias("rank")
+        self._rank = EVENTS.rank().alias("rank")
         rank_type = no_rows(store.spark, EVENTS.schema).select(self._rank).dtypes[0][1]
         schema = f"{EVENTS.key} string, rank {rank_type}, hour_utc timestamp, {DAY} date"
         self.log = batch_log(store, job, "claims", schema)
@@ -99,8 +98,7 @@ class EventClaims:
         claims = self.log.read(days).where(F.isnotnull(EVENTS.key))
         arrived = claims.where(F.col(BATCH) == batch_id)
         standing = (
-            claims.where(F.col(BATCH) < batch_id)
-            .join(arrived, [EVENTS.key, DAY], "left_semi")
+            sharing_keys(claims.where(F.col(BATCH) < batch_id), arrived, [EVENTS.key, DAY])
             .groupBy(EVENTS.key, DAY)
             .agg(F.max(F.struct("rank", "hour_utc")).alias("standing"))
         )

@@ -1,22 +1,79 @@
 """Keeping the clean and quarantine tables current while rows stream in."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedsieve.columns import DAY, FEED
+from feedsieve.columns import CUSTOMER, DAY, FEED
 from feedsieve.feeds import CUSTOMERS, ByFeed, Feed
-from feedsieve.operators.days import days_in, on_days
-from feedsieve.plans.ingest import clean_feed, dedupe, judged_and_staged, standardize
+from feedsieve.operators.days import days_in
+from feedsieve.operators.lookup import lookup_join
+from feedsieve.operators.rules import split_quarantine
+from feedsieve.plans.ingest import apply_rules, clean_feed, judge_facts, standardize
 from feedsieve.plans.store import Store
 from feedsieve.policy import Policy
 from feedsieve.session import run_together
-from feedsieve.sources.day_table import BATCH, DayTable
-from feedsieve.streaming.batches import batch_log, start
+from feedsieve.sources.day_table import BATCH, DayBatch, DayTable
+from feedsieve.sources.staging import staging
+from feedsieve.streaming.batches import batch_log, batches_in, sharing_keys, start
+
+_ROW_HASH = "row_hash"
+
+
+class _Contest:
+    """A feed's best rows batch by batch, and which of them have lost to a copy in another batch.
+
+    Both logs only grow, and a batch that is retried writes the same entries again. So the stored
+    rows of any batch can be rebuilt from them, whenever a job dies.
+    """
+
+    def __init__(self, store: Store, job: str, feed: Feed):
+        self._feed, self._keys = feed, [feed.key, DAY]
+        self._rows = batch_log(store, job, feed.name, feed.schema)
+        losses = f"{feed.key} string, from_batch bigint, {DAY} date"
+        self._losses = batch_log(store, job, f"{feed.name}_losses", losses)
+
+    def enter(self, best: DataFrame, days: Sequence[date], batch_id: int) -> set[DayBatch]:
+        """Log a batch's rows on ``days``. Returns it, and the earlier batches that lose a row."""
+        self._rows.add_batch(best, batch_id)
+        entry = F.struct(self._feed.rank().alias("rank"), BATCH).alias("entry")
+        ranks = self._rows.read(days).select(*self._keys, BATCH, entry)
+        arrived = ranks.where(F.col(BATCH) == batch_id)
+        rivals = sharing_keys(ranks.where(F.col(BATCH) < batch_id), arrived, self._keys)
+        is_new = F.col(BATCH) == batch_id
+        losses = (
+            arrived.unionByName(rivals)
+            .groupBy(*self._keys)
+            .agg(
+                F.max(F.when(is_new, F.col("entry"))).alias("new"),
+                F.max(F.when(~is_new, F.col("entry"))).alias("standing"),
+            )
+            .dropna(subset=["new", "standing"])
+            .select(*self._keys, F.least("new", "standing")[BATCH].alias("from_batch"))
+        )
+        self._losses.add_batch(losses, batch_id)
+        beaten = self._losses.read(days).where(is_new).select(DAY, F.col("from_batch").alias(BATCH))
+        return batches_in(beaten) | {(day, batch_id) for day in days}
+
+    def winners(self, batches: Collection[DayBatch]) -> DataFrame:
+        """The rows of some batches that no copy has beaten."""
+
+        def identity(batch: str) -> Column:
+            return F.struct(*self._keys, F.col(batch).alias(BATCH)).alias("_row")
+
+        lost = self._losses.read({day for day, _ in batches}).select(identity("from_batch"))
+        rows = self._rows.read_batches(batches).select("*", identity(BATCH))
+        return lookup_join(rows, lost, ["_row"], how="anti").drop("_row")
+
+    def batches_naming(self, customers: DataFrame, days: Sequence[date]) -> set[DayBatch]:
+        """The batches with a row of any of the customers on that customer's day."""
+        keys = [CUSTOMER, DAY]
+        return batches_in(sharing_keys(self._rows.read(days).select(*keys, BATCH), customers, keys))
 
 
 def ingest_streams(
@@ -24,40 +81,43 @@ def ingest_streams(
 ) -> StreamingQuery:
     """Standardize, dedupe and validate streams of raw rows into the store.
 
-    Facts are judged against the streamed customers if those are among ``raw``, and else against
-    the stored ones. Each batch's best rows are logged. A feed's day is then rewritten from the log
-    if the batch has rows of that feed, or customers, on that day. So a better copy, or a customer
-    who comes late, revises an earlier verdict, but a late order leaves its day's events alone. All
-    feeds run as one query, which gives the tables a single writer.
+    Facts are judged against the store's clean customers, which may be among ``raw`` too. A batch's
+    winners are stored in a folder of their own within each day. An earlier batch's folder is
+    rewritten only if one of its rows loses to a better copy, or if a row of one of its customers
+    has just won. So the work follows the batch, not the day. All feeds run as one query, which
+    gives the tables a single writer.
+
+    A feed's day belongs either to the stream or to the daily job. Rows for a day that the daily job
+    has stored stop the stream, since they could only double or wipe out what is there.
     """
     policy = policy or Policy()
     job = "ingest_" + "_".join(feed.name for feed in raw)
-    logs = {feed: batch_log(store, job, feed.name, feed.schema) for feed in raw}
-
-    def log_best_rows(batch: DataFrame, batch_id: int, feed: Feed) -> None:
-        own = batch.where(F.col(FEED) == feed.name).select(*raw[feed].columns)
-        logs[feed].add_batch(clean_feed(own, feed, policy), batch_id)
-
-    def revise_days(batch: DataFrame, batch_id: int) -> None:
-        logging = (partial(log_best_rows, batch, batch_id, feed) for feed in raw)
-        stale, *_ = run_together(store.spark, partial(_stale_days, batch, raw), *logging)
-        days = sorted({day for own_days in stale.values() for day in own_days})
-        needed = stale | ({CUSTOMERS: days} if CUSTOMERS in raw else {})
-        best = {
-            feed: dedupe(logs[feed].read(own_days).drop(BATCH), feed, policy)
-            for feed, own_days in needed.items()
-        }
-        customers = None if CUSTOMERS in best else store.clean(CUSTOMERS).read(days)
-        with judged_and_staged(best, customers, len(days), policy) as judged:
-            writes = (
-                partial(store.replace_feed, feed, judged[feed].where(on_days(own_days)), own_days)
-                for feed, own_days in stale.items()
-            )
-            run_together(store.spark, *writes)
+    contests = {feed: _Contest(store, job, feed) for feed in raw}
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.select(FEED, DAY).dropna().distinct().collect()
+        days = {feed: [day for name, day in arrived if name == feed.name] for feed in raw}
+
+        def revise(feed: Feed, customers: DataFrame | None = None) -> None:
+            contest, stale = contests[feed], set()
+            if days[feed]:
+                _refuse_whole_days(store.clean(feed), days[feed])
+                own = batch.where(F.col(FEED) == feed.name).select(*raw[feed].columns)
+                stale |= contest.enter(clean_feed(own, feed, policy), days[feed], batch_id)
+            if customers is not None:
+                stale |= contest.batches_naming(customers, days[CUSTOMERS])
+            if stale:
+                _store_batches(store, feed, contest.winners(stale), stale, policy)
+
+        changed = None
+        if days.get(CUSTOMERS):
+            revise(CUSTOMERS)
+            changed = contests[CUSTOMERS].winners([(day, batch_id) for day in days[CUSTOMERS]])
+        run_together(store.spark, *(partial(revise, feed, changed) for feed in raw if feed.is_fact))
 
     labelled = (rows.withColumn(FEED, F.lit(feed.name)) for feed, rows in raw.items())
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
-    return start(together, revise_days, store, job, every)
+    return start(together, take_in, store, job, every)
 
 
 def distinct_table(store: Store, feed: Feed) -> DayTable:
@@ -77,25 +137,41 @@ def pass_distinct_rows(
 ) -> StreamingQuery:
     """Append each distinct standardized row once; what was emitted is never changed.
 
-    The output is its own memory. ``dropDuplicates`` would keep a second copy of every row for ever,
-    and would send all copies of a row to one task, where a batch ``distinct`` combines them first.
+    The output is its own memory, and keeps a hash beside each row. A batch reads just those hashes,
+    and then compares whole rows only with the earlier ones that share a hash. ``dropDuplicates``
+    would keep a second copy of every row for ever, and send all copies of a row to one task.
     """
-    emitted = distinct_table(store, feed)
+    table, columns = distinct_table(store, feed), [*feed.value_types, DAY]
+    emitted = replace(table, schema=f"{table.schema}, {_ROW_HASH} bigint")
 
     def emit_new_rows(batch: DataFrame, batch_id: int) -> None:
-        # As one struct, rows compare with nulls equal.
-        whole_row = F.struct(*feed.value_types, DAY).alias("row")
-        arrived = standardize(batch, feed, policy).select(whole_row).distinct()
-        earlier = emitted.read(days_in(batch)).where(F.col(BATCH) < batch_id).select(whole_row)
-        emitted.add_batch(arrived.join(earlier, "row", "left_anti").select("row.*"), batch_id)
+        with staging(store.spark) as stage:
+            distinct = standardize(batch, feed, policy).select(*columns).distinct()
+            arrived = stage(distinct.withColumn(_ROW_HASH, F.xxhash64(*columns)))
+            earlier = emitted.read(days_in(arrived)).where(F.col(BATCH) < batch_id)
+            suspects = emitted.read_batches(batches_in(sharing_keys(earlier, arrived, [_ROW_HASH])))
+            # As one struct, rows compare with nulls equal.
+            whole_row = F.struct(*columns, _ROW_HASH).alias("row")
+            copies = sharing_keys(suspects, arrived, [_ROW_HASH]).select(whole_row)
+            new_rows = arrived.select(whole_row).join(copies, "row", "left_anti")
+            emitted.add_batch(new_rows.select("row.*"), batch_id)
 
     return start(raw, emit_new_rows, store, f"distinct_{feed.name}", every)
 
 
-def _stale_days(batch: DataFrame, feeds: Iterable[Feed]) -> dict[Feed, list[date]]:
-    """For each feed, the days on which a batch can change its rows or their verdicts."""
-    arrived = batch.select(FEED, DAY).dropna().distinct().collect()
-    return {
-        feed: sorted({day for name, day in arrived if name in (feed.name, CUSTOMERS.name)})
-        for feed in feeds
-    }
+def _refuse_whole_days(table: DayTable, days: Sequence[date]) -> None:
+    taken = table.days_written_whole(days)
+    if taken:
+        raise RuntimeError(f"the daily job has stored {taken[0]} in {table.path}; rerun that day")
+
+
+def _store_batches(
+    store: Store, feed: Feed, rows: DataFrame, batches: Collection[DayBatch], policy: Policy
+) -> None:
+    if feed.is_fact:
+        days = {day for day, _ in batches}
+        judged = judge_facts(rows, feed, store.clean(CUSTOMERS).read(days), len(days), policy)
+    else:
+        judged = apply_rules(rows, feed, policy)
+    parts = zip((store.clean(feed), store.quarantine(feed)), split_quarantine(judged))
+    run_together(store.spark, *(partial(to.replace_batches, part, batches) for to, part in parts))

@@ -2,11 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedsieve.columns import CUSTOMER, DAY, FEED
+from feedsieve.columns import CUSTOMER, DAY, EXTRAS, FEED
 from feedsieve.feeds import FEEDS, Feed, names_of, stack_columns
 from feedsieve.functions.identifiers import canonical_customer_id
 from feedsieve.plans.screening import malformed_lines, malformed_table
@@ -30,9 +30,10 @@ _AREA = "raw"
 
 
 def raw_table(store: Store, feed: Feed) -> DayTable:
-    """A feed's well-formed records as text, with the file and place that each came from."""
+    """A feed's well-formed records as text, extra cells too, with the file and place of each."""
     cells = ", ".join(f"{name} string" for name in expected_cells([feed]))
-    schema = f"{DAY} date, {FILE_NAME} string, record_no bigint, {cells}"
+    extras = f"{EXTRAS} map<string, string>"
+    schema = f"{DAY} date, {FILE_NAME} string, record_no bigint, {cells}, {extras}"
     return DayTable(store.spark, f"{store.root}/{_AREA}/{feed.name}", schema)
 
 
@@ -48,7 +49,8 @@ def watch_landing(
     def store_records(batch: DataFrame, batch_id: int) -> None:
         lines = csv_lines.number_rows(batch)
         index = locate(csv_lines.index_lines(lines, [FILE]))
-        bound = csv_lines.bind_records(lines, index, [FILE], expected_cells(FEEDS), RECORD_COLUMNS)
+        beside = (*RECORD_COLUMNS, EXTRAS)
+        bound = csv_lines.bind_records(lines, index, [FILE], expected_cells(FEEDS), beside)
         text_if_malformed = F.when(F.col("malformed"), F.col("line"))
         with staging(store.spark) as stage:
             _file_records(stage(bound.withColumn("line", text_if_malformed)), store, batch_id)
@@ -79,7 +81,16 @@ def _file_records(records: DataFrame, store: Store, batch_id: int) -> None:
     parts = {malformed_table(store, _AREA): malformed_lines(records)}
     for feed in FEEDS:
         own = records.where(~F.col("malformed") & (F.col(FEED) == feed.name))
-        columns = (DAY, FILE_NAME, "record_no", *expected_cells([feed]))
+        columns = (DAY, FILE_NAME, "record_no", *expected_cells([feed]), _all_extras(feed))
         parts[raw_table(store, feed)] = own.select(*columns)
     writes = (partial(table.add_batch, rows, batch_id) for table, rows in parts.items())
     run_together(store.spark, *writes)
+
+
+def _all_extras(feed: Feed) -> Column:
+    """Records are bound to the columns of all feeds, and another feed's are extra for this one."""
+    foreign = [name for name in expected_cells(FEEDS) if name not in expected_cells([feed])]
+    cells = F.map_from_arrays(F.lit(foreign), F.array(*foreign))
+    filled = F.map_filter(cells, lambda _, cell: cell.isNotNull())
+    only_foreign = F.when(F.size(filled) > 0, filled)
+    return F.coalesce(F.map_concat(EXTRAS, filled), only_foreign).alias(EXTRAS)

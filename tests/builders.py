@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -48,6 +49,29 @@ def raw_rows(spark: SparkSession, feed: Feed, *changes: Mapping[str, object]) ->
     return table(spark, schema, (tuple(row[name] for name in names) for row in rows))
 
 
+def write_feed(folder: Path, feed: Feed, rows: Iterable[Mapping], delivery: str = "raw") -> None:
+    """A feed's table. Each row is valid but for its changes, which may name its ``day``."""
+    texts = [(name, pa.string()) for name in (*feed.columns, "ingest_date")]
+    schema = pa.schema([("arrival_no", pa.int64()), ("partition_date", pa.date32()), *texts])
+    records = [
+        cells(feed, {"arrival_no": number, "partition_date": row.get("day", DAY_1), **row})
+        for number, row in enumerate(rows)
+    ]
+    path = folder / f"{feed.name}_{delivery}.parquet"
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
+
+
+def write_lines(folder: Path, files: Mapping[tuple[date, str, int], list[str]]) -> None:
+    """``feed_lines`` from files by day, feed and id, which take turns and leave gaps in the ids."""
+    names = ("line_id", "partition_date", "feed", "file_id", "line_text")
+    records = [
+        dict(zip(names, (100 * place + number, *key, line)))
+        for number, (key, lines) in enumerate(files.items())
+        for place, line in enumerate(lines)
+    ]
+    pq.write_table(pa.Table.from_pylist(records), folder / "feed_lines.parquet")
+
+
 def land_file(root: Path, day: date, name: str, text: str) -> Path:
     path = root / f"ingest_date={day}" / name
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -7,13 +7,13 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from feedsieve import EVENTS, Store, UnreadableDay, run
+from feedsieve import CUSTOMERS, EVENTS, Policy, Store, UnreadableDay, erase, run
 from feedsieve.__main__ import main
 from feedsieve.plans import daily
 from feedsieve.plans.audit import audit_days, refresh_stale_days
 from feedsieve.plans.replay import release_orphans
 from feedsieve.sources.landing import group_by_size
-from tests.builders import DAY_1, DAY_2, DAY_3, land_day, rows_of
+from tests.builders import DAY_1, DAY_2, DAY_3, land_day, rows_of, table
 
 RANGE = {"start": DAY_1, "end": DAY_3}
 
@@ -46,8 +46,10 @@ def backfill(spark, tmp_path_factory):
     rejects = [{"event_id": f"x{n}", "platform": "tv"} for n in range(2)]
     rejects.append({"event_id": "x9", "event_time": "junk"})
     leaver = {"customer_id": "c00002"}
-    land_day(root / "in", DAY_1, events=events_in_hours(24), customers=[{}, leaver])
-    land_day(root / "in", DAY_2, events=events_in_hours(6) + rejects, orders=[leaver])
+    first = {"events": events_in_hours(24), "customers": [{"App-Version": "one"}, leaver]}
+    second = {"events": events_in_hours(6) + rejects, "customers": [{"app_version": "two\nlines"}]}
+    land_day(root / "in", DAY_1, **first)
+    land_day(root / "in", DAY_2, **second, orders=[leaver])
     land_day(root / "in", DAY_3, events=[])
     assert run(spark, root / "in", root / "out", **RANGE).written == [DAY_1, DAY_2, DAY_3]
     return root
@@ -93,6 +95,46 @@ def test_alert_documents(backfill):
     assert empty["flags"][1]["details"]["trailing_median_events_clean"] == 15
 
 
+def test_extra_cells_keep_their_own_names_when_days_run_together(spark, backfill):
+    stored = Store(spark, backfill / "out").judged(CUSTOMERS)[CUSTOMERS]
+    assert [row.extras for row in stored.orderBy("ingest_date", "customer_id").collect()] == [
+        {"App-Version": "one"}, {}, {"app_version": "two\nlines"}, None,
+    ]
+
+
+def test_duplicates_that_a_policy_keeps_are_measured(spark, tmp_path):
+    land_day(tmp_path / "in", DAY_1, events=[{"event_id": ""}] * 3 + [{}])
+    run(spark, tmp_path / "in", tmp_path / "out", DAY_1, policy=Policy(keep_keyless_rows=True))
+    store = Store(spark, tmp_path / "out")
+    rates = ("duplicate_id_rate_events", "duplicate_fullrow_rate_events")
+    assert rows_of(store.daily_metrics.read(), *rates) == [(0.75, 0.75)]
+    report = store.validation_reports.read().first().events
+    assert (report.total, report.by_reason) == (4, {"missing_event_id": 3})
+    assert report.duplicates.asDict() == {"full_row": 3, "event_id": 0}
+
+
+def test_erasure_touches_only_the_days_of_the_customer_and_only_once(spark, folders):
+    store, ids = Store(spark, folders[1]), [(" C00002",), ("c00002",), ("c000019",), (None,)]
+    untouched = file_names(folders[1], DAY_3) | set(folders[1].glob("reports/alerts/*/part-*"))
+    erased = erase(spark, store.root, table(spark, "customer_id string", ids))
+    assert rows_of(erased) == [(DAY_1, "customers", 1), (DAY_2, "orders", 1)]
+    assert "c00002" not in str(contents(folders[1])) and all(file.exists() for file in untouched)
+    assert store.clean(CUSTOMERS).read([DAY_1]).first().extras == {"App-Version": "one"}
+    assert faults_of(store) == []
+
+    files = file_names(folders[1], "*")
+    assert rows_of(erase(spark, store.root, table(spark, "customer_id string", ids))) == []
+    assert file_names(folders[1], "*") == files
+
+
+def test_erasing_every_event_of_a_day_clears_its_hours(spark, folders):
+    store = Store(spark, folders[1])
+    erase(spark, store.root, table(spark, "customer_id string", [("c00001",)]))
+    assert rows_of(store.hourly_events.read()) == []
+    figures = store.daily_metrics.read([DAY_1])
+    assert rows_of(figures, "customers_total", "events_total", "duration_ms_p50") == [(1, 0, 0)]
+
+
 def test_a_second_run_changes_nothing(spark, backfill, folders):
     run(spark, *folders, **RANGE)
     assert contents(folders[1]) == contents(backfill / "out")
@@ -113,8 +155,9 @@ def test_a_rerun_leaves_nothing_of_the_first_run_and_touches_no_other_day(spark,
     written = contents(output)
     for emptied in ("clean/events", "quarantine/orders", "metrics/hourly_events"):
         assert written[f"{emptied}/ingest_date={DAY_2}"] == []
-    quarantine = Store(spark, output).quarantine(EVENTS).read(all_columns=True)
-    assert rows_of(quarantine, "campaign", "reject_reason") == [("spring", "orphan_customer_id")]
+    quarantine = Store(spark, output).quarantine(EVENTS).read()
+    found = rows_of(quarantine, "extras.campaign", "reject_reason")
+    assert found == [("spring", "orphan_customer_id")]
     assert file_names(output, DAY_1) | file_names(output, DAY_3) == others
 
 

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,6 +11,8 @@ from pyspark.errors import PySparkException
 from feedsieve import ORDERS, Landing, UnreadableDay
 from feedsieve.operators.lookup import BROADCAST_BYTES_SETTING
 from feedsieve.plans.screening import count_landed_rows, malformed_table, scan_landed_records
+from feedsieve.sources import csv_records
+from feedsieve.sources.csv_lines import text_lines
 from tests.builders import DAY_1, DAY_2, DAY_3, DAY_4, column_of, land_day, land_file, rows_of
 
 HEADER = "order_id,customer_id,order_time,amount,currency,status"
@@ -56,7 +59,7 @@ def test_lines_are_never_lost_silently_if_the_passes_cut_a_file_differently(
         raw.collect()
 
 
-def test_quoted_line_breaks_are_read_on_request_also_across_splits(spark, tmp_path, configure):
+def test_quoted_line_breaks_are_read_unasked_also_across_splits(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 200)
     statuses = ["paid", 'a\n\n"b"\r\nc', "x\n" * 150] * 5
     text = io.StringIO()
@@ -65,18 +68,52 @@ def test_quoted_line_breaks_are_read_on_request_also_across_splits(spark, tmp_pa
     land_file(tmp_path, DAY_1, "orders_raw.csv", text.getvalue())
     land_file(tmp_path, DAY_2, "orders_raw.csv", f'{HEADER}\no1,"torn\no2,c\n')
 
-    assert list(orders(spark, tmp_path).faults) == [DAY_1]
-    landing = orders(spark, tmp_path, [DAY_1, DAY_2], multiline=True)
+    assert list(orders(spark, tmp_path, one_line_records=True).faults) == [DAY_1]
+    landing = orders(spark, tmp_path, [DAY_1, DAY_2])
+    assert rows_of(landing.malformed_records(), "line") == [('o1,"torn',)]
     assert list(landing.faults) == [DAY_2]
     assert column_of(landing.raw(ORDERS, [DAY_1]), "status") == statuses
 
 
-def test_extra_columns_pass_through_under_safe_names(spark, tmp_path):
-    text = f"Ad Campaign,{HEADER},Status,reject_reason,\nspring,o1,,,,,paid,other,own,last\n"
-    land_file(tmp_path, DAY_1, "orders_raw.csv", text)
-    names = ("ad_campaign", "status", "extra_status", "extra_reject_reason", "unnamed")
-    found = rows_of(orders(spark, tmp_path).raw(ORDERS), *names)
-    assert found == [("spring", "paid", "other", "own", "last")]
+def test_inch_marks_and_line_breaks_in_one_file_are_read_as_a_csv_reader_reads_them(
+    spark, tmp_path, configure
+):
+    configure("spark.sql.files.maxPartitionBytes", 400)
+    dice = random.Random(0)
+    fields = ["x", '5" disk', '"a,b"', '"\n"', '"a""\n""b"', '"\r\n,""\n\nc\\"', '"""\n"""', '"q"']
+    records = [f"o{n}," + ",".join(dice.choices(fields, k=5)) for n in range(150)]
+    land_file(tmp_path, DAY_1, "orders_raw_1.csv", f'{HEADER}\nfirst,,,5",7"\n')
+    land_file(tmp_path, DAY_1, "orders_raw_2 %.csv", "\r\n".join([HEADER, *records]))
+    land_file(tmp_path, DAY_1, "orders_raw_3.csv", f"{HEADER}\nlast\n")
+    found = rows_of(orders(spark, tmp_path).raw(ORDERS), "arrival_no", *ORDERS.columns)
+    assert [list(row[1:]) for row in found[1:-1]] == list(csv.reader(records))
+    assert (found[0][1], found[-1][1]) == ("first", "last")
+
+
+def test_ordinary_lines_of_a_file_with_line_breaks_are_not_shuffled(spark, tmp_path, capsys):
+    land_file(tmp_path, DAY_1, "orders_raw.csv", f'{HEADER}\no1,"a\nb"\no2\n')
+    text = spark.read.text(str(tmp_path), recursiveFileLookup=True)
+    csv_records.join_continued_lines(text_lines(text)).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_a_field_that_stays_open_for_too_long_is_torn_not_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MOST_LINES_PER_RECORD", 3)
+    land_file(tmp_path, DAY_1, "orders_raw.csv", f'{HEADER}\no1,"a\nb\nc"\n')
+    land_file(tmp_path, DAY_2, "orders_raw.csv", f'{HEADER}\no1,"torn\no2\no3\no4,5"\n')
+    assert list(orders(spark, tmp_path, [DAY_1, DAY_2]).faults) == [DAY_2]
+
+
+def test_extra_cells_pass_through_under_the_names_of_their_own_header(spark, tmp_path):
+    header = f'"Ad\nCampaign",{HEADER},Status,reject_reason,,status,n,n,n.1,void'
+    record = "spring,o1,,,,,paid,other,own,last,again,1,2,3,N/A"
+    land_file(tmp_path, DAY_1, "orders_raw.csv", f"{header}\n{record}\n")
+    (row,) = orders(spark, tmp_path).raw(ORDERS).collect()
+    assert row.status == "paid"
+    assert row.extras == {
+        **{"Ad\nCampaign": "spring", "Status": "other", "reject_reason": "own", "": "last"},
+        **{"status.1": "again", "n": "1", "n.2": "2", "n.1": "3"},
+    }
 
 
 def test_faults_name_the_file_and_what_is_wrong(spark, tmp_path):

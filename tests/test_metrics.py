@@ -48,10 +48,12 @@ def test_daily_metrics_of_a_day_with_rows_and_of_an_empty_one(judged):
     assert empty[1:] == (0,) * 30 + ({},) * 3
 
 
-def test_the_shortcut_for_ingested_rows_changes_no_figure(judged):
-    for build in (daily_table, validation_stats):
-        measured = sorted(build(judged, [DAY_1]).collect())
-        assert sorted(build(judged, [DAY_1], just_ingested=True).collect()) == measured
+def test_duplicates_among_judged_rows_are_measured(judged):
+    copy = judged[EVENTS].where("event_id = 'e1'")
+    namesake = judged[EVENTS].where("event_id = 'e2'").withColumn("session_id", F.lit("other"))
+    events = judged[EVENTS].union(copy).union(namesake)
+    row = daily_table({**judged, EVENTS: events}, [DAY_1]).first()
+    assert (row.duplicate_id_rate_events, row.duplicate_fullrow_rate_events) == (4 / 6, 2 / 6)
 
 
 def test_duplicates_can_be_measured_before_dedupe(deliveries, judged):

@@ -7,7 +7,7 @@ import pytest
 from feedsieve import CUSTOMERS, EVENTS, FEEDS, Deliveries, Landing
 from feedsieve.operators.lookup import BROADCAST_BYTES_SETTING
 from feedsieve.queries.entities import resent_delivery_diff
-from feedsieve.queries.metrics import hourly_events
+from feedsieve.queries.metrics import hourly_events, reject_reason_counts
 from tests.builders import DAY_1, land_day
 
 # HotSpot leaves a method with more bytecode than this to its interpreter.
@@ -45,6 +45,10 @@ def test_statuses_cross_into_python_once_and_in_batches(spark, small_dir, explai
     assert re.findall(r"\w+EvalPython", plan) == ["ArrowEvalPython"]
 
 
+def test_the_customers_are_not_standardized_again_for_each_feed(spark, small_dir, explain):
+    assert "customers_raw" not in explain(reject_reason_counts(spark, small_dir), "formatted")
+
+
 def test_unused_columns_and_days_are_not_read(spark, small_dir, explain):
     assert "ingest_date:string" not in explain(hourly_events(spark, small_dir), "formatted")
     diff = explain(resent_delivery_diff(spark, small_dir), "formatted")

@@ -31,6 +31,12 @@ def test_replacing_clears_days_without_rows_and_keeps_other_days(spark, numbers)
     assert rows_of(numbers.read([DAY_1, DAY_4])) == [(DAY_1, 1)]
 
 
+def test_new_empty_days_share_one_written_file(spark, numbers):
+    numbers.replace(table(spark, SCHEMA, [(DAY_1, 1)]), [DAY_1, DAY_2, DAY_3, DAY_4])
+    assert len({file.name for file in Path(numbers.path).glob("*/*.parquet")}) == 2
+    assert (len(numbers.stored_days()), rows_of(numbers.read())) == (4, [(DAY_1, 1)])
+
+
 def test_a_rebuild_empties_the_days_that_it_no_longer_has(spark, numbers):
     numbers.rebuild(table(spark, SCHEMA, [(DAY_1, 1), (DAY_2, 2)]))
     numbers.rebuild(table(spark, SCHEMA, [(DAY_3, 3)]), [DAY_2, DAY_3, DAY_4])

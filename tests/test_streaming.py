@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from feedsieve import CUSTOMERS, EVENTS, ORDERS, Deliveries
 from feedsieve.streaming.alerts import PartialLoadWatch
-from feedsieve.streaming.batches import stream_feed
+from feedsieve.streaming.batches import sharing_keys, stream_feed
 from feedsieve.streaming.counters import count_hourly_events, count_rule_failures, rule_counters
 from feedsieve.streaming.ingest import distinct_table, ingest_streams, pass_distinct_rows
 from feedsieve.streaming.landing import files_taken_in, raw_table, watch_landing
@@ -36,7 +37,8 @@ class Source:
 
 def forget_last_commit(store):
     """Make it look as if the job died after writing its last batch, so that it is run again."""
-    last = max(Path(store.root).glob("streams/*/progress/commits/[0-9]*"))
+    commits = Path(store.root).glob("streams/*/progress/commits/[0-9]*")
+    last = max(commits, key=lambda commit: int(commit.name))
     last.unlink()
     last.with_name(f".{last.name}.crc").unlink()
 
@@ -87,6 +89,51 @@ def test_a_late_order_is_judged_without_rewriting_the_other_feeds(spark, tmp_pat
     assert rows_of(store.clean(ORDERS).read(), "order_id") == [("o1",)]
 
 
+def test_a_batch_rewrites_only_the_earlier_batch_that_loses_a_row(
+    spark, tmp_path, events, store_with_customers
+):
+    store = store_with_customers
+    stream = stream_feed(spark, str(tmp_path / EVENTS.name), EVENTS, files_per_batch=1)
+
+    def files_after(*batches):
+        for batch in batches:
+            events.deliver(*batch)
+        ingest_streams({EVENTS: stream}, store).awaitTermination()
+        return set(Path(store.root).glob("*/events/*/*/part-*"))
+
+    ten_batches = files_after(*([{"event_id": f"e{n}"}] for n in range(10)))
+    with_new_id = files_after([{"event_id": "new"}, {"event_id": "e2", "session_id": None}])
+    assert ten_batches < with_new_id
+    with_better_copy = files_after([{"event_id": "e4", "duration_ms": "-1"}])
+    assert {file.parent.name for file in with_new_id - with_better_copy} == {"batch_id=4"}
+
+    forget_last_commit(store)
+    files_after()
+    verdicts = dict.fromkeys([*(f"e{n}" for n in range(10)), "new"]) | {"e4": "negative_duration"}
+    stored = store.judged(EVENTS)[EVENTS]
+    assert rows_of(stored, "event_id", "reject_reason") == sorted(verdicts.items())
+
+
+def test_earlier_rows_are_sifted_before_any_shuffle(spark, capsys):
+    earlier = raw_rows(spark, EVENTS, {}, {"event_id": None}, {"event_id": "e2"})
+    rivals = sharing_keys(earlier, raw_rows(spark, EVENTS, {}, {"event_id": None}), ["event_id"])
+    rivals.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert rows_of(rivals, "event_id") == [(None,), ("e1",)]
+
+
+def test_a_stream_does_not_touch_a_day_that_the_daily_job_stored(
+    spark, tmp_path, store_with_customers
+):
+    store, customers = store_with_customers, Source(spark, tmp_path, CUSTOMERS)
+    customers.deliver({"ingest_date": DAY_4})
+    ingest_streams({CUSTOMERS: customers.stream}, store).awaitTermination()
+    customers.deliver({"customer_id": "c00002"})
+    with pytest.raises(StreamingQueryException, match="the daily job has stored"):
+        ingest_streams({CUSTOMERS: customers.stream}, store).awaitTermination()
+    assert rows_of(store.clean(CUSTOMERS).read(), "customer_id") == [("c00001",)] * 4
+
+
 def test_each_distinct_row_is_emitted_once_even_if_a_batch_is_retried(events, store):
     blank, other_day = {"event_id": None, "event_time": None}, {"ingest_date": DAY_2}
     for batch in ([{}, {"platform": "Browser"}, blank], [blank, {}, other_day]):
@@ -184,3 +231,10 @@ def test_files_are_taken_in_once_whatever_their_day_header_or_damage(tmp_path, s
         (DAY_1, "orders", "orders_raw_late.csv", 1, 1, 1),
         (DAY_2, "orders", "orders_raw.csv", 2, 0, 1),
     ]
+
+
+def test_a_streamed_file_keeps_its_unexpected_cells(tmp_path, store):
+    land_file(tmp_path, DAY_1, "orders_raw.csv", "order_id,Amount,campaign,email\no1,5,spring,x\n")
+    watch_landing(str(tmp_path), store).awaitTermination()
+    extras = raw_table(store, ORDERS).read().first().extras
+    assert extras == {"Amount": "5", "campaign": "spring", "email": "x"}
