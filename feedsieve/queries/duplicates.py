@@ -1,17 +1,21 @@
 """Repeated rows: which are kept, which are dropped and why, and how many there are."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedsieve.analytics import losses
 from feedsieve.columns import ARRIVAL, CLAIMED_DATE, DAY, FEED, REASON
 from feedsieve.feeds import CUSTOMERS, EVENTS, FACTS, FEEDS, ORDERS, Feed, names_of, stack
+from feedsieve.functions.text import is_missing
 from feedsieve.metrics.quality import duplicate_shares, repeated_share
 from feedsieve.operators.days import fill_days
 from feedsieve.plans.ingest import Deliveries
 from feedsieve.plans.store import Store
 from feedsieve.session import run_together
+from feedsieve.sources.staging import staging
 
 
 def dedupe_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,21 +66,18 @@ def duplicate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validation report's two duplicate counts, taken before dedupe instead of after."""
-    shares = duplicate_shares(Deliveries.from_tables(spark, data_dir).standardized)
-    return shares.select(DAY, FEED, "row_duplicates", "keyed_duplicates")
+    """The validation report's two duplicate counts for every day, taken before dedupe."""
+    return duplicate_rates(spark, data_dir).select(DAY, FEED, "row_duplicates", "keyed_duplicates")
 
 
 def duplicate_id_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day with facts, the share whose id occurs more than once."""
-    facts = Deliveries.from_tables(spark, data_dir, *FACTS).standardized
-    return stack(facts, lambda feed, rows: repeated_share(rows, [feed.key]))
+    """For every day, the share of facts whose id occurs more than once; 0 without facts."""
+    return _fact_shares(spark, data_dir, lambda feed, rows: repeated_share(rows, [feed.key]))
 
 
 def duplicate_row_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day with facts, the share that equal another in every value."""
-    facts = Deliveries.from_tables(spark, data_dir, *FACTS).standardized
-    return stack(facts, lambda _, rows: repeated_share(rows))
+    """For every day, the share of facts that equal another in every value; 0 without facts."""
+    return _fact_shares(spark, data_dir, lambda _, rows: repeated_share(rows))
 
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,15 +90,17 @@ def quarantine_keyless_rows(
 ) -> DataFrame:
     """Quarantine every row without a record id, and say which of them dedupe would have lost.
 
-    The output folder's quarantine then holds these rows alone. To keep them beside the other
-    rejects of a daily run, set ``Policy.keep_keyless_rows``.
+    They replace the keyless rows that the days' quarantine held. Its other rows stay.
     """
     deliveries, store = Deliveries.from_tables(spark, data_dir), Store.at(spark, output_dir)
     days, keyless = deliveries.days, losses.keyless_rows(deliveries)
 
     def quarantine(feed: Feed) -> DataFrame:
-        store.quarantine(feed).replace(keyless[feed], days)
-        return store.quarantine(feed).read(days)
+        table, has_no_key = store.quarantine(feed), is_missing(F.col(feed.key))
+        with staging(spark) as stage:
+            others = stage(table.read(days, all_columns=True).where(~has_no_key))
+            table.replace(others.unionByName(keyless[feed], allowMissingColumns=True), days)
+        return table.read(days).where(has_no_key)
 
     stored = run_together(spark, *(partial(quarantine, feed) for feed in FEEDS))
     return stack(
@@ -108,6 +111,14 @@ def quarantine_keyless_rows(
     )
 
 
+def _fact_shares(
+    spark: SparkSession, data_dir: str, shares: Callable[[Feed, DataFrame], DataFrame]
+) -> DataFrame:
+    deliveries = Deliveries.from_tables(spark, data_dir, *FACTS)
+    found = stack(deliveries.standardized, shares)
+    return fill_days(found, deliveries.days, feed=names_of(FACTS)).select(*found.columns)
+
+
 def _deduped(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return Deliveries.from_tables(spark, data_dir, feed).deduped[feed]
 

@@ -1 +1 @@
-SELECT ingest_date, feed, row_duplicates, keyed_duplicates FROM duplicate_rates WHERE raw_rows > 0
+SELECT ingest_date, feed, row_duplicates, keyed_duplicates FROM duplicate_rates

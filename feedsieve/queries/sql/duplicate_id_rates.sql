@@ -1,3 +1,3 @@
 SELECT feed, ingest_date, raw_rows AS total, id_duplicates AS duplicates,
        id_duplicate_rate AS duplicate_rate
-FROM duplicate_rates WHERE raw_rows > 0 AND feed <> 'customers'
+FROM duplicate_rates WHERE feed <> 'customers'
