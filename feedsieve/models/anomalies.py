@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from feedsieve.analytics.coverage import HOUR
 from feedsieve.columns import DAY, FEED, REASON
 from feedsieve.feeds import EVENTS, ORPHAN_RULE, ByFeed, Feed, stack
-from feedsieve.functions.numbers import sum_if
+from feedsieve.functions.categories import ORDER_STATUSES
+from feedsieve.functions.numbers import is_finite, sum_if
 from feedsieve.functions.timestamps import HOURS_PER_DAY, utc_date, utc_hour_of_day
+from feedsieve.metrics.daily import daily_table
+from feedsieve.metrics.volumes import MEASURES
 from feedsieve.operators.days import fill_days, spine
 from feedsieve.operators.rules import is_clean
 from feedsieve.session import materialize
@@ -21,9 +24,10 @@ _MEAN_DEVIATION_SCALE = 1.2533
 
 
 def day_features(judged: ByFeed, days: Sequence[date], platforms: Sequence[str]) -> DataFrame:
-    """One row per day and ``feature``: volumes, fault rates, the mix of events, and hourly shape.
+    """One row per day and ``feature``: volumes, faults, audience, money, mixes and hourly shape.
 
-    A share of nothing is null. All features come from one small tally of the rows.
+    A share or a percentile of nothing is null. The rows are read several times, and should be
+    staged; the result no longer depends on them.
     """
     tally = materialize(stack(judged, _tally))
     count, clean_event = F.col("count"), (F.col(FEED) == EVENTS.name) & F.col("clean")
@@ -48,7 +52,8 @@ def day_features(judged: ByFeed, days: Sequence[date], platforms: Sequence[str])
     by_day = tally.groupBy(DAY).agg(*(figure.alias(name) for name, figure in figures.items()))
     every_day = spine(tally.sparkSession, days).join(by_day, DAY, "left").fillna(0, list(volumes))
     scalars = every_day.unpivot(DAY, list(figures), "feature", "value")
-    return scalars.unionByName(_shape_distance(tally.where(clean_event), days))
+    shapes = _shape_distance(tally.where(clean_event), days)
+    return scalars.unionByName(shapes).unionByName(_metric_features(judged, days))
 
 
 def score_days(features: DataFrame, limit: float = 3.0) -> DataFrame:
@@ -81,6 +86,24 @@ def score_days(features: DataFrame, limit: float = 3.0) -> DataFrame:
     )
 
 
+def _metric_features(judged: ByFeed, days: Sequence[date]) -> DataFrame:
+    """What the daily metrics say about the audience, durations, amounts and order statuses.
+
+    A tail is taken on a logarithmic scale, where a few large values do not make a day unusual.
+    """
+    figures = {}
+    for feed, measure in MEASURES.items():
+        has_rows, audience = F.col(f"{feed.name}_clean") > 0, f"active_customers_{feed.name}"
+        figures[audience] = F.log1p(audience)
+        figures[f"{measure}_p50"] = F.when(has_rows, F.col(f"{measure}_p50"))
+        figures[f"{measure}_p95"] = F.when(has_rows, F.log1p(f"{measure}_p95"))
+    for status in ORDER_STATUSES.values:
+        orders = F.coalesce(F.try_element_at("orders_by_status", F.lit(status)), F.lit(0))
+        figures[f"{status}_share"] = F.try_divide(orders, "orders_clean")
+    metrics = materialize(daily_table(judged, days)).withColumns(figures)
+    return metrics.unpivot(DAY, list(figures), "feature", "value").where(is_finite(F.col("value")))
+
+
 def _tally(feed: Feed, judged: DataFrame) -> DataFrame:
     time, is_events = F.col(feed.time_utc), feed is EVENTS
     return judged.groupBy(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedsieve.columns import ARRIVAL, DAY
 from feedsieve.operators.lookup import lookup_join
 from feedsieve.session import materialize
+from feedsieve.sources.staging import scratch_table
 
 # Every effect is pulled towards 0 as if by this many ordinary events, which tames rare types.
 _SHRINKAGE = 1.0
@@ -23,7 +24,7 @@ def expected_durations(clean_events: DataFrame, held_out: Column) -> DataFrame:
     """
     timed = clean_events.where(F.isnotnull("duration_ms"))
     actual = F.log(F.col("duration_ms") + 1).alias("actual_log")
-    rows = materialize(timed.select(ARRIVAL, DAY, "event_type", "platform", actual))
+    rows = scratch_table(timed.select(ARRIVAL, DAY, "event_type", "platform", actual))
     cells = materialize(
         rows.where(~held_out)
         .groupBy("event_type", "platform")

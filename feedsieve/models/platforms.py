@@ -10,6 +10,7 @@ from feedsieve.functions.identifiers import CUSTOMER_ID_COUNT
 from feedsieve.functions.text import is_missing
 from feedsieve.operators.lookup import lookup_join, measure_bytes
 from feedsieve.session import materialize
+from feedsieve.sources.staging import scratch_table
 
 # The candidates for how many events of a session the customer's habit is worth.
 _HABIT_WEIGHTS = (0.01, 0.1, 1.0, 10.0, 100.0, 10_000.0)
@@ -23,7 +24,7 @@ def suggest_platforms(events: DataFrame, platforms: Sequence[str], held_out: Col
     """
     session = F.when(~is_missing(F.col("session_id")), F.col("session_id")).alias("session")
     known = F.when(~held_out, F.col("platform")).alias("known")
-    rows = materialize(events.select(ARRIVAL, CUSTOMER, session, "platform", known))
+    rows = scratch_table(events.select(ARRIVAL, CUSTOMER, session, "platform", known))
     training = rows.where(F.isnotnull("known"))
     counts = F.array(*(F.count_if(F.col("known") == platform) for platform in platforms))
 

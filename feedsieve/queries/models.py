@@ -48,7 +48,8 @@ def learn_expected_duration(spark: SparkSession, data_dir: str, test_days: int =
 
 
 def score_anomalous_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each day is across its volumes, fault rates, event mix and hourly shape."""
+    """How unusual each day is across its volumes, faults, audience, money and hourly shape."""
     deliveries = Deliveries.from_tables(spark, data_dir)
     days, platforms = deliveries.days, deliveries.policy.platforms.values
-    return score_days(day_features(deliveries.judged, days, platforms))
+    with deliveries.staged() as judged:
+        return score_days(day_features(judged, days, platforms))

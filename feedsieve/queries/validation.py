@@ -27,8 +27,8 @@ from feedsieve.plans.ingest import Deliveries, validate
 from feedsieve.plans.store import Store
 from feedsieve.policy import Policy
 from feedsieve.queries.inputs import store_all_rows
-from feedsieve.session import materialize
 from feedsieve.sources.day_table import DayTable
+from feedsieve.sources.staging import scratch_table
 from feedsieve.sources.tables import read_feed
 
 
@@ -87,7 +87,7 @@ def tag_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``destination`` of every deduped row: clean or quarantine."""
     verdicts = stack_columns(Deliveries.from_tables(spark, data_dir).judged, ARRIVAL, DAY, REASON)
-    clean, quarantine = rules.split_quarantine(materialize(verdicts))
+    clean, quarantine = rules.split_quarantine(scratch_table(verdicts))
     return rules.reunite(
         clean.withColumn("destination", F.lit("clean")),
         quarantine.withColumn("destination", F.lit("quarantine")),

@@ -1,13 +1,14 @@
 """The learnt baselines: held-out accuracy against plain predictors, and no leaks."""
 
 import math
+import random
 from datetime import timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedsieve import EVENTS, standardize
+from feedsieve import EVENTS, FEEDS, standardize
 from feedsieve.analytics.coverage import on_time_hours
 from feedsieve.models.anomalies import score_days
 from feedsieve.models.durations import expected_durations
@@ -17,7 +18,7 @@ from feedsieve.models.platforms import suggest_platforms
 from feedsieve.queries import models
 from feedsieve.queries.inputs import clean_events_and_days
 from feedsieve.session import materialize
-from tests.builders import DAY_1, DAY_2, raw_rows, rows_of, table
+from tests.builders import DAY_1, DAY_2, raw_rows, rows_of, table, write_feed
 from tests.comparison import ask
 
 DAYS = [DAY_1 + timedelta(days=n) for n in range(35)]
@@ -170,6 +171,24 @@ def test_a_planted_anomaly_is_the_only_one_and_is_named(spark):
     assert rows_of(scores.where("anomalous"), "ingest_date", "top_feature") == [(DAYS[9], "errors")]
 
 
+def test_a_day_with_hundredfold_amounts_scores_highest(spark, tmp_path):
+    dice, days = random.Random(0), DAYS[:14]
+    events = [
+        {"day": day, "event_id": f"e{n}", "event_time": f"{day} {dice.randrange(24):02}:00"}
+        for day in days
+        for n in range(dice.randrange(40, 60))
+    ]
+    orders = [
+        {"day": day, "order_id": f"o{n}", "amount": f"{dice.randint(5, 50)}e{2 * (day == days[9])}"}
+        for day in days
+        for n in range(dice.randrange(15, 25))
+    ]
+    for feed, rows in zip(FEEDS, ([{"day": day} for day in days], events, orders)):
+        write_feed(tmp_path, feed, rows)
+    worst = models.score_anomalous_days(spark, str(tmp_path)).orderBy(F.desc("score")).first()
+    assert (worst.ingest_date, worst.top_feature, worst.anomalous) == (days[9], "amount_p50", True)
+
+
 def test_days_with_a_volume_drop_score_above_the_typical_day(spark, medium_dir):
     ((unscored, least_of_drops, typical),) = ask(
         medium_dir,
