@@ -6,15 +6,18 @@ and few values make ties, repeats and collisions common.
 
 import csv
 import io
+import json
 import random
+from collections.abc import Callable
 from datetime import date, datetime, timedelta, timezone
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from feedsieve import CUSTOMERS, EVENTS, FEEDS, ORDERS, Feed
-from feedsieve.metrics.daily import ROW_COUNTS
+from feedsieve.metrics.daily import ROW_COUNTS, figures_of
 
 FIRST_DAY = date(2024, 12, 26)
 
@@ -46,6 +49,7 @@ def write(folder: Path) -> str:
     _write_feed(folder / "events_resent.parquet", EVENTS, (3, 4), chance)
     _write_lines(folder / "feed_lines.parquet", chance)
     _write_history(folder, chance)
+    _write_store(folder, chance)
     return str(folder)
 
 
@@ -151,3 +155,44 @@ def _write_history(folder: Path, chance: random.Random) -> None:
         for hour in chance.sample(range(-2, 24), chance.randrange(18, 26))
     ]
     pq.write_table(pa.Table.from_pylist(hourly), folder / "hourly_history.parquet")
+
+
+def _write_store(folder: Path, chance: random.Random) -> None:
+    """Stored rows and figures that are drawn apart, from so few values that they often agree."""
+    pick, noon = chance.choice, datetime(2024, 12, 26, 12, tzinfo=timezone.utc)
+    choices = {
+        "string": ("a", "a", "NULL", None),
+        "double": (0.0, 1.0, 1.0000001, None),
+        "boolean": (True,),
+        "timestamp": (noon, noon + timedelta(minutes=90), None),
+    }
+
+    def write(name: str, count: int, draw: Callable[[], dict]) -> None:
+        days = (FIRST_DAY + timedelta(days=chance.randrange(40)) for _ in range(count))
+        rows = [{"row_no": n, "ingest_date": day, **draw()} for n, day in enumerate(days)]
+        pq.write_table(pa.Table.from_pylist(rows), folder / f"{name}_stored.parquet")
+
+    def row(feed: Feed) -> dict:
+        values = {name: pick(choices[kind]) for name, kind in feed.standard_types.items()}
+        return {**values, "reject_reason": pick((None, None, "x"))}
+
+    def figure(name: str) -> object:
+        if "_by_" in name:
+            entry = {"category": pick(("a", "NULL")), "row_count": 1}
+            return pick((None, [], [entry], [entry], [entry, entry]))
+        is_count = name in ROW_COUNTS or name.startswith("active")
+        return pick((0, 1, None) if is_count else choices["double"])
+
+    def report() -> dict:
+        clean, by_reason = pick((0, 1)), pick(({}, {}, {"x": 1}, None, []))
+        rejected = len(by_reason or ())
+        counts = {"total": clean + rejected, "clean": clean, "quarantine": rejected}
+        text = json.dumps({feed.name: {**counts, "by_reason": by_reason} for feed in FEEDS})
+        return {"document": pick((text, text, text, text, text[:40], f"[{text}]", "", None))}
+
+    names = [name for feed in FEEDS for name in figures_of(feed)]
+    for feed in FEEDS:
+        write(feed.name, 40, partial(row, feed))
+    write("daily", 40, lambda: {name: figure(name) for name in names})
+    write("hourly", 30, lambda: {"hour_utc": noon, "event_count": pick((0, 1, None))})
+    write("reports", 40, report)
