@@ -46,7 +46,11 @@ class LanguageModel:
     log_likelihoods: np.ndarray
 
     def predict(self, texts: pa.Array) -> Columns:
-        """The likeliest language of each text, and its posterior probability."""
+        """The likeliest language of each text, and its posterior probability.
+
+        The languages also compete with a background in which all features are equally likely. A
+        text in a script or language that was never learnt fits that better, and scores near 0.
+        """
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         letters, bounds = _letters(texts)
@@ -56,7 +60,8 @@ class LanguageModel:
                 total += np.add.reduceat(weights[features], bounds[:-1], dtype=np.float64)
         # Every letter is seen once per n-gram length, which would overstate the evidence.
         joint = evidence / ngrams.LONGEST_NGRAM + self.log_priors[:, None]
-        posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+        background = -np.diff(bounds) * np.log(_FEATURES) + self.log_priors.min()
+        posterior = np.exp(joint.max(axis=0) - np.logaddexp.reduce([*joint, background], axis=0))
         has_letter = np.logical_or.reduceat(letters != _SPACE, bounds[:-1])
         choice = np.where(has_letter, joint.argmax(axis=0), len(self.languages))
         return pa.array([*self.languages, UNDETERMINED]).take(choice), posterior * has_letter

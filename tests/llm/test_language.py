@@ -37,10 +37,15 @@ def test_texts_without_letters_are_undetermined_and_dropped(spark, model):
     assert rows_of(keep_identified(docs, model, languages=["bb"])) == []
 
 
+def test_a_script_that_was_never_learnt_scores_nothing(spark, model):
+    (row,) = records(identify_language(documents(spark, [prose(0, 30, "αβγδεζηθ")]), model))
+    assert row["lang_pred"] in LETTERS and row["score"] < 0.01
+
+
 def test_a_tie_goes_to_the_first_label(spark):
     docs = table(spark, DOCUMENTS, [(0, "same", "zz", None), (1, "same", "yy", None)])
     found = identify_language(docs, train_language_model(docs))
-    assert rows_of(found, "lang_pred", "score") == [("yy", 0.5)] * 2
+    assert rows_of(found, "lang_pred", "score") == [("yy", pytest.approx(0.5))] * 2
 
 
 def test_empty_tables(spark, model):
