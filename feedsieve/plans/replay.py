@@ -57,6 +57,7 @@ def _move(store: Store, feed: Feed, released: DataFrame) -> None:
     if not days:
         return
     clean, quarantine = store.clean(feed), store.quarantine(feed)
+    clean.compact(days)
     moving = moving.withColumnRenamed("released", "_moving")
     with staging(store.spark) as stage:
         held = stage(quarantine.read(days, all_columns=True).join(moving, [DAY, ARRIVAL], "left"))

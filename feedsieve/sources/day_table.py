@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from feedsieve.columns import DAY
 from feedsieve.session import no_rows, run_together
 from feedsieve.sources.files import any_of, copy_into, escape_glob, matching_paths
+from feedsieve.sources.staging import staging
 
 BATCH = "batch_id"
 
@@ -79,9 +80,16 @@ class DayTable:
         self._overwrite(self.clustered(rows), set(map(self._day_folder, replaced)))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to their days, keeping what is stored."""
+        """Add rows to their days, keeping what is stored. ``compact`` streamed days first."""
         self._writer(self.clustered(rows)).mode("append").save(self.path)
 
+    def compact(self, days: Iterable[date]) -> None:
+        """Merge the batch folders of those of the days that have any, so that they are whole."""
+        streamed = self._days_holding(f"{BATCH}=*", days)
+        if streamed:
+            with staging(self.spark) as stage:
+                self.replace(stage(self.read(streamed, all_columns=True)), streamed)
+
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch in a ``batch_id`` folder within each day. A retry replaces it."""
         self.replace_batches(rows.withColumn(BATCH, F.lit(batch_id)), [])

@@ -1,5 +1,6 @@
 """Keeping the clean and quarantine tables current while rows stream in."""
 
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import replace
 from datetime import date
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedsieve.columns import CUSTOMER, DAY, FEED
 from feedsieve.feeds import CUSTOMERS, ByFeed, Feed
-from feedsieve.operators.days import days_in
+from feedsieve.operators.days import days_in, on_days
 from feedsieve.operators.lookup import lookup_join
 from feedsieve.operators.rules import split_quarantine
 from feedsieve.plans.ingest import apply_rules, clean_feed, judge_facts, standardize
@@ -24,6 +25,8 @@ from feedsieve.streaming.batches import batch_log, batches_in, sharing_keys, sta
 
 _ROW_HASH = "row_hash"
 
+_log = logging.getLogger(__name__)
+
 
 class _Contest:
     """A feed's best rows batch by batch, and which of them have lost to a copy in another batch.
@@ -87,8 +90,9 @@ def ingest_streams(
     has just won. So the work follows the batch, not the day. All feeds run as one query, which
     gives the tables a single writer.
 
-    A feed's day belongs either to the stream or to the daily job. Rows for a day that the daily job
-    has stored stop the stream, since they could only double or wipe out what is there.
+    A feed's day is the stream's until a batch job writes it whole, as the daily job, a replay or an
+    erasure does. Later rows for that day could only double or undo what the job wrote, so they go
+    to the ``held_back_table``, with a warning.
     """
     policy = policy or Policy()
     job = "ingest_" + "_".join(feed.name for feed in raw)
@@ -98,21 +102,25 @@ def ingest_streams(
         arrived = batch.select(FEED, DAY).dropna().distinct().collect()
         days = {feed: [day for name, day in arrived if name == feed.name] for feed in raw}
 
-        def revise(feed: Feed, customers: DataFrame | None = None) -> None:
-            contest, stale = contests[feed], set()
-            if days[feed]:
-                _refuse_whole_days(store.clean(feed), days[feed])
-                own = batch.where(F.col(FEED) == feed.name).select(*raw[feed].columns)
-                stale |= contest.enter(clean_feed(own, feed, policy), days[feed], batch_id)
+        def revise(feed: Feed, customers: DataFrame | None = None) -> set[DayBatch]:
+            own = batch.where(F.col(FEED) == feed.name).select(*raw[feed].columns)
+            contest, best, stale = contests[feed], clean_feed(own, feed, policy), set()
+            whole = _days_written_whole(store, feed, [day for _, day in arrived])
+            if late := whole.intersection(days[feed]):
+                _log.warning("held back %s for %s", feed.name, ", ".join(map(str, sorted(late))))
+                held_back_table(store, feed).add_batch(best.where(on_days(late)), batch_id)
+            if streamed := sorted(set(days[feed]) - whole):
+                stale |= contest.enter(best.where(on_days(streamed)), streamed, batch_id)
             if customers is not None:
-                stale |= contest.batches_naming(customers, days[CUSTOMERS])
+                stale |= contest.batches_naming(customers, sorted(set(days[CUSTOMERS]) - whole))
             if stale:
                 _store_batches(store, feed, contest.winners(stale), stale, policy)
+            return stale
 
         changed = None
         if days.get(CUSTOMERS):
-            revise(CUSTOMERS)
-            changed = contests[CUSTOMERS].winners([(day, batch_id) for day in days[CUSTOMERS]])
+            fresh = [(day, number) for day, number in revise(CUSTOMERS) if number == batch_id]
+            changed = contests[CUSTOMERS].winners(fresh)
         run_together(store.spark, *(partial(revise, feed, changed) for feed in raw if feed.is_fact))
 
     labelled = (rows.withColumn(FEED, F.lit(feed.name)) for feed, rows in raw.items())
@@ -120,6 +128,11 @@ def ingest_streams(
     return start(together, take_in, store, job, every)
 
 
+def held_back_table(store: Store, feed: Feed) -> DayTable:
+    """The best standardized rows that ``ingest_streams`` got for days that are not its own."""
+    return DayTable(store.spark, f"{store.root}/held_back/{feed.name}", feed.schema)
+
+
 def distinct_table(store: Store, feed: Feed) -> DayTable:
     """What ``pass_distinct_rows`` has emitted, with the ``batch_id`` that emitted each row."""
     values = ", ".join(f"{name} {kind}" for name, kind in feed.value_types.items())
@@ -159,19 +172,18 @@ def pass_distinct_rows(
     return start(raw, emit_new_rows, store, f"distinct_{feed.name}", every)
 
 
-def _refuse_whole_days(table: DayTable, days: Sequence[date]) -> None:
-    taken = table.days_written_whole(days)
-    if taken:
-        raise RuntimeError(f"the daily job has stored {taken[0]} in {table.path}; rerun that day")
+def _days_written_whole(store: Store, feed: Feed, days: Sequence[date]) -> set[date]:
+    tables = (store.clean(feed), store.quarantine(feed))
+    return {day for table in tables for day in table.days_written_whole(set(days))}
 
 
 def _store_batches(
     store: Store, feed: Feed, rows: DataFrame, batches: Collection[DayBatch], policy: Policy
 ) -> None:
+    tables, days = (store.clean(feed), store.quarantine(feed)), {day for day, _ in batches}
     if feed.is_fact:
-        days = {day for day, _ in batches}
         judged = judge_facts(rows, feed, store.clean(CUSTOMERS).read(days), len(days), policy)
     else:
         judged = apply_rules(rows, feed, policy)
-    parts = zip((store.clean(feed), store.quarantine(feed)), split_quarantine(judged))
+    parts = zip(tables, split_quarantine(judged))
     run_together(store.spark, *(partial(to.replace_batches, part, batches) for to, part in parts))

@@ -5,13 +5,18 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from feedsieve import CUSTOMERS, EVENTS, ORDERS, Deliveries
+from feedsieve.plans.replay import release_orphans
 from feedsieve.streaming.alerts import PartialLoadWatch
 from feedsieve.streaming.batches import sharing_keys, stream_feed
 from feedsieve.streaming.counters import count_hourly_events, count_rule_failures, rule_counters
-from feedsieve.streaming.ingest import distinct_table, ingest_streams, pass_distinct_rows
+from feedsieve.streaming.ingest import (
+    distinct_table,
+    held_back_table,
+    ingest_streams,
+    pass_distinct_rows,
+)
 from feedsieve.streaming.landing import files_taken_in, raw_table, watch_landing
 from tests.builders import DAY_1, DAY_2, DAY_3, DAY_4, land_file, raw_rows, rows_of, table, utc
 
@@ -126,14 +131,22 @@ def test_a_stream_does_not_touch_a_day_that_the_daily_job_stored(
     spark, tmp_path, store_with_customers
 ):
     store, customers = store_with_customers, Source(spark, tmp_path, CUSTOMERS)
-    customers.deliver({"ingest_date": DAY_4})
+    customers.deliver({"ingest_date": DAY_4}, {"customer_id": "c00002"})
     ingest_streams({CUSTOMERS: customers.stream}, store).awaitTermination()
-    customers.deliver({"customer_id": "c00002"})
-    with pytest.raises(StreamingQueryException, match="the daily job has stored"):
-        ingest_streams({CUSTOMERS: customers.stream}, store).awaitTermination()
+    assert rows_of(held_back_table(store, CUSTOMERS).read(), "customer_id") == [("c00002",)]
     assert rows_of(store.clean(CUSTOMERS).read(), "customer_id") == [("c00001",)] * 4
 
 
+def test_orphans_can_be_released_into_a_streamed_day(events, store_with_customers):
+    store = store_with_customers
+    for event_id in ("e1", "e2"):
+        events.deliver({"event_id": event_id, "ingest_date": DAY_4})
+        ingest_streams({EVENTS: events.stream}, store).awaitTermination()
+    release_orphans(store)
+    stored = rows_of(store.judged(EVENTS)[EVENTS], "event_id", "reject_reason")
+    assert stored == [("e1", None), ("e2", None)]
+
+
 def test_each_distinct_row_is_emitted_once_even_if_a_batch_is_retried(events, store):
     blank, other_day = {"event_id": None, "event_time": None}, {"ingest_date": DAY_2}
     for batch in ([{}, {"platform": "Browser"}, blank], [blank, {}, other_day]):
