@@ -113,7 +113,7 @@ def _file_lines(feed: Feed, day: date, damage: str, chance: random.Random) -> li
     return {
         "marked": ["\ufeff" + first + "\r", *(line + "\r" for line in rest), "\r"],
         "late header": ["\ufeff", " ", first, *rest, first, "short,line"],
-        "torn": [first, *rest, rest[0] + ",one too many", 'a,"torn "" here'],
+        "torn": [first, 'a,"torn', 'b,5"', *rest, rest[0] + ",one too many", 'a,"torn "" here'],
         "header only": [first],
         "blank": [""],
     }.get(damage, [first, *rest])
