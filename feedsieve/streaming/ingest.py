@@ -87,8 +87,8 @@ def ingest_streams(
     Facts are judged against the store's clean customers, which may be among ``raw`` too. A batch's
     winners are stored in a folder of their own within each day. An earlier batch's folder is
     rewritten only if one of its rows loses to a better copy, or if a row of one of its customers
-    has just won. So the work follows the batch, not the day. All feeds run as one query, which
-    gives the tables a single writer.
+    has just won. The day's other rows are scanned for rivals, but neither shuffled nor written. All
+    feeds run as one query, which gives the tables a single writer.
 
     A feed's day is the stream's until a batch job writes it whole, as the daily job, a replay or an
     erasure does. Later rows for that day could only double or undo what the job wrote, so they go
