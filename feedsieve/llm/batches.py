@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedsieve.llm.words import bounds_of, changes
-from feedsieve.session import scratch_folder
+from feedsieve.session import scratch_folder, set_if_unset
 from feedsieve.sources.files import resolve
 
 SLICE_BYTES = 2**20
@@ -27,6 +27,7 @@ SLICE_BYTES = 2**20
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 _BYTES_PER_ROW = 256
+_BATCH_BYTES = 6 * 2**20
 _PACKAGE = Path(__file__).resolve().parents[1]
 
 
@@ -49,7 +50,7 @@ def with_text_columns(
 
     Only the text goes to Python; the other columns wait in the JVM.
     """
-    ship_library(rows.sparkSession)
+    prepare_for_python(rows.sparkSession)
     fields, layout = StructType.fromDDL(schema), arrow_schema(schema)
 
     @F.arrow_udf(fields)
@@ -70,7 +71,7 @@ def map_slices(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The rows of ``schema`` that ``work`` makes from slices of rows with a ``text`` column."""
-    ship_library(rows.sparkSession)
+    prepare_for_python(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def from_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,8 +102,17 @@ def lists_by_owner(owners: np.ndarray, n_rows: int, **fields: np.ndarray | pa.Ar
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_rows + 1)), structs)
 
 
+def prepare_for_python(spark: SparkSession) -> None:
+    """Ship this library to the executors, and keep Arrow batches small unless told otherwise.
+
+    A batch is held outside the heap by both the JVM and Python, and is only sliced up anyway.
+    """
+    set_if_unset(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
+    _ship(spark)
+
+
 @cache
-def ship_library(spark: SparkSession) -> None:
+def _ship(spark: SparkSession) -> None:
     """Let executors import this library, installed there or not, through the shared folder."""
     if not _PACKAGE.is_dir():
         return

@@ -35,7 +35,8 @@ class SearchSizes:
     """Bytes of training text in one suffix array, and of benchmark text in one broadcast.
 
     Every shard is searched for the whole block, so large benchmarks go faster with larger shards.
-    A task needs about 25 times the size of its shard in memory.
+    A task needs about 25 times the size of its shard in memory. A shard is at most one Arrow batch,
+    so raise ``spark.sql.execution.arrow.maxBytesPerBatch`` and ``maxRecordsPerBatch`` with it.
     """
 
     shard_bytes: int = 4 * 2**20

@@ -21,7 +21,7 @@ from feedsieve.llm.batches import (
     Columns,
     arrow_schema,
     as_batch,
-    ship_library,
+    prepare_for_python,
     slices,
     with_text_columns,
 )
@@ -117,7 +117,7 @@ def keep_identified(
 
 def _feature_counts(rows: DataFrame) -> DataFrame:
     """Each task sums its own texts first, so it shuffles one row per language and feature."""
-    ship_library(rows.sparkSession)
+    prepare_for_python(rows.sparkSession)
     layout = arrow_schema(_COUNTS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedsieve.llm.batches import ship_library
+from feedsieve.llm.batches import prepare_for_python
 from feedsieve.llm.steps import Stage, attach, packed, unpacked, workspace
 from feedsieve.operators.lookup import lookup_join
 from feedsieve.session import materialize
@@ -154,7 +154,7 @@ def _target(sources: DataFrame, mix: Mix) -> Column:
 
 def _reduce_in_tree(units: DataFrame, most_units: int, mix: Mix, stage: Stage) -> DataFrame:
     """Make every ``fraction`` 0 or 1, but for one residual in each source."""
-    ship_library(units.sparkSession)
+    prepare_for_python(units.sparkSession)
     is_open = (F.col("fraction") > 0) & (F.col("fraction") < 1)
     settled, reach = [], 1
     while reach < most_units:
