@@ -8,7 +8,8 @@ First the recurring passages are found and confirmed:
 2. Those segments are matched whole by fingerprint, and window by window only where one anchor has
    differing segments. Every later occurrence is linked to the first.
 3. Neighbouring links are merged into passages, which are cut from the texts. A passage is
-   confirmed if its very words were cut at two places, so a fingerprint alone removes nothing.
+   confirmed if its very words were cut at two places, so a collision of the 64-bit fingerprints
+   cannot remove anything.
 
 Then the documents are dealt into shards. Each shard compiles Aho-Corasick automata from the
 confirmed passages that were seen in it, and streams all of its documents through them to locate
