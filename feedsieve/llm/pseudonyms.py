@@ -13,6 +13,8 @@ import calendar
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,13 +45,15 @@ _PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-
 class Kind:
     """A kind of personal data.
 
-    ``pattern`` finds candidates. ``replace`` takes one and a key, and gives its pseudonym, or null
-    if the candidate is not valid.
+    ``pattern`` finds candidates within a line. ``replace`` takes one and a key, and gives its
+    pseudonym, or null if the candidate is not valid. ``clue`` is a quick pattern that every valid
+    value has; a line without any kind's clue is not searched.
     """
 
     name: str
     pattern: str
     replace: Callable[[Column, Column], Column]
+    clue: str = r"\d"
 
 
 def _digits(value: Column) -> Column:
@@ -158,8 +162,9 @@ def date_kind(pattern: str, layout: str) -> Kind:
 
 
 KINDS = (
-    Kind("email", _EMAIL, _email),
-    Kind("secret", rf"{_LABEL}[\w/+-]{{8,}}+|{_KEY_PREFIX}[\w-]{{16,}}+", _secret),
+    Kind("email", _EMAIL, _email, clue="@"),
+    Kind("secret", rf"{_LABEL}[\w/+-]{{8,}}+", _secret),
+    Kind("secret", rf"{_KEY_PREFIX}[\w-]{{16,}}+", _secret, clue=_KEY_PREFIX),
     Kind("iban", _IBAN, _iban),
     Kind("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     Kind("ip_address", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address),
@@ -202,11 +207,23 @@ def pseudonymized(text: Column, key: str, kinds: Sequence[Kind] = KINDS) -> Colu
 
         return F.struct(value.alias("value"), F.coalesce(*map(as_kind, kinds)).alias("found"))
 
-    def rewritten(values: Column) -> Column:
+    def rewritten(line: Column, values: Column) -> Column:
         fillings = F.transform(values, lambda each: F.coalesce(each.found.pseudonym, each.value))
         replaced = F.filter(values.found, lambda found: found.pseudonym.isNotNull())
-        new_text = F.when(F.size(values) > 0, interleave(F.split(text, candidate), fillings))
-        return F.struct(new_text.otherwise(text).alias("text"), replaced.kind.alias("kinds"))
+        return _result(interleave(F.split(line, candidate), fillings), replaced.kind)
 
-    candidates = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(candidate), 0)
-    return let(F.transform(candidates, judged), rewritten)
+    def searched(line: Column) -> Column:
+        has_clue = reduce(or_, map(line.rlike, sorted({kind.clue for kind in kinds})))
+        values = F.transform(F.regexp_extract_all(line, F.lit(candidate), 0), judged)
+        changed = let(values, lambda own: rewritten(line, own))
+        return F.when(has_clue, changed).otherwise(_result(line, F.array()))
+
+    def joined(lines: Column) -> Column:
+        whole = F.when(text.isNotNull(), F.array_join(lines.text, "\n"))
+        return _result(whole, F.flatten(lines.kinds))
+
+    return let(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), searched), joined)
+
+
+def _result(text: Column, kinds: Column) -> Column:
+    return F.struct(text.alias("text"), kinds.alias("kinds"))
