@@ -35,6 +35,8 @@ _FEATURE_BITS = 17
 _FEATURES = 2**_FEATURE_BITS
 _COUNTS = "lang string, feature int, n long"
 _SPACE = ord(" ")
+# This much of a language is left to n-grams never seen in it, however much text it was learnt from.
+_UNSEEN_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -81,6 +83,7 @@ def train_language_model(labelled: DataFrame, smoothing: float = 0.1) -> Languag
     counts = np.full((len(sizes), _FEATURES), smoothing, np.float32)
     language_of = pc.index_in(seen["lang"], pa.array(list(sizes), seen["lang"].type))
     counts[language_of.to_numpy(), seen["feature"].to_numpy()] += seen["n"].to_numpy()
+    counts += _UNSEEN_SHARE * counts.mean(axis=1, keepdims=True)
     n_docs = np.array(list(sizes.values()), np.float64)
     return LanguageModel(
         tuple(sizes), np.log(n_docs / n_docs.sum()), np.log(counts / counts.sum(1, keepdims=True))
