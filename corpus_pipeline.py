@@ -24,10 +24,12 @@ from feedsieve.sources.tables import read_table
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop texts that are not likely in any one of them.
 
-    Null, empty and letterless texts go. A null ``lang`` is no reason to go, but if no document has
-    one, no language is known and all go. Repeated rows share their fate.
+    Null, empty and letterless texts go, as do those in a script that was not learnt. A null
+    ``lang`` is no reason to go; if no text has one, nothing can be judged and all stay. Repeated
+    rows share their fate.
     """
-    return keep_identified(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    return keep_identified(docs, model) if model.languages else docs
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
