@@ -20,6 +20,7 @@ ROWS = [
     (5, None, "en", "a"),
     (6, "", "en", "a"),
     (7, prose(7, 100_000), "en", "c"),
+    (9, prose(9, 100, "αβγδεζηθ"), None, "a"),
     (None, prose(8, 100), "en", "b"),
 ]
 
@@ -60,6 +61,11 @@ def test_the_whole_run_mixes_what_is_left(spark, folder):
     assert mixed[2]["text"] == ROWS[0][1]
 
 
+def test_without_any_language_label_no_document_is_rejected(spark, docs, folder):
+    unlabelled = docs.withColumn("lang", F.lit(None))
+    assert corpus_pipeline.filter_language(spark, unlabelled, folder).count() == len(ROWS)
+
+
 def test_every_stage_passes_an_empty_table_on(spark, docs, folder):
     for _, stage in corpus_pipeline.STAGES:
         assert rows_of(stage(spark, docs.limit(0), folder)) == []
