@@ -43,7 +43,7 @@ def scan_licenses(
     - ``notices``: the ``block``, from 0, the ``label`` and the ``containment`` of every block that
       has ``least_percent`` of a template's distinct words, a tie included. A partial match is left
       out if a closer one in its block accounts for all of its words. Use ``PARAGRAPHS`` as the
-      ``block_break`` for text with wrapped lines.
+      ``block_break``, which must match only between words, for text with wrapped lines.
     - ``labels``: the distinct labels of both, sorted.
     - ``score``: 1 with a phrase, else the best containment, else 0.
 
@@ -52,18 +52,19 @@ def scan_licenses(
     """
     token_sets = [frozenset(_words_of(wording)) for _, wording in templates]
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    tokens_by_block = _block_tokens(F.col("text"), block_break, vocabulary_of(token_sets))
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    words_by_block = F.transform(F.split(lowered, block_break), _words)
     with workspace(docs.sparkSession) as stage:
         # Row numbers are drawn once, as the table is written, so a retry cannot change them.
         scanned = stage(
-            docs.select("doc_id", F.translate(text, ascii_uppercase, ascii_lowercase).alias("text"))
-            .withColumn("words", _words(F.col("text")))
+            docs.select("doc_id", words_by_block.alias("blocks"))
+            .withColumn("words", F.flatten("blocks"))
             .select(
                 F.monotonically_increasing_id().alias("row_no"),
                 "doc_id",
                 F.size("words").cast("long").alias("n_words"),
                 _phrase_places(F.col("words"), phrases).alias("places"),
-                tokens_by_block.alias("blocks"),
+                _known_tokens(F.col("blocks"), vocabulary_of(token_sets)).alias("blocks"),
             )
         )
         blocks = scanned.select("row_no", F.posexplode("blocks").alias("number", "tokens")).select(
@@ -91,11 +92,11 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _block_tokens(text: Column, block_break: str, vocabulary: list[str]) -> Column:
-    def tokens(block: Column) -> Column:
-        return F.array_distinct(F.filter(_words(block), lambda word: word.isin(vocabulary)))
+def _known_tokens(blocks: Column, vocabulary: list[str]) -> Column:
+    def known(words: Column) -> Column:
+        return F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
 
-    return F.transform(F.split(text, block_break), tokens)
+    return F.transform(blocks, known)
 
 
 def _phrase_places(words: Column, phrases: Wordings) -> Column:
