@@ -4,7 +4,9 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
-from html.parser import HTMLParser
+from itertools import accumulate, compress
+
+from feedsieve.llm.markup import tags_and_texts
 
 # Elements by what they do to the text, after the HTML standard.
 _BLOCKS = frozenset(
@@ -48,7 +50,9 @@ _ZONE_WORDS = {
 CONTENT_ZONES = frozenset({"article", "main"})
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_STATE_CLASS = re.compile(
+    r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|\S*[-_](?:open|closed|enabled|free)(?!\S))"
+)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -56,18 +60,21 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 class Element:
     """An element, with what it inherits from those around it.
 
-    ``box`` is the nearest block element around it. ``tags`` and ``zones`` are those of itself and
-    all its ancestors, and ``zone`` is the innermost. It holds the blocks from ``start`` to ``end``.
+    ``box`` is the nearest block element around it, and ``named`` the zone that its own names give.
+    ``tags`` and ``zones`` are those of itself and all its ancestors, and ``zone`` is the innermost.
+    It holds the blocks from ``start`` to ``end``.
     """
 
     tag: str
     box: "Element | None" = None
-    tags: frozenset[str] = frozenset()
-    zones: frozenset[str] = frozenset()
-    zone: str = "none"
+    named: str | None = None
+    is_main: bool = False
     hidden: bool = False
     start: int = 0
     end: int = 0
+    tags: frozenset[str] = frozenset()
+    zones: frozenset[str] = frozenset()
+    zone: str = "none"
 
 
 @dataclass(slots=True)
@@ -82,46 +89,56 @@ class Block:
 def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with entities decoded and white space made one space.
 
-    Unclosed and stray tags are tolerated. A ``<br>`` is white space within its block.
+    Unclosed, stray and malformed tags are tolerated. A ``<br>`` is white space within its block.
     """
     reader = _BlockReader()
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    for piece in tags_and_texts(html.removeprefix("\N{BYTE ORDER MARK}")):
+        if isinstance(piece, str):
+            reader.add_text(piece)
+        elif piece.closes:
+            reader.end(piece.name)
+        else:
+            reader.begin(piece.name, piece.attributes)
     reader.close()
+    _inherit(reader.boxes)
+    if article := _buried_article(reader.boxes, reader.blocks):
+        _unwrap(article)
+        _inherit(reader.boxes)
     return reader.blocks
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
+        self.boxes: list[Element] = []
         self._open = [Element("body")]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def begin(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS:
             self._end_block()
             while (unclosed := self._box().tag) == "p" or unclosed in _ENDS_UNCLOSED.get(tag, ()):
-                self.handle_endtag(unclosed)
+                self.end(unclosed)
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         if tag in _WITHOUT_CONTENT or tag in _FRAME:
             return
-        box, named = self._box(), dict(attrs)
-        hidden = self._open[-1].hidden or tag in _WITHOUT_PROSE or _is_hidden(named)
-        element = Element(tag, box, box.tags, box.zones, box.zone, hidden, len(self.blocks))
+        # A heading's id is mostly made from its words, and says nothing about the layout.
+        role, own_id = attributes.get("role"), None if tag in _HEADINGS else attributes.get("id")
+        named = _zone(tag, role, own_id, attributes.get("class"))
+        hidden = self._open[-1].hidden or tag in _WITHOUT_PROSE or _is_hidden(attributes)
+        element = Element(tag, self._box(), named, "main" in (tag, role), hidden, len(self.blocks))
         if tag in _BLOCKS:
-            element.tags |= {tag}
-            if "main" in (tag, named.get("role")):
-                # The page's own word outweighs a wrapper with a name like ``sidebar-layout``.
-                element.zone, element.zones = "main", frozenset({"main"})
-            elif zone := _zone(tag, named.get("role"), named.get("id"), named.get("class")):
-                element.zone, element.zones = zone, box.zones | {zone}
+            self.boxes.append(element)
+        elif named == "advert":
+            # Set into a line, it is no block that could be judged apart from the prose around it.
+            element.hidden = True
         self._open.append(element)
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag in _HEADINGS and self._box().tag in _HEADINGS:
             tag = self._box().tag
         # A stray inline end tag does not end the visible blocks that were opened inside it.
@@ -136,14 +153,13 @@ class _BlockReader(HTMLParser):
             element.end = len(self.blocks)
             self._open_tags[element.tag] -= 1
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         if not self._open[-1].hidden:
-            self._pieces.append(data)
+            self._pieces.append(text)
             if self._open_tags["a"]:
-                self._linked += len(data.strip())
+                self._linked += len(text.strip())
 
     def close(self) -> None:
-        super().close()
         self._end_block()
         for element in self._open:
             element.end = len(self.blocks)
@@ -159,7 +175,49 @@ class _BlockReader(HTMLParser):
             self._pieces, self._linked = [], 0
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
+def _inherit(boxes: list[Element]) -> None:
+    """Hand tags and zones down. What lies among comments is a comment, whatever it is called."""
+    for element in boxes:
+        box, named = element.box, element.named
+        element.tags = box.tags | {element.tag}
+        if element.is_main:
+            # The page's own word outweighs a wrapper with a name like ``sidebar-layout``.
+            element.zone, element.zones = "main", frozenset({"main"})
+        elif named and box.zone != "comments":
+            element.zone, element.zones = named, box.zones | {named}
+        else:
+            element.zone, element.zones = box.zone, box.zones
+
+
+def _buried_article(boxes: list[Element], blocks: list[Block]) -> Element | None:
+    """The article of a page whose every headline is named as clutter, by a wrapper or a lost tag.
+
+    It must have a headline, and more prose than all that is not named so.
+    """
+    is_plain = [block.element.zones <= CONTENT_ZONES for block in blocks]
+    is_headline = [block.element.tag == "h1" for block in blocks]
+    if any(compress(is_headline, is_plain)):
+        return None
+    sizes = [len(block.text) - block.linked for block in blocks]
+    prose, headlines = (list(accumulate(each, initial=0)) for each in (sizes, is_headline))
+    articles = {
+        box: prose[box.end] - prose[box.start]
+        for box in boxes
+        if "article" in (box.tag, box.named) and headlines[box.end] > headlines[box.start]
+    }
+    heaviest = max(articles, key=articles.get, default=None)
+    return heaviest if articles.get(heaviest, 0) > sum(compress(sizes, is_plain)) else None
+
+
+def _unwrap(article: Element) -> None:
+    """Take the names of clutter off an article and off everything around it."""
+    article.named, wrapper = "article", article
+    while wrapper := wrapper.box:
+        if wrapper.named not in CONTENT_ZONES:
+            wrapper.named = None
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
     return bool(attributes) and (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"

@@ -5,6 +5,8 @@ from itertools import product
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from feedsieve.llm.crf import ChainModel, Item, fit_chains
 from feedsieve.llm.html_blocks import leaf_blocks
@@ -13,6 +15,7 @@ from tests.builders import rows_of, table
 from tests.llm.corpus import prose, records, with_clashes
 
 PAGES = "page_id long, html string, text string"
+DEBRIS = [*"<>/=\"' &#;![]-9", "<p", "</p", "<h1>", "<article>", "<nav>", "<script>", "<![", "word"]
 
 
 def page(number, n_paragraphs=None):
@@ -52,8 +55,17 @@ def model(spark):
         ('<p hidden>a</p><div style="display: none"><p>b</div><button>c</button>d', ["d"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><h1>d</h2>e < f", ["a", "b", "c", "d", "e < f"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("a<![odd[ x ]]>b<?xml ?>c<!>d<!-->e</ f>g", ["abcdeg"]),
+        (f"&#{'9' * 5_000};&#{'0' * 5_000}65;", ["\N{REPLACEMENT CHARACTER}A"]),
+        ("<p>whole</p>" + "<a " * 200_000, ["whole"]),
+        ("<p>whole</p>" + "<!-- <p " * 200_000, ["whole"]),
+        ("""<P title="1 > 0" ID=it's>a<svg/>b<SCRIPT>"<p>"</Script >c""", ["abc"]),
+        ('<p>before <span class="ad">buy this</span> after', ["before after"]),
+    ],
+    ids=[
+        *("entities", "unclosed", "invisible", "hidden", "table", "deep", "declarations"),
+        *("long references", "torn tags", "torn comments", "attributes", "inline advert"),
     ],
-    ids=["entities", "unclosed", "invisible", "hidden", "table", "deep"],
 )
 def test_leaf_blocks(html, blocks):
     assert [block.text for block in leaf_blocks(html)] == blocks
@@ -66,6 +78,27 @@ def test_zones_come_from_tags_and_names_and_the_main_landmark_starts_afresh():
     ]
 
 
+@given(st.lists(st.sampled_from(DEBRIS)).map("".join))
+def test_any_debris_gives_tidy_blocks(html):
+    assert all(block.text == " ".join(block.text.split()) != "" for block in leaf_blocks(html))
+
+
+def test_names_that_mislead_neither_lose_the_article_nor_let_comments_in(spark, model):
+    lines = [prose(n, 30 if n else 4) for n in range(3)]
+    story, other = f"<h1>{lines[0]}</h1><p>{lines[1]}</p><p>{lines[2]}</p>", prose(9, 40)
+    htmls = [
+        f'<article class="post comments-open">{story}</article>',
+        f'<div class="content-sidebar-wrap"><article>{story}</article><aside>{other}</aside></div>',
+        f"<nav><ul><li><a>home</a></ul><article>{story}</article>",
+        f'<article>{story}<div id="comments"><article><p>{other}</p></article></div></article>',
+        f"<article>{story}</article><aside><article><h1>teaser</h1><p>{other * 3}</article>",
+        f"<article>{story.replace('<h1>', '<h1 id=social-history>')}</article>",
+    ]
+    pages = table(spark, PAGES, [(n, html, None) for n, html in enumerate(htmls)])
+    found = records(extract_main_text(pages, model), "page_id")
+    assert [row["text"] for row in found] == ["\n".join(lines)] * len(htmls)
+
+
 def test_viterbi_finds_the_best_of_all_paths():
     dice = np.random.default_rng(0)
     weights, transitions = dice.normal(size=(4, 3)), dice.normal(size=(2, 3, 3))
