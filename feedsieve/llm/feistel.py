@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # Ranges of characters within which a character may be replaced.
 DIGITS = ("09",)
 ALPHANUMERIC = ("09", "az", "AZ")
+ACCENTED = ("àö", "øþ", "ÀÖ", "ØÞ")
 HEX_KEEPING = ("09", "af", "gz", "AF", "GZ")
 
 _TURNS = 10

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsieve.llm.feistel import (
+    ACCENTED,
     ALPHANUMERIC,
     DIGITS,
     HEX_KEEPING,
@@ -33,11 +34,18 @@ from feedsieve.llm.feistel import (
 _FIRST_DAY, _LAST_DAY, _DAY_RADICES = date(1900, 1, 1), date(2099, 12, 31), (17, 4297)
 
 _MONTH = "(?:" + "|".join(month.name.title() for month in calendar.Month) + ")"
+_SHORT_MONTH = "(?:" + "|".join(month.name[:3].title() for month in calendar.Month) + ")"
 _MAILBOX = r"[A-Za-z0-9À-ɏ._%+-]"
-_EMAIL = rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[A-Za-z0-9-]++\.){{1,20}}[A-Za-z]{{2,}}"
+_EMAIL = rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[A-Za-z0-9À-ɏ-]++\.){{1,20}}[A-Za-z]{{2,}}"
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|(?i:gh[pousr]_|xox[abpr]-|sk_live_))"
 _LABEL = r"""(?i:token|secret|password|passwd|(?:api|access|secret)[_-]?key)["']? ?[=:] ?["']?"""
-_IBAN = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: \d{4}){1,6}(?: \d{1,3})?)"
+_IBAN = (
+    r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}"
+    r"|(?: (?![A-Z]{2}\d\d )[A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?(?![./:-]\d))"
+)
+_CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{4}(?![ ./-]\d))?|\d{4}[ -]\d{6}[ -]\d{4,5}"
+_HEXTET = r"(?::\p{XDigit}{1,4}+(?!\.\d))"
+_IPV6 = rf"\p{{XDigit}}{{4}}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})"
 _PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}"
 
 
@@ -77,6 +85,19 @@ def _with_luhn_digit(body: Column) -> Column:
 
 
 def _card(value: Column, key: Column) -> Column:
+    """Of five groups of four digits, the first or the last is something else, such as a year."""
+    group, has_five = len("0000 "), value.rlike(r"^(?:\d{4}[ -]){4}")
+    starts = F.when(has_five, F.lit([1, 1 + group])).otherwise(F.lit([1]))
+    length = F.length(value) - F.when(has_five, group).otherwise(0)
+
+    def replaced_from(start: Column) -> Column:
+        number = let(F.substr(value, start, length), lambda own: _card_number(own, key))
+        return F.overlay(value, number, start)
+
+    return F.get(F.array_compact(F.transform(starts, replaced_from)), 0)
+
+
+def _card_number(value: Column, key: Column) -> Column:
     """The first digit names the kind of issuer and stays. The last is worked out anew."""
     body = F.left(value, F.length(value) - 1)
     permuted = let(_permuted_after(".", body, key, DIGITS), _with_luhn_digit)
@@ -94,12 +115,21 @@ def _with_iban_digits(country: Column, account: Column) -> Column:
 
 
 def _iban(value: Column, key: Column) -> Column:
-    country, account = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
-    permuted = permute_characters(account, key, ALPHANUMERIC)
-    return F.when(
-        _with_iban_digits(country, account) == value,
-        let(permuted, lambda other: _with_iban_digits(country, other)),
-    )
+    """A word or number that follows can look like one more group: the longest valid run counts."""
+    country = F.left(value, F.lit(2))
+
+    def is_valid(run: Column) -> Column:
+        checked = _with_iban_digits(country, F.substr(run, F.lit(5)))
+        return run.rlike(r"^(?: ?\w){15}") & (checked == run)
+
+    def replaced(run: Column) -> Column:
+        permuted = permute_characters(F.substr(run, F.lit(5)), key, ALPHANUMERIC)
+        image = let(permuted, lambda account: _with_iban_digits(country, account))
+        return F.when(run.isNotNull(), F.overlay(value, image, 1))
+
+    n_groups = F.sequence(F.size(F.split(value, " ")), F.lit(1))
+    runs = F.transform(n_groups, lambda n: F.array_join(F.slice(F.split(value, " "), 1, n), " "))
+    return let(F.get(F.filter(runs, is_valid), 0), replaced)
 
 
 def _social_security_number(value: Column, key: Column) -> Column:
@@ -127,6 +157,13 @@ def _ip_address(value: Column, key: Column) -> Column:
     return F.when(F.array_max(octets) <= 255, F.array_join(padded, "."))
 
 
+def _ipv6_address(value: Column, key: Column) -> Column:
+    """The first group names the kind of network and stays. Under three groups name no one."""
+    n_groups = F.regexp_count(value, F.lit("[^:]+"))
+    is_valid = F.when(value.contains("::"), n_groups.between(3, 7)).otherwise(True)
+    return F.when(is_valid & value.rlike(r"\d"), _permuted_after("[^:]+", value, key, HEX_KEEPING))
+
+
 def _phone(value: Column, key: Column) -> Column:
     """A country code that can be told from the number stays. No such code begins with 0."""
     permuted = _permuted_after(r"\+1|\+\d{1,3}(?!\d)|\+\d", value, key, DIGITS)
@@ -137,7 +174,7 @@ def _email(value: Column, key: Column) -> Column:
     """All but the top-level domain is permuted."""
     top_level = F.substring_index(value, ".", -1)
     name = F.left(value, F.length(value) - F.length(top_level))
-    return F.concat(permute_characters(name, key, ALPHANUMERIC), top_level)
+    return F.concat(permute_characters(name, key, ALPHANUMERIC + ACCENTED), top_level)
 
 
 def _secret(value: Column, key: Column) -> Column:
@@ -146,17 +183,29 @@ def _secret(value: Column, key: Column) -> Column:
     return F.when(value.rlike(f"[0-9]|^(?:{_LABEL})?{_KEY_PREFIX}"), permuted)
 
 
-def date_kind(pattern: str, layout: str) -> Kind:
-    """Dates from 1900 to 2099 in a Spark datetime layout. A day has one image in all layouts."""
+def _other_day(day: Column, key: Column) -> Column:
+    number, radix = F.date_diff(day, F.lit(_FIRST_DAY)), _DAY_RADICES[1]
+    places = F.array(F.floor(number / radix), number % radix)
+    moved = permute(places, F.lit(list(_DAY_RADICES)), key)
+    image = let(moved, lambda new: (new[0] * radix + new[1]).cast("int"))
+    return F.when(day.between(_FIRST_DAY, _LAST_DAY), F.date_add(F.lit(_FIRST_DAY), image))
+
+
+def date_kind(pattern: str, *layouts: str) -> Kind:
+    """Dates from 1900 to 2099, read and written in the first Spark datetime layout that fits.
+
+    A day has one image in all layouts. So where one pattern stands for both orders of day and
+    month, the images of two days can be spelt alike, just as two real days can.
+    """
 
     def replace(value: Column, key: Column) -> Column:
-        day, radix = F.try_to_date(value, layout), _DAY_RADICES[1]
-        number = F.date_diff(day, F.lit(_FIRST_DAY))
-        places = F.array(F.floor(number / radix), number % radix)
-        moved = permute(places, F.lit(list(_DAY_RADICES)), key)
-        image = let(moved, lambda new: (new[0] * radix + new[1]).cast("int"))
-        written = F.date_format(F.date_add(F.lit(_FIRST_DAY), image), layout)
-        return F.when(day.between(_FIRST_DAY, _LAST_DAY), written)
+        readings = {layout: F.try_to_date(value, layout) for layout in layouts}
+
+        def written(image: Column) -> Column:
+            fits = ((layout, day.isNotNull()) for layout, day in readings.items())
+            return F.coalesce(*(F.when(fit, F.date_format(image, layout)) for layout, fit in fits))
+
+        return let(let(F.coalesce(*readings.values()), lambda day: _other_day(day, key)), written)
 
     return Kind("date", pattern, replace)
 
@@ -166,16 +215,22 @@ KINDS = (
     Kind("secret", rf"{_LABEL}[\w/+-]{{8,}}+", _secret),
     Kind("secret", rf"{_KEY_PREFIX}[\w-]{{16,}}+", _secret, clue=_KEY_PREFIX),
     Kind("iban", _IBAN, _iban),
-    Kind("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    Kind("card", _CARD, _card),
     Kind("ip_address", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address),
+    Kind("ip_address", _IPV6, _ipv6_address),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Kind("phone", _PHONE, _phone),
     date_kind(r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
     date_kind(r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
-    date_kind(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
+    date_kind(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy", "dd/MM/yyyy"),
+    date_kind(r"\d\d?/\d\d?/\d{4}", "M/d/yyyy", "d/M/yyyy"),
+    date_kind(r"\d\d-\d\d-\d{4}", "MM-dd-yyyy", "dd-MM-yyyy"),
     date_kind(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
+    date_kind(r"(?<!\d\.)\d\d?\.\d\d?\.\d{4}(?!\.\d)", "d.M.yyyy"),
     date_kind(rf"{_MONTH} \d\d?, \d{{4}}", "MMMM d, yyyy"),
     date_kind(rf"\d\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
+    date_kind(rf"{_SHORT_MONTH} \d\d?, \d{{4}}", "MMM d, yyyy"),
+    date_kind(rf"\d\d? {_SHORT_MONTH} \d{{4}}", "d MMM yyyy"),
 )
 
 
