@@ -1,23 +1,42 @@
 """Erasing customers from a store, as a request to be forgotten demands."""
 
+from collections.abc import Iterator
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsieve.columns import CUSTOMER, DAY, FEED
-from feedsieve.feeds import CUSTOMERS, FEEDS, stack
-from feedsieve.functions.identifiers import CUSTOMER_ID_COUNT, canonical_customer_id, is_customer_id
+from feedsieve.feeds import CUSTOMERS, FEEDS, names_of, stack
+from feedsieve.functions.identifiers import (
+    CUSTOMER_ID_COUNT,
+    CUSTOMER_ID_PATTERN,
+    canonical_customer_id,
+    is_customer_id,
+)
+from feedsieve.operators.days import days_in
 from feedsieve.operators.lookup import lookup_join
 from feedsieve.operators.rules import is_clean
 from feedsieve.plans.daily import write_figures
 from feedsieve.plans.store import Store
 from feedsieve.session import materialize, run_together
-from feedsieve.sources.day_table import DayTable
+from feedsieve.sources.day_table import BATCH, DayTable
+from feedsieve.sources.files import any_of, escape_glob, matching_paths
 from feedsieve.sources.staging import staging
 
 _MOST_ID_BYTES = 24 * CUSTOMER_ID_COUNT
+_OWNER = "_owner"
+
+# Where the streams, the screening of files and the merges keep rows of their own in a store.
+_OTHER_TABLES = (
+    f"{{held_back,distinct,raw}}/{any_of(names_of(FEEDS))}",
+    f"streams/ingest_*/{any_of([*names_of(FEEDS), 'customers_losses'])}",
+    f"screened/{{passed,quarantine}}/{any_of(names_of(FEEDS))}",
+    "{raw,screened}/malformed_lines",
+    "current/{customers,orders}",
+    "events_by_date",
+)
 
 
 def erase(spark: SparkSession, output_dir: str, customers: DataFrame) -> DataFrame:
@@ -25,41 +44,36 @@ def erase(spark: SparkSession, output_dir: str, customers: DataFrame) -> DataFra
 
     Days that lose rows get their hourly counts, daily metrics and validation report anew from what
     remains. No remaining row is judged again, alerts stay as they were raised, and a table's day
-    that loses nothing is not touched. Tables that other jobs derived, such as a stream's logs, are
-    not searched. Case and padding of an id do not matter; anything else that is no id is ignored.
+    that loses nothing is not touched. Case and padding of an id do not matter; anything else that
+    is no id is ignored.
+
+    The customers also go from what other jobs keep in the store: stream logs, held-back, raw and
+    screened rows, malformed lines and the tables of current state. Stop the streams meanwhile. An
+    id that came under another column's name is not recognized.
 
-    Returns the number ``erased`` for each day and feed that lost rows. The figures are written
-    before the rows go, so an erasure that dies is completed by running it again.
+    Returns the number ``erased`` from the six tables, for each day and feed that lost rows. The
+    figures are written before the rows go, so an erasure that dies is completed by a second run.
     """
     store, given = Store(spark, output_dir), F.col(CUSTOMER)
     named = customers.where(is_customer_id(given)).select(canonical_customer_id(given))
-    ids = materialize(named.toDF(CUSTOMER).distinct())
-
-    def against_ids(rows: DataFrame, how: str) -> DataFrame:
-        joined = lookup_join(rows, ids, [CUSTOMER], how=how, most_bytes=_MOST_ID_BYTES)
-        return joined.select(*rows.columns)
-
-    def rewrite(table: DayTable, days: list[date]) -> None:
-        if days:
-            with staging(spark) as stage:
-                table.replace(stage(against_ids(table.read(days, all_columns=True), "anti")), days)
-
+    ids = materialize(named.toDF(_OWNER).distinct())
     doomed = stack(
         store.judged(),
-        lambda _, rows: against_ids(rows, "semi").select(DAY, is_clean().alias("clean")),
+        lambda _, rows: _against(rows, ids, "semi").select(DAY, is_clean().alias("clean")),
     )
     counts = materialize(doomed.groupBy(DAY, FEED, "clean").count())
     hit = counts.collect()
     if hit:
         days = sorted({row[DAY] for row in hit})
         stored = store.judged(days=days)
-        write_figures(store, {feed: against_ids(stored[feed], "anti") for feed in FEEDS}, days)
+        write_figures(store, {feed: _against(stored[feed], ids, "anti") for feed in FEEDS}, days)
     rewrites = (
-        partial(rewrite, table, [row[DAY] for row in hit if row[1:3] == (feed.name, clean)])
+        partial(_erase_days, table, ids, [row[DAY] for row in hit if row[1:3] == (feed.name, clean)])
         for feed in FEEDS
         for table, clean in ((store.clean(feed), True), (store.quarantine(feed), False))
     )
-    run_together(spark, *rewrites)
+    others = (partial(_erase_everywhere, table, ids) for table in _other_tables(store))
+    run_together(spark, *rewrites, *others)
     return counts.groupBy(DAY, FEED).agg(F.sum("count").alias("erased"))
 
 
@@ -67,3 +81,45 @@ def lapsed_customers(store: Store) -> DataFrame:
     """The ``customer_id`` of each customer who is not active on their latest clean day."""
     latest = store.clean(CUSTOMERS).read().groupBy(CUSTOMER).agg(F.max_by("status", DAY))
     return latest.toDF(CUSTOMER, "status").where("status <> 'active'").select(CUSTOMER)
+
+
+def _owner(rows: DataFrame) -> Column:
+    """Whose a row is. A malformed line has no cells, so there it is the first word like an id."""
+    if CUSTOMER in rows.columns:
+        return canonical_customer_id(F.col(CUSTOMER))
+    return F.regexp_substr(F.lower("line"), F.lit(f"(?<![a-z0-9]){CUSTOMER_ID_PATTERN}"))
+
+
+def _against(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    owned, spread_by = rows.withColumn(_OWNER, _owner(rows)), F.to_json(F.struct(*rows.columns))
+    joined = lookup_join(
+        owned, ids, [_OWNER], how=how, spread_by=spread_by, most_bytes=_MOST_ID_BYTES
+    )
+    return joined.drop(_OWNER)
+
+
+def _other_tables(store: Store) -> Iterator[DayTable]:
+    """Those of the other jobs' tables that exist, each with the columns that it was stored with."""
+    spark, root = store.spark, escape_glob(store.root)
+    for pattern in _OTHER_TABLES:
+        folders = matching_paths(spark, f"{root}/{pattern}/*=????-??-??")
+        for path, _, day in {folder.rpartition("=")[0].rpartition("/") for folder in folders}:
+            stored = spark.read.parquet(escape_glob(path), mergeSchema=True)
+            yield DayTable(spark, path, stored.schema, day=day)
+
+
+def _erase_days(table: DayTable, ids: DataFrame, days: list[date]) -> None:
+    if days:
+        with staging(table.spark) as stage:
+            table.replace(stage(_against(table.read(days, all_columns=True), ids, "anti")), days)
+
+
+def _erase_everywhere(table: DayTable, ids: DataFrame) -> None:
+    """Rewrite the folders that lose a row. Batches stay apart, so that their stream can go on."""
+    doomed = _against(table.read(), ids, "semi")
+    if BATCH not in doomed.columns:
+        _erase_days(table, ids, days_in(doomed, table.day))
+    elif batches := set(map(tuple, doomed.select(table.day, BATCH).distinct().collect())):
+        with staging(table.spark) as stage:
+            remaining = stage(_against(table.read_batches(batches), ids, "anti"))
+            table.replace_batches(remaining, batches)

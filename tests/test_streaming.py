@@ -6,7 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from feedsieve import CUSTOMERS, EVENTS, ORDERS, Deliveries
+from feedsieve import CUSTOMERS, EVENTS, ORDERS, Deliveries, erase
+from feedsieve.plans.merge import CurrentCustomers, OrderState
 from feedsieve.plans.replay import release_orphans
 from feedsieve.streaming.alerts import PartialLoadWatch
 from feedsieve.streaming.batches import sharing_keys, stream_feed
@@ -251,3 +252,40 @@ def test_a_streamed_file_keeps_its_unexpected_cells(tmp_path, store):
     watch_landing(str(tmp_path), store).awaitTermination()
     extras = raw_table(store, ORDERS).read().first().extras
     assert extras == {"Amount": "5", "campaign": "spring", "email": "x"}
+
+
+def test_erasure_leaves_no_copy_in_any_table_and_the_streams_go_on(spark, tmp_path, store):
+    def areas_naming(text):
+        return {
+            file.relative_to(store.root).parts[0]
+            for file in Path(store.root).rglob("*.parquet")
+            if text in str(pq.ParquetFile(file).read().to_pylist()).lower()
+        }
+
+    def take_in():
+        streams = {CUSTOMERS: customers.stream, ORDERS: orders.stream}
+        ingest_streams(streams, store).awaitTermination()
+        pass_distinct_rows(orders.stream, ORDERS, store).awaitTermination()
+
+    customers, orders = (Source(spark, tmp_path, feed) for feed in (CUSTOMERS, ORDERS))
+    customers.deliver({}, {"customer_id": "c00002"})
+    orders.deliver({}, {"order_id": "o2", "customer_id": "c00002"})
+    take_in()
+    lines = 'order_id,customer_id\no1,c00001\no2, C00002\noc00001x,c00002,"torn'
+    land_file(tmp_path / "landing", DAY_1, "orders_raw.csv", lines)
+    watch_landing(str(tmp_path / "landing"), store).awaitTermination()
+    OrderState(store).merge(store.clean(ORDERS).read())
+    CurrentCustomers(store).merge(store.judged(CUSTOMERS)[CUSTOMERS])
+    everywhere = {"clean", "streams", "distinct", "raw", "current"}
+    assert areas_naming("c00002") == everywhere
+
+    erase(spark, store.root, table(spark, "customer_id string", [("c00002",)]))
+    assert (areas_naming("c00002"), areas_naming("c00001")) == (set(), everywhere)
+    assert rows_of(OrderState(store).read(), "order_id") == [("o1",)]
+
+    orders.deliver({}, {"order_id": "o3", "ingest_date": DAY_2})
+    take_in()
+    emitted = rows_of(distinct_table(store, ORDERS).read(), "order_id", "batch_id")
+    assert emitted == [("o1", 0), ("o3", 1)]
+    assert rows_of(store.judged(ORDERS)[ORDERS], "order_id") == [("o1",), ("o3",)]
+    assert areas_naming("c00002") == set()
