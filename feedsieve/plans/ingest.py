@@ -20,6 +20,7 @@ from feedsieve.feeds import CUSTOMERS, FEEDS, ByFeed, Feed, facts_of
 from feedsieve.functions.text import is_missing
 from feedsieve.operators.days import calendar_of, stamp_ingest_date
 from feedsieve.operators.dedupe import keep_best
+from feedsieve.operators.layout import thin_by_day
 from feedsieve.operators.parents import HAS_PARENT, mark_customers, mark_parents
 from feedsieve.operators.rules import clean_rows, missing_columns_reason, tag_reject_reasons
 from feedsieve.operators.times import PRECISION, recover_times, with_utc_time
@@ -47,21 +48,27 @@ def standardize(raw: DataFrame, feed: Feed, policy: Policy | None = None) -> Dat
     return rows
 
 
-def dedupe(standardized: DataFrame, feed: Feed, policy: Policy | None = None) -> DataFrame:
+def dedupe(
+    standardized: DataFrame, feed: Feed, policy: Policy | None = None, *, by_day: bool = False
+) -> DataFrame:
     """Keep the best row per day and record id.
 
-    Identical rows share their id, so this removes them too without a pass of their own.
+    Identical rows share their id, so this removes them too without a pass of their own. With
+    ``by_day``, a day's rows end up together, so that they can be stored without another shuffle.
     """
     # The id leads because Spark sorts on a prefix of the first key, and days barely differ.
     keys = [F.col(feed.key), F.col(DAY)]
     if policy and policy.keep_keyless_rows:
         keys.append(F.when(is_missing(F.col(feed.key)), F.col(ARRIVAL)))
-    return keep_best(standardized, keys, feed.preferences().values())
+    best = partial(keep_best, preferences=feed.preferences().values())
+    return thin_by_day(standardized, keys, best) if by_day else best(standardized, keys)
 
 
-def clean_feed(raw: DataFrame, feed: Feed, policy: Policy | None = None) -> DataFrame:
+def clean_feed(
+    raw: DataFrame, feed: Feed, policy: Policy | None = None, *, by_day: bool = False
+) -> DataFrame:
     """``standardize``, then ``dedupe``."""
-    return dedupe(standardize(raw, feed, policy), feed, policy)
+    return dedupe(standardize(raw, feed, policy), feed, policy, by_day=by_day)
 
 
 def validate(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedsieve.columns import DAY
-from feedsieve.session import no_rows, run_together
+from feedsieve.session import no_rows, parquet_codec, run_together
 from feedsieve.sources.files import any_of, copy_into, escape_glob, matching_paths
 from feedsieve.sources.staging import staging
 
@@ -90,14 +90,16 @@ class DayTable:
             with staging(self.spark) as stage:
                 self.replace(stage(self.read(streamed, all_columns=True)), streamed)
 
-    def add_batch(self, rows: DataFrame, batch_id: int) -> None:
+    def add_batch(self, rows: DataFrame, batch_id: int, *, cluster: bool = True) -> None:
         """Add a stream's batch in a ``batch_id`` folder within each day. A retry replaces it."""
-        self.replace_batches(rows.withColumn(BATCH, F.lit(batch_id)), [])
+        self.replace_batches(rows.withColumn(BATCH, F.lit(batch_id)), [], cluster=cluster)
 
-    def replace_batches(self, rows: DataFrame, batches: Iterable[DayBatch]) -> None:
+    def replace_batches(
+        self, rows: DataFrame, batches: Iterable[DayBatch], *, cluster: bool = True
+    ) -> None:
         """Make ``rows`` the whole content of their batches, and of ``batches`` that have none."""
         folders = {self._batch_folder(*batch) for batch in batches}
-        self._overwrite(self.clustered(rows), folders, BATCH)
+        self._overwrite(self.clustered(rows) if cluster else rows, folders, BATCH)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring a day's rows together, so that the number of files follows the amount of data.
@@ -149,6 +151,8 @@ class DayTable:
 
     def _writer(self, rows: DataFrame, *within_day: str) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).partitionBy(self.day, *within_day)
+        if self.file_format == "parquet" and not self.few_rows_per_day:
+            writer = writer.option("compression", parquet_codec(self.spark))
         return writer.option("partitionOverwriteMode", "dynamic")
 
     def _files(self, folders: set[str]) -> dict[str, str]:

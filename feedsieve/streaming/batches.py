@@ -8,11 +8,14 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from feedsieve.columns import DAY
 from feedsieve.feeds import Feed
-from feedsieve.operators.lookup import lookup_join
+from feedsieve.operators.lookup import fits_broadcast, lookup_join
 from feedsieve.plans.store import Store
+from feedsieve.session import materialize
 from feedsieve.sources.day_table import BATCH, DayBatch, DayTable
 from feedsieve.sources.tables import as_raw, table_schema
 
+_BYTES_PER_HASH_ROW = 16
+
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A stream reader that takes so many new files in a batch; by default all that there are."""
@@ -37,14 +40,21 @@ def sharing_keys(earlier: DataFrame, arrived: DataFrame, keys: Sequence[str]) ->
     """The earlier rows that may have the keys of an arrived row, nulls being equal.
 
     The arrived keys travel as hashes, by broadcast while they fit. So however long a day's log has
-    grown, only its few rivals of the batch reach a shuffle, where they are compared exactly.
+    grown, only its few rivals of the batch reach a shuffle, where they are compared exactly. Of a
+    larger batch only the hashes that both sides have are looked up, found by a shuffle of hashes.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    wanted = arrived.select(key_hash).distinct()
+    wanted, size = arrived.select(key_hash).distinct(), arrived.count() * _BYTES_PER_HASH_ROW
+    if not fits_broadcast(earlier, size):
+        known = earlier.select(key_hash).distinct()
+        wanted = wanted.join(known.hint("merge"), "_key_hash", "semi")
+    wanted = materialize(wanted)
+    if not fits_broadcast(earlier, size):
+        size = wanted.count() * _BYTES_PER_HASH_ROW
     rows, spread_by = earlier.select("*", key_hash), F.spark_partition_id()
-    return lookup_join(rows, wanted, wanted.columns, how="semi", spread_by=spread_by).drop(
-        "_key_hash"
-    )
+    return lookup_join(
+        rows, wanted, wanted.columns, how="semi", spread_by=spread_by, most_bytes=size
+    ).drop("_key_hash")
 
 
 def batches_in(rows: DataFrame) -> set[DayBatch]:

@@ -1,7 +1,7 @@
 """Keeping the clean and quarantine tables current while rows stream in."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from feedsieve.columns import CUSTOMER, DAY, FEED
 from feedsieve.feeds import CUSTOMERS, ByFeed, Feed
 from feedsieve.operators.days import days_in, on_days
-from feedsieve.operators.lookup import lookup_join
+from feedsieve.operators.lookup import broadcast_lots, fits_broadcast, lookup_join
+from feedsieve.operators.parents import bitmap_bytes
 from feedsieve.operators.rules import split_quarantine
 from feedsieve.plans.ingest import apply_rules, clean_feed, judge_facts, standardize
 from feedsieve.plans.store import Store
@@ -42,8 +43,11 @@ class _Contest:
         self._losses = batch_log(store, job, f"{feed.name}_losses", losses)
 
     def enter(self, best: DataFrame, days: Sequence[date], batch_id: int) -> set[DayBatch]:
-        """Log a batch's rows on ``days``. Returns it, and the earlier batches that lose a row."""
-        self._rows.add_batch(best, batch_id)
+        """Log a batch's rows on ``days``. Returns it, and the earlier batches that lose a row.
+
+        The rows are written as they lie, so they should have been deduped ``by_day``.
+        """
+        self._rows.add_batch(best, batch_id, cluster=False)
         entry = F.struct(self._feed.rank().alias("rank"), BATCH).alias("entry")
         ranks = self._rows.read(days).select(*self._keys, BATCH, entry)
         arrived = ranks.where(F.col(BATCH) == batch_id)
@@ -63,21 +67,29 @@ class _Contest:
         beaten = self._losses.read(days).where(is_new).select(DAY, F.col("from_batch").alias(BATCH))
         return batches_in(beaten) | {(day, batch_id) for day in days}
 
-    def winners(self, batches: Collection[DayBatch]) -> DataFrame:
-        """The rows of some batches that no copy has beaten."""
-
-        def identity(batch: str) -> Column:
-            return F.struct(*self._keys, F.col(batch).alias(BATCH)).alias("_row")
+    def lots(self, batches: Collection[DayBatch]) -> Iterator[tuple[list[DayBatch], int]]:
+        """The batches in lots whose losses can be broadcast, each with the size of those."""
+        days = {day for day, _ in batches}
+        for lot, size in broadcast_lots(self._lost(days), days):
+            yield [(day, number) for day, number in batches if day in lot], size
 
-        lost = self._losses.read({day for day, _ in batches}).select(identity("from_batch"))
-        rows = self._rows.read_batches(batches).select("*", identity(BATCH))
-        return lookup_join(rows, lost, ["_row"], how="anti").drop("_row")
+    def winners(self, batches: Collection[DayBatch], loss_bytes: int | None = None) -> DataFrame:
+        """The rows of some batches that no copy has beaten."""
+        lost = self._lost({day for day, _ in batches}).drop(DAY)
+        rows = self._rows.read_batches(batches).select("*", self._identity(BATCH))
+        return lookup_join(rows, lost, ["_row"], how="anti", most_bytes=loss_bytes).drop("_row")
 
     def batches_naming(self, customers: DataFrame, days: Sequence[date]) -> set[DayBatch]:
         """The batches with a row of any of the customers on that customer's day."""
         keys = [CUSTOMER, DAY]
         return batches_in(sharing_keys(self._rows.read(days).select(*keys, BATCH), customers, keys))
 
+    def _lost(self, days: Collection[date]) -> DataFrame:
+        return self._losses.read(days).select(DAY, self._identity("from_batch"))
+
+    def _identity(self, batch: str) -> Column:
+        return F.struct(*self._keys, F.col(batch).alias(BATCH)).alias("_row")
+
 
 def ingest_streams(
     raw: ByFeed, store: Store, *, policy: Policy | None = None, every: str | None = None
@@ -104,17 +116,22 @@ def ingest_streams(
 
         def revise(feed: Feed, customers: DataFrame | None = None) -> set[DayBatch]:
             own = batch.where(F.col(FEED) == feed.name).select(*raw[feed].columns)
-            contest, best, stale = contests[feed], clean_feed(own, feed, policy), set()
+            contest, stale = contests[feed], set()
             whole = _days_written_whole(store, feed, [day for _, day in arrived])
             if late := whole.intersection(days[feed]):
                 _log.warning("held back %s for %s", feed.name, ", ".join(map(str, sorted(late))))
-                held_back_table(store, feed).add_batch(best.where(on_days(late)), batch_id)
+                held_back = clean_feed(own.where(on_days(late)), feed, policy)
+                held_back_table(store, feed).add_batch(held_back, batch_id)
             if streamed := sorted(set(days[feed]) - whole):
-                stale |= contest.enter(best.where(on_days(streamed)), streamed, batch_id)
+                best = clean_feed(own.where(on_days(streamed)), feed, policy, by_day=True)
+                stale |= contest.enter(best, streamed, batch_id)
             if customers is not None:
                 stale |= contest.batches_naming(customers, sorted(set(days[CUSTOMERS]) - whole))
             if stale:
-                _store_batches(store, feed, contest.winners(stale), stale, policy)
+                for lot, loss_bytes in contest.lots(stale):
+                    winners = contest.winners(lot, loss_bytes)
+                    scattered = not fits_broadcast(winners, loss_bytes)
+                    _store_batches(store, feed, winners, lot, policy, scattered)
             return stale
 
         changed = None
@@ -178,12 +195,20 @@ def _days_written_whole(store: Store, feed: Feed, days: Sequence[date]) -> set[d
 
 
 def _store_batches(
-    store: Store, feed: Feed, rows: DataFrame, batches: Collection[DayBatch], policy: Policy
+    store: Store,
+    feed: Feed,
+    rows: DataFrame,
+    batches: Collection[DayBatch],
+    policy: Policy,
+    scattered: bool,
 ) -> None:
+    """Logged rows lie by day and batch, and are brought together only if a join scattered them."""
     tables, days = (store.clean(feed), store.quarantine(feed)), {day for day, _ in batches}
     if feed.is_fact:
         judged = judge_facts(rows, feed, store.clean(CUSTOMERS).read(days), len(days), policy)
+        scattered |= not fits_broadcast(rows, bitmap_bytes(len(days)))
     else:
         judged = apply_rules(rows, feed, policy)
     parts = zip(tables, split_quarantine(judged))
-    run_together(store.spark, *(partial(to.replace_batches, part, batches) for to, part in parts))
+    writes = (partial(to.replace_batches, part, batches, cluster=scattered) for to, part in parts)
+    run_together(store.spark, *writes)
