@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedsieve.session import scratch_folder
+from feedsieve.session import parquet_codec, scratch_folder
 from feedsieve.sources.files import escape_glob, resolve
 
 
@@ -32,5 +32,5 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=parquet_codec(rows.sparkSession))
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

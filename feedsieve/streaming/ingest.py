@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedsieve.columns import CUSTOMER, DAY, FEED
 from feedsieve.feeds import CUSTOMERS, ByFeed, Feed
 from feedsieve.operators.days import days_in, on_days
+from feedsieve.operators.layout import thin_by_day
 from feedsieve.operators.lookup import broadcast_lots, fits_broadcast, lookup_join
 from feedsieve.operators.parents import bitmap_bytes
 from feedsieve.operators.rules import split_quarantine
@@ -170,21 +171,36 @@ def pass_distinct_rows(
     The output is its own memory, and keeps a hash beside each row. A batch reads just those hashes,
     and then compares whole rows only with the earlier ones that share a hash. ``dropDuplicates``
     would keep a second copy of every row for ever, and send all copies of a row to one task.
+
+    A batch is shuffled once, by day. The copies among its rows are taken out by broadcast, so many
+    days at a time as that allows.
     """
     table, columns = distinct_table(store, feed), [*feed.value_types, DAY]
     emitted = replace(table, schema=f"{table.schema}, {_ROW_HASH} bigint")
 
     def emit_new_rows(batch: DataFrame, batch_id: int) -> None:
         with staging(store.spark) as stage:
-            distinct = standardize(batch, feed, policy).select(*columns).distinct()
+            standardized = standardize(batch, feed, policy)
+            distinct = thin_by_day(
+                standardized, columns, lambda rows, keys: rows.select(*keys).distinct()
+            )
             arrived = stage(distinct.withColumn(_ROW_HASH, F.xxhash64(*columns)))
-            earlier = emitted.read(days_in(arrived)).where(F.col(BATCH) < batch_id)
-            suspects = emitted.read_batches(batches_in(sharing_keys(earlier, arrived, [_ROW_HASH])))
+            days = days_in(arrived)
+            earlier = emitted.read(days).where(F.col(BATCH) < batch_id)
+            hashes = earlier.select(DAY, BATCH, _ROW_HASH)
+            shared = stage(sharing_keys(hashes, arrived, [_ROW_HASH]))
+            suspects = sharing_keys(emitted.read_batches(batches_in(shared)), shared, [_ROW_HASH])
             # As one struct, rows compare with nulls equal.
             whole_row = F.struct(*columns, _ROW_HASH).alias("row")
-            copies = sharing_keys(suspects, arrived, [_ROW_HASH]).select(whole_row)
-            new_rows = arrived.select(whole_row).join(copies, "row", "left_anti")
-            emitted.add_batch(new_rows.select("row.*"), batch_id)
+            copies = stage(suspects.select(DAY, whole_row))
+            for lot, size in broadcast_lots(copies, days):
+                rows = arrived.where(on_days(lot) | F.isnull(DAY)).select(whole_row, _ROW_HASH)
+                known = copies.where(on_days(lot)).drop(DAY)
+                new_rows = lookup_join(
+                    rows, known, ["row"], how="anti", spread_by=_ROW_HASH, most_bytes=size
+                )
+                scattered = not fits_broadcast(rows, size)
+                emitted.add_batch(new_rows.select("row.*"), batch_id, cluster=scattered)
 
     return start(raw, emit_new_rows, store, f"distinct_{feed.name}", every)
 

@@ -74,3 +74,25 @@ def test_dedupe_by_day_splits_a_large_day_and_thins_a_flood(spark, configure, po
     placed = by_day.select("ingest_date", F.spark_partition_id().alias("task"))
     tasks = dict(rows_of(placed.groupBy("ingest_date").agg(F.count_distinct("task"))))
     assert tasks[DAY_1] >= 3 and tasks[DAY_2] == 1
+
+
+def test_distinct_rows_are_passed_on_with_one_shuffle(spark, tmp_path, store):
+    events = Source(spark, tmp_path, EVENTS)
+    for batch in (heavy_events(), heavy_events("f") + heavy_events()[:5]):
+        events.deliver(*batch)
+        with measured(spark) as work:
+            pass_distinct_rows(events.stream, EVENTS, store).awaitTermination()
+        assert 0.9 * ONE_COPY < work.shuffled < 1.3 * ONE_COPY
+    assert distinct_table(store, EVENTS).read().count() == 2 * ROWS
+
+
+def test_copies_beyond_a_broadcast_are_still_dropped(spark, tmp_path, store, configure):
+    configure(BROADCAST_BYTES_SETTING, 200)
+    events = Source(spark, tmp_path, EVENTS)
+    first = [(day, f"e{n:02}") for day, size in zip(DAYS, (1, 1, 20)) for n in range(size)]
+    added = [(day, "fresh") for day in DAYS]
+    for keys in (first, first + added):
+        events.deliver(*({"ingest_date": day, "event_id": name} for day, name in keys))
+        pass_distinct_rows(events.stream, EVENTS, store).awaitTermination()
+    emitted = rows_of(distinct_table(store, EVENTS).read(), "batch_id", "ingest_date", "event_id")
+    assert emitted == [(0, *key) for key in first] + [(1, *key) for key in added]
