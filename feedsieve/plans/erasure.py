@@ -16,7 +16,7 @@ from feedsieve.functions.identifiers import (
     is_customer_id,
 )
 from feedsieve.operators.days import days_in
-from feedsieve.operators.lookup import lookup_join
+from feedsieve.operators.lookup import fits_broadcast, lookup_join
 from feedsieve.operators.rules import is_clean
 from feedsieve.plans.daily import write_figures
 from feedsieve.plans.store import Store
@@ -109,9 +109,10 @@ def _other_tables(store: Store) -> Iterator[DayTable]:
 
 
 def _erase_days(table: DayTable, ids: DataFrame, days: list[date]) -> None:
+    """Filter the days' files into new ones, which take their place once all are written."""
     if days:
-        with staging(table.spark) as stage:
-            table.replace(stage(_against(table.read(days, all_columns=True), ids, "anti")), days)
+        remaining = _against(table.read(days, all_columns=True), ids, "anti")
+        table.replace(remaining, days, cluster=not fits_broadcast(remaining, _MOST_ID_BYTES))
 
 
 def _erase_everywhere(table: DayTable, ids: DataFrame) -> None:

@@ -145,7 +145,7 @@ class Deliveries:
     def judged(self) -> ByFeed:
         """The deduped rows with their ``reject_reason``. This needs the customers."""
         facts = {feed: self.judge(rows, feed) for feed, rows in facts_of(self.deduped).items()}
-        return {CUSTOMERS: self._judged_customers, **facts}
+        return {CUSTOMERS: self.judged_customers, **facts}
 
     @cached_property
     def clean(self) -> ByFeed:
@@ -160,6 +160,10 @@ class Deliveries:
             staged = run_together(spark, *(partial(stage, rows) for rows in self.judged.values()))
             yield dict(zip(self.judged, staged))
 
+    def judged_by_day(self, feed: Feed) -> DataFrame:
+        """A feed's ``judged`` rows, deduped ``by_day``."""
+        return self.judge(clean_feed(self.raw[feed], feed, self.policy, by_day=True), feed)
+
     def judge(self, standardized: DataFrame, feed: Feed) -> DataFrame:
         """Add ``reject_reason`` to any standardized rows, against these deliveries' customers."""
         marked = self.mark_customers(standardized) if feed.is_fact else standardized
@@ -167,10 +171,10 @@ class Deliveries:
 
     def mark_customers(self, facts: DataFrame) -> DataFrame:
         """Add ``has_parent``: whether a standardized fact's customer is clean on its day."""
-        return mark_customers(facts, clean_rows(self._judged_customers), self._snapshot_count)
+        return mark_customers(facts, clean_rows(self.judged_customers), self._snapshot_count)
 
     @cached_property
-    def _judged_customers(self) -> DataFrame:
+    def judged_customers(self) -> DataFrame:
         """Where several feeds need the customers, they are standardized and deduped only once."""
         judged = apply_rules(self.deduped[CUSTOMERS], CUSTOMERS, self.policy)
         return share_shuffle(judged) if len(facts_of(self.raw)) > 1 else judged

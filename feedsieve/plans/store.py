@@ -21,13 +21,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsieve.columns import DAY, REASON
+from feedsieve.columns import ARRIVAL, DAY, REASON
 from feedsieve.feeds import FEEDS, ByFeed, Feed
 from feedsieve.metrics.alerts import ALERTS_SCHEMA
 from feedsieve.metrics.daily import DAILY_SCHEMA
 from feedsieve.metrics.report import REPORT_SCHEMA
 from feedsieve.metrics.volumes import HOURLY_SCHEMA
 from feedsieve.operators.days import days_in
+from feedsieve.operators.lookup import fits_broadcast
+from feedsieve.operators.parents import bitmap_bytes
 from feedsieve.operators.rules import reunite, split_quarantine
 from feedsieve.plans.ingest import Deliveries
 from feedsieve.plans.journal import Journal
@@ -90,18 +92,34 @@ class Store:
         return dict(zip(feeds, map(reunite, read[::2], read[1::2])))
 
     def ingest(self, deliveries: Deliveries, *feeds: Feed) -> None:
-        """Replace the clean and quarantined rows of the deliveries' days, for some or all feeds."""
-        days, judged = deliveries.days, deliveries.judged
-        writes = (partial(self.replace_feed, feed, judged[feed], days) for feed in feeds or judged)
-        run_together(self.spark, *writes)
+        """Replace the clean and quarantined rows of the deliveries' days, for some or all feeds.
 
-    def replace_feed(self, feed: Feed, judged: DataFrame, days: Sequence[date]) -> None:
+        Facts are written from the shuffle that dedupes them.
+        """
+        days, customers = deliveries.days, deliveries.judged_customers
+        scattered = not fits_broadcast(customers, bitmap_bytes(len(days)))
+
+        def write(feed: Feed) -> None:
+            if feed.is_fact:
+                self.replace_feed(feed, deliveries.judged_by_day(feed), days, cluster=scattered)
+            else:
+                self.replace_feed(feed, customers, days)
+
+        run_together(self.spark, *(partial(write, feed) for feed in feeds or deliveries.raw))
+
+    def replace_feed(
+        self, feed: Feed, judged: DataFrame, days: Sequence[date], *, cluster: bool = True
+    ) -> None:
         """Replace the days' clean and quarantined rows with ``judged``, which must not read them.
 
         The rows are computed and brought together by day once. Both tables are written from that
-        shuffle, so no row is written twice.
+        shuffle, so no row is written twice. Without ``cluster`` they must lie by day already.
         """
-        clean, quarantine = split_quarantine(share_shuffle(self.clean(feed).clustered(judged)))
+        by_day = self.clean(feed).clustered(judged) if cluster else judged
+        parts = split_quarantine(share_shuffle(by_day))
+        # Neighbours in a delivery have similar times and sessions, so this order compresses best.
+        order = [name for name in (DAY, ARRIVAL) if name in judged.columns]
+        clean, quarantine = (part.sortWithinPartitions(*order) for part in parts)
         run_together(
             self.spark,
             partial(self.clean(feed).replace, clean, days, cluster=False),

@@ -96,3 +96,12 @@ def test_copies_beyond_a_broadcast_are_still_dropped(spark, tmp_path, store, con
         pass_distinct_rows(events.stream, EVENTS, store).awaitTermination()
     emitted = rows_of(distinct_table(store, EVENTS).read(), "batch_id", "ingest_date", "event_id")
     assert emitted == [(0, *key) for key in first] + [(1, *key) for key in added]
+
+
+def test_erasure_writes_the_remaining_rows_once_without_a_shuffle(spark, store):
+    events = raw_rows(spark, EVENTS, *heavy_events(), {"event_id": "x", "customer_id": "c00002"})
+    store.ingest(Deliveries({CUSTOMERS: snapshots(spark, DAY_2), EVENTS: events}))
+    with measured(spark) as work:
+        erase(spark, store.root, table(spark, "customer_id string", [("c00002",)]))
+    assert work.shuffled < 0.3 * ONE_COPY and 0.5 * ONE_COPY < work.written < 1.3 * ONE_COPY
+    assert store.quarantine(EVENTS).read().count() == ROWS
