@@ -105,3 +105,13 @@ def test_erasure_writes_the_remaining_rows_once_without_a_shuffle(spark, store):
         erase(spark, store.root, table(spark, "customer_id string", [("c00002",)]))
     assert work.shuffled < 0.3 * ONE_COPY and 0.5 * ONE_COPY < work.written < 1.3 * ONE_COPY
     assert store.quarantine(EVENTS).read().count() == ROWS
+
+
+def test_a_rerun_shuffles_the_resent_rows_once(spark, tmp_path, store):
+    first = {CUSTOMERS: snapshots(spark, DAY_1), EVENTS: raw_rows(spark, EVENTS, {"event_id": "x"})}
+    store.ingest(Deliveries(first))
+    land_day(tmp_path, DAY_1, events=heavy_events())
+    with measured(spark) as work:
+        run(spark, tmp_path, store.root, DAY_1)
+    assert 0.9 * ONE_COPY < work.shuffled < 1.3 * ONE_COPY
+    assert store.clean(EVENTS).read().count() == ROWS
