@@ -115,3 +115,13 @@ def test_a_rerun_shuffles_the_resent_rows_once(spark, tmp_path, store):
         run(spark, tmp_path, store.root, DAY_1)
     assert 0.9 * ONE_COPY < work.shuffled < 1.3 * ONE_COPY
     assert store.clean(EVENTS).read().count() == ROWS
+
+
+def test_many_days_are_stored_from_one_shuffle_in_a_file_each(spark, store):
+    rows = [row for day in DAYS for row in heavy_events(str(day), ingest_date=day)]
+    raw = {CUSTOMERS: snapshots(spark, *DAYS), EVENTS: raw_rows(spark, EVENTS, *rows)}
+    with measured(spark) as work:
+        store.ingest(Deliveries(raw))
+    assert 0.9 * ONE_COPY < work.shuffled / len(DAYS) < 1.3 * ONE_COPY
+    clean = store.clean(EVENTS).read()
+    assert (clean.count(), len(clean.inputFiles())) == (len(rows), len(DAYS))
