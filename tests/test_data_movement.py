@@ -125,3 +125,11 @@ def test_many_days_are_stored_from_one_shuffle_in_a_file_each(spark, store):
     assert 0.9 * ONE_COPY < work.shuffled / len(DAYS) < 1.3 * ONE_COPY
     clean = store.clean(EVENTS).read()
     assert (clean.count(), len(clean.inputFiles())) == (len(rows), len(DAYS))
+
+
+def test_resuming_a_half_written_day_shuffles_its_rows_once(spark, tmp_path, store):
+    land_day(tmp_path, DAY_1, events=heavy_events())
+    store.journal.enter(1, "started", [DAY_1])
+    with measured(spark) as work:
+        assert run(spark, tmp_path, store.root, DAY_1, resume=True).written == [DAY_1]
+    assert 0.9 * ONE_COPY < work.shuffled < 1.3 * ONE_COPY
