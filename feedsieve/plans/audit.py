@@ -31,10 +31,15 @@ def audit_days(store: Store, days: Sequence[date]) -> DataFrame:
     An output is stale if it is absent or gives other counts than the rows. Alerts are only checked
     for being there, since their baseline may rightly have changed after they were raised.
     """
+    # Distinct arrival numbers are counted as bits, so up to 64 of them share a shuffled row.
+    place = F.col(ARRIVAL).bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
     stored = (
         stack_columns(store.judged(days=days), DAY, ARRIVAL, REASON)
+        .groupBy(DAY, FEED, F.shiftright(ARRIVAL, 6))
+        .agg(*verdict_counts(), F.bit_count(F.bit_or(bit)).alias("arrivals"))
         .groupBy(DAY, FEED)
-        .agg(*verdict_counts(), F.count_distinct(ARRIVAL).alias("arrivals"))
+        .agg(*(F.sum(name).alias(name) for name in (*_COUNTS, "arrivals")))
     )
     metrics = _stated_counts(store.daily_metrics.read(days), "_", "in_metrics")
     reports = _stated_counts(store.validation_reports.read(days), ".", "in_report")

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from feedsieve.columns import ARRIVAL, CUSTOMER, DAY, FEED, REASON
 from feedsieve.feeds import CUSTOMERS, FACTS, ORPHAN_RULE, Feed, stack_columns
 from feedsieve.operators.days import days_in
-from feedsieve.operators.lookup import lookup_join
+from feedsieve.operators.lookup import fits_broadcast, lookup_join, measure_bytes
 from feedsieve.plans.store import Store
 from feedsieve.session import materialize, run_together
-from feedsieve.sources.staging import staging
 
 
 def release_orphans(store: Store) -> DataFrame:
@@ -51,16 +50,28 @@ def nearest_clean_day(wanted: DataFrame, clean_customers: DataFrame) -> DataFram
 
 
 def _move(store: Store, feed: Feed, released: DataFrame) -> None:
-    """Add before removing, and skip what is there: a replay that dies between can be run again."""
-    moving = released.where(F.col(FEED) == feed.name).select(DAY, ARRIVAL, "released")
+    """Add before removing, and skip what is there: a replay that dies between can be run again.
+
+    A customer's orphans are released all or none. So the ids pick them out of the stored files,
+    and while those can be broadcast no whole row is shuffled.
+    """
+    moving = materialize(released.where(F.col(FEED) == feed.name).select(CUSTOMER, DAY).distinct())
     days = days_in(moving)
     if not days:
         return
     clean, quarantine = store.clean(feed), store.quarantine(feed)
     clean.compact(days)
-    moving = moving.withColumnRenamed("released", "_moving")
-    with staging(store.spark) as stage:
-        held = stage(quarantine.read(days, all_columns=True).join(moving, [DAY, ARRIVAL], "left"))
-        leaving = held.where("_moving").drop("_moving", REASON)
-        clean.append(leaving.join(clean.read(days), [DAY, ARRIVAL], "left_anti"))
-        quarantine.replace(held.where(F.isnull("_moving")).drop("_moving"), days)
+    stored, size = clean.read(days).select(CUSTOMER, DAY, ARRIVAL), measure_bytes(moving)
+    there = lookup_join(stored, moving, [CUSTOMER, DAY], how="semi", most_bytes=size)
+    moved = materialize(there.select(DAY, ARRIVAL))
+    ids = materialize(moving.select(CUSTOMER, F.lit(True).alias("_matched")).distinct())
+    id_bytes, moved_bytes = measure_bytes(ids), measure_bytes(moved)
+
+    rejected = quarantine.read(days, all_columns=True)
+    held = lookup_join(rejected, ids, [CUSTOMER], most_bytes=id_bytes)
+    leaves = F.isnotnull("_matched") & F.col(REASON).eqNullSafe(ORPHAN_RULE)
+    leaving = held.where(leaves).drop("_matched", REASON)
+    absent = lookup_join(leaving, moved, [DAY, ARRIVAL], how="anti", most_bytes=moved_bytes)
+    scattered = not fits_broadcast(held, max(id_bytes, moved_bytes))
+    clean.append(absent, scattered)
+    quarantine.replace(held.where(~leaves).drop("_matched"), days, scattered)

@@ -64,7 +64,7 @@ class DayTable:
         """Those of the days that were not stored batch by batch."""
         return sorted(self._days_holding("part-*", days))
 
-    def replace(self, rows: DataFrame, days: Iterable[date], *, cluster: bool = True) -> None:
+    def replace(self, rows: DataFrame, days: Iterable[date], cluster: bool = True) -> None:
         """Make ``rows`` the whole content of ``days``, to which they must belong.
 
         Rows that are already ``clustered`` need not be shuffled again.
@@ -79,9 +79,9 @@ class DayTable:
         replaced = stored if days is None else stored & set(days)
         self._overwrite(self.clustered(rows), set(map(self._day_folder, replaced)))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, cluster: bool = True) -> None:
         """Add rows to their days, keeping what is stored. ``compact`` streamed days first."""
-        self._writer(self.clustered(rows)).mode("append").save(self.path)
+        self._writer(self.clustered(rows) if cluster else rows).mode("append").save(self.path)
 
     def compact(self, days: Iterable[date]) -> None:
         """Merge the batch folders of those of the days that have any, so that they are whole."""

@@ -133,3 +133,17 @@ def test_resuming_a_half_written_day_shuffles_its_rows_once(spark, tmp_path, sto
     with measured(spark) as work:
         assert run(spark, tmp_path, store.root, DAY_1, resume=True).written == [DAY_1]
     assert 0.9 * ONE_COPY < work.shuffled < 1.3 * ONE_COPY
+
+
+def test_a_replay_moves_orphans_without_shuffling_them(spark, store):
+    events = raw_rows(spark, EVENTS, *heavy_events(), {"event_id": "x", "platform": "tv"})
+    store.ingest(Deliveries({CUSTOMERS: snapshots(spark, DAY_2), EVENTS: events}))
+    with measured(spark) as work:
+        release_orphans(store)
+    assert work.shuffled < 0.3 * ONE_COPY and 0.5 * ONE_COPY < work.written < 1.3 * ONE_COPY
+    assert rows_of(store.quarantine(EVENTS).read(), "event_id") == [("x",)]
+
+    with measured(spark) as work:
+        audited = rows_of(audit_days(store, [DAY_1]).where("feed = 'events'"), "clean", "faults")
+    assert work.shuffled_rows < ROWS / 5
+    assert audited[0][0] == ROWS and "doubled_rows" not in audited[0][1]
