@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedsieve.columns import DAY
-from feedsieve.session import no_rows, parquet_codec, run_together
+from feedsieve.session import bound_scan_tasks, no_rows, parquet_codec, run_together
 from feedsieve.sources.files import any_of, copy_into, escape_glob, matching_paths
 from feedsieve.sources.staging import staging
 
@@ -112,6 +112,7 @@ class DayTable:
         return rows.hint("rebalance", self.day)
 
     def _load(self, scans: list[Iterable[str]], all_columns: bool) -> DataFrame:
+        bound_scan_tasks(self.spark)
         nothing = no_rows(self.spark, self.schema)
 
         def scan(folders: Iterable[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from feedsieve.columns import ARRIVAL, CLAIMED_DATE, DAY, EXTRAS, FEED
 from feedsieve.feeds import FEEDS, Feed, names_of
 from feedsieve.operators.days import on_days
 from feedsieve.operators.lookup import lookup_join, measure_bytes
-from feedsieve.session import materialize, run_together, set_if_unset
+from feedsieve.session import bound_scan_tasks, materialize, run_together, set_if_unset
 from feedsieve.sources import csv_lines
 from feedsieve.sources.csv_lines import FILE, LINE, ROW
 from feedsieve.sources.csv_records import join_continued_lines
@@ -135,6 +135,7 @@ class Landing:
         # All passes must cut the files alike, even if executors come or go in between.
         cores = spark.sparkContext.defaultParallelism
         set_if_unset(spark, "spark.sql.files.minPartitionNum", str(cores))
+        bound_scan_tasks(spark)
         paths = run_together(spark, *(partial(self._paths, feed) for feed in self.feeds))
         self._scan = _Scan(spark, dict(zip(self.feeds, paths)))
 

@@ -10,7 +10,7 @@ from feedsieve.columns import DAY
 from feedsieve.feeds import Feed
 from feedsieve.operators.lookup import fits_broadcast, lookup_join
 from feedsieve.plans.store import Store
-from feedsieve.session import materialize
+from feedsieve.session import bound_scan_tasks, materialize
 from feedsieve.sources.day_table import BATCH, DayBatch, DayTable
 from feedsieve.sources.tables import as_raw, table_schema
 
@@ -19,6 +19,7 @@ _BYTES_PER_HASH_ROW = 16
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A stream reader that takes so many new files in a batch; by default all that there are."""
+    bound_scan_tasks(spark)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.options(recursiveFileLookup=True, **limit)
 
