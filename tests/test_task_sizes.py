@@ -44,3 +44,10 @@ def test_the_watch_for_partial_loads_reads_a_batch_in_bounded_tasks(spark, large
     with measured(spark) as work:
         PartialLoadWatch(store, DAY_1).start(events).awaitTermination()
     assert work.rows_per_scan_task == ROWS_PER_FILE
+
+
+def test_the_rule_counters_read_a_batch_in_bounded_tasks(spark, large_files, store):
+    events = stream_feed(spark, str(large_files), EVENTS)
+    with measured(spark) as work:
+        count_rule_failures(events, EVENTS, store).awaitTermination()
+    assert work.rows_per_scan_task == ROWS_PER_FILE
