@@ -51,3 +51,15 @@ def test_the_rule_counters_read_a_batch_in_bounded_tasks(spark, large_files, sto
     with measured(spark) as work:
         count_rule_failures(events, EVENTS, store).awaitTermination()
     assert work.rows_per_scan_task == ROWS_PER_FILE
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        validation.ingest_with_freeform_times,
+    ],
+)
+def test_a_feed_is_read_in_bounded_tasks(spark, large_files, query):
+    with measured(spark) as work:
+        query(spark, str(large_files.parent)).collect()
+    assert work.rows_per_scan_task == ROWS_PER_FILE
