@@ -61,6 +61,7 @@ def test_the_rule_counters_read_a_batch_in_bounded_tasks(spark, large_files, sto
         duplicates.clean_events,
         entities.dedupe_events_across_days,
         validation.ingest_events,
+        metrics.rebuild_metrics_from_outputs,
     ],
 )
 def test_a_feed_is_read_in_bounded_tasks(spark, large_files, query):
