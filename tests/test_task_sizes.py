@@ -64,6 +64,7 @@ def test_the_rule_counters_read_a_batch_in_bounded_tasks(spark, large_files, sto
         metrics.rebuild_metrics_from_outputs,
         validation.sink_clean,
         validation.sink_quarantine,
+        validation.union_clean_quarantine,
     ],
 )
 def test_a_feed_is_read_in_bounded_tasks(spark, large_files, query):
