@@ -147,3 +147,12 @@ def test_a_replay_moves_orphans_without_shuffling_them(spark, store):
         audited = rows_of(audit_days(store, [DAY_1]).where("feed = 'events'"), "clean", "faults")
     assert work.shuffled_rows < ROWS / 5
     assert audited[0][0] == ROWS and "doubled_rows" not in audited[0][1]
+
+
+def test_storing_and_releasing_orphans_takes_one_shuffle_in_all(spark, store):
+    raw = {CUSTOMERS: snapshots(spark, DAY_2), EVENTS: raw_rows(spark, EVENTS, *heavy_events())}
+    with measured(spark) as work:
+        store.ingest(Deliveries(raw))
+        release_orphans(store)
+    assert 0.9 * ONE_COPY < work.shuffled < 1.3 * ONE_COPY
+    assert store.clean(EVENTS).read().count() == ROWS and store.quarantine(EVENTS).read().isEmpty()
