@@ -6,6 +6,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from feedsieve.columns import ARRIVAL, DAY
 from feedsieve.operators.lookup import rows_per_task
@@ -13,6 +14,7 @@ from feedsieve.operators.lookup import rows_per_task
 _TASK = "_task"
 _SAMPLED_ONE_IN = 64
 _MOST_FLOODS_PER_DAY = 100
+_BETWEEN_TEXTS, _NULL_TEXT = "\x1f", "\x1e"
 
 
 def thin_by_day(
@@ -42,10 +44,49 @@ def thin_by_day(
     listed = ", ".join(f"DATE'{day}', array{span}" for day, span in spans.items())
     span = F.expr(f"try_element_at(cast(map({listed}) AS map<date, array<int>>), {DAY})")
     task = F.coalesce(span[0] + F.pmod(key_hash, span[1]), F.pmod(F.xxhash64(DAY), F.lit(tasks)))
-    dealt = rows.withColumn(_TASK, task.cast("int")).repartitionById(tasks, _TASK)
+    placed = rows.withColumn(_TASK, task.cast("int"))
+    dealt = shuffle_packed(placed, lambda packed: packed.repartitionById(tasks, _TASK))
     return thin(dealt, [*keys, _TASK]).drop(_TASK)
 
 
+def shuffle_packed(rows: DataFrame, shuffle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``shuffle(rows)`` for a shuffle that looks at no text column. Those travel as one text.
+
+    Each field of a shuffled row costs a word and its padding, and those words compress badly. A row
+    that holds one of the two marks itself, or bytes that are not UTF-8, travels as an array.
+    """
+    texts = [field.name for field in rows.schema if field.dataType == StringType()]
+    if len(texts) < 2:
+        return shuffle(rows)
+    listed = F.array(*map(_named, texts))
+    whole = F.concat_ws(" ", *map(_named, texts))
+    has_mark = whole.contains(_BETWEEN_TEXTS) | whole.contains(_NULL_TEXT)
+    packed = rows.withColumn("_plain", F.is_valid_utf8(whole) & ~has_mark).withColumns(
+        {
+            "_listed": F.when(~F.col("_plain"), listed),
+            "_joined": F.when(F.col("_plain"), F.array_join(listed, _BETWEEN_TEXTS, _NULL_TEXT)),
+        }
+    )
+    moved = shuffle(packed.drop("_plain", *texts))
+    unpacked = {
+        name: F.coalesce(F.nullif(F.get("_parts", at), F.lit(_NULL_TEXT)), F.get("_listed", at))
+        for at, name in enumerate(texts)
+    }
+    return moved.withColumn("_parts", F.split("_joined", _BETWEEN_TEXTS)).select(
+        *(
+            unpacked[field.name].alias(field.name, metadata=field.metadata)
+            if field.name in unpacked
+            else _named(field.name)
+            for field in rows.schema
+        )
+    )
+
+
+def _named(name: str) -> Column:
+    """The column of just this name, whatever dots or backticks it has."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _estimate(
     rows: DataFrame, key_hash: Column, most_rows: int
 ) -> tuple[dict[date, int], list[int]]:

@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedsieve import CUSTOMERS, EVENTS, Deliveries, Policy, clean_feed, erase, run
+from feedsieve.operators.layout import shuffle_packed
 from feedsieve.operators.lookup import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
 from feedsieve.plans.audit import audit_days
+from feedsieve.plans.ingest import standardize
 from feedsieve.plans.replay import release_orphans
 from feedsieve.streaming.ingest import distinct_table, ingest_streams, pass_distinct_rows
 from tests.builders import DAY_1, DAY_2, DAY_3, land_day, raw_rows, rows_of, table
@@ -156,3 +158,33 @@ def test_storing_and_releasing_orphans_takes_one_shuffle_in_all(spark, store):
         release_orphans(store)
     assert 0.9 * ONE_COPY < work.shuffled < 1.3 * ONE_COPY
     assert store.clean(EVENTS).read().count() == ROWS and store.quarantine(EVENTS).read().isEmpty()
+
+
+def test_short_cells_cross_the_dedupe_shuffle_in_fewer_bytes_than_their_rows_have(spark):
+    noise = Random(0)
+    events = [
+        {
+            "event_id": f"e{n}",
+            "event_type": noise.choice(["login", "page_view", "feature_use", "error"]),
+            "platform": noise.choice(["web", "ios", "android", None]),
+            "session_id": noise.choice([None, f"s{noise.getrandbits(24):x}"]),
+        }
+        for n in range(5_000)
+    ]
+    raw = raw_rows(spark, EVENTS, *events).coalesce(1).localCheckpoint()
+    with measured(spark) as plain:
+        rows_of(standardize(raw, EVENTS).repartition(2, "ingest_date"))
+    with measured(spark) as packed:
+        assert len(rows_of(clean_feed(raw, EVENTS, by_day=True))) == len(events)
+    assert packed.shuffled < 0.95 * plain.shuffled
+
+
+def test_packed_texts_come_back_byte_for_byte(spark):
+    # Made-up cells: the marks that packing uses, and bytes that are deliberately not UTF-8.
+    cells = [None, b"", b"a", b"\x1f", b"\x1e", b"a\x1fb", "\u3000é".encode(), b"\xc3", b"\xa9"]
+    pairs = table(spark, "a binary, b binary", [(a, b) for a in cells for b in cells])
+    rows = pairs.select(F.col("a").cast("string").alias("a.`"), "a", F.col("b").cast("string"))
+    moved = shuffle_packed(rows, lambda packed: packed.repartition(2))
+    assert moved.dtypes == rows.dtypes
+    as_bytes = moved.toDF("x", "a", "y").selectExpr("binary(x)", "binary(y)")
+    assert rows_of(as_bytes) == rows_of(pairs)
