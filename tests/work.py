@@ -15,6 +15,9 @@ class Work:
     rows_per_scan_task: float = 0
     """The mean of the stage whose tasks read the most."""
 
+    rows_per_shuffle_task: float = 0
+    """The same for rows that are read from a shuffle."""
+
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Work]:
@@ -33,3 +36,5 @@ def measured(spark: SparkSession) -> Iterator[Work]:
             work.shuffled_rows += stage.shuffleWriteRecords()
             per_task = stage.inputRecords() / max(stage.numTasks(), 1)
             work.rows_per_scan_task = max(work.rows_per_scan_task, per_task)
+            per_task = stage.shuffleReadRecords() / max(stage.numTasks(), 1)
+            work.rows_per_shuffle_task = max(work.rows_per_shuffle_task, per_task)
