@@ -17,7 +17,13 @@ from feedsieve.columns import ARRIVAL, CLAIMED_DATE, DAY, EXTRAS, FEED
 from feedsieve.feeds import FEEDS, Feed, names_of
 from feedsieve.operators.days import on_days
 from feedsieve.operators.lookup import lookup_join, measure_bytes
-from feedsieve.session import bound_scan_tasks, materialize, run_together, set_if_unset
+from feedsieve.session import (
+    bound_scan_tasks,
+    bound_shuffle_tasks,
+    materialize,
+    run_together,
+    set_if_unset,
+)
 from feedsieve.sources import csv_lines
 from feedsieve.sources.csv_lines import FILE, LINE, ROW
 from feedsieve.sources.csv_records import join_continued_lines
@@ -138,6 +144,7 @@ class Landing:
         bound_scan_tasks(spark)
         paths = run_together(spark, *(partial(self._paths, feed) for feed in self.feeds))
         self._scan = _Scan(spark, dict(zip(self.feeds, paths)))
+        bound_shuffle_tasks(spark, *self._scan.texts)
 
     def files(self) -> DataFrame:
         """One row per file, with its header and its numbers of records and malformed records."""

@@ -2,8 +2,9 @@
 
 import pytest
 
-from feedsieve import CUSTOMERS, EVENTS, ORDERS, session
-from tests.builders import write_feed
+from feedsieve import CUSTOMERS, EVENTS, ORDERS, run, session
+from tests.builders import DAY_1, land_day, write_feed
+from tests.work import measured
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 BYTES_PER_TASK = "spark.feedsieve.fileBytesPerShuffleTask"
@@ -46,3 +47,14 @@ def test_partitions_follow_the_largest_scan_unless_the_owner_chose(spark, large_
     assert partitions_after(EVENTS) == 500
     configure(INITIAL_PARTITIONS, 3)
     assert partitions_after(EVENTS) == 3
+
+
+def test_a_resumed_run_shuffles_larger_files_into_more_tasks(spark, tmp_path, store, configure):
+    scale_tasks_down(spark, configure)
+    configure(BYTES_PER_TASK, 20_000)
+    land_day(tmp_path, DAY_1, customers=MANY_CUSTOMERS, events=MANY_EVENTS)
+    store.journal.enter(1, "started", [DAY_1])
+    with measured(spark) as work:
+        assert run(spark, tmp_path, store.root, DAY_1, resume=True).written == [DAY_1]
+    assert 0 < work.rows_per_shuffle_task < ROWS / 2
+    assert store.clean(EVENTS).read().count() == ROWS
