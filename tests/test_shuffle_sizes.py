@@ -3,6 +3,7 @@
 import pytest
 
 from feedsieve import CUSTOMERS, EVENTS, ORDERS, run, session
+from feedsieve.queries import duplicates
 from tests.builders import DAY_1, land_day, write_feed
 from tests.work import measured
 
@@ -58,3 +59,15 @@ def test_a_resumed_run_shuffles_larger_files_into_more_tasks(spark, tmp_path, st
         assert run(spark, tmp_path, store.root, DAY_1, resume=True).written == [DAY_1]
     assert 0 < work.rows_per_shuffle_task < ROWS / 2
     assert store.clean(EVENTS).read().count() == ROWS
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        duplicates.dedupe_full_rows,
+    ],
+)
+def test_a_larger_feed_is_shuffled_into_more_tasks(spark, large_feeds, query):
+    with measured(spark) as work:
+        query(spark, large_feeds).collect()
+    assert 0 < work.rows_per_shuffle_task < ROWS / 2
