@@ -3,7 +3,7 @@
 import pytest
 
 from feedsieve import CUSTOMERS, EVENTS, ORDERS, run, session
-from feedsieve.queries import duplicates
+from feedsieve.queries import duplicates, entities
 from tests.builders import DAY_1, land_day, write_feed
 from tests.work import measured
 
@@ -66,6 +66,7 @@ def test_a_resumed_run_shuffles_larger_files_into_more_tasks(spark, tmp_path, st
     [
         duplicates.dedupe_full_rows,
         duplicates.clean_events,
+        entities.dedupe_events_across_days,
     ],
 )
 def test_a_larger_feed_is_shuffled_into_more_tasks(spark, large_feeds, query):
