@@ -3,7 +3,7 @@
 import pytest
 
 from feedsieve import CUSTOMERS, EVENTS, ORDERS, run, session
-from feedsieve.queries import duplicates, entities
+from feedsieve.queries import duplicates, entities, validation
 from tests.builders import DAY_1, land_day, write_feed
 from tests.work import measured
 
@@ -67,6 +67,7 @@ def test_a_resumed_run_shuffles_larger_files_into_more_tasks(spark, tmp_path, st
         duplicates.dedupe_full_rows,
         duplicates.clean_events,
         entities.dedupe_events_across_days,
+        validation.ingest_events,
     ],
 )
 def test_a_larger_feed_is_shuffled_into_more_tasks(spark, large_feeds, query):
