@@ -72,6 +72,7 @@ def test_a_resumed_run_shuffles_larger_files_into_more_tasks(spark, tmp_path, st
         validation.sink_clean,
         validation.sink_quarantine,
         validation.union_clean_quarantine,
+        entities.replay_orphans,
     ],
 )
 def test_a_larger_feed_is_shuffled_into_more_tasks(spark, large_feeds, query):
